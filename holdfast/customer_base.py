@@ -60,15 +60,29 @@ class CustomerBase:
         """The distinct ids that have a snapshot."""
         return validation.customer_ids(self.customer_info)
 
-    @cached_property
-    def known_cease(self) -> DataFrame:
-        """The cease orders of known customers, row by row."""
-        return validation.known_rows(self.cease, self.customers)
-
-    @cached_property
-    def known_calls(self) -> DataFrame:
-        """The calls of known customers, row by row."""
-        return validation.known_rows(self.calls, self.customers)
+    def read_customers(self) -> DataFrame:
+        """The same ids, listed afresh, for long-running jobs that must notice new snapshots."""
+        return validation.customer_ids(self.inputs.read("customer_info"))
+
+    def validated_sources(self) -> dict[str, DataFrame]:
+        """The four sources without the rows of unknown customers, usage rolled up to months."""
+        return {
+            "customer_info": self.customer_info,
+            "calls": validation.known_rows(self.calls, self.customers),
+            "cease": validation.known_rows(self.cease, self.customers),
+            "usage_monthly": self.usage_monthly,
+        }
+
+    @cached_property
+    def validation_summary(self) -> DataFrame:
+        """How many rows and ids of each source `validated_sources` keeps and rejects."""
+        sources = {
+            "customer_info": self.customer_info,
+            "calls": self.calls,
+            "cease": self.cease,
+            "usage_monthly": usage.usage_monthly(self.daily_usage),
+        }
+        return validation.validation_summary(sources, self.customers)
 
     @cached_property
     def usage_monthly(self) -> DataFrame:

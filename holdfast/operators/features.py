@@ -22,18 +22,18 @@ def with_missing_category(snapshots: DataFrame) -> DataFrame:
 
 def with_business_groups(snapshots: DataFrame) -> DataFrame:
     """Recode contract status, technology and sales channel into groups and flags."""
+    technology = categories.technology_group("technology")
+    channel = categories.channel_group("sales_channel")
     return snapshots.selectExpr(
         "*",
         f"{categories.known_contract_status('contract_status')} AS contract_status_clean",
         f"{categories.contract_band('contract_status')} AS contract_status_risk",
         f"{categories.or_missing('technology')} AS technology_clean",
-        f"{categories.technology_group('technology')} AS technology_group",
-        f"{categories.channel_group('sales_channel')} AS sales_channel_group",
-    ).selectExpr(
-        "*",
-        flag("technology_group = 'legacy'") + " AS is_legacy_tech",
-        flag("sales_channel_group = 'Online'") + " AS is_digital_acquisition",
-        flag("sales_channel_group = 'Migrated_Customer'") + " AS is_migrated",
+        f"{technology} AS technology_group",
+        f"int({technology} = 'legacy') AS is_legacy_tech",
+        f"{channel} AS sales_channel_group",
+        f"int({channel} = 'Online') AS is_digital_acquisition",
+        f"int({channel} = 'Migrated_Customer') AS is_migrated",
     )
 
 

@@ -60,6 +60,8 @@ def with_every(summary: DataFrame, key: str, names: Iterable[str]) -> DataFrame:
 
 def with_bucket(table: DataFrame, column: str, edges: Sequence[float], into: str) -> DataFrame:
     """Add how many of the ascending `edges` lie at or below the column, by binary search."""
-    splits = [float("-inf"), *edges, float("inf")]
-    search = Bucketizer(splits=splits, inputCol=column, outputCol=into, handleInvalid="keep")
-    return with_columns(search.transform(table), {into: f"CAST({into} AS INT)"})
+    # Adding zero turns -0.0 into 0.0, which the search would tell apart.
+    splits = [float("-inf"), *(edge + 0.0 for edge in edges), float("inf")]
+    sought = table.selectExpr("*", f"{column} + 0D AS _sought")
+    search = Bucketizer(splits=splits, inputCol="_sought", outputCol="_found", handleInvalid="keep")
+    return search.transform(sought).selectExpr(*table.columns, f"int(_found) AS {into}")

@@ -35,11 +35,17 @@ def source_profile(sources: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
         f"hll_sketch_agg({CUSTOMER}, {_SKETCH_BITS}) AS ids",
     )
     periods = "array(coalesce(date_format(m, 'yyyy-MM'), 'undated'), 'all')"
+    per_period = monthly.selectExpr("*", f"explode({periods}) AS period_name")
+    even_if_empty = small_table(
+        dated.sparkSession,
+        ((name, "all", 0) for name in sources),
+        "source_name string, period_name string, n_rows bigint",
+    )
     return aggregate(
-        monthly.selectExpr("*", f"explode({periods}) AS period_name"),
+        per_period.unionByName(even_if_empty, allowMissingColumns=True),
         ["source_name", "period_name"],
         "sum(n_rows) AS n_rows",
-        "hll_sketch_estimate(hll_union_agg(ids)) AS approx_customers",
+        "hll_sketch_estimate(hll_union_agg(ids, true)) AS approx_customers",
     )
 
 

@@ -1,4 +1,4 @@
-"""Queries that judge the logged scores of the models in service against what happened."""
+"""Queries that measure the logged scores of the models in service against what happened."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -16,17 +16,9 @@ from holdfast.sources.tables import InputFolder
 def load_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """What validation keeps and rejects of each source, with usage rolled up to months.
 
-    The validated tables themselves are `customer_info`, `known_calls`, `known_cease` and
-    `usage_monthly` of `CustomerBase`.
+    Later jobs take the validated tables themselves from `CustomerBase.validated_sources`.
     """
-    base = CustomerBase(spark, data_dir)
-    sources = {
-        "customer_info": base.customer_info,
-        "calls": base.calls,
-        "cease": base.cease,
-        "usage_monthly": usage.usage_monthly(base.daily_usage),
-    }
-    return validation.validation_summary(sources, base.customers)
+    return CustomerBase(spark, data_dir).validation_summary
 
 
 def orphan_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def parse_delivery(lines: DataFrame, schema: Schema) -> Delivery:
         for name, value in values.items()
         if schema[name] != "string"
     )
-    judged = texts.selectExpr(
+    checked = texts.selectExpr(
         "*",
         f"""CASE WHEN NOT well_quoted THEN 'broken quoting'
                  WHEN size(fields) <> {len(schema)} THEN 'wrong number of fields'
@@ -62,8 +62,8 @@ def parse_delivery(lines: DataFrame, schema: Schema) -> Delivery:
     )
     typed = (f"{value} AS {name}" for name, value in values.items())
     return Delivery(
-        accepted=judged.where("reason IS NULL").selectExpr(*typed),
-        rejected=judged.where("reason IS NOT NULL").select(*DELIVERED_LINES, "reason"),
+        accepted=checked.where("reason IS NULL").selectExpr(*typed),
+        rejected=checked.where("reason IS NOT NULL").select(*DELIVERED_LINES, "reason"),
     )
 
 

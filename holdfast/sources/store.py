@@ -2,6 +2,7 @@
 
 import itertools
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import asdict
 from typing import Any
 
 from pyspark.ml.util import MLWritable
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast.concurrency import map_concurrently
+from holdfast.settings import Settings
 from holdfast.sources.files import Location
 from holdfast.sources.scratch import fresh_folder
 
@@ -35,6 +37,14 @@ class Store:
         """The store in a subfolder."""
         return Store(self.spark, (self.folder / name).path)
 
+    def claim(self, settings: Settings) -> None:
+        """Tie the folder to one set of settings, so that a restart cannot mix two studies."""
+        record = self.folder / "_settings.json"
+        if not record.exists():
+            record.write_json(asdict(settings))
+        elif (earlier := record.read_json()) != asdict(settings):
+            raise ValueError(f"{self.folder} was started with other settings: {earlier}")
+
     def _attempts(self, name: str) -> Iterator[Location]:
         yield self.folder / name
         for retry in itertools.count(1):
@@ -73,7 +83,8 @@ class Store:
         receipt = (location / _RECEIPT).read_json()
         reader = self.spark.read.schema(StructType.fromJson(receipt["schema"]))
         if receipt["format"] == "csv":
-            return reader.csv(location.path, header=True, escape='"', multiLine=True)
+            # With the default null value, a quoted empty text would read as null too.
+            return reader.csv(location.path, header=True, escape='"', multiLine=True, nullValue="\0")
         names = [field["name"] for field in receipt["schema"]["fields"]]
         table = reader.parquet(location.path)
         return table if table.columns == names else table.select(names)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.columns import CUSTOMER, GRAIN
 from holdfast.operators import calls, labels, usage
+from holdfast.operators.frames import small_table
 from holdfast.operators.validation import known_only
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources import schemas
@@ -58,17 +59,22 @@ class LiveTable(NamedTuple):
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
     def maintain(
-        self, stream: DataFrame, customers: DataFrame, store: Store, interval: str | None = None
+        self,
+        stream: DataFrame,
+        customers: Callable[[], DataFrame],
+        store: Store,
+        interval: str | None = None,
     ) -> StreamingQuery:
         """Start, or resume, upserting the known customers' changed rows into the store.
 
-        The query stops once it has caught up, unless it is given an `interval` to poll at.
+        `customers` is asked for the known ids in every batch. The query stops once it has caught
+        up, unless it is given an `interval` to poll at.
         """
         table = KeyedTable(store, self.key)
 
         def upsert(changed: DataFrame, _batch_id: int) -> None:
             # Reading the whole batch first commits every state partition, whatever the join skips.
-            table.commit(known_only(materialize(changed), customers))
+            table.commit(known_only(materialize(changed), customers()))
 
         writer = (
             self.summarise(stream)
@@ -81,8 +87,11 @@ class LiveTable(NamedTuple):
             return writer.start()
 
     def read(self, store: Store) -> DataFrame:
-        """The table as of the last finished batch."""
-        return KeyedTable(store, self.key).read()
+        """The table as of the last finished batch; empty before the first."""
+        table = KeyedTable(store, self.key)
+        if table.exists():
+            return table.read()
+        return self.summarise(small_table(store.spark, [], schemas.ddl(self.schema)))
 
 
 def live_tables(settings: Settings = DEFAULTS) -> dict[str, LiveTable]:

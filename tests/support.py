@@ -2,15 +2,20 @@
 
 import datetime
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.operators.frames import small_table
 from holdfast.plans.statements import statement
+from holdfast.sources.schemas import CUSTOMER_INFO, ddl
 from holdfast.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -24,6 +29,45 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 day = datetime.date.fromisoformat
 
 
+def snapshot(customer: str, month: str, **state: object) -> tuple:
+    """A customer_info row in which everything but the given state is null."""
+    return customer, day(month), *(state.get(name) for name in list(CUSTOMER_INFO)[2:])
+
+
+def cease(customer: str | None, placed: str | None) -> tuple:
+    """A cease row with only the columns that labels depend on."""
+    return customer, placed and day(placed), None, None, None
+
+
+def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows under the schema of one of the input tables."""
+    return small_table(spark, rows, ddl(SCHEMAS[name]))
+
+
+def delivered(file_name: str, *records: str) -> list[tuple]:
+    """The numbered lines of a delivered file, header included."""
+    return [(file_name, number, text) for number, text in enumerate(["a,b,c,d,e", *records], 1)]
+
+
+@contextmanager
+def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Change session options for a while."""
+    before = {key: spark.conf.get(key) for key in options}
+    for key, value in options.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float:
+    """The ROC area, by comparing every churner with every stayer."""
+    labels, scores = np.array(list(labels)), np.array(list(scores), dtype=float)
+    return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """Write a complete input folder. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -42,7 +86,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def stated(name: str, data_dir: str):
+def stated(name: str, data_dir: str) -> pd.DataFrame:
     """The result of a query's plain SQL, as a pandas frame."""
     with connect(data_dir) as connection:
         return connection.sql(statement(name)).df(date_as_object=True)
