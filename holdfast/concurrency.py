@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,3 +22,8 @@ def map_concurrently[Item, Result](
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def run_concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+    """Run a few independent functions at once and return their results in order."""
+    return map_concurrently(spark, lambda task: task(), tasks)

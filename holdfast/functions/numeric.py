@@ -4,8 +4,14 @@ from holdfast.functions.sql import literal
 
 
 def finite(number: str) -> str:
-    """The number, or null for NaN and the infinities. Spark orders NaN above infinity."""
-    return f"IF(abs({number}) < {literal(float('inf'))}, {number}, NULL)"
+    """The number, or null for NaN and the infinities."""
+    # Zero times infinity is NaN. Unlike a condition, this lets Spark evaluate `number` only once.
+    return f"nanvl({number} + 0D * {number}, double(NULL))"
+
+
+def is_finite(number: str) -> str:
+    """Whether there is a real value. Spark orders NaN above infinity."""
+    return f"abs({number}) < {literal(float('inf'))}"
 
 
 def clip(number: str, low: float, high: float) -> str:

@@ -1,52 +1,74 @@
-"""Speed, technology and bundle, read out of free-text package names."""
+"""Speed, technology and bundle, read out of free-text package names.
 
+The parsers take a `folded` name, so that a table folds each name once for all of them.
+"""
+
+import string
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from holdfast.functions.sql import literal
 
 OTHER_PACKAGE = "Other_Package"
 
 
-def _word(pattern: str) -> str:
-    """Match only where no letter, digit or underscore of any script touches the pattern."""
-    return rf"(?:^|[^\p{{L}}\p{{N}}_])({pattern})(?![\p{{L}}\p{{N}}_])"
+class Mark(NamedTuple):
+    """A meaning, and the substrings and whole words of a name that show it."""
+
+    meaning: str
+    substrings: Sequence[str] = ()
+    words: Sequence[str] = ()
 
 
 # Advertised speeds, in Mbit/s, that occur in package names.
-SPEEDS = _word("35|65|150|250|500|900")
+SPEEDS = ("35", "65", "150", "250", "500", "900")
 
 # Marks of a technology in a package name. The first that fits wins.
 TECH_MARKS = (
-    ("FTTP-CF", "fttp_cf"),
-    ("FTTP-OR", "fttp_or"),
-    ("GFAST", "gfast"),
-    ("FTTC", "fttc"),
-    (_word("S?MPF"), "mpf"),
-    (_word("IPS"), "ips"),
-    (_word("WLR"), "wlr"),
+    Mark("fttp_cf", ["fttp-cf"]),
+    Mark("fttp_or", ["fttp-or"]),
+    Mark("gfast", ["gfast"]),
+    Mark("fttc", ["fttc"]),
+    Mark("mpf", words=["mpf", "smpf"]),
+    Mark("ips", words=["ips"]),
+    Mark("wlr", words=["wlr"]),
 )
 
 # Marks of what is sold together. The first that fits wins.
 BUNDLE_MARKS = (
-    (_word("TV"), "broadband_tv"),
-    (_word("VOIP"), "broadband_voip"),
-    ("voice only", "voice_only"),
-    ("data only", "broadband_only"),
-    ("call|bb with", "broadband_calls"),
-    ("broadband|fibre|" + _word("BB"), "broadband_only"),
+    Mark("broadband_tv", words=["tv"]),
+    Mark("broadband_voip", words=["voip"]),
+    Mark("voice_only", ["voice only"]),
+    Mark("broadband_only", ["data only"]),
+    Mark("broadband_calls", ["call", "bb with"]),
+    Mark("broadband_only", ["broadband", "fibre"], words=["bb"]),
 )
 
 
-def _first_mark(name: str, marks: Sequence[tuple[str, str]], default: str) -> str:
-    cases = " ".join(
-        f"WHEN {name} RLIKE r'(?iu){pattern}' THEN {literal(meaning)}" for pattern, meaning in marks
-    )
+def folded(name: str) -> str:
+    """The name with A to Z in lower case, which is all that the marks need."""
+    return f"translate({name}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
+def _word(pattern: str) -> str:
+    """Match only where no letter, digit or underscore of any script touches the pattern."""
+    return rf"r'(?:^|[^\p{{L}}\p{{N}}_])({pattern})(?![\p{{L}}\p{{N}}_])'"
+
+
+def _fits(name: str, mark: Mark) -> str:
+    # The substring test spares most names the far slower pattern.
+    words = (f"contains({name}, '{word}') AND {name} RLIKE {_word(word)}" for word in mark.words)
+    return " OR ".join([*(f"contains({name}, '{text}')" for text in mark.substrings), *words])
+
+
+def _first_mark(name: str, marks: Sequence[Mark], default: str) -> str:
+    cases = " ".join(f"WHEN {_fits(name, mark)} THEN {literal(mark.meaning)}" for mark in marks)
     return f"CASE WHEN {name} IS NULL THEN 'unknown' {cases} ELSE {literal(default)} END"
 
 
 def package_speed(name: str) -> str:
     """The leftmost advertised speed in the name, as a double; null without one."""
-    return f"try_cast(nullif(regexp_extract({name}, r'{SPEEDS}', 1), '') AS DOUBLE)"
+    return f"double(nullif(regexp_extract({name}, {_word('|'.join(SPEEDS))}, 1), ''))"
 
 
 def package_tech(name: str) -> str:

@@ -13,7 +13,7 @@ from holdfast.columns import (
 from holdfast.ml.pipelines import mean_encoding
 from holdfast.operators import collinearity, evidence, splits
 from holdfast.operators.profiling import numeric_summary
-from holdfast.sources.scratch import materialize
+from holdfast.scratch import materialize
 from holdfast.sources.store import Store
 
 KEY_NUMBERS = ["label", "tenure_days", "ooc_days", "calls_3m_count", "usage_3m_avg_download"]

@@ -8,7 +8,7 @@ from holdfast.operators import evidence, profiling
 from holdfast.operators.features import with_missing_category
 from holdfast.operators.histograms import clipped_histograms
 from holdfast.operators.validation import require_unique
-from holdfast.sources.scratch import materialize
+from holdfast.scratch import materialize
 from holdfast.sources.store import Store
 
 MIX_FEATURES = ["contract_status", "technology"]
@@ -41,7 +41,7 @@ def _explore(base: CustomerBase, store: Store) -> DataFrame:
         }
     )
     scan = store.table("iv_scan", evidence.iv_scan(tables["woe_table"]))
-    strongest = scan.selectExpr("min_by(struct(feature, iv), struct(-iv, feature))")
+    strongest = scan.selectExpr("min_by(struct(feature, iv), struct(-round(iv, 12), feature))")
     findings = {
         "data_end": tables["censoring_cutoff"].select("data_end").scalar(),
         "strongest": strongest.scalar(),

@@ -7,11 +7,11 @@ from holdfast.operators import calls, labels
 from holdfast.operators.frames import aggregate, small_table, with_columns
 from holdfast.operators.joins import broadcast_if_small, join_skewed
 from holdfast.operators.validation import known_only, require_unique
+from holdfast.scratch import materialize
 from holdfast.settings import DEFAULTS
 from holdfast.sources import schemas
 from holdfast.sources.deliveries import parse_delivery
 from holdfast.sources.keyed_table import DELETED, KeyedTable
-from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Store
 
 

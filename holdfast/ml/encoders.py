@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame, Row
 from holdfast.functions import packages
 from holdfast.functions.sql import is_in, literal, quoted, recode
 from holdfast.ml.steps import Chain, FittedChain, FittedStep, Step
-from holdfast.operators.features import PACKAGE_NAME, TOP_PACKAGES, commonest_packages
+from holdfast.operators.features import (
+    PACKAGE_NAME,
+    TOP_PACKAGES,
+    commonest_packages,
+    with_package_marks,
+)
 from holdfast.operators.frames import aggregate, melt, with_columns
 from holdfast.operators.profiling import with_feature_totals
-from holdfast.sources.scratch import materialize
+from holdfast.scratch import materialize
 
 RARE = "Rare"
 TALLY = "_tally"
@@ -46,12 +51,9 @@ class PackageGroups(FittedStep):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         other = literal(packages.OTHER_PACKAGE)
-        expanded = {
-            "package_tech": packages.package_tech(PACKAGE_NAME),
-            "package_bundle_type": packages.package_bundle(PACKAGE_NAME),
-            "crm_package_grouped": f"IF({is_in(PACKAGE_NAME, self.kept)}, {PACKAGE_NAME}, {other})",
-        }
-        return with_columns(dataset, expanded).drop("crm_package_name")
+        grouped = f"IF({is_in(PACKAGE_NAME, self.kept)}, {PACKAGE_NAME}, {other})"
+        expanded = with_columns(with_package_marks(dataset), {"crm_package_grouped": grouped})
+        return expanded.drop("crm_package_name", "package_speed")
 
 
 @dataclass(eq=False)
@@ -108,11 +110,10 @@ class RareLabelEncoder(Step):
     def _fit(self, dataset: DataFrame) -> FrequentLabels:
         categories = _categories(dataset, self.columns, f"{self.weight} AS n")
         counts = aggregate(categories, ["feature", "category"], "sum(n) AS n")
-        kept = with_feature_totals(counts, ["feature"], "sum(n) AS total", "count(*) AS kinds").where(
-            f"kinds <= {self.few} OR n / total >= {literal(self.min_share)}"
-        )
-        found = _by_feature(kept.select("feature", "category").collect(), self.columns)
-        return FrequentLabels({name: [row.category for row in rows] for name, rows in found.items()})
+        totalled = with_feature_totals(counts, ["feature"], "sum(n) AS total", "count(*) AS kinds")
+        common = totalled.where(f"kinds <= {self.few} OR n / total >= {literal(self.min_share)}")
+        kept = _by_feature(common.select("feature", "category").collect(), self.columns)
+        return FrequentLabels({name: [row.category for row in rows] for name, rows in kept.items()})
 
 
 @dataclass(eq=False)

@@ -1,6 +1,7 @@
 """The study's three models and the preparation that each needs."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -58,10 +59,13 @@ def woe_encoding() -> Step:
 
 def families(settings: Settings = DEFAULTS) -> list[Family]:
     """The main boosted model, a shallower cross-check of it, and an interpretable baseline."""
-    shared = {"features": PREPARED_FEATURES, "max_trees": settings.max_trees, "seed": settings.seed}
+    boosted = partial(
+        BoostedTrees, PREPARED_FEATURES, max_trees=settings.max_trees, seed=settings.seed
+    )
     trees = {
-        MAIN_MODEL: BoostedTrees(**shared, max_depth=6, min_leaf_rows=50, patience=20),
-        "shallow_boosted": BoostedTrees(**shared, max_depth=5, min_child_weight=50, churn_weight=7.0),
+        # MLlib grows trees level by level; six levels give at most 64 leaves.
+        MAIN_MODEL: boosted(max_depth=6, min_leaf_rows=50, patience=20),
+        "shallow_boosted": boosted(max_depth=5, min_child_weight=50, churn_weight=7.0),
     }
     for_trees = [mean_encoding(), Winsorizer(CAPPED_MEASURES)]
     for_regression = [

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from holdfast.functions.numeric import clip
+from holdfast.functions.numeric import clip, is_finite
 from holdfast.functions.sql import literal, quoted
 from holdfast.ml.steps import FittedStep, Step
 from holdfast.operators.frames import aggregate, melt, with_columns
@@ -93,7 +93,7 @@ class Standardizer(Step):
 
     def _fit(self, dataset: DataFrame) -> Scaling:
         moments = aggregate(
-            melt(dataset, self.columns),
+            melt(dataset, self.columns).where(is_finite("value")),
             ["feature"],
             "IF(min(value) = max(value), min(value), avg(value)) AS centre",
             "IF(min(value) < max(value), stddev_pop(value), NULL) AS spread",

@@ -64,21 +64,17 @@ def call_increments(calls: DataFrame) -> DataFrame:
     )
 
 
-def sum_by_month(increments: DataFrame) -> DataFrame:
-    """Add up rows of monthly totals that share a customer and month."""
-    return aggregate(increments, MONTHLY_KEY, *(f"sum({name}) AS {name}" for name in MONTHLY_TOTALS))
-
-
 def calls_monthly(calls: DataFrame) -> DataFrame:
     """Calls per id, month and team, with talk and hold time."""
-    return sum_by_month(call_increments(calls))
+    totals = (f"sum({name}) AS {name}" for name in MONTHLY_TOTALS)
+    return aggregate(call_increments(calls), MONTHLY_KEY, *totals)
 
 
 def call_windows(monthly: DataFrame, lookback_months: int = DEFAULTS.lookback_months) -> DataFrame:
     """Trailing and last-month call features per id and snapshot month, in one aggregate.
 
-    The input may hold several rows per month, so a stream of `call_increments` will do. Column
-    names say `3m` whatever the lookback, which keeps the model inputs the same.
+    The input is `calls_monthly` or a stream of `call_increments`. Column names say `3m` whatever
+    the lookback, which keeps the model inputs the same.
     """
     totals = aggregate(
         spread_forward(monthly, "call_month", lookback_months),

@@ -16,7 +16,7 @@ from holdfast.operators.frames import aggregate, melt
 from holdfast.operators.profiling import with_feature_totals
 from holdfast.operators.ranking import top_ranked
 from holdfast.operators.splits import VALIDATION_MONTHS, with_split
-from holdfast.sources.scratch import materialize
+from holdfast.scratch import materialize
 
 # The customary reading of an information value below each limit.
 IV_BANDS = ((0.02, "not predictive"), (0.10, "weak"), (0.30, "medium"), (0.50, "strong"))
@@ -62,7 +62,9 @@ def woe_table(
     shares = with_feature_totals(
         counts, [*by, "feature"], f"sum{churners} AS all_churners", f"sum{stayers} AS all_stayers"
     ).selectExpr("*", f"{churners} / all_churners AS p", f"{stayers} / all_stayers AS q")
-    return shares.selectExpr(*counts.columns, "ln(q / p) AS woe", "(q - p) * ln(q / p) AS iv_contrib")
+    return shares.selectExpr(
+        *counts.columns, "ln(q / p) AS woe", "(q - p) * ln(q / p) AS iv_contrib"
+    )
 
 
 def iv_scan(woe: DataFrame) -> DataFrame:

@@ -58,6 +58,17 @@ def commonest_packages(snapshots: DataFrame, count: int, weight: str = "1") -> D
     return sizes.orderBy(F.desc("n"), "name").limit(count).select("name")
 
 
+def with_package_marks(snapshots: DataFrame) -> DataFrame:
+    """Add the speed, technology and bundle that the package name mentions."""
+    marks = {
+        "package_speed": packages.package_speed("_folded"),
+        "package_tech": packages.package_tech("_folded"),
+        "package_bundle_type": packages.package_bundle("_folded"),
+    }
+    folded = snapshots.selectExpr("*", f"{packages.folded(PACKAGE_NAME)} AS _folded")
+    return with_columns(folded, marks).drop("_folded")
+
+
 def with_package_attributes(snapshots: DataFrame, weight: str = "1") -> DataFrame:
     """Parse the package name, and group all but the table's own commonest packages.
 
@@ -65,15 +76,8 @@ def with_package_attributes(snapshots: DataFrame, weight: str = "1") -> DataFram
     """
     kept = commonest_packages(snapshots, TOP_PACKAGES, weight).agg(F.collect_list("name")).scalar()
     name = F.expr(PACKAGE_NAME)
-    return snapshots.selectExpr(
-        "*",
-        f"{packages.package_speed(PACKAGE_NAME)} AS package_speed",
-        f"{packages.package_tech(PACKAGE_NAME)} AS package_tech",
-        f"{packages.package_bundle(PACKAGE_NAME)} AS package_bundle_type",
-    ).withColumn(
-        "crm_package_grouped",
-        F.when(F.array_contains(kept, name), name).otherwise(packages.OTHER_PACKAGE),
-    )
+    grouped = F.when(F.array_contains(kept, name), name).otherwise(packages.OTHER_PACKAGE)
+    return with_package_marks(snapshots).withColumn("crm_package_grouped", grouped)
 
 
 def with_categorical_features(snapshots: DataFrame, weight: str = "1") -> DataFrame:

@@ -28,9 +28,10 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def spread_out(table: DataFrame, *keys: str) -> DataFrame:
-    """Use every shuffle partition ahead of work that costs far more than the bytes suggest."""
-    return table.repartition(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def spread_out(table: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """Partition by row count, ahead of work that costs far more than the bytes suggest."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(max(cores, table.count() // rows_per_task), key)
 
 
 def melt(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.sources.scratch import materialize
+from holdfast.scratch import materialize
 
 MAX_BROADCAST_ROWS = 500_000
 HOT_KEYS = 2_000

@@ -112,7 +112,8 @@ def label_summary(
 ) -> DataFrame:
     """How many raw snapshots labelling removes, and the churn rate with and without censoring."""
     copies = aggregate(customer_info, GRAIN, "count(*) AS copies")
-    counted = with_clean_flag(copies.join(first_ceases(cease), CUSTOMER, "left"), cutoff).selectExpr(
+    joined = copies.join(first_ceases(cease), CUSTOMER, "left")
+    counted = with_clean_flag(joined, cutoff).selectExpr(
         "is_clean",
         f"IF({AT_RISK}, 0, copies) AS removed",
         f"IF({AT_RISK}, copies, 0) AS kept",

@@ -13,7 +13,7 @@ from holdfast.functions.sql import literal
 from holdfast.operators.frames import aggregate
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.ranking import running_totals
-from holdfast.sources.scratch import materialize
+from holdfast.scratch import materialize
 
 PER_MODEL = ("model",)
 
@@ -147,8 +147,10 @@ def approx_ranking_metrics(
     )
     ranked = running_totals(binned, PER_MODEL, ["bin DESC"], ["n", "churners"], bins + 1)
     # A churner's precision is highest with the bin's stayers all behind, lowest with all ahead.
-    highest = f"IF(mixed, try_divide(churners_so_far, n_so_far - {_STAYERS}), {_PRECISION})"
-    lowest = f"IF(mixed, (churners_so_far - churners + 1) / (n_so_far - churners + 1), {_PRECISION})"
+    stayers_behind = f"try_divide(churners_so_far, n_so_far - {_STAYERS})"
+    stayers_ahead = "(churners_so_far - churners + 1) / (n_so_far - churners + 1)"
+    highest = f"IF(mixed, {stayers_behind}, {_PRECISION})"
+    lowest = f"IF(mixed, {stayers_ahead}, {_PRECISION})"
     auc_doubt = f"try_divide(sum(IF(mixed, double(churners) * {_STAYERS}, 0)), {_PAIRS})"
     precision_doubt = _mean_over_churners(f"({highest} - {lowest}) / 2")
     estimates = aggregate(

@@ -12,7 +12,7 @@ from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.quantiles import QUARTILES, exact_quantiles
 from holdfast.operators.ranking import top_ranked
 from holdfast.operators.validation import count_known
-from holdfast.sources.scratch import materialize
+from holdfast.scratch import materialize
 
 # 2^15 registers estimate a distinct count with a standard error of about 0.6%.
 _SKETCH_BITS = 15
@@ -166,7 +166,9 @@ def top_cease_reasons(cease: DataFrame, customers: DataFrame, top: int = 10) ->
     return top_ranked(reasons, [], ["n DESC", "reason"], top, "reason_rank")
 
 
-def rare_labels(log: DataFrame, customers: DataFrame, column: str, below: float = 0.01) -> DataFrame:
+def rare_labels(
+    log: DataFrame, customers: DataFrame, column: str, below: float = 0.01
+) -> DataFrame:
     """Each value's share of known customers' log rows, nulls in the divisor, and if it is rare."""
     counts = materialize(count_known(log, customers, column, column))
     shares = counts.withColumn("share", F.col("n") / counts.agg(F.sum("n")).scalar())

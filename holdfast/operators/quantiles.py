@@ -9,11 +9,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 
+from holdfast.functions.numeric import is_finite
 from holdfast.functions.sql import array, literal
 from holdfast.operators.frames import aggregate, melt, with_every
 from holdfast.operators.joins import broadcast_if_small, join_null_safe
 from holdfast.operators.ranking import running_totals
-from holdfast.sources.scratch import materialize
+from holdfast.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 MEDIAN = {"median": 0.5}
@@ -33,10 +34,10 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group with values: their count `n` and the named, linearly interpolated quantiles.
 
-    `values` has a `value` column, whose nulls are ignored. It is scanned twice, so it should be
-    stored or materialized. `also` lists further aggregates to compute during the first scan.
+    `values` has a `value` column, in which only finite numbers count. It is scanned twice, so it
+    should be stored or materialized. `also` lists further aggregates for the first scan.
     """
-    present = values.where("value IS NOT NULL").select(*by, "value")
+    present = values.where(is_finite("value")).select(*by, "value")
     probes = [
         min(max(p + side, 0.0), 1.0) for p in probabilities.values() for side in (-_MARGIN, _MARGIN)
     ]
@@ -80,7 +81,8 @@ def column_quantiles(
 def approx_quartiles(table: DataFrame, columns: Sequence[str], accuracy: int = 4_000) -> DataFrame:
     """Each column's count and quartiles from one scan, off by at most n / `accuracy` ranks."""
     sketch = f"percentile_approx(value, {array(QUARTILES.values())}, {accuracy}) AS q"
-    sketched = aggregate(melt(table, columns), ["feature"], "count(value) AS n", sketch)
+    values = melt(table, columns).where(is_finite("value"))
+    sketched = aggregate(values, ["feature"], "count(*) AS n", sketch)
     return with_every(sketched, "feature", columns).selectExpr(
         "feature", "coalesce(n, 0) AS n", *(f"q[{i}] AS {name}" for i, name in enumerate(QUARTILES))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.frames import aggregate
 from holdfast.operators.joins import broadcast_if_small, join_null_safe
-from holdfast.sources.scratch import materialize
+from holdfast.scratch import materialize
 
 ROWS_FOR_ONE_TASK = 1_000_000
 

@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame
 
-from holdfast.columns import MONTH
+from holdfast.columns import CUSTOMER, MONTH
 from holdfast.functions.sql import literal
 
 
@@ -14,12 +14,15 @@ def spread_forward(monthly: DataFrame, month: str, lookback_months: int) -> Data
     Adds `datevalue` and `months_back`, from 1 for the month just before the snapshot. Grouping by
     customer and `datevalue` then gives a window that excludes the snapshot's own month, respects
     calendar gaps and covers months without activity of their own.
+
+    A batch is partitioned by customer first, so the copies are made and summed without a shuffle.
+    With one row per customer and month, no customer can be hot.
     """
-    return (
-        monthly.where(f"{month} IS NOT NULL")
-        .selectExpr("*", f"explode(sequence(1, {lookback_months})) AS months_back")
-        .selectExpr("*", f"add_months({month}, months_back) AS {MONTH}")
-    )
+    dated = monthly.where(f"{month} IS NOT NULL")
+    if not monthly.isStreaming:
+        dated = dated.repartition(CUSTOMER)
+    copies = dated.selectExpr("*", f"explode(sequence(1, {lookback_months})) AS months_back")
+    return copies.selectExpr("*", f"add_months({month}, months_back) AS {MONTH}")
 
 
 def visible_from(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.customer_base import CustomerBase
 from holdfast.jobs import diagnostics
 from holdfast.operators import collinearity, evidence, profiling, splits
-from holdfast.sources.scratch import materialize
+from holdfast.scratch import materialize
 from holdfast.sources.store import Store
 
 

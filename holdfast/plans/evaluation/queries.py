@@ -7,7 +7,7 @@ from holdfast.jobs.evaluation import run_evaluation
 from holdfast.ml import calibration
 from holdfast.operators import histograms, lift, metrics, thresholds
 from holdfast.operators.scores import CHAMPION, of_model
-from holdfast.sources.scratch import materialize
+from holdfast.scratch import materialize
 from holdfast.sources.store import Store
 
 

@@ -9,7 +9,7 @@ from holdfast.jobs.master import store_master
 from holdfast.operators import calls, features, sampling, usage
 from holdfast.operators.frames import union_all
 from holdfast.operators.labels import latest_rows
-from holdfast.sources.scratch import materialize
+from holdfast.scratch import materialize
 from holdfast.sources.store import Store
 
 AUDIT_SAMPLE_SIZE = 300_000

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.columns import MONTH
 from holdfast.customer_base import CustomerBase
 from holdfast.jobs.merges import StoredCalls, StoredPanel
-from holdfast.operators import labels, usage, validation
+from holdfast.operators import labels, validation
 from holdfast.operators.profiling import source_profile
 from holdfast.sources import schemas
 from holdfast.sources.deliveries import parse_delivery
@@ -21,6 +21,12 @@ def load_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return CustomerBase(spark, data_dir).validation_summary
 
 
+def validated_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call log, row by row, without the calls of unknown customers."""
+    base = CustomerBase(spark, data_dir)
+    return validation.known_rows(base.calls, base.customers)
+
+
 def orphan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in each log that have no snapshot, for the log's owners to trace."""
     base = CustomerBase(spark, data_dir)

@@ -12,13 +12,14 @@ from holdfast.jobs.backtest import run_backtest
 from holdfast.jobs.master import store_master
 from holdfast.jobs.outreach import explain_scores, with_churn_score
 from holdfast.ml import attribution, importance
+from holdfast.ml.classifiers import coefficients
 from holdfast.ml.pipelines import MAIN_MODEL, fit_deployment_model, modelling_columns, pipeline
 from holdfast.operators import splits
 from holdfast.operators.frames import small_table
 from holdfast.operators.labels import latest_rows
 from holdfast.operators.tiers import with_risk_tiers
+from holdfast.scratch import materialize
 from holdfast.settings import DEFAULTS, Settings
-from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Store
 
 
@@ -76,6 +77,16 @@ def logistic_model(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return _test_scores(spark, data_dir, "logistic", settings)
 
 
+def logistic_coefficients(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What the baseline has learnt: how one standard deviation of each feature moves the odds."""
+    _, model = _last_fold(spark, data_dir, "logistic", settings)
+    learnt = coefficients(model.stages[-1]) if model else {}
+    table = small_table(spark, learnt.items(), "feature string, coefficient double")
+    return table.selectExpr("*", "exp(coefficient) AS odds_ratio")
+
+
 def walk_forward_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

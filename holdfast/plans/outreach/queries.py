@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.columns import CUSTOMER, GRAIN
+from holdfast.concurrency import run_concurrently
 from holdfast.customer_base import CustomerBase
 from holdfast.jobs.master import store_master
 from holdfast.jobs.outreach import run_outreach
@@ -12,15 +13,18 @@ from holdfast.ml.pipelines import MAIN_MODEL, family_of
 from holdfast.operators import features, tiers
 from holdfast.operators.calls import with_call_features
 from holdfast.operators.scores import CHAMPION, of_model, with_logged_score
+from holdfast.scratch import materialize
 from holdfast.settings import DEFAULTS, Settings
-from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Store
 
 
 def _tiered(base: CustomerBase, current: DataFrame) -> DataFrame:
     """Current rows with the champion's logged score, its probability and its tier."""
-    calibration = IsotonicCalibrator().fit(of_model(base.predictions, CHAMPION))
-    tiered = tiers.with_risk_tiers(with_logged_score(current, base.model_scores))
+    calibration, tiered = run_concurrently(
+        base.spark,
+        lambda: IsotonicCalibrator().fit(of_model(base.predictions, CHAMPION)),
+        lambda: tiers.with_risk_tiers(with_logged_score(current, base.model_scores)),
+    )
     return calibration.reading("churn_score").transform(tiered)
 
 

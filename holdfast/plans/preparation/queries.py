@@ -24,7 +24,7 @@ from holdfast.ml.scalers import MedianImputer, Standardizer, Winsorizer
 from holdfast.ml.steps import Chain, FittedStep, Step
 from holdfast.operators.features import with_business_groups
 from holdfast.operators.quantiles import approx_quartiles
-from holdfast.sources.scratch import materialize
+from holdfast.scratch import materialize
 from holdfast.sources.store import Store
 
 

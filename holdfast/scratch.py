@@ -1,7 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import posixpath
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +16,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(_SETTING, None)
-        if folder is None and not context.master.startswith("local"):
+    named, in_use = spark.conf.get(_SETTING, None), context.getCheckpointDir()
+    if named:
+        if posixpath.normpath(urlparse(named).path or "/") not in (in_use or ""):
+            context.setCheckpointDir(named)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="holdfast-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-"))
     return context.getCheckpointDir()
 
 

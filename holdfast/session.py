@@ -12,6 +12,11 @@ _TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets joins on customer and month reuse a partitioning by customer.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Wide projections are split rather than fused into a method too big for the JIT compiler.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs run the same plans once per fold or batch; this keeps their generated classes warm.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

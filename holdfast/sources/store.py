@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast.concurrency import map_concurrently
+from holdfast.scratch import fresh_folder
 from holdfast.settings import Settings
 from holdfast.sources.files import Location
-from holdfast.sources.scratch import fresh_folder
 
 _RECEIPT = "_receipt.json"
+_CSV_FORMAT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # A function defers any work that building the table would start, so a restart can skip it.
 Content = DataFrame | Callable[[], DataFrame]
@@ -84,7 +90,7 @@ class Store:
         reader = self.spark.read.schema(StructType.fromJson(receipt["schema"]))
         if receipt["format"] == "csv":
             # With the default null value, a quoted empty text would read as null too.
-            return reader.csv(location.path, header=True, escape='"', multiLine=True, nullValue="\0")
+            return reader.csv(location.path, multiLine=True, nullValue="\0", **_CSV_FORMAT)
         names = [field["name"] for field in receipt["schema"]["fields"]]
         table = reader.parquet(location.path)
         return table if table.columns == names else table.select(names)
@@ -112,13 +118,7 @@ class Store:
         """Write a short, sorted report as one headed CSV file that keeps its order."""
 
         def write(path: str) -> dict:
-            report.coalesce(1).write.csv(
-                path,
-                header=True,
-                escape='"',
-                ignoreLeadingWhiteSpace=False,
-                ignoreTrailingWhiteSpace=False,
-            )
+            report.coalesce(1).write.csv(path, **_CSV_FORMAT)
             return {"format": "csv", "schema": report.schema.jsonValue()}
 
         return self.publish(name, write)

@@ -6,7 +6,7 @@ row, in RocksDB rather than on the heap. Each batch emits the new totals of the
 so a replayed batch writes the same rows again and changes nothing.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -17,10 +17,10 @@ from holdfast.columns import CUSTOMER, GRAIN
 from holdfast.operators import calls, labels, usage
 from holdfast.operators.frames import small_table
 from holdfast.operators.validation import known_only
+from holdfast.scratch import materialize
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources import schemas
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.sources.scratch import materialize
 from holdfast.sources.store import Store
 
 _STATE_ON_DISK = {
@@ -32,11 +32,11 @@ _STATE_ON_DISK = {
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state store settings that the session leaves open, while a query starts."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+def _defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Fill in options that the session leaves open. A query keeps those it was started with."""
+    unset = [key for key in options if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+        spark.conf.set(key, options[key])
     try:
         yield
     finally:
@@ -64,11 +64,13 @@ class LiveTable(NamedTuple):
         customers: Callable[[], DataFrame],
         store: Store,
         interval: str | None = None,
+        state_partitions: int = 200,
     ) -> StreamingQuery:
         """Start, or resume, upserting the known customers' changed rows into the store.
 
         `customers` is asked for the known ids in every batch. The query stops once it has caught
-        up, unless it is given an `interval` to poll at.
+        up, unless it is given an `interval` to poll at. The first start fixes the number of state
+        partitions: the session's shuffle partitions if it sets them, else `state_partitions`.
         """
         table = KeyedTable(store, self.key)
 
@@ -83,7 +85,8 @@ class LiveTable(NamedTuple):
             .option("checkpointLocation", (store.folder / "stream_checkpoint").path)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _state_on_disk(stream.sparkSession):
+        state = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(state_partitions)}
+        with _defaults(stream.sparkSession, state):
             return writer.start()
 
     def read(self, store: Store) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from holdfast import build_session
 from tests.awkward import awkward_tables
-from tests.support import configured, write_tables
+from tests.support import configured, physical_plan, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,12 +27,31 @@ def like_a_cluster(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "5",
+        "spark.sql.maxMetadataStringLength": "2000",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     with configured(spark, options):
         yield
 
 
+@pytest.fixture
+def executed_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of everything that the test collects or checkpoints."""
+    plans: list[str] = []
+    frame = type(spark.range(1))
+
+    def recording(action):
+        def record_then_run(table, *arguments):
+            plans.append(physical_plan(table))
+            return action(table, *arguments)
+
+        return record_then_run
+
+    for name in ("collect", "checkpoint"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -62,6 +62,11 @@ def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
             spark.conf.set(key, value)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain` would print."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float:
     """The ROC area, by comparing every churner with every stayer."""
     labels, scores = np.array(list(labels)), np.array(list(scores), dtype=float)

@@ -12,7 +12,7 @@ from pyspark.ml.feature import SQLTransformer
 
 from holdfast.columns import CUSTOMER, MODEL_INPUTS, MONTH, PREPARED_FEATURES
 from holdfast.ml import attribution
-from holdfast.ml.classifiers import BalancedLogistic, BoostedTrees, stopping_point
+from holdfast.ml.classifiers import BalancedLogistic, BoostedTrees, coefficients, stopping_point
 from holdfast.ml.importance import permutation_importance, with_donors
 from holdfast.ml.steps import FittedChain
 from tests.support import assert_rows, day, pairwise_auc
@@ -66,6 +66,7 @@ def test_logistic_regression_finds_the_newton_solution(spark):
         beta -= np.linalg.solve(hessian, penalty @ beta + x.T @ (weights * (p - y)))
     model = BalancedLogistic(FEATURES).fit(as_table(spark, frame))
     assert scores(spark, model, frame) == pytest.approx(p, abs=1e-3)
+    assert coefficients(model) == pytest.approx(dict(zip(FEATURES, beta)), abs=1e-3)
 
 
 def test_boosted_trees_rank_held_out_rows(spark, boosted):

@@ -88,7 +88,8 @@ def test_package_names_are_parsed_by_the_first_fitting_mark(spark):
     ]
     names = small_table(spark, (row[:1] for row in expected), "name string")
     parsers = packages.package_speed, packages.package_tech, packages.package_bundle
-    assert_rows(names.selectExpr("name", *(parse("name") for parse in parsers)), expected)
+    parsed = (parse(packages.folded("name")) for parse in parsers)
+    assert_rows(names.selectExpr("name", *parsed), expected)
 
 
 def test_activity_in_or_after_a_month_never_reaches_its_features(spark, awkward_dir):

@@ -7,8 +7,8 @@ import pytest
 
 from holdfast import Store
 from holdfast.operators.frames import small_table
+from holdfast.scratch import shared_folder
 from holdfast.sources.keyed_table import DELETED, KeyedTable
-from holdfast.sources.scratch import shared_folder
 from tests.support import assert_rows
 
 

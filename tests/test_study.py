@@ -84,7 +84,7 @@ def test_fold_metrics_are_those_of_the_stored_predictions(finished, inputs):
     folds = finished.read("fold_metrics").collect()
     assert {fold.model for fold in folds} == set(MODELS)
     for fold in folds:
-        rows = predictions[(predictions.model == fold.model) & (predictions[MONTH] == fold.test_month)]
+        rows = predictions.groupby(["model", MONTH]).get_group((fold.model, fold.test_month))
         assert len(rows) == fold.n_test and rows.score.between(0, 1).all()
         assert inputs[MONTH].between(fold.train_start, fold.train_end).sum() == fold.n_train
         assert (fold.test_month - fold.train_end).days > QUICK.horizon_days
@@ -147,6 +147,13 @@ def test_a_single_model_repeats_its_last_fold(spark, finished, sample_dir, model
     assert list(both.score_x) == pytest.approx(list(both.score_y), abs=1e-4)
 
 
+def test_coefficients_show_the_known_signals(spark, sample_dir):
+    learnt = modelling.logistic_coefficients(spark, sample_dir)
+    odds = {row.feature: row.odds_ratio for row in learnt.collect()}
+    assert list(odds) == PREPARED_FEATURES
+    assert odds["tenure_days"] < 1 < odds["contract_status_risk"]
+
+
 def test_deployment_scores_equal_the_stored_ones(spark, finished, sample_dir):
     scored = modelling.deployment_scores(spark, sample_dir, QUICK)
     assert_rows(scored, finished.read("scored_customers").select(scored.columns))
@@ -171,6 +178,7 @@ def test_without_folds_the_list_is_ranked_but_not_calibrated(spark, awkward_dir)
     "query",
     [
         modelling.boosted_model,
+        modelling.logistic_coefficients,
         modelling.permutation_importance,
         modelling.deployment_scores,
         modelling.attribution_summary,
