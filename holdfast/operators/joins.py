@@ -36,10 +36,11 @@ def join_skewed(
 ) -> DataFrame:
     """Inner-join rows to a lookup with one row per key, when a few keys hold most rows.
 
-    Rows of the `hot_keys` most frequent keys stay where they are and meet their lookup rows by
-    broadcast. The rest are shuffled, and no key among them holds more than 1 / `hot_keys` of all.
+    A key is hot if it holds over 1 / `hot_keys` of the rows, so fewer than `hot_keys` can be.
+    Their rows stay where they are and meet their lookup rows by broadcast. The rest are shuffled.
     """
-    busiest = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(hot_keys)
+    sizes = rows.groupBy(key).count()
+    busiest = sizes.where(F.col("count") * hot_keys > sizes.agg(F.sum("count")).scalar())
     hot = F.broadcast(materialize(busiest.select(key)))
     in_place = rows.join(F.broadcast(lookup.join(hot, key, "left_semi")), key)
     shuffled = rows.join(hot, key, "left_anti").join(lookup, key)

@@ -54,7 +54,8 @@ def exact_quantiles(
         "count(*) AS size",
         "min(value) AS lowest",
     )
-    ranked = running_totals(cells, by, ["lowest"], ["size"], largest_group=largest)
+    most_cells = _TINY_GROUP + int(largest * len(brackets) * 3 * _MARGIN)
+    ranked = running_totals(cells, by, ["lowest"], ["size"], largest_group=most_cells)
     quantiles = (f"{_interpolated(p)} AS {name}" for name, p in probabilities.items())
     summary = broadcast_if_small(groups.drop("edges"), group_count)
     return join_null_safe(summary, aggregate(ranked, by, *quantiles), by)

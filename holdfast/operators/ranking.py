@@ -59,7 +59,9 @@ def running_totals(
         *(f"sum(_{count}) {over(by)} AS {count}_total" for count in counts),
     )
     within_slice = over(slice_key, ["_opening DESC", *order])
-    summed = sliced.unionByName(brought_forward, allowMissingColumns=True).selectExpr(
+    opened = sliced.unionByName(brought_forward, allowMissingColumns=True)
+    # One slice per task; hashing the slice numbers would pile several onto some.
+    summed = opened.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice").selectExpr(
         *rows.columns,
         "_opening",
         *(f"sum({count}) {within_slice} AS {count}_so_far" for count in counts),

@@ -15,7 +15,7 @@ from holdfast.operators.quantiles import approx_quartiles, exact_quantiles
 from holdfast.operators.sampling import seeded_sample
 from holdfast.plans.features import queries as feature_queries
 from holdfast.plans.preparation import queries as preparation_queries
-from tests.support import assert_rows, stated
+from tests.support import assert_rows, physical_plan, stated
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -52,6 +52,18 @@ def test_running_totals(spark, lopsided, largest_group):
     assert_rows(totals, expected)
 
 
+def largest_task(rows) -> int:
+    tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    return max(size for _, size in tasks)
+
+
+def test_running_totals_spread_a_dominant_group_over_all_tasks(spark, lopsided):
+    rows = small_table(spark, lopsided, "g string, score double, id int, n bigint")
+    totals = ranking.running_totals(rows, ["g"], ["score DESC", "id"], ["n"])
+    assert largest_task(totals.where("n_so_far >= 0")) < len(lopsided) / 3
+    assert physical_plan(totals).count("Exchange") == 3
+
+
 def test_row_numbers_spread_a_dominant_group_and_score_over_all_tasks(spark, lopsided):
     rows = small_table(spark, lopsided, "g string, score double, id int, n bigint")
     numbered = ranking.row_numbers(rows, ["g"], ["score DESC", "id"])
@@ -61,8 +73,7 @@ def test_row_numbers_spread_a_dominant_group_and_score_over_all_tasks(spark, lop
         for position, row in enumerate(group, 1)
     ]
     assert_rows(numbered, expected)
-    tasks = numbered.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
-    assert max(size for _, size in tasks) < len(lopsided) / 3
+    assert largest_task(numbered) < len(lopsided) / 3
 
 
 @pytest.fixture(scope="module")

@@ -2,6 +2,7 @@
 
 import decimal
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from holdfast import Store
 from holdfast.columns import GRAIN, MEASURES
 from holdfast.ml import encoders
+from holdfast.ml import power as power_module
 from holdfast.ml.encoders import MeanEncoder, RareLabelEncoder, WoeEncoder
 from holdfast.ml.power import PowerTransform, YeoJohnson
 from holdfast.ml.scalers import MedianImputer, Standardizer, Winsorizer
@@ -145,6 +147,14 @@ def test_power_transform_follows_the_formula(spark, power):
     assert result == pytest.approx([*(power_transform(x, power) for x in values), None])
 
 
+def test_ordinary_columns_need_one_exact_scan(spark, sample_dir, monkeypatch):
+    measure = Mock(wraps=power_module._measure)
+    monkeypatch.setattr(power_module, "_measure", measure)
+    measures = stated("median_impute", sample_dir)[MEASURES]
+    YeoJohnson(MEASURES).fit(spark.createDataFrame(pa.Table.from_pandas(measures)))
+    assert [list(call.args[2]) for call in measure.call_args_list[1:]] == []
+
+
 def test_powers_are_fitted_on_clean_rows_and_applied_to_all(spark, awkward_dir, tmp_path):
     fits = queries.yeo_johnson_fit(spark, awkward_dir, str(tmp_path)).collect()
     assert [fit.feature for fit in fits] == MEASURES
