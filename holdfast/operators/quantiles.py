@@ -5,6 +5,7 @@ first brackets each wanted quantile. A second scan keeps the few values inside t
 merely counts those in the gaps, which is enough to pick the exact order statistics.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -19,11 +20,12 @@ from holdfast.scratch import materialize
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 MEDIAN = {"median": 0.5}
 
-# The sketch misses a rank by at most n / _ACCURACY. Brackets allow three times that, which also
-# covers the neighbour needed for interpolation in all but tiny groups. Those keep every value.
-_ACCURACY = 1_000
-_MARGIN = 3 / _ACCURACY
-_TINY_GROUP = 2 * _ACCURACY
+# A KLL sketch of this size misses a rank by over 0.0015 n once in a hundred, and by the margin with
+# a chance below 1e-15. Even then the query fails rather than errs. The margin also covers the
+# neighbour needed for interpolation, except in tiny groups, which keep every value.
+_SKETCH_SIZE = 2_000
+_MARGIN = 0.005
+_TINY_GROUP = 2_000
 
 
 def exact_quantiles(
@@ -37,15 +39,21 @@ def exact_quantiles(
     `values` has a `value` column, in which only finite numbers count. It is scanned twice, so it
     should be stored or materialized. `also` lists further aggregates for the first scan.
     """
-    present = values.where(is_finite("value")).select(*by, "value")
-    probes = [
-        min(max(p + side, 0.0), 1.0) for p in probabilities.values() for side in (-_MARGIN, _MARGIN)
-    ]
-    sketch = f"percentile_approx(value, {array(probes)}, {_ACCURACY}) AS edges"
-    groups = materialize(aggregate(present, by, "count(*) AS n", *also, sketch))
+    present = values.where(is_finite("value")).selectExpr(*by, "double(value) AS value")
+    ranks = [(p - _MARGIN, p + _MARGIN) for p in probabilities.values()]
+    probes = [min(max(rank, 0.0), 1.0) for bracket in ranks for rank in bracket]
+    sketch = f"kll_sketch_agg_double(value, {_SKETCH_SIZE})"
+    edges = f"kll_sketch_get_quantile_double({sketch}, {array(probes)}) AS edges"
+    groups = materialize(aggregate(present, by, "count(*) AS n", *also, edges))
     group_count, largest = groups.selectExpr("count(*)", "coalesce(max(n), 0)").first()
 
-    brackets = [(f"edges[{i}]", f"edges[{i + 1}]") for i in range(0, len(probes), 2)]
+    brackets = [
+        (
+            f"edges[{2 * i}]" if low > 0 else literal(-math.inf),
+            f"edges[{2 * i + 1}]" if high < 1 else literal(math.inf),
+        )
+        for i, (low, high) in enumerate(ranks)
+    ]
     inside = " OR ".join(f"value BETWEEN {low} AND {high}" for low, high in brackets)
     gap = " + ".join(f"int(value > {high})" for _, high in brackets)
     cells = aggregate(
