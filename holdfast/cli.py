@@ -11,6 +11,7 @@ from holdfast.jobs.backtest import run_backtest
 from holdfast.jobs.diagnostics import run_diagnostics
 from holdfast.jobs.evaluation import run_evaluation
 from holdfast.jobs.exploration import run_exploration
+from holdfast.jobs.ingestion import store_validated_sources
 from holdfast.jobs.master import store_master
 from holdfast.jobs.merges import StoredCalls, StoredPanel
 from holdfast.jobs.outreach import run_outreach
@@ -32,8 +33,7 @@ def _study(base: CustomerBase, store: Store, _: argparse.Namespace) -> DataFrame
 
 def _validate(base: CustomerBase, store: Store, _: argparse.Namespace) -> DataFrame:
     """Store the four sources without the rows of unknown customers."""
-    store.tables(base.validated_sources())
-    return store.table("validation_summary", base.validation_summary)
+    return store_validated_sources(base, store)
 
 
 def _explore(base: CustomerBase, store: Store, _: argparse.Namespace) -> DataFrame:

@@ -64,30 +64,21 @@ class CustomerBase:
         """The same ids, listed afresh, for long-running jobs that must notice new snapshots."""
         return validation.customer_ids(self.inputs.read("customer_info"))
 
-    def validated_sources(self) -> dict[str, DataFrame]:
-        """The four sources without the rows of unknown customers, usage rolled up to months."""
-        return {
-            "customer_info": self.customer_info,
-            "calls": validation.known_rows(self.calls, self.customers),
-            "cease": validation.known_rows(self.cease, self.customers),
-            "usage_monthly": self.usage_monthly,
-        }
-
-    @cached_property
-    def validation_summary(self) -> DataFrame:
-        """How many rows and ids of each source `validated_sources` keeps and rejects."""
-        sources = {
-            "customer_info": self.customer_info,
-            "calls": self.calls,
-            "cease": self.cease,
-            "usage_monthly": usage.usage_monthly(self.daily_usage),
-        }
-        return validation.validation_summary(sources, self.customers)
+    @cached_property
+    def _usage_is_monthly(self) -> bool:
+        return not self.inputs.has("daily_usage") and self.inputs.has("usage_monthly")
+
+    @cached_property
+    def rolled_up_usage(self) -> DataFrame:
+        """Usage per id and month. A folder of validated sources already holds it that way."""
+        if self._usage_is_monthly:
+            return self.inputs.read("usage_monthly")
+        return usage.usage_monthly(self.daily_usage)
 
     @cached_property
     def usage_monthly(self) -> DataFrame:
         """Usage per known customer and month."""
-        return validation.known_only(usage.usage_monthly(self.daily_usage), self.customers)
+        return validation.known_only(self.rolled_up_usage, self.customers)
 
     @cached_property
     def calls_monthly(self) -> DataFrame:
@@ -109,7 +100,7 @@ class CustomerBase:
     def master(self) -> DataFrame:
         """The panel with every feature."""
         lookback_months = self.settings.lookback_months
-        return features.master_table(self.panel, self.calls, self.daily_usage, lookback_months)
+        return features.master_table(self.panel, self.calls, self.rolled_up_usage, lookback_months)
 
     @cached_property
     def predictions(self) -> DataFrame:
@@ -132,14 +123,17 @@ class CustomerBase:
         """The panel rows of the latest month: the customers who can still be kept."""
         return self.panel.where(f"{MONTH} = {literal(self.latest_month)}")
 
+    def _recent(self, log: DataFrame, day: str) -> DataFrame:
+        return visible_from(log, day, self.latest_month, self.settings.lookback_months)
+
     @cached_property
     def recent_calls(self) -> DataFrame:
         """The calls behind the latest month's features."""
-        lookback_months = self.settings.lookback_months
-        return visible_from(self.calls, "event_date", self.latest_month, lookback_months)
+        return self._recent(self.calls, "event_date")
 
     @cached_property
     def recent_usage(self) -> DataFrame:
-        """The meter readings behind the latest month's features."""
-        lookback_months = self.settings.lookback_months
-        return visible_from(self.daily_usage, "calendar_date", self.latest_month, lookback_months)
+        """The monthly usage behind the latest month's features."""
+        if self._usage_is_monthly:
+            return self._recent(self.rolled_up_usage, "year_month")
+        return usage.usage_monthly(self._recent(self.daily_usage, "calendar_date"))

@@ -88,7 +88,7 @@ def with_categorical_features(snapshots: DataFrame, weight: str = "1") -> DataFr
 def master_table(
     panel: DataFrame,
     calls: DataFrame,
-    daily_usage: DataFrame,
+    usage_monthly: DataFrame,
     lookback_months: int = DEFAULTS.lookback_months,
 ) -> DataFrame:
     """The labelled panel with every feature, none of which sees the snapshot month or later.
@@ -97,7 +97,7 @@ def master_table(
     """
     described = with_contract_speed_features(with_categorical_features(panel))
     with_calls = with_call_features(described, calls, lookback_months)
-    return with_usage_features(with_calls, daily_usage, lookback_months)
+    return with_usage_features(with_calls, usage_monthly, lookback_months)
 
 
 def model_inputs(master: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.scratch import materialize
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 200_000
 HOT_KEYS = 2_000
 
 
@@ -36,9 +36,12 @@ def join_skewed(
 ) -> DataFrame:
     """Inner-join rows to a lookup with one row per key, when a few keys hold most rows.
 
-    A key is hot if it holds over 1 / `hot_keys` of the rows, so fewer than `hot_keys` can be.
-    Their rows stay where they are and meet their lookup rows by broadcast. The rest are shuffled.
+    A small lookup is broadcast whole. Of a large one, only the hot keys are: those with more than
+    1 / `hot_keys` of the rows, so fewer than `hot_keys`. The other keys' rows are shuffled.
     """
+    lookup = materialize(lookup)
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key)
     sizes = rows.groupBy(key).count()
     busiest = sizes.where(F.col("count") * hot_keys > sizes.agg(F.sum("count")).scalar())
     hot = F.broadcast(materialize(busiest.select(key)))

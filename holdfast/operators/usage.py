@@ -81,7 +81,7 @@ def usage_windows(monthly: DataFrame, lookback_months: int = DEFAULTS.lookback_m
 
 
 def with_usage_features(
-    panel: DataFrame, daily_usage: DataFrame, lookback_months: int = DEFAULTS.lookback_months
+    panel: DataFrame, monthly: DataFrame, lookback_months: int = DEFAULTS.lookback_months
 ) -> DataFrame:
     """Give every snapshot its usage history; null where the line reported nothing."""
-    return panel.join(usage_windows(usage_monthly(daily_usage), lookback_months), GRAIN, "left")
+    return panel.join(usage_windows(monthly, lookback_months), GRAIN, "left")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.columns import MONTH
 from holdfast.customer_base import CustomerBase
+from holdfast.jobs.ingestion import store_validated_sources
 from holdfast.jobs.merges import StoredCalls, StoredPanel
 from holdfast.operators import labels, validation
 from holdfast.operators.profiling import source_profile
@@ -13,12 +14,11 @@ from holdfast.sources.store import Store
 from holdfast.sources.tables import InputFolder
 
 
-def load_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What validation keeps and rejects of each source, with usage rolled up to months.
-
-    Later jobs take the validated tables themselves from `CustomerBase.validated_sources`.
-    """
-    return CustomerBase(spark, data_dir).validation_summary
+def load_raw_sources(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the four validated sources for later jobs, and count what each kept and rejected."""
+    return store_validated_sources(CustomerBase(spark, data_dir), Store(spark, output_dir))
 
 
 def validated_calls(spark: SparkSession, data_dir: str) -> DataFrame:

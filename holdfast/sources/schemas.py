@@ -44,6 +44,16 @@ DAILY_USAGE = {
     "usage_upload_mbs": "string",
 }
 
+USAGE_MONTHLY = {
+    CUSTOMER: "string",
+    "year_month": "date",
+    "avg_download_mbs": "double",
+    "avg_upload_mbs": "double",
+    "total_download_mbs": "double",
+    "total_upload_mbs": "double",
+    "usage_days_recorded": "bigint",
+}
+
 MODEL_SCORES = {CUSTOMER: "string", MONTH: "date", "model": "string", "score": "double"}
 
 DELIVERED_LINES = {"file_name": "string", "line_no": "bigint", "line_text": "string"}

@@ -43,12 +43,17 @@ class Store:
         """The store in a subfolder."""
         return Store(self.spark, (self.folder / name).path)
 
+    def remember(self, name: str, value: Any) -> Any:
+        """The first JSON value that any run has offered under this name."""
+        record = self.folder / f"_{name}.json"
+        if not record.exists():
+            record.write_json(value)
+        return record.read_json()
+
     def claim(self, settings: Settings) -> None:
         """Tie the folder to one set of settings, so that a restart cannot mix two studies."""
-        record = self.folder / "_settings.json"
-        if not record.exists():
-            record.write_json(asdict(settings))
-        elif (earlier := record.read_json()) != asdict(settings):
+        earlier = self.remember("settings", asdict(settings))
+        if earlier != asdict(settings):
             raise ValueError(f"{self.folder} was started with other settings: {earlier}")
 
     def _attempts(self, name: str) -> Iterator[Location]:

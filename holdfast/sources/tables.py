@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.functions.parsing import without_null_token
 from holdfast.sources import schemas
 from holdfast.sources.files import Location
+from holdfast.sources.store import Store
 
-SCHEMAS = {
+RAW_TABLES = {
     "customer_info": schemas.CUSTOMER_INFO,
     "cease": schemas.CEASE,
     "calls": schemas.CALLS,
@@ -15,6 +16,7 @@ SCHEMAS = {
     "calls_csv": schemas.DELIVERED_LINES,
     "cease_csv": schemas.DELIVERED_LINES,
 }
+_SCHEMAS = RAW_TABLES | {"usage_monthly": schemas.USAGE_MONTHLY}
 _OTHER_NAMES = {"daily_usage": ("usage",)}
 _CSV_SUFFIXES = (".csv", ".csv.gz")
 
@@ -49,19 +51,26 @@ class InputFolder:
     """A folder with one `NAME.parquet`, `NAME.csv` or `NAME/` per input table."""
 
     def __init__(self, spark: SparkSession, path: str, cast_types: bool = False) -> None:
-        self._folder = Location(spark, path)
+        self._store = Store(spark, path)
         self._cast_types = cast_types
 
-    def locate(self, table: str) -> Location:
-        """Where the table lies."""
+    def _find(self, table: str) -> Location | None:
         for name in (table, *_OTHER_NAMES.get(table, ())):
             for suffix in (".parquet", *_CSV_SUFFIXES, ""):
-                candidate = self._folder / (name + suffix)
+                candidate = self._store.folder / (name + suffix)
                 if candidate.exists():
-                    return candidate
-        raise FileNotFoundError(f"No Parquet or CSV table named {table} in {self._folder}")
+                    # A job that was interrupted may have finished the table under another name.
+                    stored = not suffix and self._store.has(name)
+                    return self._store.locate(name) if stored else candidate
+        return None
+
+    def has(self, table: str) -> bool:
+        """Whether the table is there."""
+        return self._find(table) is not None
 
     def read(self, table: str) -> DataFrame:
         """The table under its declared schema."""
-        location = self.locate(table)
-        return read_table(location.spark, location.path, SCHEMAS[table], self._cast_types)
+        location = self._find(table)
+        if location is None:
+            raise FileNotFoundError(f"No Parquet or CSV table {table} in {self._store.folder}")
+        return read_table(location.spark, location.path, _SCHEMAS[table], self._cast_types)

@@ -8,13 +8,14 @@ from pyspark.sql import SparkSession
 
 from holdfast import build_session
 from tests.awkward import awkward_tables
-from tests.support import configured, physical_plan, write_tables
+from tests.support import physical_plan, planned_for_scale, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     options = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn600m",
         "spark.buffer.pageSize": "1m",
@@ -26,15 +27,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def like_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Plan small inputs the way large ones are planned: many partitions, no automatic broadcast."""
-    options = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "5",
-        "spark.sql.maxMetadataStringLength": "2000",
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-    }
-    with configured(spark, options):
+    with planned_for_scale(spark):
         yield
 
 

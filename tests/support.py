@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -13,10 +14,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.operators import joins, ranking
 from holdfast.operators.frames import small_table
 from holdfast.plans.statements import statement
 from holdfast.sources.schemas import CUSTOMER_INFO, ddl
-from holdfast.sources.tables import SCHEMAS
+from holdfast.sources.tables import RAW_TABLES
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -41,7 +43,7 @@ def cease(customer: str | None, placed: str | None) -> tuple:
 
 def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
     """Rows under the schema of one of the input tables."""
-    return small_table(spark, rows, ddl(SCHEMAS[name]))
+    return small_table(spark, rows, ddl(RAW_TABLES[name]))
 
 
 def delivered(file_name: str, *records: str) -> list[tuple]:
@@ -62,6 +64,24 @@ def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
             spark.conf.set(key, value)
 
 
+@contextmanager
+def planned_for_scale(spark: SparkSession) -> Iterator[None]:
+    """Plan small inputs like large ones: many partitions, and no shortcuts for small tables."""
+    options = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "5",
+        "spark.sql.maxMetadataStringLength": "2000",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    with (
+        configured(spark, options),
+        patch.object(joins, "MAX_BROADCAST_ROWS", 10),
+        patch.object(ranking, "ROWS_FOR_ONE_TASK", 200),
+    ):
+        yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     """What `explain` would print."""
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -76,7 +96,7 @@ def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float:
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """Write a complete input folder. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in SCHEMAS.items():
+    for name, schema in RAW_TABLES.items():
         records = [dict(zip(schema, row, strict=True)) for row in tables.get(name, ())]
         fields = [(column, _ARROW_TYPES[kind]) for column, kind in schema.items()]
         pq.write_table(pa.Table.from_pylist(records, pa.schema(fields)), folder / f"{name}.parquet")
@@ -86,7 +106,7 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in RAW_TABLES:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection
 
@@ -97,17 +117,20 @@ def stated(name: str, data_dir: str) -> pd.DataFrame:
         return connection.sql(statement(name)).df(date_as_object=True)
 
 
+def _is_inexact(value: object) -> bool:
+    return isinstance(value, float) and math.isfinite(value)
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Order by the exact values first, so that rounding noise cannot reorder rows."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    rounded = [float(f"{value:.9g}") for value in row if isinstance(value, float)]
-    return exact, rounded
+    exact = ["" if _is_inexact(value) else repr(value) for value in row]
+    return exact, [float(f"{value:.9g}") for value in row if _is_inexact(value)]
 
 
 def _close(actual: object, expected: object) -> bool:
-    if isinstance(actual, float) and isinstance(expected, float):
+    if _is_inexact(actual) and _is_inexact(expected):
         return math.isclose(actual, expected, rel_tol=1e-8, abs_tol=1e-9)
-    return actual == expected
+    return actual == expected or repr(actual) == repr(expected) == "nan"
 
 
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:

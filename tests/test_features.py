@@ -97,7 +97,7 @@ def test_activity_in_or_after_a_month_never_reaches_its_features(spark, awkward_
     blind = features.master_table(
         base.panel,
         base.calls.where(f"event_date < {month}"),
-        base.daily_usage.where(f"calendar_date < {month}"),
+        usage.usage_monthly(base.daily_usage.where(f"calendar_date < {month}")),
     )
     rows = base.master.where(f"{MONTH} = {month}").collect()
     assert any(row.calls_3m_count and row.usage_3m_days for row in rows)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from holdfast import CustomerBase, Store
+from holdfast.operators.validation import known_only
 from holdfast.plans.ingestion import queries
 from holdfast.sources import schemas
 from holdfast.sources.deliveries import parse_delivery, read_lines
@@ -47,15 +48,21 @@ def test_a_missing_table_is_named(spark, tmp_path):
         InputFolder(spark, tmp_path).read("cease")
 
 
-def test_validated_sources_keep_known_rows_unchanged(spark, awkward_dir):
-    base = CustomerBase(spark, awkward_dir)
-    validated = base.validated_sources()
-    known = {row[0] for row in base.customer_info.collect()}
+def test_validated_sources_can_stand_in_for_the_raw_ones(
+    spark, like_a_cluster, awkward_dir, tmp_path
+):
+    (tmp_path / "calls").mkdir()  # As an interrupted write would leave it.
+    summary = queries.load_raw_sources(spark, awkward_dir, str(tmp_path))
+    raw, validated = CustomerBase(spark, awkward_dir), CustomerBase(spark, str(tmp_path))
+    known = {row[0] for row in raw.customer_info.collect()}
     for name in ("calls", "cease"):
-        expected = [row for row in base.inputs.read(name).collect() if row[0] in known]
-        assert Counter(map(repr, validated[name].collect())) == Counter(map(repr, expected))
-    counts = [(name, rows.count()) for name, rows in validated.items()]
-    assert_rows(base.validation_summary.select("source_name", "rows_kept"), counts)
+        expected = [row for row in raw.inputs.read(name).collect() if row[0] in known]
+        kept = validated.inputs.read(name).collect()
+        assert Counter(map(repr, kept)) == Counter(map(repr, expected))
+    for source in summary.collect():
+        assert validated.inputs.read(source.source_name).count() == source.rows_kept
+    assert_rows(validated.master, raw.master)
+    assert_rows(validated.recent_usage, known_only(raw.recent_usage, raw.customers))
 
 
 def test_each_rejected_line_keeps_its_text_and_gets_a_reason(spark):

@@ -21,6 +21,7 @@ from holdfast.plans.outreach import queries as outreach
 from tests.support import assert_rows, pairwise_auc, stated
 
 QUICK = Settings(train_months=17, max_trees=6, call_list_size=100)
+TENURE_ONLY = Family(Standardizer(["tenure_days"]), {"tenure": BalancedLogistic(["tenure_days"])})
 
 
 class Interrupted(Exception):
@@ -79,6 +80,13 @@ def test_a_folder_cannot_be_resumed_with_other_settings(spark, finished, sample_
         run_outreach(finished, Settings())
 
 
+def test_a_stored_backtest_serves_only_the_models_it_covers(spark, finished, sample_dir):
+    listed = outreach.retention_call_list(spark, sample_dir, finished.folder.path, QUICK)
+    assert_rows(listed, finished.read("call_list"))
+    with pytest.raises(ValueError, match="other models"):
+        backtest.run_backtest(finished, QUICK, [TENURE_ONLY])
+
+
 def test_fold_metrics_are_those_of_the_stored_predictions(finished, inputs):
     predictions = finished.read("predictions").toPandas().merge(inputs, on=[*GRAIN, "label"])
     folds = finished.read("fold_metrics").collect()
@@ -127,12 +135,11 @@ def test_rows_outside_the_training_months_never_affect_a_fold(spark, finished, t
         f"IF({outside}, 1 - label, label) AS label",
         f"IF({outside} AND {MONTH} <> '{fold.test_month}', 0, tenure_days) AS tenure_days",
     )
-    family = Family(Standardizer(["tenure_days"]), {"tenure": BalancedLogistic(["tenure_days"])})
     results = []
     for name, table in (("original", master), ("tampered", tampered)):
         store = Store(spark, str(tmp_path / name))
         store.tables({"master": table, "cutoff": finished.read("cutoff")})
-        backtest.run_backtest(store, QUICK, [family])
+        backtest.run_backtest(store, QUICK, [TENURE_ONLY])
         scored = store.read("predictions").where(f"{MONTH} = '{fold.test_month}'")
         results.append(sorted(scored.select(CUSTOMER, "score").collect()))
     assert len(results[0]) == fold.n_test and results[0] == results[1]
