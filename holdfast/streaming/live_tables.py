@@ -68,9 +68,12 @@ class LiveTable(NamedTuple):
     ) -> StreamingQuery:
         """Start, or resume, upserting the known customers' changed rows into the store.
 
-        `customers` is asked for the known ids in every batch. The query stops once it has caught
-        up, unless it is given an `interval` to poll at. The first start fixes the number of state
-        partitions: the session's shuffle partitions if it sets them, else `state_partitions`.
+        `customers` is asked for the known ids in every batch. A row whose id becomes known later
+        is stored, with its full totals, the next time that it changes.
+
+        The query stops once it has caught up, unless it is given an `interval` to poll at. The
+        first start fixes the number of state partitions: the session's shuffle partitions if it
+        sets them, else `state_partitions`.
         """
         table = KeyedTable(store, self.key)
 
