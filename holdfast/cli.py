@@ -21,7 +21,7 @@ from holdfast.session import build_session
 from holdfast.settings import Settings
 from holdfast.sources.deliveries import read_lines
 from holdfast.sources.store import Store
-from holdfast.streaming.live_tables import live_tables
+from holdfast.streaming.live_tables import KnownCustomers, live_tables
 
 Job = Callable[[CustomerBase, Store, argparse.Namespace], DataFrame]
 
@@ -88,7 +88,8 @@ def _stream(base: CustomerBase, store: Store, options: argparse.Namespace) -> Da
     """Keep a table current from the Parquet files that arrive in a folder."""
     live, target = live_tables(base.settings)[options.table], store.within(f"live_{options.table}")
     arrivals = live.file_stream(base.spark, options.files)
-    live.maintain(arrivals, base.read_customers, target, options.interval).awaitTermination()
+    customers = KnownCustomers(base.inputs)
+    live.maintain(arrivals, customers, target, options.interval).awaitTermination()
     return live.read(target)
 
 

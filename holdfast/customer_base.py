@@ -60,10 +60,6 @@ class CustomerBase:
         """The distinct ids that have a snapshot."""
         return validation.customer_ids(self.customer_info)
 
-    def read_customers(self) -> DataFrame:
-        """The same ids, listed afresh, for long-running jobs that must notice new snapshots."""
-        return validation.customer_ids(self.inputs.read("customer_info"))
-
     @cached_property
     def _usage_is_monthly(self) -> bool:
         return not self.inputs.has("daily_usage") and self.inputs.has("usage_monthly")

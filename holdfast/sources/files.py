@@ -34,13 +34,6 @@ class Location:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
-    def children(self) -> list[str]:
-        """Names in this folder, sorted; none if it does not exist."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
-
     def read_json(self) -> Any:
         """The content of a small JSON file."""
         file_system, path = self._resolve()

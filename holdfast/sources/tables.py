@@ -68,9 +68,14 @@ class InputFolder:
         """Whether the table is there."""
         return self._find(table) is not None
 
-    def read(self, table: str) -> DataFrame:
-        """The table under its declared schema."""
+    def locate(self, table: str) -> Location:
+        """Where the table lies."""
         location = self._find(table)
         if location is None:
             raise FileNotFoundError(f"No Parquet or CSV table {table} in {self._store.folder}")
+        return location
+
+    def read(self, table: str) -> DataFrame:
+        """The table under its declared schema."""
+        location = self.locate(table)
         return read_table(location.spark, location.path, _SCHEMAS[table], self._cast_types)

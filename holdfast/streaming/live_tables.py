@@ -16,12 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from holdfast.columns import CUSTOMER, GRAIN
 from holdfast.operators import calls, labels, usage
 from holdfast.operators.frames import small_table
-from holdfast.operators.validation import known_only
+from holdfast.operators.validation import customer_ids, known_only
 from holdfast.scratch import materialize
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources import schemas
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.store import Store
+from holdfast.sources.tables import InputFolder
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,6 +45,21 @@ def _defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]
             spark.conf.unset(key)
 
 
+class KnownCustomers:
+    """The ids that have a snapshot, worked out again only when the snapshots' size changes."""
+
+    def __init__(self, inputs: InputFolder) -> None:
+        self._inputs = inputs
+        self._by_size: dict[int, DataFrame] = {}
+
+    def current(self) -> DataFrame:
+        """The distinct ids as of now."""
+        size = self._inputs.locate("customer_info").size()
+        if size not in self._by_size:
+            self._by_size = {size: materialize(customer_ids(self._inputs.read("customer_info")))}
+        return self._by_size[size]
+
+
 class LiveTable(NamedTuple):
     """A table that a stream maintains: the stream's schema, its aggregate and the table's key."""
 
@@ -61,15 +77,14 @@ class LiveTable(NamedTuple):
     def maintain(
         self,
         stream: DataFrame,
-        customers: Callable[[], DataFrame],
+        customers: KnownCustomers,
         store: Store,
         interval: str | None = None,
         state_partitions: int = 200,
     ) -> StreamingQuery:
         """Start, or resume, upserting the known customers' changed rows into the store.
 
-        `customers` is asked for the known ids in every batch. A row whose id becomes known later
-        is stored, with its full totals, the next time that it changes.
+        A row whose id becomes known later is stored, with its full totals, when it next changes.
 
         The query stops once it has caught up, unless it is given an `interval` to poll at. The
         first start fixes the number of state partitions: the session's shuffle partitions if it
@@ -79,7 +94,7 @@ class LiveTable(NamedTuple):
 
         def upsert(changed: DataFrame, _batch_id: int) -> None:
             # Reading the whole batch first commits every state partition, whatever the join skips.
-            table.commit(known_only(materialize(changed), customers()))
+            table.commit(known_only(materialize(changed), customers.current()))
 
         writer = (
             self.summarise(stream)

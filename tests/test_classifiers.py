@@ -162,6 +162,15 @@ def test_attributions_add_up_to_the_log_odds(spark, boosted):
     assert by_feature.get_group("gappy").feature_value.isna().sum() == training.gappy.isna().sum()
 
 
+def test_trees_without_splits_put_everything_in_the_base_value(spark):
+    rows = as_table(spark, problem(30, seed=1))
+    too_few_rows_to_split = BoostedTrees(FEATURES, 2, min_leaf_rows=50, churn_weight=1.0)
+    model = Pipeline(stages=[too_few_rows_to_split]).fit(rows)
+    for row in attribution.score_attributions(model, rows).collect():
+        assert row.contribution == 0
+        assert row.churn_score == pytest.approx(1 / (1 + math.exp(-row.base_value)))
+
+
 def test_attribution_summary_ranks_features_and_gives_their_direction(spark, boosted):
     explained = attribution.score_attributions(boosted, as_table(spark, problem(300, seed=8)))
     frame = explained.toPandas()

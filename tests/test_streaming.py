@@ -7,7 +7,7 @@ from holdfast import CustomerBase, Store
 from holdfast.cli import main
 from holdfast.plans.statements import statement
 from holdfast.sources.keyed_table import KeyedTable
-from holdfast.streaming.live_tables import live_tables
+from holdfast.streaming.live_tables import KnownCustomers, live_tables
 from tests.support import assert_matches_sql, assert_rows, cease, day, snapshot, table, write_tables
 
 
@@ -28,7 +28,7 @@ def test_a_crash_after_an_upsert_replays_the_batch_harmlessly(
 
     def run(files_per_batch: int) -> None:
         stream = live.file_stream(spark, landing, files_per_batch)
-        live.maintain(stream, base.read_customers, store).awaitTermination()
+        live.maintain(stream, KnownCustomers(base.inputs), store).awaitTermination()
 
     commit, commits = KeyedTable.commit, []
 
@@ -45,6 +45,15 @@ def test_a_crash_after_an_upsert_replays_the_batch_harmlessly(
     assert_matches_sql(live.read(store), statement(batch_query), awkward_dir)
 
 
+def test_known_customers_are_read_again_only_after_new_snapshots(spark, tmp_path):
+    customers = KnownCustomers(CustomerBase(spark, str(tmp_path)).inputs)
+    for count, newcomer in enumerate("ab", 1):
+        snapshots = table(spark, "customer_info", [snapshot(newcomer, "2024-01-01")])
+        snapshots.write.mode("append").parquet(str(tmp_path / "customer_info"))
+        assert customers.current().count() == count
+        assert customers.current() is customers.current()
+
+
 def test_a_very_late_cease_replaces_the_stored_date(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", {"customer_info": [snapshot("a", "2024-01-01")]})
     landing, output = tmp_path / "landing", str(tmp_path / "out")
