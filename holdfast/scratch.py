@@ -3,10 +3,13 @@
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Sequence
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.sources.files import Location
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -36,3 +39,17 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, into the shared folder, for plans that read it several times."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def spool(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that readers skip the columns and rows they can.
+
+    The files are removed when the application ends.
+    """
+    spark = table.sparkSession
+    folder = Location(spark, fresh_folder(spark, "spool"))
+    if partition_by:
+        table = table.hint("rebalance", *partition_by)
+    table.write.parquet(folder.path, partitionBy=list(partition_by) or None, compression="zstd")
+    folder.remove_at_exit()
+    return spark.read.schema(table.schema).parquet(folder.path).select(table.columns)

@@ -34,6 +34,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
+    def remove_at_exit(self) -> None:
+        """Have a folder that this application has just made removed when it ends."""
+        file_system, path = self._resolve()
+        file_system.deleteOnExit(path)
+
     def read_json(self) -> Any:
         """The content of a small JSON file."""
         file_system, path = self._resolve()
