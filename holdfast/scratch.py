@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.sql import quoted
 from holdfast.sources.files import Location
 
 _SETTING = "spark.checkpoint.dir"
@@ -52,4 +53,5 @@ def spool(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         table = table.hint("rebalance", *partition_by)
     table.write.parquet(folder.path, partitionBy=list(partition_by) or None, compression="zstd")
     folder.remove_at_exit()
-    return spark.read.schema(table.schema).parquet(folder.path).select(table.columns)
+    stored = spark.read.schema(table.schema).parquet(folder.path)
+    return stored.select(*map(quoted, table.columns))
