@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.llm.boilerplate import MainTextExtractor
 from holdfast.llm.decontamination import Decontaminator
 from holdfast.llm.jaccard_join import JaccardJoin
+from holdfast.llm.language_model import fit_language_model
 from holdfast.llm.mixing import Mixer, cyclic_weights, measure_text
+from holdfast.llm.neighbours import VectorIndex
 from holdfast.llm.sharding import assign_shards, shard_of
+from holdfast.llm.substrings import RepeatRemover
 from holdfast.llm.tables import settle
 from holdfast.llm.toxicity import fit_severity
+from holdfast.llm.training_order import write_training_order
+from holdfast.llm.vocabulary import Vocabulary
+from holdfast.sources.store import Store
 
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -19,6 +26,32 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products found for each vector whose id is divisible by 20."""
+    vectors = read(spark, folder, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document repeats from earlier ones, and a digest of the rest."""
+    cleaned = RepeatRemover().remove(read(spark, folder, "documents"))
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
+def training_sequences(
+    spark: SparkSession, folder: str, output_dir: str | None = None, ranks_file: str | None = None
+) -> DataFrame:
+    """Write all documents as token shards in training order, and return the index of the slots."""
+    docs = read(spark, folder, "documents")
+    return write_training_order(docs, Store(spark, output_dir), Vocabulary.load(ranks_file))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    texts = MainTextExtractor().extract(read(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document come from the benchmark, and from which items."""
     docs, benchmark = read(spark, folder, "documents"), read(spark, folder, "benchmark")
@@ -40,6 +73,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return fit_severity(docs, read(spark, folder, "labels"), "toxic").score(docs)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a model for which a fifth of them is held out."""
+    docs = read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot, and the shard that it would have with one shard more."""
     docs = read(spark, folder, "documents").selectExpr(
