@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import find, list_array, offsets_of, owners_of
 from holdfast.llm.batches import Columns, map_batches, text_function
 from holdfast.llm.tables import id_and_text, one_row_per_id, settle
-from holdfast.llm.words import NOT_ALPHANUMERIC, split_words
+from holdfast.llm.words import NOT_ALPHANUMERIC, phrase_fingerprints, split_words
 
 _SCORES = "expected_severity double, grade int, toxic_probability double, toxic boolean"
+_BAGS = "doc_id long, grade int, signature long, words array<long>"
+_SIGNATURE_WORDS = 5
 _MAX_STEPS = 1000
 
 
@@ -89,10 +91,11 @@ def fit_severity(
 ) -> SeverityModel:
     """Learn from the documents that `labels` gives a whole-number grade, higher being worse.
 
-    At most `max_examples` labelled documents are used, chosen by a hash of their ids. Spark picks
-    the words whose link with the grade is too strong to be chance, at most `max_features`; that
-    keeps wrong labels from teaching the model innocent words. Only this bounded table of examples
-    by features is collected. `penalty` weighs half the squared weights against the likelihood.
+    At most `max_examples` labelled documents are used, chosen by a hash of their ids. Copies and
+    near copies with one grade count once, being a single piece of evidence. Spark then picks the
+    words whose link with the grade is too strong to be chance, at most `max_features`. Both steps
+    keep wrong labels from teaching the model innocent words. Only the bounded table of examples by
+    features is collected. `penalty` weighs half the squared weights against the likelihood.
     """
     docs = id_and_text(docs)
     chosen = settle(
@@ -104,14 +107,16 @@ def fit_severity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    examples = chosen.toArrow().sort_by("doc_id")
+    labelled = one_row_per_id(docs.join(F.broadcast(chosen), "doc_id"))
+    bags = settle(map_batches(labelled, _bags, _BAGS))
+    originals = bags.groupBy("signature", "grade").agg(F.min("doc_id").alias("doc_id"))
+    examples = originals.toArrow().sort_by("doc_id")
     grades, levels, sizes = np.unique(examples["grade"], return_inverse=True, return_counts=True)
     if len(grades) < 2:
         only = grades if len(grades) else np.zeros(1, np.int32)
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), only, np.zeros(0))
 
-    labelled = one_row_per_id(docs.join(F.broadcast(chosen), "doc_id"))
-    bags = settle(map_batches(labelled, _bags, "doc_id long, grade int, words array<long>"))
+    bags = bags.join(F.broadcast(originals), "doc_id", "left_semi")
     present = bags.select("doc_id", "grade", F.explode("words").alias("word"))
     telling = _telling_words(present, dict(zip(grades.tolist(), sizes.tolist())), max_features)
     design = present.join(F.broadcast(telling), "word").select("doc_id", "word").toArrow()
@@ -122,11 +127,23 @@ def fit_severity(
     return SeverityModel(encoded.dictionary.to_numpy(), weights, grades, thresholds)
 
 
+def _signature(words: np.ndarray) -> int:
+    """The least hash of a text's phrases, which near copies mostly share."""
+    padded = np.pad(words, (0, _SIGNATURE_WORDS)).view(np.uint64)
+    starts = np.arange(max(len(words) - _SIGNATURE_WORDS + 1, 1))
+    return phrase_fingerprints(padded, starts, _SIGNATURE_WORDS).view(np.int64).min()
+
+
 def _bags(batch: pa.RecordBatch) -> Columns:
     keys, offsets = _word_keys(batch["text"])
-    bags = [np.unique(text) for text in np.split(keys, offsets[1:-1])]
-    words = list_array(offsets_of([len(bag) for bag in bags]), np.concatenate(bags))
-    return {"doc_id": batch["doc_id"], "grade": batch["grade"], "words": words}
+    texts = np.split(keys, offsets[1:-1])
+    bags = [np.unique(text) for text in texts]
+    return {
+        "doc_id": batch["doc_id"],
+        "grade": batch["grade"],
+        "signature": [_signature(text) for text in texts],
+        "words": list_array(offsets_of([len(bag) for bag in bags]), np.concatenate(bags)),
+    }
 
 
 def _telling_words(present: DataFrame, sizes: dict[int, int], limit: int) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from holdfast.llm.toxicity import fit_cumulative_link, fit_severity
 from holdfast.operators.frames import small_table
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing
 
 # Made-up stand-ins for words of rising severity.
 MARKERS = ["", "grumble", "snarl", "roar"]
@@ -56,6 +56,13 @@ def test_odd_texts_stay_and_a_word_at_the_very_end_counts(spark, model):
     assert model.score(docs).count() == len(clean + toxic)
 
 
+def test_a_crowd_of_mislabelled_copies_teaches_nothing(spark):
+    copies = [(n, " ".join(edited(prose(-1, 100), n, n % 2))) for n in range(1000, 1300)]
+    rows = [(n, n % 4) for n in range(400)] + [(n, 3) for n, _ in copies]
+    docs = documents(spark, [*map(graded, range(400)), *copies])
+    assert len(fit_severity(docs, labels(spark, rows)).words) == 3
+
+
 @pytest.mark.parametrize(("rows", "severity"), [([], 0), ([(1, 2)], 2), ([(1, 0), (2, 1)], 0.5)])
 def test_too_few_labels_flag_nothing(spark, rows, severity):
     docs = documents(spark, [(1, "a"), (2, None)])
