@@ -24,7 +24,6 @@ from holdfast.scratch import materialize
 
 RARE = "Rare"
 TALLY = "_tally"
-MAX_ENCODED_CATEGORIES = 2_000
 
 
 @dataclass(eq=False)
@@ -131,46 +130,51 @@ class CategoryCodes(FittedStep):
         return with_columns(dataset, encoded)
 
 
-def _class_counts(dataset: DataFrame, columns: Sequence[str], weight: str) -> dict[str, list[Row]]:
-    counts = aggregate(
-        _categories(dataset, columns, "label", f"{weight} AS n"),
-        ["feature", "category"],
-        "sum(n * label) AS churners",
-        "sum(n * (1 - label)) AS stayers",
-    )
-    rows = counts.take(MAX_ENCODED_CATEGORIES + 1)
-    if len(rows) > MAX_ENCODED_CATEGORIES:
-        raise ValueError(
-            f"More than {MAX_ENCODED_CATEGORIES} categories to encode; "
-            "merge the rare ones with RareLabelEncoder first"
+@dataclass(eq=False)
+class _TargetEncoder(Step):
+    """Learns one number per category from the labels.
+
+    The codes are collected, so more than `max_categories` in all are refused rather than cut.
+    """
+
+    columns: Sequence[str]
+    weight: str = "1"
+    max_categories: int = 2_000
+
+    def _class_counts(self, dataset: DataFrame) -> dict[str, list[Row]]:
+        counts = aggregate(
+            _categories(dataset, self.columns, "label", f"{self.weight} AS n"),
+            ["feature", "category"],
+            "sum(n * label) AS churners",
+            "sum(n * (1 - label)) AS stayers",
         )
-    return _by_feature(rows, columns)
+        rows = counts.take(self.max_categories + 1)
+        if len(rows) > self.max_categories:
+            raise ValueError(
+                f"More than {self.max_categories} categories to encode; "
+                "raise max_categories, or merge the rare ones with RareLabelEncoder first"
+            )
+        return _by_feature(rows, self.columns)
 
 
 @dataclass(eq=False)
-class MeanEncoder(Step):
+class MeanEncoder(_TargetEncoder):
     """Learns each category's churn rate. Unseen categories become null."""
 
-    columns: Sequence[str]
-    weight: str = "1"
-
     def _fit(self, dataset: DataFrame) -> CategoryCodes:
         rates = {
             name: {row.category: row.churners / (row.churners + row.stayers) for row in rows}
-            for name, rows in _class_counts(dataset, self.columns, self.weight).items()
+            for name, rows in self._class_counts(dataset).items()
         }
         return CategoryCodes(rates, unseen=None)
 
 
 @dataclass(eq=False)
-class WoeEncoder(Step):
+class WoeEncoder(_TargetEncoder):
     """Learns each category's weight of evidence; positive means higher risk, unseen is 0."""
 
-    columns: Sequence[str]
-    weight: str = "1"
-
     def _fit(self, dataset: DataFrame) -> CategoryCodes:
-        counts = _class_counts(dataset, self.columns, self.weight)
+        counts = self._class_counts(dataset)
         return CategoryCodes({name: _evidence(rows) for name, rows in counts.items()}, unseen=0.0)
 
 

@@ -60,8 +60,14 @@ def woe_encoding() -> Step:
 def families(settings: Settings = DEFAULTS) -> list[Family]:
     """The main boosted model, a shallower cross-check of it, and an interpretable baseline."""
     boosted = partial(
-        BoostedTrees, PREPARED_FEATURES, max_trees=settings.max_trees, seed=settings.seed
+        BoostedTrees,
+        PREPARED_FEATURES,
+        max_trees=settings.max_trees,
+        max_bins=settings.max_bins,
+        training_tasks=settings.training_tasks,
+        seed=settings.seed,
     )
+    regression = BalancedLogistic(PREPARED_FEATURES, training_tasks=settings.training_tasks)
     trees = {
         # MLlib grows trees level by level; six levels give at most 64 leaves.
         MAIN_MODEL: boosted(max_depth=6, min_leaf_rows=50, patience=20),
@@ -76,7 +82,7 @@ def families(settings: Settings = DEFAULTS) -> list[Family]:
     ]
     return [
         Family(Chain(for_trees), trees),
-        Family(Chain(for_regression), {"logistic": BalancedLogistic(PREPARED_FEATURES)}),
+        Family(Chain(for_regression), {"logistic": regression}),
     ]
 
 

@@ -2,7 +2,13 @@
 
 from dataclasses import asdict, dataclass
 
-_MAY_BE_ZERO = ("embargo_months", "false_alarm_cost", "missed_churner_cost", "seed")
+_MAY_BE_ZERO = (
+    "embargo_months",
+    "false_alarm_cost",
+    "missed_churner_cost",
+    "seed",
+    "training_tasks",
+)
 
 
 @dataclass(frozen=True)
@@ -19,6 +25,9 @@ class Settings:
         missed_churner_cost: Cost of not contacting a customer who leaves.
         seed: Seed of every random choice.
         max_trees: Most trees in a boosted model.
+        max_bins: Most ranges into which a boosted model cuts a feature to look for splits.
+        training_tasks: Tasks that share each pass of a fit. 0 derives them from the number of
+            training rows. A fit is repeatable for a given value, whatever the cluster.
         call_list_size: Customers on the exported call list.
     """
 
@@ -30,6 +39,8 @@ class Settings:
     missed_churner_cost: int = 300
     seed: int = 42
     max_trees: int = 300
+    max_bins: int = 255
+    training_tasks: int = 0
     call_list_size: int = 1000
 
     def __post_init__(self) -> None:

@@ -2,18 +2,23 @@
 
 import itertools
 import math
+from dataclasses import asdict
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer
 
+from holdfast import Settings
 from holdfast.columns import CUSTOMER, MODEL_INPUTS, MONTH, PREPARED_FEATURES
 from holdfast.ml import attribution
 from holdfast.ml.classifiers import BalancedLogistic, BoostedTrees, coefficients, stopping_point
 from holdfast.ml.importance import permutation_importance, with_donors
+from holdfast.ml.pipelines import MODELS, pipeline
 from holdfast.ml.steps import FittedChain
 from tests.support import assert_rows, day, pairwise_auc
 
@@ -117,6 +122,46 @@ def test_boosting_on_noise_stops_early_and_can_be_saved(spark, tmp_path):
     assert scores(spark, loaded, frame).tolist() == scores(spark, model, frame).tolist()
 
 
+def classifier_of(model: str, **settings):
+    return pipeline(model, Settings(**settings)).getStages()[-1]
+
+
+def test_the_three_models_have_their_documented_settings():
+    common = {"features": PREPARED_FEATURES, "training_tasks": 0}
+    trees = common | {"max_trees": 300, "learning_rate": 0.05, "max_bins": 255, "seed": 42}
+    trees |= {"holdout_share": 0.1, "min_leaf_rows": 1, "min_child_weight": 0}
+    assert [asdict(classifier_of(model)) for model in MODELS] == [
+        trees | {"max_depth": 6, "min_leaf_rows": 50, "churn_weight": None, "patience": 20},
+        trees | {"max_depth": 5, "min_child_weight": 50, "churn_weight": 7, "patience": None},
+        common | {"loss_weight": 0.1, "max_iterations": 1_000},
+    ]
+    assert classifier_of("logistic", training_tasks=9).training_tasks == 9
+
+
+@pytest.mark.parametrize(
+    ("model", "size", "weights", "depth", "leaf_rows", "leaf_share"),
+    [
+        ("boosted", 1_000, (1 / 1.8, 5), 6, 50, 0),
+        ("shallow_boosted", 1_000, (1, 7), 5, 1, 200 / 1_600),
+        ("shallow_boosted", 200, (1, 7), 0, 1, 0),
+    ],
+)
+def test_the_settings_reach_mllib(
+    spark, monkeypatch, model, size, weights, depth, leaf_rows, leaf_share
+):
+    fits = []
+    monkeypatch.setattr(GBTClassifier, "_fit", lambda *fit: fits.append(fit) or Mock(getNumTrees=300))
+    frame = pd.DataFrame(dict.fromkeys(PREPARED_FEATURES, np.zeros(size)))
+    frame = with_keys(frame.assign(label=(np.arange(size) % 10 == 0).astype("int32")))
+    classifier_of(model, max_bins=100, training_tasks=3).fit(as_table(spark, frame))
+    ((booster, examples),) = fits
+    expected = {"maxIter": 300, "stepSize": 0.05, "maxBins": 100, "maxDepth": depth, "seed": 42}
+    expected |= {"minInstancesPerNode": leaf_rows, "minWeightFractionPerNode": leaf_share}
+    assert {name: booster.getOrDefault(name) for name in expected} == expected
+    assert examples.rdd.getNumPartitions() == 3
+    assert_rows(examples["label", "weight"].distinct(), enumerate(map(float, weights)))
+
+
 def output_given(node, row: list[float], known: set[int]) -> float:
     """A tree's expected output when only some features are known."""
     if isinstance(node, float):

@@ -12,7 +12,6 @@ from pyspark.ml import Pipeline, PipelineModel
 
 from holdfast import Store
 from holdfast.columns import GRAIN, MEASURES
-from holdfast.ml import encoders
 from holdfast.ml import power as power_module
 from holdfast.ml.encoders import MeanEncoder, RareLabelEncoder, WoeEncoder
 from holdfast.ml.power import PowerTransform, YeoJohnson
@@ -58,10 +57,11 @@ def test_encoders_handle_pure_and_unseen_categories(spark):
     assert applied(spark, one_class, "kind", "string", probes) == [0.0] * 3
 
 
-def test_too_many_categories_are_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(encoders, "MAX_ENCODED_CATEGORIES", 2)
+def test_too_many_categories_are_refused_rather_than_cut(spark):
+    rows = categories(spark, [("a", 0), ("b", 1), ("c", 0)])
     with pytest.raises(ValueError, match="RareLabelEncoder"):
-        MeanEncoder(["kind"]).fit(categories(spark, [("a", 0), ("b", 1), ("c", 0)]))
+        MeanEncoder(["kind"], max_categories=2).fit(rows)
+    assert len(MeanEncoder(["kind"], max_categories=3).fit(rows).codes["kind"]) == 3
 
 
 @pytest.mark.parametrize(
