@@ -9,6 +9,7 @@ from holdfast.columns import MONTH
 from holdfast.functions.sql import literal
 from holdfast.operators import calls, features, labels, scores, usage, validation
 from holdfast.operators.trailing import visible_from
+from holdfast.scratch import spool
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.tables import InputFolder
 
@@ -25,10 +26,11 @@ class CustomerBase:
         folder: str,
         settings: Settings = DEFAULTS,
         cast_types: bool = False,
+        one_line_records: bool = False,
     ) -> None:
         self.spark = spark
         self.settings = settings
-        self.inputs = InputFolder(spark, folder, cast_types)
+        self.inputs = InputFolder(spark, folder, cast_types, one_line_records)
 
     @cached_property
     def customer_info(self) -> DataFrame:
@@ -83,8 +85,9 @@ class CustomerBase:
 
     @cached_property
     def cutoff(self) -> DataFrame:
-        """One row with the last month whose labels are fully observed."""
-        return labels.censoring_cutoff(self.cease, self.customers, self.settings.horizon_days)
+        """One row with the last month whose labels are fully observed. Finding it runs a Spark job."""
+        cutoff = labels.censoring_cutoff(self.cease, self.customers, self.settings.horizon_days)
+        return self.spark.createDataFrame(cutoff.toArrow())
 
     @cached_property
     def panel(self) -> DataFrame:
@@ -98,6 +101,10 @@ class CustomerBase:
         lookback_months = self.settings.lookback_months
         return features.master_table(self.panel, self.calls, self.rolled_up_usage, lookback_months)
 
+    def spooled(self, snapshots: DataFrame) -> DataFrame:
+        """Rows of the panel as Parquet by month, for work that reads parts of them many times."""
+        return labels.with_clean_flag(spool(snapshots.drop("is_clean"), [MONTH]), self.cutoff)
+
     @cached_property
     def predictions(self) -> DataFrame:
         """Logged scores whose outcome is known."""

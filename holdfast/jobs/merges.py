@@ -1,8 +1,10 @@
 """Merging files from outside desks into stored tables, without rebuilding them."""
 
+import datetime
+
 from pyspark.sql import DataFrame
 
-from holdfast.columns import CUSTOMER, GRAIN
+from holdfast.columns import CUSTOMER, GRAIN, MONTH
 from holdfast.operators import calls, labels
 from holdfast.operators.frames import aggregate, small_table, with_columns
 from holdfast.operators.joins import broadcast_if_small, join_skewed
@@ -14,6 +16,11 @@ from holdfast.sources.deliveries import parse_delivery
 from holdfast.sources.keyed_table import DELETED, KeyedTable
 from holdfast.sources.store import Store
 
+_CHANGES_SCHEMA = (
+    f"{CUSTOMER} string, {MONTH} date, merge_action string, old_label int, new_label int, "
+    "old_is_clean boolean, new_is_clean boolean"
+)
+
 
 class StoredCalls:
     """The monthly call table, with a ledger of the delivered files that it contains.
@@ -23,7 +30,7 @@ class StoredCalls:
     """
 
     def __init__(self, store: Store) -> None:
-        self.table = KeyedTable(store, calls.MONTHLY_KEY)
+        self.table = KeyedTable(store, calls.MONTHLY_KEY, month="call_month")
 
     def initialise(self, calls_monthly: DataFrame) -> None:
         """Store the monthly totals of the main call log, unless the table exists."""
@@ -43,7 +50,8 @@ class StoredCalls:
         monthly = known_only(calls.calls_monthly(delivery.accepted), customers)
         added = materialize(monthly.selectExpr("*", "call_count AS delivered_calls"))
         keys = broadcast_if_small(added.select(calls.MONTHLY_KEY), added.count())
-        affected = self.table.read().join(keys, calls.MONTHLY_KEY, "left_semi")
+        touched = self.table.read(labels.months_of(added, "call_month"))
+        affected = touched.join(keys, calls.MONTHLY_KEY, "left_semi")
         totals = (f"sum({name}) AS {name}" for name in [*calls.MONTHLY_TOTALS, "delivered_calls"])
         self.table.commit(
             aggregate(affected.unionByName(added), calls.MONTHLY_KEY, *totals),
@@ -64,17 +72,19 @@ class StoredPanel:
     """The labelled panel and its cutoff, kept right as cease orders arrive late.
 
     A further cease can only bring a customer's first cease forward and the cutoff later. So the
-    earlier ceases are not needed again, and merging a file twice changes nothing.
+    earlier ceases are not needed again, and only the months within its reach are read. A ledger
+    of file names and checksums keeps an unchanged file from being merged twice.
     """
 
     def __init__(self, store: Store, horizon_days: int = DEFAULTS.horizon_days) -> None:
-        self.table = KeyedTable(store, GRAIN)
+        self.table = KeyedTable(store, GRAIN, month=MONTH)
         self._horizon_days = horizon_days
 
     def initialise(self, panel: DataFrame, cutoff: DataFrame) -> None:
         """Store a panel and its cutoff, unless the table exists."""
         if not self.table.exists():
-            self.table.commit(require_unique(panel), {"cutoff": cutoff})
+            ledger = small_table(panel.sparkSession, [], "file_name string, checksum bigint")
+            self.table.commit(require_unique(panel), {"cutoff": cutoff, "merged_files": ledger})
 
     def read(self) -> DataFrame:
         """The current panel."""
@@ -84,14 +94,31 @@ class StoredPanel:
         """The current censoring cutoff."""
         return self.table.side_table("cutoff")
 
+    def _months_within_reach(self, ceases: DataFrame, cutoff: DataFrame) -> list[datetime.date]:
+        """The months that the ceases can relabel or remove, or that the new cutoff makes clean."""
+        earliest = ceases.selectExpr("min(cease_placed_date)").first()[0] or datetime.date.max
+        old, new = (each.first().data_end or datetime.date.min for each in (self.cutoff(), cutoff))
+        return [
+            month
+            for month in self.table.months()
+            if (earliest - month).days <= self._horizon_days or old < month <= new
+        ]
+
     def merge(self, lines: DataFrame, customers: DataFrame) -> DataFrame:
         """Apply delivered cease files, and return each changed row's old and new state."""
-        delivery = parse_delivery(lines, schemas.CEASE)
+        ledger = self.table.side_table("merged_files")
+        checksum = "bit_xor(xxhash64(line_no, line_text)) AS checksum"
+        offered = aggregate(lines, ["file_name"], checksum)
+        new_files = materialize(offered.join(ledger, ledger.columns, "left_anti"))
+        if new_files.isEmpty():
+            return small_table(lines.sparkSession, [], _CHANGES_SCHEMA)
+        new_lines = join_skewed(lines, new_files.select("file_name"), "file_name")
+        delivery = parse_delivery(new_lines, schemas.CEASE)
         ceases = materialize(delivery.accepted.select(CUSTOMER, "cease_placed_date"))
         latest = labels.last_ceases(ceases, customers).union(self.cutoff().select("max_cease_date"))
         cutoff = materialize(labels.cutoff_after(latest, self._horizon_days))
 
-        panel = self.read()
+        panel = self.table.read(self._months_within_reach(ceases, cutoff))
         before = panel.selectExpr("*", "label AS old_label", "is_clean AS old_is_clean")
         joined = before.join(broadcast_if_small(labels.first_ceases(ceases)), CUSTOMER, "left")
         relabelled = {
@@ -102,9 +129,10 @@ class StoredPanel:
         changes = materialize(
             after.where(f"{DELETED} OR label <> old_label OR is_clean <> old_is_clean")
         )
+        merged_files = ledger.unionByName(new_files)
         self.table.commit(
             changes.select(*panel.columns, DELETED),
-            {"cutoff": cutoff, "quarantine": delivery.rejected},
+            {"cutoff": cutoff, "merged_files": merged_files, "quarantine": delivery.rejected},
         )
         return changes.selectExpr(
             *GRAIN,

@@ -55,9 +55,13 @@ def censoring_cutoff(
 
 
 def with_clean_flag(snapshots: DataFrame, cutoff: DataFrame) -> DataFrame:
-    """Set `is_clean`: whether the snapshot's label is fully observed."""
-    is_clean = F.col(MONTH) <= cutoff.select("data_end").scalar()
-    return snapshots.withColumn("is_clean", F.coalesce(is_clean, F.lit(False)))
+    """Set `is_clean`: whether the snapshot's label is fully observed.
+
+    The cutoff enters as a constant, so that a filter on the flag reaches the scans.
+    """
+    data_end = cutoff.first().data_end
+    is_clean = f"{MONTH} IS NOT NULL AND {MONTH} <= {literal(data_end)}" if data_end else "false"
+    return with_columns(snapshots, {"is_clean": is_clean})
 
 
 def _without_non_finite(table: DataFrame) -> DataFrame:
@@ -94,6 +98,11 @@ def labelled_panel(
     return with_clean_flag(labelled, cutoff)
 
 
+def months_of(rows: DataFrame, month: str = MONTH) -> list[datetime.date]:
+    """The months that occur, in order."""
+    return [row[month] for row in rows.select(month).distinct().orderBy(month).collect()]
+
+
 def latest_month(panel: DataFrame) -> datetime.date | None:
     """The month to score. As a constant, it lets later scans skip all other months."""
     return panel.agg(F.max(MONTH)).first()[0]

@@ -34,10 +34,10 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        file_system, path = self._resolve()
-        return file_system.getContentSummary(path).getLength()
+    def fingerprint(self) -> int | None:
+        """A hash of the path, length and modification time of every data file here. None is read."""
+        files = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
     def remove_at_exit(self) -> None:
         """Have a folder that this application has just made removed when it ends."""

@@ -15,7 +15,7 @@ from holdfast.settings import Settings
 from holdfast.sources.files import Location
 
 _RECEIPT = "_receipt.json"
-_CSV_FORMAT = {
+CSV_FORMAT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -38,6 +38,7 @@ class Store:
         """Use `folder`, or a new one below `spark.checkpoint.dir`."""
         self.spark = spark
         self.folder = Location(spark, folder or fresh_folder(spark, "results"))
+        self._resumable = bool(folder)
 
     def within(self, name: str) -> "Store":
         """The store in a subfolder."""
@@ -56,6 +57,17 @@ class Store:
         if earlier != asdict(settings):
             raise ValueError(f"{self.folder} was started with other settings: {earlier}")
 
+    def claim_inputs(self, inputs: Mapping[str, Location]) -> None:
+        """Tie the folder to the present files of some inputs, so that no stale result is reused."""
+
+        def claim(name: str) -> None:
+            fingerprint = inputs[name].fingerprint()
+            if self.remember(f"input_{name}", fingerprint) != fingerprint:
+                raise ValueError(f"{self.folder} holds results of other {name} files; use a new one")
+
+        if self._resumable:
+            map_concurrently(self.spark, claim, inputs)
+
     def _attempts(self, name: str) -> Iterator[Location]:
         yield self.folder / name
         for retry in itertools.count(1):
@@ -95,7 +107,7 @@ class Store:
         reader = self.spark.read.schema(StructType.fromJson(receipt["schema"]))
         if receipt["format"] == "csv":
             # With the default null value, a quoted empty text would read as null too.
-            return reader.csv(location.path, multiLine=True, nullValue="\0", **_CSV_FORMAT)
+            return reader.csv(location.path, multiLine=True, nullValue="\0", **CSV_FORMAT)
         names = [field["name"] for field in receipt["schema"]["fields"]]
         table = reader.parquet(location.path)
         return table if table.columns == names else table.select(names)
@@ -123,7 +135,7 @@ class Store:
         """Write a short, sorted report as one headed CSV file that keeps its order."""
 
         def write(path: str) -> dict:
-            report.coalesce(1).write.csv(path, **_CSV_FORMAT)
+            report.coalesce(1).write.csv(path, **CSV_FORMAT)
             return {"format": "csv", "schema": report.schema.jsonValue()}
 
         return self.publish(name, write)

@@ -1,5 +1,7 @@
 """Finding and reading the input tables of a folder."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.parsing import without_null_token
@@ -19,19 +21,35 @@ RAW_TABLES = {
 _SCHEMAS = RAW_TABLES | {"usage_monthly": schemas.USAGE_MONTHLY}
 _OTHER_NAMES = {"daily_usage": ("usage",)}
 _CSV_SUFFIXES = (".csv", ".csv.gz")
+# Without column pruning, the reader notices a wrong number of fields whatever a query selects.
+_LINE_BY_LINE = {"mode": "FAILFAST", "columnPruning": False}
+# A plain cast would also take '2024' for a day. A time of day may follow.
+_FULL_DATE = r"\A\s*\d{4}-\d\d?-\d"
+
+# The tables that the master table is built from.
+SOURCES = ("customer_info", "cease", "calls", "daily_usage", "usage_monthly")
+SCORED_SOURCES = (*SOURCES, "model_scores")
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: schemas.Schema, cast_types: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: schemas.Schema,
+    cast_types: bool = False,
+    one_line_records: bool = False,
 ) -> DataFrame:
     """Read a file or folder under a declared schema: headed CSV if so named, else Parquet.
 
     CSV columns are matched by header; null tokens and unreadable values become null. Parquet is
     expected to have the declared types. With `cast_types` its own types are looked up and cast,
     which suits extracts that store days as timestamps or counts as floats.
+
+    A quoted CSV field may span lines, so each file is read by one task. For huge files without
+    such fields, `one_line_records` lets many tasks share a file, and fails on a broken record.
     """
     if path.endswith(_CSV_SUFFIXES):
-        text = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+        reader = spark.read.options(**(_LINE_BY_LINE if one_line_records else {"multiLine": True}))
+        text = reader.csv(path, header=True, escape='"', enforceSchema=False)
         return text.selectExpr(*(_from_text(name, kind) for name, kind in schema.items()))
     if cast_types:
         casts = (f"try_cast({name} AS {kind}) AS {name}" for name, kind in schema.items())
@@ -44,15 +62,19 @@ def _from_text(name: str, kind: str) -> str:
     if kind == "bigint":
         # Whole numbers in a column with gaps are often exported as '3.0'.
         value = f"try_cast({value} AS DECIMAL(38, 9))"
+    elif kind == "date":
+        value = f"IF({name} RLIKE r'{_FULL_DATE}', {name}, NULL)"
     return f"try_cast({value} AS {kind}) AS {name}"
 
 
 class InputFolder:
     """A folder with one `NAME.parquet`, `NAME.csv` or `NAME/` per input table."""
 
-    def __init__(self, spark: SparkSession, path: str, cast_types: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, cast_types: bool = False, one_line_records: bool = False
+    ) -> None:
         self._store = Store(spark, path)
-        self._cast_types = cast_types
+        self._options = cast_types, one_line_records
 
     def _find(self, table: str) -> Location | None:
         for name in (table, *_OTHER_NAMES.get(table, ())):
@@ -78,4 +100,9 @@ class InputFolder:
     def read(self, table: str) -> DataFrame:
         """The table under its declared schema."""
         location = self.locate(table)
-        return read_table(location.spark, location.path, _SCHEMAS[table], self._cast_types)
+        return read_table(location.spark, location.path, _SCHEMAS[table], *self._options)
+
+    def bind(self, store: Store, tables: Iterable[str] = SOURCES) -> Store:
+        """The store, tied to these tables as they are now. It fails if it was tied to others."""
+        store.claim_inputs({table: self.locate(table) for table in tables if self.has(table)})
+        return store

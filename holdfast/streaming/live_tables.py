@@ -4,6 +4,9 @@ The aggregates are the batch operators themselves, run in update mode. There is
 because rows arrive months late and must still count: the state holds one small entry per table
 row, in RocksDB rather than on the heap. Each batch emits the new totals of the keys it touched,
 so a replayed batch writes the same rows again and changes nothing.
+
+The totals of ids without a snapshot wait in a second table. When the snapshots change, rows move
+between the two, so the live table always equals its batch version.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -13,14 +16,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.columns import CUSTOMER, GRAIN
+from holdfast.columns import CUSTOMER, GRAIN, MONTH
+from holdfast.concurrency import run_concurrently
 from holdfast.operators import calls, labels, usage
 from holdfast.operators.frames import small_table
 from holdfast.operators.validation import customer_ids, known_only
 from holdfast.scratch import materialize
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources import schemas
-from holdfast.sources.keyed_table import KeyedTable
+from holdfast.sources.keyed_table import DELETED, KeyedTable
 from holdfast.sources.store import Store
 from holdfast.sources.tables import InputFolder
 
@@ -46,26 +50,64 @@ def _defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]
 
 
 class KnownCustomers:
-    """The ids that have a snapshot, worked out again only when the snapshots' size changes."""
+    """The ids that have a snapshot, worked out again whenever a file of snapshots changes."""
 
     def __init__(self, inputs: InputFolder) -> None:
         self._inputs = inputs
-        self._by_size: dict[int, DataFrame] = {}
+        self._latest: dict[int | None, DataFrame] = {}
+
+    def current(self) -> tuple[int | None, DataFrame]:
+        """The fingerprint of the snapshots' files, and their distinct ids, as of now."""
+        version = self._inputs.locate("customer_info").fingerprint()
+        if version not in self._latest:
+            self._latest = {version: materialize(customer_ids(self._inputs.read("customer_info")))}
+        return version, self._latest[version]
+
+
+class _Sink:
+    """A live table, and beside it the rows of ids that have no snapshot."""
+
+    def __init__(self, table: KeyedTable, customers: KnownCustomers) -> None:
+        self._table = table
+        self._waiting = KeyedTable(table.store.within("unknown_customers"), table.key)
+        self._customers = customers
 
-    def current(self) -> DataFrame:
-        """The distinct ids as of now."""
-        size = self._inputs.locate("customer_info").size()
-        if size not in self._by_size:
-            self._by_size = {size: materialize(customer_ids(self._inputs.read("customer_info")))}
-        return self._by_size[size]
+    def follow_snapshots(self) -> tuple[int | None, DataFrame]:
+        """Move the rows of ids that have gained or lost their snapshots since the last commit.
+
+        The live table commits last and notes the snapshots' version, so a crash only repeats this.
+        """
+        version, known = self._customers.current()
+        if self._table.exists() and self._table.note() != version:
+            live = self._table.read()
+            lapsed = live.join(known, CUSTOMER, "left_anti")
+            self._waiting.commit(lapsed)
+            # A waiting row is out of date once its id is live.
+            due = known_only(self._waiting.read(), known).join(live, CUSTOMER, "left_anti")
+            gone = lapsed.selectExpr("*", f"true AS {DELETED}")
+            moves = due.selectExpr("*", f"false AS {DELETED}").unionByName(gone)
+            self._table.commit(moves, note=version)
+        return version, known
+
+    def upsert(self, changed: DataFrame, _batch_id: int) -> None:
+        """Store a batch's new totals, each in the table where its id belongs."""
+        # Reading the whole batch first commits every state partition, whatever the joins skip.
+        changed = materialize(changed)
+        version, known = self.follow_snapshots()
+        run_concurrently(
+            changed.sparkSession,
+            lambda: self._table.commit(known_only(changed, known), note=version),
+            lambda: self._waiting.commit(changed.join(known, CUSTOMER, "left_anti")),
+        )
 
 
 class LiveTable(NamedTuple):
-    """A table that a stream maintains: the stream's schema, its aggregate and the table's key."""
+    """A table that a stream maintains: its input's schema, its aggregate, its key and month."""
 
     schema: schemas.Schema
     summarise: Callable[[DataFrame], DataFrame]
     key: Sequence[str]
+    month: str | None = None
 
     def file_stream(
         self, spark: SparkSession, landing: str, files_per_batch: int = 1_000
@@ -84,22 +126,18 @@ class LiveTable(NamedTuple):
     ) -> StreamingQuery:
         """Start, or resume, upserting the known customers' changed rows into the store.
 
-        A row whose id becomes known later is stored, with its full totals, when it next changes.
+        Changes to the snapshots take effect at the start and before each batch.
 
         The query stops once it has caught up, unless it is given an `interval` to poll at. The
         first start fixes the number of state partitions: the session's shuffle partitions if it
         sets them, else `state_partitions`.
         """
-        table = KeyedTable(store, self.key)
-
-        def upsert(changed: DataFrame, _batch_id: int) -> None:
-            # Reading the whole batch first commits every state partition, whatever the join skips.
-            table.commit(known_only(materialize(changed), customers.current()))
-
+        sink = _Sink(KeyedTable(store, self.key, self.month), customers)
+        sink.follow_snapshots()
         writer = (
             self.summarise(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(upsert)
+            .foreachBatch(sink.upsert)
             .option("checkpointLocation", (store.folder / "stream_checkpoint").path)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
@@ -109,7 +147,7 @@ class LiveTable(NamedTuple):
 
     def read(self, store: Store) -> DataFrame:
         """The table as of the last finished batch; empty before the first."""
-        table = KeyedTable(store, self.key)
+        table = KeyedTable(store, self.key, self.month)
         if table.exists():
             return table.read()
         return self.summarise(small_table(store.spark, [], schemas.ddl(self.schema)))
@@ -122,7 +160,9 @@ def live_tables(settings: Settings = DEFAULTS) -> dict[str, LiveTable]:
         return calls.rolling_calls(calls.call_increments(stream), settings.lookback_months)
 
     return {
-        "usage_monthly": LiveTable(schemas.DAILY_USAGE, usage.usage_monthly, usage.MONTHLY_KEY),
-        "rolling_calls": LiveTable(schemas.CALLS, rolling_calls, GRAIN),
+        "usage_monthly": LiveTable(
+            schemas.DAILY_USAGE, usage.usage_monthly, usage.MONTHLY_KEY, "year_month"
+        ),
+        "rolling_calls": LiveTable(schemas.CALLS, rolling_calls, GRAIN, MONTH),
         "first_cease": LiveTable(schemas.CEASE, labels.first_ceases, [CUSTOMER]),
     }

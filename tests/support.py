@@ -82,6 +82,20 @@ def planned_for_scale(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Forget all shuffle outputs and cached blocks."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """When each file below the folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def physical_plan(rows: DataFrame) -> str:
     """What `explain` would print."""
     return rows._jdf.queryExecution().executedPlan().toString()

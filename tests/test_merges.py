@@ -1,5 +1,7 @@
 """Merging deliveries gives what a rebuild from all the data would."""
 
+import pytest
+
 from holdfast import CustomerBase, Store
 from holdfast.cli import main
 from holdfast.jobs.merges import StoredCalls, StoredPanel
@@ -7,7 +9,18 @@ from holdfast.operators import labels
 from holdfast.plans.statements import statement
 from holdfast.sources import schemas
 from holdfast.sources.deliveries import parse_delivery
-from tests.support import assert_matches_sql, assert_rows, day, snapshot, write_tables
+from holdfast.sources.keyed_table import KeyedTable
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    cease,
+    day,
+    delivered,
+    files_in,
+    snapshot,
+    table,
+    write_tables,
+)
 
 
 def test_each_call_file_counts_once_in_any_order(spark, awkward_dir, tmp_path):
@@ -29,7 +42,9 @@ def test_late_ceases_give_the_panel_and_cutoff_of_all_ceases(spark, awkward_dir,
     stored.initialise(base.panel, base.cutoff)
     for name in ("odd.csv", "more.csv"):
         assert stored.merge(lines.where(lines.file_name == name), base.customers).count() > 0
+    written = files_in(tmp_path)
     assert stored.merge(lines, base.customers).count() == 0
+    assert files_in(tmp_path) == written
 
     every_cease = base.cease.unionByName(parse_delivery(lines, schemas.CEASE).accepted)
     cutoff = labels.censoring_cutoff(every_cease, base.customers)
@@ -50,3 +65,28 @@ def test_files_on_disk_are_merged_from_the_command_line(spark, tmp_path):
     monthly = StoredCalls(store.within("calls_monthly")).read()
     assert_rows(monthly.select("call_month", "merge_action"), [(day("2024-01-01"), "inserted")])
     assert_rows(StoredPanel(store.within("labelled_panel")).read().select("label"), [(1,)])
+
+
+@pytest.mark.parametrize("kind", ["calls", "cease"])
+def test_a_delivery_reads_and_writes_only_the_months_it_reaches(spark, tmp_path, monkeypatch, kind):
+    snapshots = [snapshot("a", f"2024-{month:02d}-01") for month in range(1, 7)]
+    calls = [("a", month, "Tech", 1.0, 1.0) for _, month, *_ in snapshots]
+    tables = {"customer_info": snapshots, "calls": calls, "cease": [cease("a", "2026-01-01")]}
+    base, store = CustomerBase(spark, write_tables(tmp_path / "in", tables)), Store(spark)
+    if kind == "calls":
+        stored, record = StoredCalls(store), "a,2024-06-09,Tech,5,1"
+        stored.initialise(base.calls_monthly)
+    else:
+        stored, record = StoredPanel(store), "a,2024-08-20,,,"
+        stored.initialise(base.panel, base.cutoff)
+
+    read, asked_for = KeyedTable.read, []
+
+    def recording_read(self, months):
+        asked_for.extend(months)
+        return read(self, months)
+
+    monkeypatch.setattr(KeyedTable, "read", recording_read)
+    stored.merge(table(spark, f"{kind}_csv", delivered("desk.csv", record)), base.customers)
+    (written,) = stored.table.side_table("rows").inputFiles()
+    assert asked_for == [day("2024-06-01")] and "2024-06-01" in written

@@ -1,5 +1,6 @@
 """Reading source tables and delivered files."""
 
+import csv
 import datetime
 from collections import Counter
 
@@ -12,8 +13,8 @@ from holdfast.operators.validation import known_only
 from holdfast.plans.ingestion import queries
 from holdfast.sources import schemas
 from holdfast.sources.deliveries import parse_delivery, read_lines
-from holdfast.sources.tables import InputFolder
-from tests.support import assert_rows, connect, day, delivered, snapshot, table
+from holdfast.sources.tables import RAW_TABLES, InputFolder
+from tests.support import assert_rows, connect, day, delivered, snapshot, table, write_tables
 
 
 def test_csv_sources_are_matched_by_header(spark, tmp_path):
@@ -28,6 +29,46 @@ def test_csv_sources_are_matched_by_header(spark, tmp_path):
     )
 
 
+# Made-up reasons with everything that CSV has to quote.
+REASONS = ["moving house\nnext month", 'said "no, thanks"\n\n', " back\\slash, é\\", "a\r\nb", '#"']
+
+
+def write_csv(path, schema, rows):
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator="\n").writerows([schema, *rows])
+
+
+def test_csv_and_parquet_sources_give_the_same_rows(spark, tmp_path):
+    ceases = [("a", day("2024-03-04"), None, reason, reason) for reason in REASONS]
+    tables = {"customer_info": [snapshot("a", "2024-01-01")], "cease": ceases}
+    write_tables(tmp_path / "parquet", tables)
+    (tmp_path / "csv").mkdir()
+    for name, schema in RAW_TABLES.items():
+        write_csv(tmp_path / "csv" / f"{name}.csv", schema, tables.get(name, []))
+    summaries = []
+    for kind in ("csv", "parquet"):
+        output = str(tmp_path / f"from_{kind}")
+        summaries.append(queries.load_raw_sources(spark, str(tmp_path / kind), output))
+        assert_rows(Store(spark, output).read("cease"), ceases)
+    assert_rows(*summaries)
+
+
+def test_reading_line_by_line_fails_on_a_broken_record(spark, tmp_path):
+    inputs = InputFolder(spark, tmp_path, one_line_records=True)
+    write_csv(tmp_path / "cease.csv", schemas.CEASE, [("a", None, None, 'one, "line"', None)])
+    assert inputs.read("cease").first().reason_description == 'one, "line"'
+    write_csv(tmp_path / "cease.csv", schemas.CEASE, [("a", None, None, REASONS[0], None)])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        inputs.read("cease").select("unique_customer_identifier").collect()
+
+
+def test_only_a_full_date_is_a_day(spark, tmp_path):
+    dates = ["2024", "2024-03", "2024-02-30", "2024-03-04", "2024-03-05 10:00:00"]
+    write_csv(tmp_path / "cease.csv", schemas.CEASE, [("a", date, "", "", "") for date in dates])
+    placed = InputFolder(spark, tmp_path).read("cease").select("cease_placed_date")
+    assert_rows(placed, [(None,)] * 3 + [(day("2024-03-04"),), (day("2024-03-05"),)])
+
+
 def test_csv_counts_may_be_written_as_decimals(spark, tmp_path):
     header = ",".join(schemas.CUSTOMER_INFO)
     (tmp_path / "customer_info.csv").write_text(f"{header}\na,2024-01-01,,,,-3.0,,,,,,12\n")

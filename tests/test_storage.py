@@ -1,5 +1,6 @@
 """Write-once results, keyed tables and the shared scratch folder."""
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,7 +10,7 @@ from holdfast import Store
 from holdfast.operators.frames import small_table
 from holdfast.scratch import shared_folder
 from holdfast.sources.keyed_table import DELETED, KeyedTable
-from tests.support import assert_rows
+from tests.support import assert_rows, day, physical_plan
 
 
 def failing(rows):
@@ -67,6 +68,18 @@ def test_upserts_and_deletes_match_a_dictionary(spark, tmp_path):
     assert not any("00000001" in path for path in stored.read().inputFiles())
 
 
+def test_a_busy_month_is_compacted_without_touching_the_others(spark, tmp_path):
+    stored = KeyedTable(Store(spark, str(tmp_path)), ["month", "id"], "month", max_change_sets=1)
+    quiet, busy = day("2024-01-01"), day("2024-02-01")
+    for rows in ([(quiet, 0), (busy, 0), (None, 0)], [(busy, 1)], [(busy, 2)]):
+        stored.commit(small_table(spark, rows, "month date, id int"))
+    assert_rows(stored.side_table("rows")["month", "id"], [(busy, 0), (busy, 1), (busy, 2)])
+    assert all("00000003" in path for path in stored.read([busy]).inputFiles())
+    assert re.search(r"PartitionFilters: \[[^]]*2024-01-01", physical_plan(stored.read([quiet])))
+    assert_rows(stored.read([quiet, None]), [(quiet, 0), (None, 0)])
+    assert stored.read().count() == 5
+
+
 def test_a_failed_commit_changes_nothing(spark, tmp_path):
     stored = KeyedTable(Store(spark, str(tmp_path)), ["id"])
     stored.commit(spark.range(1), {"note": spark.range(1)})

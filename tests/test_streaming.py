@@ -1,5 +1,7 @@
 """Live tables equal their batch versions, whatever the arrival order, failures and replays."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -32,10 +34,12 @@ def test_a_crash_after_an_upsert_replays_the_batch_harmlessly(
 
     commit, commits = KeyedTable.commit, []
 
-    def crash_after_second_commit(self, rows):
-        commits.append(commit(self, rows))
-        if len(commits) == 2:
-            raise RuntimeError("simulated crash")
+    def crash_after_second_commit(self, rows, **extras):
+        commit(self, rows, **extras)
+        if self.store is store:
+            commits.append(rows)
+            if len(commits) == 2:
+                raise RuntimeError("simulated crash")
 
     monkeypatch.setattr(KeyedTable, "commit", crash_after_second_commit)
     with pytest.raises(StreamingQueryException, match="simulated crash"):
@@ -50,8 +54,8 @@ def test_known_customers_are_read_again_only_after_new_snapshots(spark, tmp_path
     for count, newcomer in enumerate("ab", 1):
         snapshots = table(spark, "customer_info", [snapshot(newcomer, "2024-01-01")])
         snapshots.write.mode("append").parquet(str(tmp_path / "customer_info"))
-        assert customers.current().count() == count
-        assert customers.current() is customers.current()
+        assert customers.current()[1].count() == count
+        assert customers.current()[1] is customers.current()[1]
 
 
 def test_a_very_late_cease_replaces_the_stored_date(spark, tmp_path):
@@ -70,3 +74,24 @@ def test_a_very_late_cease_replaces_the_stored_date(spark, tmp_path):
         orders.write.mode("append").parquet(str(landing))
         assert_rows(catch_up(), [("a", day(placed))])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_rows_follow_the_snapshots_even_if_their_size_stays_the_same(spark, tmp_path):
+    live, store = live_tables()["first_cease"], Store(spark, str(tmp_path / "table"))
+    customers = KnownCustomers(CustomerBase(spark, str(tmp_path / "in")).inputs)
+    landing, sizes = str(tmp_path / "landing"), set()
+
+    def catch_up(known: str, *orders: tuple) -> list:
+        snapshots = [snapshot(customer, "2024-01-01") for customer in known]
+        data_dir = write_tables(tmp_path / "in", {"customer_info": snapshots})
+        sizes.add(Path(data_dir, "customer_info.parquet").stat().st_size)
+        if orders:
+            table(spark, "cease", orders).write.mode("append").parquet(landing)
+        live.maintain(live.file_stream(spark, landing), customers, store).awaitTermination()
+        return sorted((customer, placed.year) for customer, placed in live.read(store).collect())
+
+    assert catch_up("ab", cease("b", "2025-01-01"), cease("c", "2025-01-01")) == [("b", 2025)]
+    assert catch_up("ac") == [("c", 2025)]
+    assert catch_up("ac", cease("b", "2024-01-01"), cease("c", "2023-01-01")) == [("c", 2023)]
+    assert catch_up("bc") == [("b", 2024), ("c", 2023)]
+    assert len(sizes) == 1
