@@ -6,7 +6,9 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
+from holdfast.columns import MONTH
 from holdfast.customer_base import CustomerBase
+from holdfast.jobs import scoring
 from holdfast.jobs.backtest import run_backtest
 from holdfast.jobs.diagnostics import run_diagnostics
 from holdfast.jobs.evaluation import run_evaluation
@@ -16,11 +18,13 @@ from holdfast.jobs.master import store_master
 from holdfast.jobs.merges import StoredCalls, StoredPanel
 from holdfast.jobs.outreach import run_outreach
 from holdfast.jobs.study import evaluate_backtest, run_study
+from holdfast.ml.pipelines import modelling_columns
 from holdfast.operators.scores import CHAMPION
 from holdfast.session import build_session
 from holdfast.settings import Settings
 from holdfast.sources.deliveries import read_lines
 from holdfast.sources.store import Store
+from holdfast.sources.tables import SCORED_SOURCES
 from holdfast.streaming.live_tables import KnownCustomers, live_tables
 
 Job = Callable[[CustomerBase, Store, argparse.Namespace], DataFrame]
@@ -54,18 +58,33 @@ def _backtest(base: CustomerBase, store: Store, _: argparse.Namespace) -> DataFr
 
 def _evaluate(base: CustomerBase, store: Store, _: argparse.Namespace) -> DataFrame:
     """Evaluate the predictions of a stored backtest."""
-    return evaluate_backtest(store, base.settings)
+    return evaluate_backtest(base.inputs.bind(store), base.settings)
 
 
 def _evaluate_log(base: CustomerBase, store: Store, options: argparse.Namespace) -> DataFrame:
     """Evaluate the logged scores of the models in service."""
-    results = store.within("score_log")
+    results = base.inputs.bind(store.within("score_log"), SCORED_SOURCES)
     return run_evaluation(base.banded_predictions, options.main_model, results, base.settings)
 
 
 def _call_list(base: CustomerBase, store: Store, _: argparse.Namespace) -> DataFrame:
     """Score the latest month and export the call list, after a stored backtest."""
-    return run_outreach(store, base.settings)
+    return run_outreach(base.inputs.bind(store), base.settings)
+
+
+def _train(base: CustomerBase, store: Store, _: argparse.Namespace) -> DataFrame:
+    """Fit the deployment model on all clean rows and store it."""
+    base.inputs.bind(store)
+    clean = base.spooled(modelling_columns(base.master).where("is_clean"))
+    scoring.train(clean, store, base.settings)
+    return clean.groupBy("label").count()
+
+
+def _score(base: CustomerBase, store: Store, _: argparse.Namespace) -> DataFrame:
+    """Log the stored model's scores for the later months that it has not scored yet."""
+    if not store.has(scoring.MODEL):
+        raise FileNotFoundError(f"{store.folder} holds no model; run the train job first")
+    return scoring.score_later_months(base.master, store).groupBy(MONTH).count()
 
 
 def _merge_calls(base: CustomerBase, store: Store, options: argparse.Namespace) -> DataFrame:
@@ -102,6 +121,8 @@ JOBS: dict[str, Job] = {
     "evaluate": _evaluate,
     "evaluate-log": _evaluate_log,
     "call-list": _call_list,
+    "train": _train,
+    "score": _score,
     "merge-calls": _merge_calls,
     "merge-ceases": _merge_ceases,
     "stream": _stream,
@@ -112,6 +133,11 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--input", required=True, help="folder with the raw tables")
     common.add_argument("--output", required=True, help="folder for the results; reuse to resume")
+    common.add_argument(
+        "--one-line-records",
+        action="store_true",
+        help="let many tasks share a CSV file; a line break inside a field is then an error",
+    )
     for setting in fields(Settings):
         flag = "--" + setting.name.replace("_", "-")
         common.add_argument(flag, type=int, default=setting.default, help="default: %(default)s")
@@ -137,5 +163,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     store = Store(spark, options.output)
     store.claim(settings)
-    base = CustomerBase(spark, options.input, settings, cast_types=True)
+    base = CustomerBase(
+        spark, options.input, settings, cast_types=True, one_line_records=options.one_line_records
+    )
     JOBS[options.job](base, store, options).show(50, truncate=False)

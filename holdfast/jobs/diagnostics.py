@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from holdfast.columns import (
     AUDITED_FEATURES,
     BUSINESS_GROUPS,
+    MODEL_INPUTS,
     MONTH,
     NUMERIC_INPUTS,
     REDUNDANT_FEATURES,
@@ -13,10 +14,10 @@ from holdfast.columns import (
 from holdfast.ml.pipelines import mean_encoding
 from holdfast.operators import collinearity, evidence, splits
 from holdfast.operators.profiling import numeric_summary
-from holdfast.scratch import materialize
 from holdfast.sources.store import Store
 
 KEY_NUMBERS = ["label", "tenure_days", "ooc_days", "calls_3m_count", "usage_3m_avg_download"]
+CORRELATED = ["label", *MODEL_INPUTS, *REDUNDANT_FEATURES]
 COLUMNS_READ = [
     MONTH,
     "is_clean",
@@ -28,11 +29,10 @@ COLUMNS_READ = [
 ]
 
 
-def feature_correlations(master: DataFrame) -> DataFrame:
+def feature_correlations(clean: DataFrame) -> DataFrame:
     """Correlate all candidate features over the clean rows, with categories as churn rates."""
-    clean = master.where("is_clean")
     encoded = mean_encoding().fit(clean).transform(clean).selectExpr(*AUDITED_FEATURES)
-    return collinearity.correlation_matrix(materialize(encoded), AUDITED_FEATURES)
+    return collinearity.correlation_matrix(encoded, AUDITED_FEATURES)
 
 
 def run_diagnostics(master: DataFrame, store: Store) -> DataFrame:
@@ -47,7 +47,7 @@ def _diagnose(master: DataFrame, store: Store) -> DataFrame:
     segments = evidence.clean_segments(master)
     tables = store.tables(
         {
-            "correlation_matrix": lambda: feature_correlations(master),
+            "correlation_matrix": lambda: feature_correlations(master.where("is_clean")),
             "numeric_summary": lambda: numeric_summary(master, KEY_NUMBERS),
             "temporal_split": splits.temporal_split(splits.clean_months(master)),
             "iv_stability": evidence.iv_stability(segments),

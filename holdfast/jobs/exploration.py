@@ -17,7 +17,7 @@ RAW_CATEGORIES = ["contract_status", "technology", "sales_channel"]
 
 def run_exploration(base: CustomerBase, store: Store) -> DataFrame:
     """Write the exploration tables and return one row that describes the labelled panel."""
-    return store.table("exploration_report", lambda: _explore(base, store))
+    return base.inputs.bind(store).table("exploration_report", lambda: _explore(base, store))
 
 
 def _explore(base: CustomerBase, store: Store) -> DataFrame:

@@ -15,7 +15,7 @@ def store_validated_sources(base: CustomerBase, store: Store) -> DataFrame:
     Usage is written by month. The folder can be the input of any job that reads these sources,
     which spares that job the daily readings.
     """
-    return store.table("validation_summary", lambda: _validate(base, store))
+    return base.inputs.bind(store).table("validation_summary", lambda: _validate(base, store))
 
 
 def _validate(base: CustomerBase, store: Store) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import REDUNDANT_FEATURES
+from holdfast.functions.numeric import finite
 from holdfast.functions.sql import is_in, literal, quoted
-from holdfast.operators.frames import aggregate, small_table
-from holdfast.operators.quantiles import column_quantiles
+from holdfast.operators.frames import aggregate, melt, small_table
+from holdfast.operators.quantiles import MEDIAN, column_quantiles
 
 _TIE = 1e-9
 
@@ -22,13 +23,23 @@ def correlation_matrix(table: DataFrame, features: Sequence[str]) -> DataFrame:
 
     It is null where a feature is constant or empty. The table is scanned several times.
     """
-    ranges = column_quantiles(table, features, {"low": 0.0, "median": 0.5, "high": 1.0})
-    varying = {name: row for name, row in sorted(ranges.items()) if row.low < row.high}
+    ranges = aggregate(
+        melt(table, features).selectExpr("feature", f"{finite('value')} AS value"),
+        ["feature"],
+        "min(value) AS low",
+        "max(value) - min(value) AS span",
+        "count_if(value IS NULL) AS gaps",
+    )
+    varying = {row.feature: row for row in sorted(ranges.collect()) if row.span}
     measured = {}
     if len(varying) > 1:
+        with_gaps = [name for name, row in varying.items() if row.gaps]
+        medians = column_quantiles(table, with_gaps, MEDIAN) if with_gaps else {}
+        centres = {name: row.low for name, row in varying.items()}
+        centres |= {name: row.median for name, row in medians.items()}
         # Centring on the median fills the gaps with 0, and with scaling keeps the sums accurate.
         scaled = ", ".join(
-            f"coalesce({quoted(name)} - {literal(row.median)}, 0) / {literal(row.high - row.low)}"
+            f"coalesce({quoted(name)} - {literal(centres[name])}, 0) / {literal(row.span)}"
             for name, row in varying.items()
         )
         vectors = table.select(array_to_vector(F.expr(f"array({scaled})")).alias("vector"))

@@ -1,5 +1,7 @@
 """Features of a single snapshot, and the master table that joins all features."""
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,9 +102,9 @@ def master_table(
     return with_usage_features(with_calls, usage_monthly, lookback_months)
 
 
-def model_inputs(master: DataFrame) -> DataFrame:
+def model_inputs(master: DataFrame, latest_month: datetime.date | None) -> DataFrame:
     """The forty model inputs, with flags for the rows to train on and the rows to score."""
-    is_latest = F.col(MONTH) == master.agg(F.max(MONTH)).scalar()
+    is_latest = F.col(MONTH) == F.lit(latest_month)
     return master.withColumn("is_latest", is_latest).selectExpr(
         *GRAIN, "is_clean", "is_latest", "label", *MODEL_INPUTS
     )

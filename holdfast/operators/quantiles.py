@@ -7,6 +7,7 @@ merely counts those in the gaps, which is enough to pick the exact order statist
 
 import math
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Row
 
@@ -33,11 +34,13 @@ def exact_quantiles(
     by: Sequence[str],
     probabilities: Mapping[str, float],
     also: Sequence[str] = (),
+    interpolate: bool = True,
 ) -> DataFrame:
     """Per group with values: their count `n` and the named, linearly interpolated quantiles.
 
     `values` has a `value` column, in which only finite numbers count. It is scanned twice, so it
-    should be stored or materialized. `also` lists further aggregates for the first scan.
+    should be stored or materialized. `also` lists further aggregates for the first scan. Without
+    `interpolate`, quantile p is the value at position ceil(p n), counting from 1.
     """
     present = values.where(is_finite("value")).selectExpr(*by, "double(value) AS value")
     ranks = [(p - _MARGIN, p + _MARGIN) for p in probabilities.values()]
@@ -64,18 +67,26 @@ def exact_quantiles(
     )
     most_cells = _TINY_GROUP + int(largest * len(brackets) * 3 * _MARGIN)
     ranked = running_totals(cells, by, ["lowest"], ["size"], largest_group=most_cells)
-    quantiles = (f"{_interpolated(p)} AS {name}" for name, p in probabilities.items())
+    quantile = _interpolated if interpolate else _nearest_rank
+    quantiles = (f"{quantile(p)} AS {name}" for name, p in probabilities.items())
     summary = broadcast_if_small(groups.drop("edges"), group_count)
     return join_null_safe(summary, aggregate(ranked, by, *quantiles), by)
 
 
+def _value_at(position: str) -> str:
+    return f"""max(IF({position} BETWEEN size_so_far - size AND size_so_far - 1,
+                      coalesce(kept, raise_error('A quantile fell outside its bracket')), NULL))"""
+
+
+def _nearest_rank(probability: float) -> str:
+    # Whole numbers, because a product of doubles can land just above the position it stands for.
+    share = Fraction(str(probability))
+    return _value_at(f"greatest({share.numerator} * size_total - 1, 0) div {share.denominator}")
+
+
 def _interpolated(probability: float) -> str:
     position = f"{literal(probability)} * (size_total - 1)"
-    below, above = (
-        f"""max(IF({rounded}({position}) BETWEEN size_so_far - size AND size_so_far - 1,
-                   coalesce(kept, raise_error('A quantile fell outside its bracket')), NULL))"""
-        for rounded in ("floor", "ceil")
-    )
+    below, above = _value_at(f"floor({position})"), _value_at(f"ceil({position})")
     return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
 
 

@@ -2,17 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.columns import MODEL_INPUTS, MONTH, NUMERIC_INPUTS, TEXT_INPUTS
 from holdfast.customer_base import CustomerBase
 from holdfast.jobs import diagnostics
-from holdfast.operators import collinearity, evidence, profiling, splits
-from holdfast.scratch import materialize
+from holdfast.ml.encoders import PackageGrouper
+from holdfast.operators import collinearity, drift, evidence, profiling, splits
+from holdfast.scratch import spool
 from holdfast.sources.store import Store
 
 
-def _audited_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(CustomerBase(spark, data_dir).master.selectExpr(*diagnostics.COLUMNS_READ))
-
-
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.clean_segments(CustomerBase(spark, data_dir).panel)
 
@@ -21,7 +19,10 @@ def feature_diagnostics_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the audit tables, and show for each feature whether it is redundant or unstable."""
-    return diagnostics.run_diagnostics(_audited_master(spark, data_dir), Store(spark, output_dir))
+    base = CustomerBase(spark, data_dir)
+    store = base.inputs.bind(Store(spark, output_dir))
+    master = base.spooled(base.master.select(diagnostics.COLUMNS_READ))
+    return diagnostics.run_diagnostics(master, store)
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +55,19 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.category_drift(_segments(spark, data_dir))
 
 
+def input_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input has moved from the training rows in each later month."""
+    base = CustomerBase(spark, data_dir)
+    inputs = base.spooled(base.master.select(MONTH, *MODEL_INPUTS))
+    grouped = PackageGrouper().fit(inputs.where("is_clean")).transform(inputs)
+    named = grouped.withColumnRenamed("crm_package_grouped", "crm_package_name")
+    return drift.population_stability(named, TEXT_INPUTS, NUMERIC_INPUTS)
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absolute correlation of every pair among the 47 encoded candidate features."""
-    return diagnostics.feature_correlations(_audited_master(spark, data_dir))
+    clean = CustomerBase(spark, data_dir).master.where("is_clean")
+    return diagnostics.feature_correlations(spool(clean.select(diagnostics.CORRELATED)))
 
 
 def collinear_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

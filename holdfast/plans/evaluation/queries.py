@@ -1,22 +1,26 @@
 """Queries that measure the logged scores of the models in service against what happened."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.customer_base import CustomerBase
 from holdfast.jobs.evaluation import run_evaluation
 from holdfast.ml import calibration
-from holdfast.operators import histograms, lift, metrics, thresholds
+from holdfast.operators import histograms, lift, metrics, scores, thresholds
 from holdfast.operators.scores import CHAMPION, of_model
 from holdfast.scratch import materialize
 from holdfast.sources.store import Store
+from holdfast.sources.tables import SCORED_SOURCES
 
 
 def evaluation_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write every evaluation table, and compare the models overall and across months."""
-    predictions = CustomerBase(spark, data_dir).banded_predictions
-    return run_evaluation(predictions, CHAMPION, Store(spark, output_dir))
+    base = CustomerBase(spark, data_dir)
+    store = base.inputs.bind(Store(spark, output_dir), SCORED_SOURCES)
+    return run_evaluation(base.banded_predictions, CHAMPION, store)
 
 
 def pooled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +73,16 @@ def rule_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return lift.rule_vs_model(lift.contact_order(predictions))
 
 
+def outreach_rule_comparison(
+    spark: SparkSession, data_dir: str, rules: Mapping[str, str] = lift.TARGETING_RULES
+) -> DataFrame:
+    """Each model against each rule, a named condition on the master table, at the same budget."""
+    base = CustomerBase(spark, data_dir)
+    flagged = lift.with_rule_flags(base.master, rules)
+    predictions = scores.pooled_predictions(base.model_scores, flagged, lift.RULE_FLAGS)
+    return lift.rule_comparison(lift.contact_order(predictions), list(rules))
+
+
 def metrics_by_contract_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model ranks well inside every contract band, not only across them."""
     predictions = CustomerBase(spark, data_dir).banded_predictions
@@ -104,9 +118,11 @@ def isotonic_calibration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The churn probability of each champion score. The map is saved as `calibration`."""
-    tallies = materialize(metrics.score_tallies(_champion(spark, data_dir)))
+    base = CustomerBase(spark, data_dir)
+    store = base.inputs.bind(Store(spark, output_dir), SCORED_SOURCES)
+    tallies = materialize(metrics.score_tallies(of_model(base.predictions, CHAMPION)))
     fitted = calibration.fit_isotonic(tallies)
-    Store(spark, output_dir).model("calibration", fitted)
+    store.model("calibration", fitted)
     return fitted.transform(tallies)
 
 

@@ -78,7 +78,8 @@ def build_master_table(
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forty model inputs, with flags for the rows to train on and the rows to score."""
-    return features.model_inputs(CustomerBase(spark, data_dir).master)
+    base = CustomerBase(spark, data_dir)
+    return features.model_inputs(base.master, base.latest_month)
 
 
 def seeded_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,20 +47,24 @@ def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _read_delivery(lines: DataFrame, schema: schemas.Schema, output_dir: str | None) -> DataFrame:
-    delivery = parse_delivery(lines, schema)
-    Store(lines.sparkSession, output_dir).table("quarantine", delivery.rejected)
+def _read_delivery(
+    inputs: InputFolder, table: str, schema: schemas.Schema, store: Store
+) -> DataFrame:
+    delivery = parse_delivery(inputs.read(table), schema)
+    inputs.bind(store, [table]).table("quarantine", delivery.rejected)
     return delivery.accepted
 
 
 def read_calls_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The calls in the delivered files. Unreadable lines are written to `quarantine`."""
-    return _read_delivery(InputFolder(spark, data_dir).read("calls_csv"), schemas.CALLS, output_dir)
+    inputs = InputFolder(spark, data_dir)
+    return _read_delivery(inputs, "calls_csv", schemas.CALLS, Store(spark, output_dir))
 
 
 def read_cease_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ceases in the delivered files. Unreadable lines are written to `quarantine`."""
-    return _read_delivery(InputFolder(spark, data_dir).read("cease_csv"), schemas.CEASE, output_dir)
+    inputs = InputFolder(spark, data_dir)
+    return _read_delivery(inputs, "cease_csv", schemas.CEASE, Store(spark, output_dir))
 
 
 def usage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import GRAIN
 from holdfast.customer_base import CustomerBase
+from holdfast.jobs import scoring
 from holdfast.jobs.backtest import run_backtest
 from holdfast.jobs.master import store_master
 from holdfast.jobs.outreach import explain_scores, with_churn_score
@@ -18,9 +19,9 @@ from holdfast.operators import splits
 from holdfast.operators.frames import small_table
 from holdfast.operators.labels import latest_rows
 from holdfast.operators.tiers import with_risk_tiers
-from holdfast.scratch import materialize
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.store import Store
+from holdfast.sources.tables import InputFolder
 
 
 class _Trained(NamedTuple):
@@ -31,7 +32,14 @@ class _Trained(NamedTuple):
 
 
 def _inputs(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return materialize(modelling_columns(CustomerBase(spark, data_dir, settings).master))
+    base = CustomerBase(spark, data_dir, settings)
+    return base.spooled(modelling_columns(base.master))
+
+
+def _store(spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings) -> Store:
+    store = InputFolder(spark, data_dir).bind(Store(spark, output_dir))
+    store.claim(settings)
+    return store
 
 
 def _last_fold(spark: SparkSession, data_dir: str, model: str, settings: Settings) -> _Trained:
@@ -114,6 +122,16 @@ def deployment_scores(
     return with_risk_tiers(scored.select(*GRAIN, "churn_score")).drop("score_pct")
 
 
+def score_with_stored_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the deployment model, then load it and log its scores for every later month."""
+    store = _store(spark, data_dir, output_dir, settings)
+    inputs = _inputs(spark, data_dir, settings)
+    scoring.train(inputs.where("is_clean"), store, settings)
+    return scoring.score_later_months(inputs, store)
+
+
 def score_attributions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -125,7 +143,7 @@ def attribution_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Write the attributions, and rank the twenty features that move current scores most."""
-    attributions = Store(spark, output_dir).table(
+    attributions = _store(spark, data_dir, output_dir, settings).table(
         "score_attributions", lambda: score_attributions(spark, data_dir, settings)
     )
     return attribution.attribution_summary(attributions)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.columns import CUSTOMER, GRAIN
+from holdfast.columns import CUSTOMER, GRAIN, MONTH
 from holdfast.concurrency import run_concurrently
 from holdfast.customer_base import CustomerBase
 from holdfast.jobs.master import store_master
@@ -10,12 +10,13 @@ from holdfast.jobs.outreach import run_outreach
 from holdfast.jobs.study import fit_models, run_study
 from holdfast.ml.calibration import IsotonicCalibrator
 from holdfast.ml.pipelines import MAIN_MODEL, family_of
-from holdfast.operators import features, tiers
+from holdfast.operators import campaigns, features, labels, thresholds, tiers
 from holdfast.operators.calls import with_call_features
 from holdfast.operators.scores import CHAMPION, of_model, with_logged_score
 from holdfast.scratch import materialize
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.store import Store
+from holdfast.sources.tables import SCORED_SOURCES
 
 
 def _tiered(base: CustomerBase, current: DataFrame) -> DataFrame:
@@ -55,15 +56,37 @@ def tier_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.tier_profiles(tiers.with_risk_tiers(scored))
 
 
+def risk_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers move between the tiers from month to month, and how many of each leave."""
+    base = CustomerBase(spark, data_dir)
+    scored = with_logged_score(base.panel.select(GRAIN), base.model_scores)
+    tiered = tiers.with_risk_tiers(scored, by=[MONTH])
+    return tiers.tier_migration(tiered, labels.first_ceases(base.cease))
+
+
+def retention_campaign_plan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Whom to contact now at each of three save rates, also written as `campaign_plan`."""
+    base = CustomerBase(spark, data_dir)
+
+    def plan() -> DataFrame:
+        sweep = thresholds.threshold_sweep(of_model(base.predictions, CHAMPION))
+        return campaigns.campaign_plan(_tiered(base, base.current.select(GRAIN)), sweep)
+
+    return base.inputs.bind(Store(spark, output_dir), SCORED_SOURCES).table("campaign_plan", plan)
+
+
 def priority_list_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The 1,000 riskiest customers by logged score, also written as `call_list_csv`."""
     base = CustomerBase(spark, data_dir)
+    store = base.inputs.bind(Store(spark, output_dir), SCORED_SOURCES)
     current = with_call_features(features.with_missing_category(base.current), base.recent_calls)
     tiered = _tiered(base, current.select(*GRAIN, *tiers.CALL_CONTEXT))
     listed = materialize(tiers.call_list(tiered))
-    Store(spark, output_dir).csv("call_list_csv", listed)
+    store.csv("call_list_csv", listed)
     return listed
 
 

@@ -4,6 +4,7 @@ Each saves what it learnt as `preparation` in its output folder, for `FittedStep
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,35 +25,36 @@ from holdfast.ml.scalers import MedianImputer, Standardizer, Winsorizer
 from holdfast.ml.steps import Chain, FittedStep, Step
 from holdfast.operators.features import with_business_groups
 from holdfast.operators.quantiles import approx_quartiles
-from holdfast.scratch import materialize
 from holdfast.sources.store import Store
 
 
-def _inputs(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return materialize(table.selectExpr(*GRAIN, "is_clean", "label", *columns))
+class _Prepared(NamedTuple):
+    """A fitted step, the rows to apply it to, and the folder that it was saved in."""
 
+    fitted: FittedStep
+    rows: DataFrame
+    store: Store
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _inputs(with_business_groups(CustomerBase(spark, data_dir).panel), TEXT_INPUTS)
+    def result(self, outputs: Sequence[str]) -> DataFrame:
+        return self.fitted.transform(self.rows).selectExpr(*GRAIN, *outputs)
 
 
-def _fit(step: Step, rows: DataFrame, store: Store) -> FittedStep:
+def _fit(
+    step: Step, inputs: Sequence[str], spark: SparkSession, data_dir: str, output_dir: str | None
+) -> _Prepared:
+    base = CustomerBase(spark, data_dir)
+    store = base.inputs.bind(Store(spark, output_dir))
+    source = with_business_groups(base.panel) if inputs == TEXT_INPUTS else base.master
+    rows = base.spooled(source.select(*GRAIN, "label", *inputs))
     fitted = step.fit(rows.where("is_clean"))
     store.model("preparation", fitted)
-    return fitted
-
-
-def _prepare(
-    step: Step, rows: DataFrame, outputs: Sequence[str], output_dir: str | None
-) -> DataFrame:
-    fitted = _fit(step, rows, Store(rows.sparkSession, output_dir))
-    return fitted.transform(rows).selectExpr(*GRAIN, *outputs)
+    return _Prepared(fitted, rows, store)
 
 
 def package_grouper(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Package names as technology, bundle and one of the ten commonest training names."""
     outputs = ["package_tech", "package_bundle_type", "crm_package_grouped"]
-    return _prepare(PackageGrouper(), _texts(spark, data_dir), outputs, output_dir)
+    return _fit(PackageGrouper(), TEXT_INPUTS, spark, data_dir, output_dir).result(outputs)
 
 
 def rare_label_encode(
@@ -60,45 +62,44 @@ def rare_label_encode(
 ) -> DataFrame:
     """The categorical features, with categories that are rare in training merged into one."""
     step = categorical_preparation(RareLabelEncoder)
-    return _prepare(step, _texts(spark, data_dir), CATEGORICAL_FEATURES, output_dir)
+    return _fit(step, TEXT_INPUTS, spark, data_dir, output_dir).result(CATEGORICAL_FEATURES)
 
 
 def mean_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The categorical features as training churn rates, for the tree models."""
-    return _prepare(mean_encoding(), _texts(spark, data_dir), CATEGORICAL_FEATURES, output_dir)
+    step = mean_encoding()
+    return _fit(step, TEXT_INPUTS, spark, data_dir, output_dir).result(CATEGORICAL_FEATURES)
 
 
 def woe_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The categorical features as weights of evidence, for the linear model."""
-    return _prepare(woe_encoding(), _texts(spark, data_dir), CATEGORICAL_FEATURES, output_dir)
+    step = woe_encoding()
+    return _fit(step, TEXT_INPUTS, spark, data_dir, output_dir).result(CATEGORICAL_FEATURES)
 
 
 def winsorize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Twenty measures, capped at three interquartile ranges beyond their training quartiles."""
-    rows = _inputs(CustomerBase(spark, data_dir).master, CAPPED_MEASURES)
-    return _prepare(Winsorizer(CAPPED_MEASURES), rows, CAPPED_MEASURES, output_dir)
+    step = Winsorizer(CAPPED_MEASURES)
+    return _fit(step, CAPPED_MEASURES, spark, data_dir, output_dir).result(CAPPED_MEASURES)
 
 
 def median_impute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The measures, with gaps filled by their training medians."""
-    rows = _inputs(CustomerBase(spark, data_dir).master, MEASURES)
-    return _prepare(MedianImputer(MEASURES), rows, MEASURES, output_dir)
+    return _fit(MedianImputer(MEASURES), MEASURES, spark, data_dir, output_dir).result(MEASURES)
 
 
 def standardize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All 42 features, encoded and filled, then centred and scaled by their training values."""
     step = Chain([woe_encoding(), MedianImputer(MEASURES), Standardizer(PREPARED_FEATURES)])
-    rows = _inputs(CustomerBase(spark, data_dir).master, MODEL_INPUTS)
-    return _prepare(step, rows, PREPARED_FEATURES, output_dir)
+    return _fit(step, MODEL_INPUTS, spark, data_dir, output_dir).result(PREPARED_FEATURES)
 
 
 def yeo_johnson_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each filled measure's best power. Every row's result is written to `transformed_measures`."""
-    rows = _inputs(CustomerBase(spark, data_dir).master, MEASURES)
-    store = Store(spark, output_dir)
-    fitted = _fit(Chain([MedianImputer(MEASURES), YeoJohnson(MEASURES)]), rows, store)
-    store.table("transformed_measures", fitted.transform(rows).selectExpr(*GRAIN, *MEASURES))
-    return fitted.steps[-1].summary(spark)
+    step = Chain([MedianImputer(MEASURES), YeoJohnson(MEASURES)])
+    prepared = _fit(step, MEASURES, spark, data_dir, output_dir)
+    prepared.store.table("transformed_measures", prepared.result(MEASURES))
+    return prepared.fitted.steps[-1].summary(spark)
 
 
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ import pytest
 
 from holdfast import CustomerBase, Store
 from holdfast.jobs.master import clean_rows, current_rows, store_master
-from holdfast.ml.pipelines import modelling_columns
+from holdfast.plans.diagnostics import queries as diagnostics
 from holdfast.plans.evaluation import queries as evaluation
 from holdfast.plans.exploration import queries as exploration
+from holdfast.plans.features import queries as features
+from holdfast.plans.modelling import queries as modelling
 from holdfast.plans.outreach import queries as outreach
 from tests.support import physical_plan
 
@@ -28,14 +30,36 @@ def test_labels_read_only_the_key_of_the_snapshots(spark, awkward_dir):
 
 
 def test_each_source_is_reduced_before_it_is_partitioned_by_customer(spark, awkward_dir):
-    inputs = modelling_columns(CustomerBase(spark, awkward_dir).master).drop("is_clean")
-    plan = physical_plan(inputs)
+    plan = physical_plan(features.model_inputs(spark, awkward_dir))
     # Per source, one shuffle to aggregate and one by customer; ceases need only the latter.
     assert plan.count("Exchange") == 7
     first_stages = [stage for stage in plan.split("Exchange") if "FileScan" in stage]
     assert len(first_stages) == 4 and all("partial_" in stage for stage in first_stages)
 
 
+def test_the_cutoff_reaches_the_scans_of_scores_and_snapshots(spark, awkward_dir):
+    plan = physical_plan(evaluation.pooled_predictions(spark, awkward_dir))
+    pushed = f"LessThanOrEqual(datevalue,{CustomerBase(spark, awkward_dir).cutoff.first().data_end})"
+    for table in ("model_scores", "customer_info"):
+        assert all(pushed in scan for scan in scans(plan, table))
+
+
+def test_a_single_fit_reads_only_its_own_months(spark, executed_plans, awkward_dir):
+    modelling.logistic_model(spark, awkward_dir).collect()
+    reads = scans("".join(executed_plans), "spool")
+    assert all(re.search(r"PartitionFilters: \[[^]]*= 202", scan) for scan in reads)
+    assert not all("crm_package_name" in scan for scan in reads)
+
+
+def test_correlations_read_one_copy_and_only_the_medians_they_need(
+    spark, executed_plans, awkward_dir
+):
+    diagnostics.correlation_matrix(spark, awkward_dir)
+    assert len(set(re.findall(r"/spool-\w+", "".join(executed_plans)))) == 1
+    (sketching,) = (plan for plan in executed_plans if "kll_sketch_agg" in plan)
+    assert not any("is_ooc" in scan for scan in scans(sketching, "spool"))
+
+
 def test_the_latest_month_reads_only_its_own_history(spark, executed_plans, awkward_dir):
     outreach.tier_profiles(spark, awkward_dir)
     plan = "".join(executed_plans)

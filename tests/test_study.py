@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 
 from holdfast import CustomerBase, Settings, Store
-from holdfast.columns import CUSTOMER, GRAIN, MODEL_INPUTS, MONTH, PREPARED_FEATURES
-from holdfast.jobs import backtest, study
+from holdfast.cli import main
+from holdfast.columns import CUSTOMER, GRAIN, MODEL_INPUTS, MONTH, PREPARED_FEATURES, TEXT_INPUTS
+from holdfast.jobs import backtest, scoring, study
 from holdfast.jobs.outreach import run_outreach
 from holdfast.ml.classifiers import BalancedLogistic, BoostedTrees
 from holdfast.ml.pipelines import MODELS, Family
@@ -18,7 +19,7 @@ from holdfast.ml.scalers import Standardizer
 from holdfast.operators import tiers
 from holdfast.plans.modelling import queries as modelling
 from holdfast.plans.outreach import queries as outreach
-from tests.support import assert_rows, pairwise_auc, stated
+from tests.support import assert_rows, files_in, pairwise_auc, stated
 
 QUICK = Settings(train_months=17, max_trees=6, call_list_size=100)
 TENURE_ONLY = Family(Standardizer(["tenure_days"]), {"tenure": BalancedLogistic(["tenure_days"])})
@@ -32,10 +33,6 @@ def interrupt(*_):
     raise Interrupted
 
 
-def files_in(folder: Path) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
-
-
 @pytest.fixture(scope="module")
 def inputs(sample_dir):
     return stated("build_master_table", sample_dir)
@@ -129,20 +126,24 @@ def test_every_current_score_is_explained(finished):
 def test_rows_outside_the_training_months_never_affect_a_fold(spark, finished, tmp_path):
     fold = max(finished.read("folds").collect())
     outside = f"{MONTH} NOT BETWEEN '{fold.train_start}' AND '{fold.train_end}'"
-    master = finished.read("master")
-    tampered = master.selectExpr(
-        "* EXCEPT (label, tenure_days)",
+    watched = f"{MONTH} = '{fold.test_month}' AND hash({CUSTOMER}) > 0"
+    spoilt = {name: "'spoilt'" if name in TEXT_INPUTS else "999" for name in MODEL_INPUTS}
+    tampered = finished.read("master").selectExpr(
+        *GRAIN,
+        "is_clean",
         f"IF({outside}, 1 - label, label) AS label",
-        f"IF({outside} AND {MONTH} <> '{fold.test_month}', 0, tenure_days) AS tenure_days",
+        *(f"IF({outside} AND NOT ({watched}), {spoilt[name]}, {name}) AS {name}" for name in spoilt),
+    )
+    store, only_fold = Store(spark, str(tmp_path)), f"test_month = '{fold.test_month}'"
+    store.tables({"master": tampered, "cutoff": finished.read("cutoff")})
+    store.table("folds", finished.read("folds").where(only_fold))
+    backtest.run_backtest(store, QUICK)
+    before, after = (
+        each.read("predictions").where(watched).orderBy("model", CUSTOMER).toPandas()
+        for each in (finished, store)
     )
-    results = []
-    for name, table in (("original", master), ("tampered", tampered)):
-        store = Store(spark, str(tmp_path / name))
-        store.tables({"master": table, "cutoff": finished.read("cutoff")})
-        backtest.run_backtest(store, QUICK, [TENURE_ONLY])
-        scored = store.read("predictions").where(f"{MONTH} = '{fold.test_month}'")
-        results.append(sorted(scored.select(CUSTOMER, "score").collect()))
-    assert len(results[0]) == fold.n_test and results[0] == results[1]
+    assert set(after.model) == set(MODELS)
+    assert list(after.score) == pytest.approx(list(before.score), abs=1e-6)
 
 
 @pytest.mark.parametrize("model", MODELS)
@@ -166,6 +167,45 @@ def test_deployment_scores_equal_the_stored_ones(spark, finished, sample_dir):
     assert_rows(scored, finished.read("scored_customers").select(scored.columns))
 
 
+def test_the_attribution_summary_is_that_of_the_written_rows(spark, finished, sample_dir, tmp_path):
+    summary = modelling.attribution_summary(spark, sample_dir, str(tmp_path), QUICK)
+    written = Store(spark, str(tmp_path)).read("score_attributions").toPandas()
+    customers = finished.read("scored_customers").count()
+    sizes = written.contribution.abs().groupby(written.feature).mean()
+    ranked = sorted(sizes.items(), key=lambda item: (-item[1], item[0]))[:20]
+    expected = [(rank, name, customers, size) for rank, (name, size) in enumerate(ranked, 1)]
+    assert len(written) == customers * len(PREPARED_FEATURES)
+    assert_rows([row[:4] for row in summary.collect()], expected)
+
+
+def test_a_stored_model_logs_each_later_month_once(spark, sample_dir, inputs, tmp_path, monkeypatch):
+    log = modelling.score_with_stored_model(spark, sample_dir, str(tmp_path), QUICK)
+    logged = log.toPandas().merge(inputs, on=GRAIN, validate="1:1")
+    assert len(logged) == log.count() == (~inputs.is_clean).sum() and not logged.is_clean.any()
+    assert set(logged.trained_through) == {inputs[inputs.is_clean][MONTH].max()}
+    earliest = logged[logged[MONTH] == logged[MONTH].min()]
+    assert pairwise_auc(earliest.label, earliest.churn_score) > 0.55
+    never_stored = modelling.deployment_scores(spark, sample_dir, QUICK)[[*GRAIN, "churn_score"]]
+    latest = log.where(f"{MONTH} = '{inputs[MONTH].max()}'")
+    assert_rows(latest.select(never_stored.columns), never_stored)
+
+    written = files_in(tmp_path)
+    monkeypatch.setattr(BoostedTrees, "_fit", interrupt)
+    unlabelled = CustomerBase(spark, sample_dir).master.drop("label", "is_clean")
+    assert_rows(scoring.score_later_months(unlabelled, Store(spark, str(tmp_path))), log)
+    assert files_in(tmp_path) == written
+
+
+def test_training_and_scoring_are_separate_commands(spark, awkward_dir, tmp_path):
+    options = ["--input", awkward_dir, "--output", str(tmp_path), "--max-trees", "1"]
+    with pytest.raises(FileNotFoundError, match="train"):
+        main(["score", *options])
+    main(["train", *options])
+    main(["score", *options])
+    unclean = CustomerBase(spark, awkward_dir).panel.where("NOT is_clean")
+    assert_rows(spark.read.parquet(f"{tmp_path}/score_history/*")[GRAIN], unclean[GRAIN])
+
+
 def test_importance_covers_every_input_of_awkward_tables(spark, awkward_dir):
     rows = modelling.permutation_importance(spark, awkward_dir, Settings(max_trees=2)).collect()
     assert sorted(row.feature for row in rows) == sorted(MODEL_INPUTS)
@@ -188,6 +228,7 @@ def test_without_folds_the_list_is_ranked_but_not_calibrated(spark, awkward_dir)
         modelling.logistic_coefficients,
         modelling.permutation_importance,
         modelling.deployment_scores,
+        modelling.score_with_stored_model,
         modelling.attribution_summary,
         modelling.walk_forward_backtest,
     ],
