@@ -85,7 +85,7 @@ class CustomerBase:
 
     @cached_property
     def cutoff(self) -> DataFrame:
-        """One row with the last month whose labels are fully observed. Finding it runs a Spark job."""
+        """One row with the last month of fully observed labels. Finding it runs a Spark job."""
         cutoff = labels.censoring_cutoff(self.cease, self.customers, self.settings.horizon_days)
         return self.spark.createDataFrame(cutoff.toArrow())
 

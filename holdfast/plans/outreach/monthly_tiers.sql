@@ -6,7 +6,8 @@ WITH scored AS (
     WHERE model = 'champion' AND isfinite(score) AND score BETWEEN 0 AND 1
     GROUP BY ALL
 )
-SELECT *, (rank() OVER w + count(*) OVER w) / 2 / count(*) OVER (PARTITION BY datevalue) AS score_pct,
+SELECT *,
+       (rank() OVER w + count(*) OVER w) / 2 / count(*) OVER (PARTITION BY datevalue) AS score_pct,
        CASE WHEN score_pct <= 0.70 THEN 'P4 Monitor' WHEN score_pct <= 0.90 THEN 'P3 Email/SMS'
             WHEN score_pct <= 0.97 THEN 'P2 Outbound' ELSE 'P1 Call first' END AS risk_tier
 FROM scored

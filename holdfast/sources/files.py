@@ -35,7 +35,7 @@ class Location:
         return file_system.exists(path)
 
     def fingerprint(self) -> int | None:
-        """A hash of the path, length and modification time of every data file here. None is read."""
+        """A hash of the path, length and modification time of every data file here."""
         files = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
         return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 

@@ -63,7 +63,7 @@ class Store:
         def claim(name: str) -> None:
             fingerprint = inputs[name].fingerprint()
             if self.remember(f"input_{name}", fingerprint) != fingerprint:
-                raise ValueError(f"{self.folder} holds results of other {name} files; use a new one")
+                raise ValueError(f"{self.folder} was made from other {name} files; use a new one")
 
         if self._resumable:
             map_concurrently(self.spark, claim, inputs)

@@ -71,7 +71,11 @@ class InputFolder:
     """A folder with one `NAME.parquet`, `NAME.csv` or `NAME/` per input table."""
 
     def __init__(
-        self, spark: SparkSession, path: str, cast_types: bool = False, one_line_records: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        cast_types: bool = False,
+        one_line_records: bool = False,
     ) -> None:
         self._store = Store(spark, path)
         self._options = cast_types, one_line_records

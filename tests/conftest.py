@@ -51,6 +51,8 @@ def executed_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

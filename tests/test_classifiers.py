@@ -149,8 +149,8 @@ def test_the_three_models_have_their_documented_settings():
 def test_the_settings_reach_mllib(
     spark, monkeypatch, model, size, weights, depth, leaf_rows, leaf_share
 ):
-    fits = []
-    monkeypatch.setattr(GBTClassifier, "_fit", lambda *fit: fits.append(fit) or Mock(getNumTrees=300))
+    fits, never_stalled = [], Mock(getNumTrees=300)
+    monkeypatch.setattr(GBTClassifier, "_fit", lambda *fit: fits.append(fit) or never_stalled)
     frame = pd.DataFrame(dict.fromkeys(PREPARED_FEATURES, np.zeros(size)))
     frame = with_keys(frame.assign(label=(np.arange(size) % 10 == 0).astype("int32")))
     classifier_of(model, max_bins=100, training_tasks=3).fit(as_table(spark, frame))

@@ -39,7 +39,8 @@ def test_each_source_is_reduced_before_it_is_partitioned_by_customer(spark, awkw
 
 def test_the_cutoff_reaches_the_scans_of_scores_and_snapshots(spark, awkward_dir):
     plan = physical_plan(evaluation.pooled_predictions(spark, awkward_dir))
-    pushed = f"LessThanOrEqual(datevalue,{CustomerBase(spark, awkward_dir).cutoff.first().data_end})"
+    cutoff = CustomerBase(spark, awkward_dir).cutoff.first()
+    pushed = f"LessThanOrEqual(datevalue,{cutoff.data_end})"
     for table in ("model_scores", "customer_info"):
         assert all(pushed in scan for scan in scans(plan, table))
 

@@ -127,12 +127,13 @@ def test_rows_outside_the_training_months_never_affect_a_fold(spark, finished, t
     fold = max(finished.read("folds").collect())
     outside = f"{MONTH} NOT BETWEEN '{fold.train_start}' AND '{fold.train_end}'"
     watched = f"{MONTH} = '{fold.test_month}' AND hash({CUSTOMER}) > 0"
+    unseen = f"{outside} AND NOT ({watched})"
     spoilt = {name: "'spoilt'" if name in TEXT_INPUTS else "999" for name in MODEL_INPUTS}
     tampered = finished.read("master").selectExpr(
         *GRAIN,
         "is_clean",
         f"IF({outside}, 1 - label, label) AS label",
-        *(f"IF({outside} AND NOT ({watched}), {spoilt[name]}, {name}) AS {name}" for name in spoilt),
+        *(f"IF({unseen}, {spoilt[name]}, {name}) AS {name}" for name in spoilt),
     )
     store, only_fold = Store(spark, str(tmp_path)), f"test_month = '{fold.test_month}'"
     store.tables({"master": tampered, "cutoff": finished.read("cutoff")})
@@ -178,7 +179,9 @@ def test_the_attribution_summary_is_that_of_the_written_rows(spark, finished, sa
     assert_rows([row[:4] for row in summary.collect()], expected)
 
 
-def test_a_stored_model_logs_each_later_month_once(spark, sample_dir, inputs, tmp_path, monkeypatch):
+def test_a_stored_model_logs_each_later_month_once(
+    spark, sample_dir, inputs, tmp_path, monkeypatch
+):
     log = modelling.score_with_stored_model(spark, sample_dir, str(tmp_path), QUICK)
     logged = log.toPandas().merge(inputs, on=GRAIN, validate="1:1")
     assert len(logged) == log.count() == (~inputs.is_clean).sum() and not logged.is_clean.any()
