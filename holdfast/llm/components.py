@@ -26,30 +26,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where("node != parent").select(
         F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
     )
-    edges = settle(downward.distinct())
-    while not _only_stars(edges):
-        edges = settle(_large_star(settle(_small_star(edges))))
+    # No step adds edges, so their first count bounds every table below.
+    count = edges.count()
+    edges = settle(downward.distinct(), count)
+    while not settle(_outside_stars(edges), 2 * count).isEmpty():
+        for step in (_small_star, _large_star):
+            least = settle(edges.groupBy("node").agg(F.min("parent").alias("least")), count)
+            edges = settle(step(edges, least), count)
     return edges
 
 
-def _only_stars(edges: DataFrame) -> bool:
+def _outside_stars(edges: DataFrame) -> DataFrame:
+    """The nodes that have several parents, or both a parent and children."""
     ends = edges.selectExpr("stack(2, node, 1, 0, parent, 0, 1) AS (id, as_node, as_parent)")
     roles = ends.groupBy("id").agg((F.sum("as_node") + F.max("as_parent")).alias("roles"))
-    return roles.where("roles > 1").isEmpty()
+    return roles.where("roles > 1")
 
 
-def _least_parents(edges: DataFrame) -> DataFrame:
-    return settle(edges.groupBy("node").agg(F.min("parent").alias("least")))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Hang each node, and its other parents, below its least parent."""
-    joined = edges.join(_least_parents(edges), "node")
+    joined = edges.join(least, "node")
     return joined.selectExpr("if(parent = least, node, parent) AS node", "least AS parent")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Move each edge on from the parent to that parent's least parent."""
-    above = _least_parents(edges).withColumnRenamed("node", "parent")
-    joined = edges.join(above, "parent", "left")
+    joined = edges.join(least.withColumnRenamed("node", "parent"), "parent", "left")
     return joined.selectExpr("node", "coalesce(least, parent) AS parent").distinct()

@@ -70,7 +70,7 @@ class JaccardJoin:
         found = settle(map_stream(cells, self._forests, "node long, parent long, links long"))
         roots = connected_components(found).toDF("first_id", "root")
         links = found.groupBy(F.col("node").alias("first_id")).agg(F.sum("links").alias("links"))
-        linked = settle(links.join(roots, "first_id", "left"))
+        linked = settle(links.join(roots, "first_id", "left"), found.count())
         return copies.join(linked, "first_id", "left").selectExpr(
             "doc_id",
             "n_shingles",
@@ -100,13 +100,12 @@ class JaccardJoin:
         docs = one_row_per_id(id_and_text(docs))
         described = "doc_id long, n_shingles long, n_bytes long, digest binary"
         sets = settle(map_batches(docs, self._describe, described))
-        distinct = settle(
-            sets.groupBy("digest", "n_shingles").agg(
-                F.min("doc_id").alias("first_id"),
-                F.count("*").alias("copies"),
-                F.min_by("n_bytes", "doc_id").alias("n_bytes"),
-            )
+        by_set = sets.groupBy("digest", "n_shingles").agg(
+            F.min("doc_id").alias("first_id"),
+            F.count("*").alias("copies"),
+            F.min_by("n_bytes", "doc_id").alias("n_bytes"),
         )
+        distinct = settle(by_set, sets.count())
         visits = settle(self._visits(docs, distinct, total(sets, "n_shingles")))
         return sets.join(distinct, ["digest", "n_shingles"]), self._cells(docs, visits)
 
@@ -172,7 +171,7 @@ class JaccardJoin:
         homes = visits.groupBy("home").agg(F.count("*").alias("visitors"), tiles.alias("tiles"))
         homes = homes.where("visitors > 1").selectExpr("home", "least(tiles, visitors) AS tiles")
         routes = (
-            visits.join(settle(homes), "home")
+            visits.join(settle(homes, visits.count()), "home")
             .groupBy("doc_id", "copies", "n_bytes")
             .agg(F.collect_list(F.struct("home", "tiles")).alias("route"))
         )

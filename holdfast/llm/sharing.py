@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import find, mix, runs, stable_order
 from holdfast.llm.batches import Columns, map_batches
 from holdfast.llm.parcels import PARCELS, pack, reduce_groups
-from holdfast.llm.tables import settle
 
 # Sixteen bytes each, so at most 32 MB are broadcast.
 MAX_HOT_KEYS = 1 << 21
@@ -42,14 +41,20 @@ class Shared(NamedTuple):
     leader: np.ndarray
 
 
-def _hot_keys(docs: DataFrame, extract: Extract, group_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys that fill about a sixteenth of a group or more, and their leaders."""
+def _hot_keys(
+    docs: DataFrame, extract: Extract, groups: int, group_size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys that fill about a sixteenth of a group or more, and their leaders.
+
+    In a corpus so large that there could be too many of those, the bar is higher.
+    """
 
     def sightings(batch: pa.RecordBatch) -> Columns:
         keys, records = extract(batch)
         return {"key": keys.view(np.int64), "leader": mix(records["doc_id"]).view(np.int64)}
 
-    one_in = max(group_size // 16 // _SIGHTINGS, 1)
+    least = max(group_size // 16, groups * group_size // MAX_HOT_KEYS)
+    one_in = max(least // _SIGHTINGS, 1)
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
     hot = (
         map_batches(sample, sightings, "key long, leader long")
@@ -57,11 +62,7 @@ def _hot_keys(docs: DataFrame, extract: Extract, group_size: int) -> tuple[np.nd
         .agg(F.count("*").alias("seen"), F.min("leader").alias("leader"))
         .where(F.col("seen") >= _SIGHTINGS)
     )
-    # Counting first avoids the buffers that a top-k of this size allocates in every task.
-    hot = settle(hot)
-    if hot.count() > MAX_HOT_KEYS:
-        hot = hot.orderBy(F.desc("seen"), "key").limit(MAX_HOT_KEYS)
-    found = hot.select("key", "leader").toArrow().sort_by("key")
+    found = hot.select("key", "leader").limit(MAX_HOT_KEYS).toArrow().sort_by("key")
     return found["key"].to_numpy(), found["leader"].to_numpy()
 
 
@@ -76,7 +77,7 @@ def shared_keys(
     group_size: int,
 ) -> DataFrame:
     """Let `report` turn the occurrences of shared keys, a group at a time, into columns `ddl`."""
-    hot = docs.sparkSession.sparkContext.broadcast(_hot_keys(docs, extract, group_size))
+    hot = docs.sparkSession.sparkContext.broadcast(_hot_keys(docs, extract, groups, group_size))
 
     def deal(batch: pa.RecordBatch) -> Columns:
         keys, records = extract(batch)

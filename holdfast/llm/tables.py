@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.scratch import spool
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_NARROW_ROWS_PER_TASK = 1_000_000
 
 
 @contextmanager
@@ -22,11 +23,16 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
-def settle(table: DataFrame) -> DataFrame:
+def settle(table: DataFrame, rows: int | None = None) -> DataFrame:
     """End a phase of a job: write its result to the shared folder and free its shuffle files.
 
     Later phases survive the loss of any executor, and disk holds one phase's shuffles at a time.
+    The session's partition count suits the corpus; a narrow table that is made from at most
+    `rows` rows is written by just as many tasks as those need.
     """
+    if rows is not None:
+        cores = table.sparkSession.sparkContext.defaultParallelism
+        table = table.coalesce(max(cores, rows // _NARROW_ROWS_PER_TASK))
     with releasing_shuffles(table.sparkSession):
         return spool(table)
 
