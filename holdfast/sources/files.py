@@ -40,7 +40,7 @@ class Location:
         return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
     def remove_at_exit(self) -> None:
-        """Have a folder that this application has just made removed when it ends."""
+        """Have a file or folder that this application has just made removed when it ends."""
         file_system, path = self._resolve()
         file_system.deleteOnExit(path)
 
@@ -54,14 +54,18 @@ class Location:
             stream.close()
 
     def write_json(self, content: Any) -> None:
-        """Create a small JSON file that appears whole or not at all. It must not exist yet."""
+        """Create a small JSON file, as `write_bytes` does."""
+        self.write_bytes(json.dumps(content).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file that appears whole or not at all. It must not exist yet."""
         file_system, path = self._resolve()
         if file_system.exists(path):
             raise FileExistsError(self.path)
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = file_system.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not file_system.rename(draft, path):
