@@ -33,7 +33,7 @@ def population_stability(
 ) -> DataFrame:
     """Each feature's population stability index (PSI) in each month that is not clean.
 
-    The reference is all clean rows together; without any there is no result. Bins are the values
+    The baseline is all clean rows together; without any there is no result. Bins are the values
     of a text, the deciles of a number, and null. Every occupied bin gets half a row more on both
     sides, which keeps the index finite. Labels are not used. The inputs are read several times.
     """

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.parsing import parse_date, parse_decimal, without_null_token
+from holdfast.operators.ranking import row_numbers
 from holdfast.sources.schemas import DELIVERED_LINES, Schema
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -23,12 +24,15 @@ class Delivery(NamedTuple):
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a folder of delivered files, each small enough to be read whole."""
-    files = spark.read.text(path, wholetext=True)
-    return files.selectExpr(
+    """The numbered lines of a folder of delivered files. Many tasks can share a large file."""
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_name AS file_name",
-        r"posexplode(split(regexp_replace(value, r'\r?\n\z', ''), r'\r?\n')) AS (i, line_text)",
-    ).selectExpr("file_name", "i + 1L AS line_no", "line_text")
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS in_block",
+        r"regexp_replace(value, r'\r\z', '') AS line_text",
+    )
+    numbered = row_numbers(lines, ["file_name"], ["block", "in_block"])
+    return numbered.selectExpr("file_name", "position AS line_no", "line_text")
 
 
 def parse_delivery(lines: DataFrame, schema: Schema) -> Delivery:

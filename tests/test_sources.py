@@ -14,7 +14,16 @@ from holdfast.plans.ingestion import queries
 from holdfast.sources import schemas
 from holdfast.sources.deliveries import parse_delivery, read_lines
 from holdfast.sources.tables import RAW_TABLES, InputFolder
-from tests.support import assert_rows, connect, day, delivered, snapshot, table, write_tables
+from tests.support import (
+    assert_rows,
+    configured,
+    connect,
+    day,
+    delivered,
+    snapshot,
+    table,
+    write_tables,
+)
 
 
 def test_csv_sources_are_matched_by_header(spark, tmp_path):
@@ -169,3 +178,10 @@ def test_source_profile_reports_empty_sources(spark, empty_dir):
     sources = "customer_info", "cease", "calls", "daily_usage"
     expected = [(source, "all", 0, 0) for source in sources]
     assert_rows(queries.approx_source_profile(spark, empty_dir), expected)
+
+
+def test_a_delivered_file_keeps_its_line_numbers_when_many_tasks_read_it(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("".join(f"line {n}\n" for n in range(1, 501)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        lines = read_lines(spark, str(tmp_path))
+    assert_rows(lines, [("large.csv", n, f"line {n}") for n in range(1, 501)])
