@@ -40,10 +40,12 @@ def _sizes(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy()
 
 
-def bounded(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about `BATCH_BYTES` in the column `sized_by`."""
+def bounded(
+    batches: Iterable[pa.RecordBatch], sized_by: str, scale: int = 1
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about `scale` times `BATCH_BYTES` in the column `sized_by`."""
     for batch in batches:
-        for cut in _cuts(_sizes(batch[sized_by]), BATCH_BYTES):
+        for cut in _cuts(_sizes(batch[sized_by]), scale * BATCH_BYTES):
             yield batch[cut]
 
 

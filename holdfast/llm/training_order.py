@@ -31,7 +31,7 @@ from holdfast.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
 from holdfast.llm.batches import BATCH_BYTES, Columns, bounded, map_batches, map_stream
 from holdfast.llm.feistel import FeistelPermutation
 from holdfast.llm.tables import id_and_text, releasing_shuffles, settle
-from holdfast.llm.vocabulary import Vocabulary, stretches
+from holdfast.llm.vocabulary import BatchEncoder, Vocabulary
 from holdfast.operators.frames import union_all
 from holdfast.sources.store import Store
 
@@ -155,27 +155,19 @@ def _open_folder(uri: str) -> tuple[FileSystem, str]:
 
 def _encode(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Each document's tokens, and their offset within this partition's stretch of the stream."""
-    vocabulary: Vocabulary = shared.value
-    encoding, kind = vocabulary.encoding(), np.dtype(vocabulary.token_type)
-    end = np.array(vocabulary.end_of_text, kind).tobytes()
-
-    def encode(text: bytes | None) -> bytes:
-        ids = map(encoding.encode_ordinary, stretches((text or b"").decode(errors="replace")))
-        return b"".join(np.fromiter(part, kind, len(part)).tobytes() for part in ids) + end
-
-    done = 0
-    for batch in bounded(batches, "text"):
-        tokens = [encode(text) for text in batch["text"].cast(pa.binary()).to_pylist()]
-        offsets = done + offsets_of([len(data) // kind.itemsize for data in tokens])
-        done = offsets[-1]
+    encoder, done = BatchEncoder(shared.value), 0
+    # The larger a batch, the more of its words are repeats.
+    for batch in bounded(batches, "text", scale=6):
+        tokens, offsets = encoder.encode(batch["text"])
         yield {
             "part": np.full(len(batch), TaskContext.get().partitionId()),
-            "offset": offsets[:-1],
+            "offset": done + offsets[:-1],
             "n_tokens": np.diff(offsets),
-            "crc32": [zlib.crc32(data) for data in tokens],
+            "crc32": [zlib.crc32(text) for text in np.split(tokens, offsets[1:-1])],
             "doc_id": batch["doc_id"],
-            "tokens": tokens,
+            "tokens": binary_array(offsets * tokens.itemsize, tokens),
         }
+        done += len(tokens)
 
 
 def _cut(layout: Layout, first_token: dict[int, int], shards: range, batch: pa.RecordBatch) -> Columns:

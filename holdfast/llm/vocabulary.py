@@ -6,12 +6,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import tiktoken
 
+from holdfast.llm.arrays import binary_array, flat_bytes, list_array
+
 # How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 _CHARACTERS_AT_ONCE = 20_000
+# No word holds a printable character before a space, so no word can be mistaken for these.
+_WORD_END, _SEAM = "| |", "! !"
 
 
 @dataclass(frozen=True)
@@ -37,12 +43,49 @@ class Vocabulary:
         """The narrowest little-endian NumPy type that holds every id."""
         return "<u2" if self.end_of_text < 2**16 else "<u4"
 
-    def encoding(self) -> tiktoken.Encoding:
-        """An encoder and decoder. It has no special tokens, so no text can forge the end mark."""
-        return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=self.ranks, special_tokens={})
+    def encoding(self, *marks: str) -> tiktoken.Encoding:
+        """An encoder and decoder. The marks get the ids after `end_of_text`, which no text gives."""
+        special = {mark: self.end_of_text + number for number, mark in enumerate(marks, 1)}
+        return tiktoken.Encoding(
+            "ranks", pat_str=_SPLIT, mergeable_ranks=self.ranks, special_tokens=special
+        )
+
+
+class BatchEncoder:
+    """Gives texts the tokens of plain encoding, but merges each distinct word of a batch once."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._end, self._type = vocabulary.end_of_text, vocabulary.token_type
+        self._encoding = vocabulary.encoding(_WORD_END, _SEAM)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all texts, each followed by the end mark, and the texts' offsets."""
+        borders, data = flat_bytes(texts.cast(pa.binary()).fill_null(b""))
+        raw = np.frombuffer(data, np.uint8)
+        is_cut = np.zeros(len(raw) + 1, bool)
+        # No token spans a printable ASCII character and a space after it.
+        is_cut[1:-1] = (raw[1:] == ord(" ")) & (raw[:-1] > ord(" ")) & (raw[:-1] <= ord("~"))
+        is_cut[borders] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binary_array(cuts, data).dictionary_encode()
+        spelt = self._spell(words.dictionary).take(words.indices)
+        offsets = spelt.offsets.to_numpy()[np.searchsorted(cuts, borders)]
+        tokens = np.insert(spelt.values.to_numpy(), offsets[1:], self._end)
+        return tokens, offsets + np.arange(len(offsets))
+
+    def _spell(self, words: pa.BinaryArray) -> pa.ListArray:
+        decoded = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        seamed = [
+            _SEAM.join(_stretches(word)) if len(word) > _CHARACTERS_AT_ONCE else word
+            for word in decoded
+        ]
+        ids = self._encoding.encode_to_numpy(_WORD_END.join([*seamed, ""]), allowed_special="all")
+        is_token = ids < self._end
+        ends = np.cumsum(is_token)[ids == self._end + 1]
+        return list_array(np.append(0, ends), ids[is_token].astype(self._type))
 
 
-def stretches(text: str) -> Iterator[str]:
+def _stretches(text: str) -> Iterator[str]:
     """The whole text in pieces short enough to encode, as merging is slow on very long runs.
 
     Cuts fall between a word and the space after it, where they change no token. Only a run of

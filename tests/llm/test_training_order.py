@@ -1,14 +1,16 @@
 """Shards hold every token once, in the permuted order, and can be read from any slot."""
 
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from holdfast import Store
 from holdfast.llm.feistel import FeistelPermutation
 from holdfast.llm.training_order import read_training_order, shard_name, write_training_order
-from holdfast.llm.vocabulary import Vocabulary, stretches
+from holdfast.llm.vocabulary import BatchEncoder, Vocabulary
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing
 from tests.support import assert_rows
 
@@ -98,11 +100,15 @@ def test_a_stopped_run_finishes_with_the_same_bytes(
         write_training_order(docs.replace("twice", "other"), store, vocabulary, **SHAPE)
 
 
-def test_a_long_text_gets_the_tokens_of_encoding_it_whole():
-    encoding = Vocabulary.load().encoding()
-    text = "It's  a\n\n très   long 文章, 42 times. " * 3_000
-    in_stretches = [token for part in stretches(text) for token in encoding.encode_ordinary(part)]
-    assert in_stretches == encoding.encode_ordinary(text)
+def test_a_batch_gets_the_tokens_of_encoding_each_text_whole():
+    real, generator = Vocabulary.load(), random.Random(0)
+    texts = ["".join(generator.choices("as'1|!é文   \n\xa0", k=n % 30)) for n in range(5_000)]
+    texts += [None, "It's  a\n\n très   long 文章, 42 times. " * 3_000, "очень  длинный " * 3_000]
+    tokens, offsets = BatchEncoder(real).encode(pa.array(texts))
+    plain, end = real.encoding(), real.end_of_text
+    expected = [[*plain.encode_ordinary(text or ""), end] for text in texts]
+    assert [text.tolist() for text in np.split(tokens, offsets[1:-1])] == expected
+    assert BatchEncoder(real).encode(pa.array([""]))[0].tolist() == [end]
 
 
 def test_an_empty_table_writes_no_shard(spark, vocabulary, tmp_path):
