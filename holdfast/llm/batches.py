@@ -95,6 +95,24 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, ddl)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    convert: Callable[[pa.Table, pa.Table], Columns],
+    ddl: str,
+) -> DataFrame:
+    """Like `map_groups` over the left table, each group with the right table's rows for its key."""
+    schema = arrow_schema(ddl)
+
+    def run(group: pa.Table, others: pa.Table) -> pa.Table:
+        if not len(group):
+            return schema.empty_table()
+        return pa.Table.from_pydict(convert(group, others), schema)
+
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, ddl)
+
+
 def text_function(
     measure: Callable[[pa.Array], Columns], ddl: str, max_bytes: int = BATCH_BYTES
 ) -> Callable[[Column | str], Column]:

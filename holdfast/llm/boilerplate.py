@@ -8,8 +8,8 @@ Repetition alone would miss the menus of a host with one page and cut quotations
 so the markup has a say too. What it marks as furniture goes first. A repeated block that stands in
 an `<article>`, or among unique paragraphs, goes only if most of the host's pages have it.
 
-A host too large for a task is dealt by a hash of the page into equal parts. Each part is a fair
-draw of the host, so a template has the same share of the pages in it.
+A host too large for a task is dealt by a hash of the page into equal parts, each with its own
+suffix array. Spark adds up the repeats of all parts, so every page is judged by its whole host.
 
 Every row gives one row, whatever its id. Null HTML is empty. Pages with the same text count as one
 page, so copies keep their text. A page without a host in its URL is judged by its markup alone.
@@ -17,7 +17,6 @@ Other columns are ignored, and an empty table gives an empty result.
 """
 
 import itertools
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,37 +25,95 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import covered, list_array, offsets_of, owners_of, runs, segment_sums
-from holdfast.llm.batches import Columns, map_batches, map_groups
-from holdfast.llm.markup import Zone, text_blocks
-from holdfast.llm.suffix_array import SuffixArray, with_breaks
-from holdfast.llm.words import split_words
+from holdfast.llm.arrays import covered, find, list_array, offsets_of, owners_of, runs, segment_sums
+from holdfast.llm.batches import Columns, map_batches, map_cogroups, map_groups
+from holdfast.llm.markup import TITLE, Zone, text_blocks
+from holdfast.llm.suffix_array import SuffixArray, dense_symbols, with_breaks
+from holdfast.llm.words import phrase_fingerprints, split_words
 from holdfast.operators.joins import broadcast_if_small
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
-_BLOCKS = "array<struct<text string, zone tinyint, kind int, parent int, mostly_links boolean>>"
+_PARSED = (
+    "page_id long, url string, host string, blocks array<struct<"
+    "text string, zone tinyint, kind int, parent int, mostly_links boolean, closeness int>>"
+)
+_REPEATS = "host string, parts long, substring long, pages long, share double, page_tokens double"
+_PART = ("host", "part")
 # Added to each page's size, so that a part is bounded in pages as well as in bytes.
-_PAGE_BYTES = 200
+_PAGE_BYTES = 20_000
+
+
+class _Stream:
+    """Pages as one stream of tokens: words, a mark around each block, a break after each page."""
+
+    def __init__(self, pages: pa.Table) -> None:
+        by_page = pages["blocks"].combine_chunks()
+        self.blocks = by_page.flatten()
+        self.block_offsets = offsets_of(by_page.value_lengths().to_numpy())
+        self.words = split_words(self.blocks.field("text"))
+        self._marks_at = np.column_stack([self.words.offsets[:-1], self.words.offsets[1:]]).ravel()
+        marks = 2 * self.field("kind").astype(np.int64)[:, None] + [0, 1]
+        tokens = np.insert(self.words.fingerprints().view(np.int64), self._marks_at, marks.ravel())
+        offsets = self.words.offsets[self.block_offsets] + 2 * self.block_offsets
+        self.tokens, self.page_offsets = with_breaks(tokens, offsets)
+
+    def field(self, name: str) -> np.ndarray:
+        """One property of every block."""
+        return self.blocks.field(name).to_numpy(zero_copy_only=False)
+
+    def substrings(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """Fingerprints by which all parts of a host know these substrings."""
+        return phrase_fingerprints(self.tokens.view(np.uint64), starts, length).view(np.int64)
+
+    def covered_words(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """How many words of each block lie in one of these substrings."""
+        hit = covered(len(self.tokens), starts, starts + length)
+        hit = np.delete(hit, self.page_offsets[1:] - 1)
+        hit = np.delete(hit, self._marks_at + np.arange(len(self._marks_at)))
+        return segment_sums(hit, self.words.offsets)
+
+    def texts(self, kept: np.ndarray) -> pa.Array:
+        """Each page's kept blocks, joined by one space."""
+        offsets = offsets_of(segment_sums(kept, self.block_offsets))
+        return pc.binary_join(list_array(offsets, self.blocks.field("text").filter(kept)), " ")
 
 
 @dataclass(frozen=True)
 class MainTextExtractor:
     """Extracts the main text of pages (`page_id`, `url`, `html`).
 
-    A block is repeated if substrings of `min_tokens` that other pages have cover `min_cover` of
-    its words. It belongs to the template if that holds for `template_share` of the host's pages;
-    within an article, it takes `min_article_pages` to prove that. One suffix array holds the
-    pages of about `part_bytes` of HTML.
+    A block is repeated if `min_cover` of its words lie in substrings of `min_tokens` that two or
+    more pages have, and `repeat_share` of the host's. From `template_share` on it belongs to the
+    template; within an article, it takes `min_article_pages` to prove that. One suffix array
+    holds the pages of about `part_bytes` of HTML.
     """
 
     min_tokens: int = 6
     min_cover: float = 0.8
+    repeat_share: float = 0.05
     template_share: float = 0.75
     min_article_pages: int = 5
-    part_bytes: int = 4 << 20
+    part_bytes: int = 8 << 20
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Per page: `page_id`, `url`, and as `text` the kept blocks joined by one space."""
+        dealt = self._parse_and_deal(pages)
+        repeats = (
+            map_groups(dealt, _PART, self._repeats, _REPEATS)
+            .groupBy("host", "parts", "substring")
+            .agg(
+                F.sum("pages").alias("pages"),
+                F.sum("share").alias("share"),
+                F.avg("page_tokens").alias("page_tokens"),
+            )
+            # This leaves a host at most 1 / repeat_share substrings per token of an average page.
+            .where(F.col("share") >= self.repeat_share)
+            .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+        )
+        result = "page_id long, url string, text string"
+        return map_cogroups(dealt, repeats, _PART, self._clean, result)
+
+    def _parse_and_deal(self, pages: DataFrame) -> DataFrame:
         url = F.col("url").cast("string")
         pages = pages.select(
             F.col("page_id").cast("long"),
@@ -64,58 +121,65 @@ class MainTextExtractor:
             F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("html"),
             F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1)).alias("host"),
         )
-        parts = F.ceil(F.sum(F.length("html") + _PAGE_BYTES) / self.part_bytes)
+        parts = F.least(F.ceil(F.sum(F.length("html") + _PAGE_BYTES) / self.part_bytes), F.count("*"))
         large_hosts = pages.groupBy("host").agg(parts.alias("parts")).where("parts > 1")
-        dealt = (
-            map_batches(pages, _parse, f"page_id long, url string, host string, blocks {_BLOCKS}", "html")
+        return (
+            map_batches(pages, _parse, _PARSED, "html")
             .join(broadcast_if_small(large_hosts), "host", "left")
-            .withColumn("part", F.expr("pmod(xxhash64(page_id, url), coalesce(parts, 1))"))
+            .fillna({"parts": 1})
+            .withColumn("part", F.expr("pmod(xxhash64(page_id, url), parts)"))
         )
-        return map_groups(dealt, ["host", "part"], self._clean, "page_id long, url string, text string")
 
-    def _clean(self, pages: pa.Table) -> Columns:
-        by_page = pages["blocks"].combine_chunks()
-        blocks, offsets = by_page.flatten(), offsets_of(by_page.value_lengths().to_numpy())
-        repeated = template = np.zeros(len(blocks), bool)
-        if pages["host"][0].as_py() and len(pages) > 1 and len(blocks):
-            repeated, template = self._repetition(blocks, offsets)
-        in_article = blocks.field("zone").to_numpy() == Zone.ARTICLE
-        links = blocks.field("mostly_links").to_numpy(zero_copy_only=False)
+    def _repeats(self, pages: pa.Table) -> Columns:
+        """The substrings that several distinct pages of one part have."""
+        stream, host, parts = _Stream(pages), pages["host"][0].as_py(), pages["parts"][0].as_py()
+        distinct = stream.texts(np.ones(len(stream.blocks), bool)).dictionary_encode()
+        n_pages = len(distinct.dictionary)
+        page = distinct.indices.to_numpy()[owners_of(np.diff(stream.page_offsets))]
+        suffixes = SuffixArray(dense_symbols(stream.tokens), self.min_tokens)
+        sightings = np.sort(suffixes.rank * n_pages + page)
+        on_pages = np.bincount(sightings[runs(sightings)[0]] // n_pages)
+        ranks = np.flatnonzero((on_pages > 1) & bool(host))
+        return {
+            "host": pa.repeat(host, len(ranks)),
+            "parts": pa.repeat(parts, len(ranks)),
+            "substring": stream.substrings(suffixes.order[ranks], self.min_tokens),
+            "pages": on_pages[ranks],
+            "share": on_pages[ranks] / n_pages / parts,
+            "page_tokens": pa.repeat(len(stream.tokens) / len(pages), len(ranks)),
+        }
+
+    def _clean(self, pages: pa.Table, repeats: pa.Table) -> Columns:
+        stream = _Stream(pages)
+        in_article, links = stream.field("zone") == Zone.ARTICLE, stream.field("mostly_links")
+        repeated, template = self._repetition(stream, repeats.sort_by("substring"), in_article)
         unique = ~repeated & (in_article | ~links)
         quoted = repeated & ~template & ~links
-        kept = unique | (quoted & (in_article | _among_prose(blocks, offsets, unique, quoted)))
-        texts = list_array(offsets_of(segment_sums(kept, offsets)), blocks.field("text").filter(kept))
-        return {"page_id": pages["page_id"], "url": pages["url"], "text": pc.binary_join(texts, " ")}
-
-    def _repetition(self, blocks: pa.StructArray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Which blocks another page repeats, and which belong to the host's template."""
-        words = split_words(blocks.field("text"))
-        marks = len(words) + 2 * blocks.field("kind").dictionary_encode().indices.to_numpy()
-        around = np.column_stack([words.offsets[:-1], words.offsets[1:]]).ravel()
-        tokens = np.insert(words.numbers(), around, np.column_stack([marks, marks + 1]).ravel())
-        stream, page_offsets = with_breaks(tokens, words.offsets[offsets] + 2 * offsets)
-        is_word = (stream >= 0) & (stream < len(words))
-
-        whole_texts = pc.binary_join(list_array(offsets, blocks.field("text")), " ")
-        distinct_page = whole_texts.dictionary_encode().indices.to_numpy()
-        n_pages = int(distinct_page.max()) + 1
-        substring = SuffixArray(stream, self.min_tokens).rank
-        sightings = np.sort(substring * n_pages + distinct_page[owners_of(np.diff(page_offsets))])
-        on_pages = np.bincount(sightings[runs(sightings)[0]] // n_pages)[substring]
-
-        def covered_on(least_pages: float) -> np.ndarray:
-            starts = np.flatnonzero(on_pages >= least_pages)
-            hit = covered(len(stream), starts, starts + self.min_tokens)[is_word]
-            return segment_sums(hit, words.offsets) >= self.min_cover * words.counts
-
-        repeated, most = covered_on(2), self.template_share * n_pages
-        in_article = blocks.field("zone").to_numpy() == Zone.ARTICLE
-        inside = in_article & covered_on(max(most, self.min_article_pages))
-        outside = ~in_article & covered_on(max(most, 2))
-        # Pages that have little but the "template" are versions of one article.
-        inside &= 2 * words.counts[inside].sum() < words.counts[in_article].sum()
-        outside &= not repeated.all()
-        return repeated, inside | outside
+        story = _story(stream, unique & ~in_article, quoted & ~in_article)
+        kept = np.where(in_article, unique | quoted, story)
+        return {"page_id": pages["page_id"], "url": pages["url"], "text": stream.texts(kept)}
+
+    def _repetition(
+        self, stream: _Stream, repeats: pa.Table, in_article: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which blocks are repeated, and which belong to the host's template."""
+        starts = np.arange(len(stream.tokens) - self.min_tokens + 1)
+        found = find(repeats["substring"].to_numpy(), stream.substrings(starts, self.min_tokens))
+        starts, found = starts[found >= 0], found[found >= 0]
+
+        def covered_by(chosen: np.ndarray) -> np.ndarray:
+            words = stream.covered_words(starts[chosen[found]], self.min_tokens)
+            return words >= self.min_cover * stream.words.counts
+
+        common = repeats["share"].to_numpy() >= self.template_share
+        proven = common & (repeats["pages"].to_numpy() >= self.min_article_pages)
+        # Articles that are mostly "template" are versions of one article.
+        minor = 2 * proven.sum() < repeats["page_tokens"].to_numpy()
+        template = np.where(in_article, covered_by(proven & minor), covered_by(common))
+        # So are a few pages that have nothing else.
+        has_more = segment_sums(~template, stream.block_offsets) > 0
+        template &= np.repeat(has_more, np.diff(stream.block_offsets)) | covered_by(proven)
+        return covered_by(np.ones(len(repeats), bool)), template
 
 
 def _parse(batch: pa.RecordBatch) -> Columns:
@@ -124,21 +188,24 @@ def _parse(batch: pa.RecordBatch) -> Columns:
     return passed_on | {"blocks": [text_blocks(html) for html in pages]}
 
 
-def _among_prose(
-    blocks: pa.StructArray, offsets: np.ndarray, unique: np.ndarray, quoted: np.ndarray
-) -> np.ndarray:
-    """The blocks that have the parent and kind of a unique one.
+def _story(stream: _Stream, unique: np.ndarray, quoted: np.ndarray) -> np.ndarray:
+    """The main text of pages that do not mark their article.
 
-    A near copy of another page has no unique block; its longest run of siblings stands in.
+    A quoted block counts if it has the parent and kind of a unique one or, as in a near copy of
+    other pages, of the longest run of siblings. The story is then the innermost element around
+    the title that holds most of these words, which leaves out unmarked comments and teasers.
     """
-    slots = blocks.field("parent").to_numpy().astype(np.int64) << 32 | blocks.field("kind").to_numpy()
-    sizes = pc.binary_length(blocks.field("text")).to_numpy() * (unique | quoted)
-    among = np.zeros(len(blocks), bool)
-    for page in itertools.starmap(slice, itertools.pairwise(offsets)):
-        if quoted[page].any():
-            lengths: Counter[int] = Counter()
-            for slot, size in zip(slots[page].tolist(), sizes[page].tolist()):
-                lengths[slot] += size
-            prose = {*slots[page][unique[page]].tolist(), lengths.most_common(1)[0][0]}
-            among[page] = [slot in prose for slot in slots[page].tolist()]
-    return among
+    slots = stream.field("parent").astype(np.int64) << 32 | stream.field("kind")
+    closeness = stream.field("closeness")
+    sizes = stream.words.counts * (closeness != TITLE)
+    story = unique | quoted
+    for page in itertools.starmap(slice, itertools.pairwise(stream.block_offsets)):
+        if story[page].any():
+            slot = np.unique(slots[page], return_inverse=True)[1]
+            longest = np.bincount(slot, sizes[page] * story[page]).argmax()
+            story[page] &= np.isin(slot, [longest, *slot[unique[page]]])
+            outwards = np.argsort(-closeness[page])
+            words = np.cumsum((sizes[page] * story[page])[outwards])
+            most = outwards[np.argmax(2 * words > words[-1])]
+            story[page] &= closeness[page] >= closeness[page][most]
+    return story

@@ -1,5 +1,6 @@
 """Cutting an HTML page into blocks of text, with what the markup says about each."""
 
+import itertools
 import re
 import zlib
 from collections import Counter
@@ -40,6 +41,9 @@ _MAIN_NAME = re.compile(r"content|(main|article|post|entry|story)([-_]?(body|con
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
+# The closeness of the title to itself.
+TITLE = 2**31 - 1
+
 
 class Zone(IntEnum):
     """How surely the markup says that an element is main text. The first three hold none."""
@@ -53,13 +57,24 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """A run of text. `kind` hashes its element's tag and class; `parent` numbers the one above."""
+    """A run of text. `kind` hashes its element's tag and class; `parent` numbers the one above.
+
+    `closeness` is the depth of the innermost element that holds both it and the page's title.
+    """
 
     text: str
     zone: int
     kind: int
     parent: int
     mostly_links: bool
+    closeness: int = 0
+
+
+class _Placed(NamedTuple):
+    block: Block
+    tag: str
+    # The depth of the innermost element that holds both this block and the one before.
+    shared_depth: int
 
 
 class _Element(NamedTuple):
@@ -98,11 +113,11 @@ def _zone(tag: str, attributes: dict[str, str], around: Zone) -> Zone:
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
+        self.blocks: list[_Placed] = []
         self._path = [_Element("", Zone.UNMARKED, "", 0, 0, 0)]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._linked = self._elements = 0
+        self._linked = self._elements = self._least_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -134,6 +149,7 @@ class _BlockReader(HTMLParser):
             if self._path[-1].tag not in _INLINE:
                 self.end_block()
             self._open[self._path.pop().tag] -= 1
+        self._least_depth = min(self._least_depth, len(self._path))
 
     def handle_data(self, data: str) -> None:
         if self._path[-1].zone >= Zone.UNMARKED:
@@ -149,15 +165,32 @@ class _BlockReader(HTMLParser):
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             at = next(each for each in reversed(self._path) if each.zone >= Zone.UNMARKED)
             mostly_links = 2 * self._linked > len(text)
-            self.blocks.append(Block(text, int(at.zone), at.kind, at.parent, mostly_links))
+            block = Block(text, int(at.zone), at.kind, at.parent, mostly_links)
+            self.blocks.append(_Placed(block, at.block_tag, self._least_depth))
+            self._least_depth = len(self._path)
         self._pieces, self._linked = [], 0
 
 
+def _closeness(blocks: list[_Placed]) -> list[int]:
+    """The title is the heading of the highest level, if it is the only one. Else all is 0."""
+    tags = [block.tag for block in blocks]
+    highest = min(_HEADINGS.intersection(tags), default=None)
+    if tags.count(highest) != 1:
+        return [0] * len(blocks)
+    title, depths = tags.index(highest), [block.shared_depth for block in blocks]
+    before = list(itertools.accumulate(depths[title:0:-1], min))
+    return [*reversed(before), TITLE, *itertools.accumulate(depths[title + 1 :], min)]
+
+
 def text_blocks(html: str) -> list[Block]:
     """The blocks of the page's surest zone, in page order, decoded and with single spaces."""
     reader = _BlockReader()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    surest = max((block.zone for block in reader.blocks), default=None)
-    return [block for block in reader.blocks if block.zone == surest]
+    surest = max((placed.block.zone for placed in reader.blocks), default=None)
+    return [
+        placed.block._replace(closeness=closeness)
+        for placed, closeness in zip(reader.blocks, _closeness(reader.blocks))
+        if placed.block.zone == surest
+    ]

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from holdfast.llm.arrays import runs, stable_order
+from holdfast.llm.arrays import number_rows, runs, stable_order
 
 # Sorts before every word and equals nothing, not even itself, so no match runs across one.
 BREAK = -1
@@ -15,6 +15,11 @@ def with_breaks(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return np.insert(symbols, offsets[1:], BREAK), offsets + np.arange(len(offsets))
 
 
+def dense_symbols(tokens: np.ndarray) -> np.ndarray:
+    """Small numbers for a stream of fingerprints. Breaks stay breaks."""
+    return np.where(tokens == BREAK, BREAK, number_rows(tokens[:, None]))
+
+
 class SuffixArray:
     """The suffixes of a stream of symbols that ends with a break, sorted by prefix doubling.
 

@@ -47,7 +47,7 @@ def test_marked_furniture_goes(html):
     assert " ".join(block.text for block in text_blocks(html)) == MARKED[html]
 
 
-@pytest.mark.parametrize("settings", [{}, {"part_bytes": 80_000}])
+@pytest.mark.parametrize("settings", [{}, {"part_bytes": 400_000}])
 def test_repetition_finds_an_unmarked_template(spark, like_a_cluster, settings):
     stories = [[sentence(100 + 2 * n), sentence(101 + 2 * n)] for n in range(200)]
     for story in stories[::4]:
@@ -60,6 +60,18 @@ def test_repetition_finds_an_unmarked_template(spark, like_a_cluster, settings):
     assert_rows(extract(spark, [*rows, elsewhere], **settings), [*expected, elsewhere])
 
 
+def test_unique_text_away_from_the_title_goes(spark):
+    rows, expected = [], []
+    for n in range(3):
+        title, lead, item, teaser, comment = (sentence(10 * n + part, 9) for part in range(5))
+        body = sentence(100 + n, 40)
+        story = f"<div><h1>{title}</h1><p>{lead}</div><div><p>{body}<ul><li>{item}</ul></div>"
+        html = f"<div>{teaser}</div><div>{story}</div><div><h3>Said</h3><p>{comment}</div>"
+        rows.append((n, "//a", html))
+        expected.append((n, "//a", f"{title} {lead} {body} {item}"))
+    assert_rows(extract(spark, rows), expected)
+
+
 def test_in_an_article_only_what_nearly_all_pages_have_goes(spark):
     bodies = [[sentence(n + 10, 60), *[sentence(1)] * (n % 2)] for n in range(10)]
     versions = [[sentence(3, 60), sentence(n + 30, 5)] for n in range(10)]
