@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import binary_array, flat_bytes
-from holdfast.llm.batches import arrow_schema
+from holdfast.llm.batches import Columns, map_cogroups
 from holdfast.llm.multi_index import CODE_BITS, SUBSTRINGS, MultiIndex, Quantizer, radius_for
 from holdfast.llm.tables import settle
 from holdfast.operators.ranking import top_ranked
@@ -69,9 +69,18 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, *, sample_size: int = 5_000, shard_rows: int = 12_000, seed: int = 42
+        cls,
+        vectors: DataFrame,
+        *,
+        sample_size: int = 5_000,
+        shard_bytes: int = 48 << 20,
+        seed: int = 42,
     ) -> "VectorIndex":
-        """Index every (`vec_id`, `embedding`). The rotation is learnt from `sample_size` of them."""
+        """Index every (`vec_id`, `embedding`). The rotation is learnt from `sample_size` of them.
+
+        A shard takes about `shard_bytes` in a task. The larger it is, the nearer its best vectors
+        lie to a query, and the smaller the share of it that is probed.
+        """
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
         length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         rows = settle(_one_per_id(vectors, length))
@@ -82,6 +91,7 @@ class VectorIndex:
             codes = quantizer.encode(_matrix(embeddings) - quantizer.centre)
             return binary_array(np.arange(len(codes) + 1) * codes[0].nbytes, codes.tobytes())
 
+        shard_rows = max(shard_bytes // (8 * (length + SUBSTRINGS)), 1)
         shards = max(math.ceil(count / shard_rows), 1)
         placed = {
             "shard": F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"),
@@ -106,30 +116,29 @@ class VectorIndex:
 
     def _top(self, queries: DataFrame, k: int, search: _Search) -> DataFrame:
         queries = settle(_one_per_id(queries, len(self.quantizer.centre)))
-        blocks = max(math.ceil(queries.count() / self.shard_rows), 1)
-        visitors = queries.selectExpr(
-            "*",
-            f"explode(sequence(0, {self.shards - 1})) AS shard",
-            f"int(pmod(xxhash64(vec_id), {blocks})) AS block",
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        blocks = math.ceil(max(queries.count() / self.shard_rows, cores / self.shards))
+        cells = self.shards * blocks
+        block = f"int(pmod(xxhash64(vec_id), {blocks}))"
+        hosts = self.entries.selectExpr(
+            "*", f"explode(sequence(shard * {blocks}, (shard + 1) * {blocks} - 1)) AS cell"
         )
-        hosts = self.entries.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
-        schema = arrow_schema(_FOUND)
+        visitors = queries.selectExpr("*", f"explode(sequence({block}, {cells - 1}, {blocks})) AS cell")
 
-        def meet(shard: pa.Table, block: pa.Table) -> pa.Table:
-            if not len(shard) or not len(block):
-                return schema.empty_table()
+        def meet(block: pa.Table, shard: pa.Table) -> Columns:
+            if not len(shard):
+                return {"query_id": [], "vec_id": [], "score": []}
             rows, scores = zip(*search(shard, block))
-            query_ids = np.repeat(block["vec_id"].to_numpy(), [len(best) for best in rows])
-            vec_ids = shard["vec_id"].to_numpy()[np.concatenate(rows)]
-            return pa.table([query_ids, vec_ids, np.concatenate(scores)], schema=schema)
+            return {
+                "query_id": np.repeat(block["vec_id"].to_numpy(), [len(best) for best in rows]),
+                "vec_id": shard["vec_id"].to_numpy()[np.concatenate(rows)],
+                "score": np.concatenate(scores),
+            }
 
         # A cell's work far exceeds its bytes, so Spark must not merge the partitions by size.
-        tasks = min(4 * self.shards * blocks, int(queries.sparkSession.conf.get(_PARTITIONS)))
-        hosts, visitors = (
-            side.repartition(tasks, "shard", "block").groupBy("shard", "block")
-            for side in (hosts, visitors)
-        )
-        found = hosts.cogroup(visitors).applyInArrow(meet, _FOUND)
+        tasks = min(cells, int(queries.sparkSession.conf.get(_PARTITIONS)))
+        visitors, hosts = (side.repartitionById(tasks, "cell") for side in (visitors, hosts))
+        found = map_cogroups(visitors, hosts, ["cell"], meet, _FOUND)
         ranked = top_ranked(found, ["query_id"], ["score DESC", "vec_id"], k, "rank")
         return ranked.select("query_id", "rank", "vec_id", "score")
 
