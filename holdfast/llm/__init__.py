@@ -2,10 +2,3 @@
 
 Spark partitions and shuffles the work; inside a task, NumPy handles one bounded batch at a time.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task functions travel with their helpers, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,20 +10,20 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.llm.arrays import offsets_of, runs
+from holdfast.shipping import ship_library
 
 BATCH_BYTES = 2 << 20
 
 Columns = Mapping[str, Any]
 
 
-def arrow_schema(ddl: str) -> pa.Schema:
-    """The Arrow form of a Spark schema."""
+def _arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
@@ -67,12 +67,13 @@ def map_stream(
     rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str
 ) -> DataFrame:
     """Turn each partition's batches into any number of batches of the columns `ddl`."""
-    schema = arrow_schema(ddl)
+    schema = _arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in convert(batches):
             yield pa.RecordBatch.from_pydict(columns, schema)
 
+    ship_library(rows.sparkSession)
     return rows.mapInArrow(run, ddl)
 
 
@@ -87,11 +88,12 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], convert: Callable[[pa.Table], Columns], ddl: str
 ) -> DataFrame:
     """Turn each group, which the caller has bounded, into the columns `ddl`."""
-    schema = arrow_schema(ddl)
+    schema = _arrow_schema(ddl)
 
     def run(group: pa.Table) -> pa.Table:
         return pa.Table.from_pydict(convert(group), schema)
 
+    ship_library(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(run, ddl)
 
 
@@ -103,25 +105,34 @@ def map_cogroups(
     ddl: str,
 ) -> DataFrame:
     """Like `map_groups` over the left table, each group with the right table's rows for its key."""
-    schema = arrow_schema(ddl)
+    schema = _arrow_schema(ddl)
 
     def run(group: pa.Table, others: pa.Table) -> pa.Table:
         if not len(group):
             return schema.empty_table()
         return pa.Table.from_pydict(convert(group, others), schema)
 
+    ship_library(left.sparkSession)
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, ddl)
 
 
+def column_function(
+    convert: Callable[[pa.Array], pa.Array], kind: str
+) -> Callable[[Column | str], Column]:
+    """A column function that turns a batch of values into as many of the SQL type `kind`."""
+    ship_library(SparkSession.active())
+    return F.arrow_udf(convert, kind)
+
+
 def text_function(
     measure: Callable[[pa.Array], Columns], ddl: str, max_bytes: int = BATCH_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function from a text to a struct with the fields `ddl`."""
-    schema = arrow_schema(ddl)
+    schema = _arrow_schema(ddl)
 
     def run(texts: pa.Array) -> pa.Array:
         parts = (measure(texts[cut]) for cut in _cuts(_sizes(texts), max_bytes))
         batches = [pa.RecordBatch.from_pydict(part, schema) for part in parts]
         return pa.concat_batches(batches).to_struct_array()
 
-    return F.arrow_udf(run, StructType.fromDDL(ddl))
+    return column_function(run, f"struct<{ddl}>")

@@ -121,7 +121,8 @@ class MainTextExtractor:
             F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("html"),
             F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1)).alias("host"),
         )
-        parts = F.least(F.ceil(F.sum(F.length("html") + _PAGE_BYTES) / self.part_bytes), F.count("*"))
+        size = F.sum(F.length("html") + _PAGE_BYTES)
+        parts = F.least(F.ceil(size / self.part_bytes), F.count("*"))
         large_hosts = pages.groupBy("host").agg(parts.alias("parts")).where("parts > 1")
         return (
             map_batches(pages, _parse, _PARSED, "html")

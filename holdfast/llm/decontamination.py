@@ -102,8 +102,9 @@ class Decontaminator:
         Gives `item_id`, `item_start`, `length` and the first place that has it, by `doc_id` and
         then `doc_start`. Suffixes whose first word occurs nowhere get no row.
         """
+        docs = id_and_text(docs)
         per_block = [
-            settle(_best(map_batches(id_and_text(docs), functools.partial(_match, block), _MATCHES)))
+            settle(_best(map_batches(docs, functools.partial(_match, block), _MATCHES)))
             for block in self._blocks(benchmark)
         ]
         return _best(functools.reduce(DataFrame.unionByName, per_block))

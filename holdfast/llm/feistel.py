@@ -35,18 +35,22 @@ class FeistelPermutation:
 
     @property
     def _subkeys(self) -> np.ndarray:
-        return mix(mix(np.array([self.key % 2**64], np.uint64)) + np.arange(_LAYERS, dtype=np.uint64))
+        scrambled = mix(np.array([self.key % 2**64], np.uint64))
+        return mix(scrambled + np.arange(_LAYERS, dtype=np.uint64))
+
+    def _scramble(self, half: np.ndarray, subkey: np.uint64) -> np.ndarray:
+        return mix(half ^ subkey) >> (64 - self._half_bits)
 
     def _encrypt(self, values: np.ndarray) -> np.ndarray:
         left, right = np.divmod(values, 1 << self._half_bits)
         for subkey in self._subkeys:
-            left, right = right, left ^ mix(right ^ subkey) >> 64 - self._half_bits
+            left, right = right, left ^ self._scramble(right, subkey)
         return left << self._half_bits | right
 
     def _decrypt(self, values: np.ndarray) -> np.ndarray:
         left, right = np.divmod(values, 1 << self._half_bits)
         for subkey in self._subkeys[::-1]:
-            left, right = right ^ mix(left ^ subkey) >> 64 - self._half_bits, left
+            left, right = right ^ self._scramble(left, subkey), left
         return left << self._half_bits | right
 
     def _walk(self, values: np.ndarray, step: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

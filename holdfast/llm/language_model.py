@@ -164,7 +164,8 @@ def _train(docs: DataFrame, start: MaxEnt, shortlist: np.ndarray) -> MaxEnt:
             model.learn(_outputs(tokens, listed), offsets)
         uses, delta = model.uses - before.uses, model.weights - before.weights
         rows = np.flatnonzero(uses)
-        yield pack(make_records(_CHANGE, row=rows, uses=uses[rows], delta=delta[rows]), rows % groups)
+        changed = make_records(_CHANGE, row=rows, uses=uses[rows], delta=delta[rows])
+        yield pack(changed, rows % groups)
 
     changes = map_stream(docs.coalesce(trainers), learn, PARCELS)
     with releasing_shuffles(docs.sparkSession):
@@ -187,7 +188,7 @@ def _average(changes: np.ndarray) -> Columns:
 
 
 def _score(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Sum what each text's tokens get from context and from the head; list those not in the head."""
+    """Sum what each text's tokens get from context and from the head; list the other tokens."""
     head, shortlist, masses, maxent = model.value
     known, listed = pd.Index(head["token"].to_numpy()), pd.Index(shortlist)
     log_counts = np.log10(np.append(head["n"].to_numpy(), 0) + SMOOTHING)

@@ -71,7 +71,8 @@ class MaxEnt:
         history = {}
         for distance in {distance for feature in FEATURES for distance in feature}:
             history[distance] = np.roll(outputs, distance)
-            history[distance][spread(offsets[:-1], np.minimum(np.diff(offsets), distance))] = OUTPUTS
+            too_early = spread(offsets[:-1], np.minimum(np.diff(offsets), distance))
+            history[distance][too_early] = OUTPUTS
         size = len(self.weights) // len(FEATURES)
         contexts = np.empty((len(FEATURES), len(outputs)), np.int64)
         for number, feature in enumerate(FEATURES):
@@ -80,7 +81,7 @@ class MaxEnt:
         return contexts
 
     def _steps(self, outputs: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Two choices per token: their active rows, odds, total odds and the odds that came true."""
+        """Two choices per token: their active rows, odds, total odds, and the true options."""
         contexts = self._contexts(outputs, offsets)
         for start in range(0, len(outputs), _TOKENS_PER_STEP):
             step = slice(start, start + _TOKENS_PER_STEP)

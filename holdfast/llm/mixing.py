@@ -140,4 +140,6 @@ class Mixer:
         rate = summed.agg(F.max(words_left / weight_left)).first()[0] or 0.0
         target = F.least("capacity", F.col("weight") * rate)
         epochs = F.coalesce(F.floor(F.try_divide(target, "source_size")), F.lit(0)).cast("int")
-        return sources.select("source", "source_size", target.alias("target"), epochs.alias("epochs"))
+        return sources.select(
+            "source", "source_size", target.alias("target"), epochs.alias("epochs")
+        )

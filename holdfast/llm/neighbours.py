@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import binary_array, flat_bytes
-from holdfast.llm.batches import Columns, map_cogroups
+from holdfast.llm.batches import Columns, column_function, map_cogroups
 from holdfast.llm.multi_index import CODE_BITS, SUBSTRINGS, MultiIndex, Quantizer, radius_for
 from holdfast.llm.tables import settle
 from holdfast.operators.ranking import top_ranked
@@ -85,7 +85,8 @@ class VectorIndex:
         length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         rows = settle(_one_per_id(vectors, length))
         sample = rows.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_size).toArrow()
-        quantizer = Quantizer.learn(_matrix(sample["embedding"]) if count else np.ones((1, 1)), seed)
+        examples = _matrix(sample["embedding"]) if count else np.ones((1, 1))
+        quantizer = Quantizer.learn(examples, seed)
 
         def encode(embeddings: pa.Array) -> pa.Array:
             codes = quantizer.encode(_matrix(embeddings) - quantizer.centre)
@@ -95,7 +96,7 @@ class VectorIndex:
         shards = max(math.ceil(count / shard_rows), 1)
         placed = {
             "shard": F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"),
-            "code": F.arrow_udf(encode, "binary")("embedding"),
+            "code": column_function(encode, "binary")("embedding"),
         }
         return cls(settle(rows.withColumns(placed)), quantizer, shards, shard_rows)
 
@@ -123,7 +124,9 @@ class VectorIndex:
         hosts = self.entries.selectExpr(
             "*", f"explode(sequence(shard * {blocks}, (shard + 1) * {blocks} - 1)) AS cell"
         )
-        visitors = queries.selectExpr("*", f"explode(sequence({block}, {cells - 1}, {blocks})) AS cell")
+        visitors = queries.selectExpr(
+            "*", f"explode(sequence({block}, {cells - 1}, {blocks})) AS cell"
+        )
 
         def meet(block: pa.Table, shard: pa.Table) -> Columns:
             if not len(shard):

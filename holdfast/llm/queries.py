@@ -76,11 +76,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a model for which a fifth of them is held out."""
     docs = read(spark, folder, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    held_out = F.expr("crc32(string(doc_id)) % 5 = 1 AS held_out")
     model = fit_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     return model.score(docs).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.llm.batches import column_function
 from holdfast.llm.tables import settle
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.ranking import over
@@ -39,7 +40,7 @@ def shard_of(key: str, shards: int) -> Column:
     def jump(hashes: pa.Array) -> pa.Array:
         return pa.array(jump_hash(hashes.to_numpy(), shards))
 
-    return F.arrow_udf(jump, "int")(F.xxhash64(F.col(key).cast("string")))
+    return column_function(jump, "int")(F.xxhash64(F.col(key).cast("string")))
 
 
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
@@ -56,13 +57,17 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
         keyed.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .selectExpr(
-            "shard", "row", "spark_partition_id() AS slice", "monotonically_increasing_id() AS serial"
+            "shard",
+            "row",
+            "spark_partition_id() AS slice",
+            "monotonically_increasing_id() AS serial",
         )
     )
+    rows_before = f"sum(size) {over(['shard'], ['slice'])} - size"
     shifts = (
         sliced.groupBy("shard", "slice")
         .agg(F.count("*").alias("size"), F.min("serial").alias("first"))
-        .selectExpr("shard", "slice", f"sum(size) {over(['shard'], ['slice'])} - size - first AS shift")
+        .selectExpr("shard", "slice", f"{rows_before} - first AS shift")
     )
     placed = sliced.join(broadcast_if_small(shifts), ["shard", "slice"])
     slot = F.col("serial") + F.col("shift")

@@ -1,7 +1,7 @@
 """Finding the keys, such as shingles, that occur in more than one document.
 
 Most of a corpus is unique, so this one shuffle spares the exact operators most of their work. It
-may take a unique key for a shared one, about once in 4,000, but never the other way round.
+may take a unique key for a shared one, about once in 4,000, but never the reverse.
 
 A key that would flood its group is dealt over all groups by document instead. Such keys are
 spotted in a sample, as Spark's range partitioner does. That only balances the load: every

@@ -37,6 +37,7 @@ MAX_FREQUENT_PREFIXES = 1 << 20
 
 _ANCHOR = np.dtype([("tag", "u4"), ("start", "i4"), ("windows", "i4"), ("doc_id", "i8")])
 _COPY = np.dtype([("start", "i4"), ("doc_id", "i8"), ("source_id", "i8"), ("shift", "i4")])
+_PASSAGES = "doc_id long, start int, windows int, text binary"
 _REPEAT = "struct<start int, length int, source_id long, source_start int>"
 
 
@@ -98,12 +99,13 @@ class RepeatRemover:
         )
         merged = "doc_id long, stretches array<struct<start int, windows int>>"
         suspects = docs.join(settle(reduce_groups(shared, _ANCHOR, _merge, merged)), "doc_id")
-        return map_batches(suspects, self._excerpt, "doc_id long, start int, windows int, text binary")
+        return map_batches(suspects, self._excerpt, _PASSAGES)
 
     def _anchors(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(batch["text"])
         length = (self.min_words + 1) // 2
-        phrases = phrase_fingerprints(words.fingerprints(), np.arange(len(words) - length + 1), length)
+        everywhere = np.arange(len(words) - length + 1)
+        phrases = phrase_fingerprints(words.fingerprints(), everywhere, length)
         firsts, text = words.windows(self.min_words)
         within = (phrases[step:][firsts] for step in range(self.min_words - length + 1))
         least = functools.reduce(np.minimum, within)

@@ -22,7 +22,7 @@ def leaf_type(depth: int) -> np.dtype:
 
 
 class FrequentPrefixes(NamedTuple):
-    """The sorted prefixes of one length that too many suffixes have, and where each first occurs."""
+    """The sorted prefixes of one length that too many suffixes have, with their first places."""
 
     length: int
     prefix: np.ndarray
@@ -88,7 +88,7 @@ class Subtree:
         return self.leaves[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
 
     def repeats(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The leaves that share a deep node with an earlier document, and the node's first place."""
+        """The leaves below a deep node that an earlier document has, and its first place."""
         leaves, sizes = self.deep_nodes(depth)
         node, firsts = owners_of(sizes), np.cumsum(sizes) - sizes
         source_id = np.minimum.reduceat(leaves["doc_id"], firsts)[node]

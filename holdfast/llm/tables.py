@@ -14,7 +14,7 @@ _NARROW_ROWS_PER_TASK = 1_000_000
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free an action's shuffle files as it ends, not at some later garbage collection."""
+    """Have Spark free an action's shuffle files as it ends, not at a later garbage collection."""
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:

@@ -111,20 +111,22 @@ def write_training_order(
     spelling = vocabulary.token_type, vocabulary.end_of_text
     layout = Layout(sequence_length, sequences_per_shard, key, *spelling, n_tokens)
     run = {"checksum": sum(int(checksum) for _, _, checksum in parts), "waves": waves}
-    if store.remember("layout", asdict(layout)) != asdict(layout) or store.remember("run", run) != run:
-        raise ValueError(f"{store.folder} was started with other documents or settings")
+    for name, record in (("layout", asdict(layout)), ("run", run)):
+        if store.remember(name, record) != record:
+            raise ValueError(f"{store.folder} was started with other documents or settings")
 
     def write_wave(shards: range) -> DataFrame:
         cut = functools.partial(_cut, layout, first_token, shards)
         pieces = map_batches(encoded, cut, _PIECES, "tokens")
-        in_order = pieces.repartitionById(max(len(shards), 1), "shard").sortWithinPartitions("slot", "at")
+        by_shard = pieces.repartitionById(max(len(shards), 1), "shard")
+        in_order = by_shard.sortWithinPartitions("slot", "at")
         index = map_stream(in_order, functools.partial(_write, layout, store.folder.uri()), _INDEX)
         with releasing_shuffles(docs.sparkSession):
             return store.table(f"index-{shards.start:06d}", index)
 
     step = max(math.ceil(layout.n_shards / waves), 1)
-    firsts = range(0, max(layout.n_shards, 1), step)
-    return union_all(write_wave(range(first, min(first + step, layout.n_shards))) for first in firsts)
+    shards, firsts = range(layout.n_shards), range(0, max(layout.n_shards, 1), step)
+    return union_all(write_wave(shards[first : first + step]) for first in firsts)
 
 
 def read_training_order(store: Store, first_slot: int = 0) -> DataFrame:
@@ -170,7 +172,9 @@ def _encode(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Co
         done += len(tokens)
 
 
-def _cut(layout: Layout, first_token: dict[int, int], shards: range, batch: pa.RecordBatch) -> Columns:
+def _cut(
+    layout: Layout, first_token: dict[int, int], shards: range, batch: pa.RecordBatch
+) -> Columns:
     """Cut documents at the borders of sequences, and keep the pieces bound for these shards."""
     length = layout.sequence_length
     starts = batch["offset"].to_numpy() + [first_token[part] for part in batch["part"].to_pylist()]

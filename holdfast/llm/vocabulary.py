@@ -44,7 +44,7 @@ class Vocabulary:
         return "<u2" if self.end_of_text < 2**16 else "<u4"
 
     def encoding(self, *marks: str) -> tiktoken.Encoding:
-        """An encoder and decoder. The marks get the ids after `end_of_text`, which no text gives."""
+        """An encoder and decoder. The marks get the ids after `end_of_text`."""
         special = {mark: self.end_of_text + number for number, mark in enumerate(marks, 1)}
         return tiktoken.Encoding(
             "ranks", pat_str=_SPLIT, mergeable_ranks=self.ranks, special_tokens=special

@@ -65,7 +65,8 @@ class Words:
     def fingerprints(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every batch."""
         lengths = self.ends - self.starts
-        hashes = mix(self._read(self.starts, lengths) + lengths.view(np.uint64) * 0xD6E8FEB86659FD93)
+        by_length = lengths.view(np.uint64) * 0xD6E8FEB86659FD93
+        hashes = mix(by_length + self._read(self.starts, lengths))
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_WORD, 8):
             left = lengths[longer] - done

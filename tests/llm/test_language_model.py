@@ -21,13 +21,14 @@ def counting(seed):
     """A made-up language in which each word is mostly followed by the next."""
     generator, numbers = random.Random(seed), [0]
     for _ in range(200):
-        numbers.append((numbers[-1] + 1) % 40 if generator.random() < 0.9 else generator.randrange(40))
+        step = 1 if generator.random() < 0.9 else generator.randrange(40)
+        numbers.append((numbers[-1] + step) % 40)
     return [f"n{number}" for number in numbers]
 
 
 @pytest.mark.parametrize("head_size", [0, 50, 10_000])
 def test_counts_and_base_scores_are_exact_whatever_is_broadcast(spark, like_a_cluster, head_size):
-    training = [*ODD_TEXTS, *(" ".join(prose(seed, 80, vocabulary=seed * 9)) for seed in range(1, 40))]
+    training = [*ODD_TEXTS, *(" ".join(prose(n, 80, vocabulary=n * 9)) for n in range(1, 40))]
     texts = [*training, "unseen W1 ONE unseen"]
     counts = Counter(token for text in training for token in tokens(text))
     mass = counts.total() + 0.5 * (len(counts) + 1)

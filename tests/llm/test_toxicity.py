@@ -8,6 +8,7 @@ import pytest
 from holdfast.llm.toxicity import fit_cumulative_link, fit_severity
 from holdfast.operators.frames import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing
+from tests.support import assert_rows
 
 # Made-up stand-ins for words of rising severity.
 MARKERS = ["", "grumble", "snarl", "roar"]
@@ -52,7 +53,7 @@ def test_odd_texts_stay_and_a_word_at_the_very_end_counts(spark, model):
     docs = with_clashing(documents(spark, clean + toxic), "toxic", "scores")
     kept = model.remove_toxic(docs)
     assert kept.columns == docs.columns
-    assert sorted(map(repr, map(tuple, kept["doc_id", "text"].collect()))) == sorted(map(repr, clean))
+    assert_rows(kept["doc_id", "text"], clean)
     assert model.score(docs).count() == len(clean + toxic)
 
 
