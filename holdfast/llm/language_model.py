@@ -4,8 +4,8 @@ The commonest tokens are outputs of their own. The others share an output with t
 begin alike, and divide its probability by their smoothed counts; an unseen token counts 0. So the
 model covers the whole vocabulary, while its weights have a fixed size.
 
-Training makes one pass over all documents, in several synchronised steps. In each, every core
-takes gradient steps on its own share from the same weights, and Spark averages the changes. The
+Training makes one pass over all documents, in several synchronised steps. In each, every task
+takes gradient steps on its partition from the same weights, and Spark averages the changes. The
 vocabulary stays a table: its head is broadcast, and the counts of the rest come by a join.
 
 Tokens are the runs without ASCII white space, with A-Z lower-cased, and one end mark; a null text
@@ -98,7 +98,7 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame, *, steps: int = 3, rows_per_feature: int = 1 << 15, head_size: int = 1 << 19
 ) -> LanguageModel:
-    """Learn from every token of the documents, averaging the cores' weights `steps` times.
+    """Learn from every token of the documents, averaging the tasks' weights `steps` times.
 
     Each feature hashes into `rows_per_feature` rows of weights. At most `head_size` token counts
     are broadcast. The weights depend a little on how the documents are partitioned.
@@ -151,10 +151,9 @@ def _head(vocabulary: DataFrame, size: int) -> pa.Table:
 
 def _train(docs: DataFrame, start: MaxEnt, shortlist: np.ndarray) -> MaxEnt:
     """One synchronised step: each row moves by the mean of its changes, weighted by their uses."""
-    context = docs.sparkSession.sparkContext
-    trainers = context.defaultParallelism
+    trainers = docs.rdd.getNumPartitions()
     groups = group_count(docs.sparkSession, trainers * len(start.weights), GROUP_SIZE)
-    shared = context.broadcast(start)
+    shared = docs.sparkSession.sparkContext.broadcast(start)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         before, listed = shared.value, pd.Index(shortlist)
@@ -167,7 +166,7 @@ def _train(docs: DataFrame, start: MaxEnt, shortlist: np.ndarray) -> MaxEnt:
         changed = make_records(_CHANGE, row=rows, uses=uses[rows], delta=delta[rows])
         yield pack(changed, rows % groups)
 
-    changes = map_stream(docs.coalesce(trainers), learn, PARCELS)
+    changes = map_stream(docs, learn, PARCELS)
     with releasing_shuffles(docs.sparkSession):
         parcels = reduce_groups(changes, _CHANGE, _average, PARCELS).collect()
     shared.unpersist()
