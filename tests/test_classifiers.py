@@ -15,7 +15,7 @@ from pyspark.ml.feature import SQLTransformer
 
 from holdfast import Settings
 from holdfast.columns import CUSTOMER, MODEL_INPUTS, MONTH, PREPARED_FEATURES
-from holdfast.ml import attribution
+from holdfast.ml import attribution, classifiers
 from holdfast.ml.classifiers import BalancedLogistic, BoostedTrees, coefficients, stopping_point
 from holdfast.ml.importance import permutation_importance, with_donors
 from holdfast.ml.pipelines import MODELS, pipeline
@@ -112,6 +112,26 @@ def test_patience_counts_from_the_best_loss(losses, stop):
     assert stopping_point(losses, patience=2) == stop
 
 
+@pytest.mark.parametrize(
+    ("first_stall", "best", "grown", "kept"),
+    [(300, 300, [300], 300), (16, 40, [16, 72], 60), (1, 200, [1, 42, 124, 300], 220)],
+)
+def test_early_stopping_grows_fewer_than_twice_the_most_trees(
+    monkeypatch, first_stall, best, grown, kept
+):
+    booster, sizes = Mock(), []
+
+    def fit(_, overrides):
+        sizes.append(overrides.get(booster.maxIter, first_stall))
+        losses = [abs(best - tree) for tree in range(1, sizes[-1] + 1)]
+        return Mock(getNumTrees=sizes[-1], evaluateEachIteration=lambda _: losses)
+
+    booster.fit = fit
+    monkeypatch.setattr(classifiers, "_first_trees", lambda *cut: Mock(getNumTrees=cut[-1]))
+    ensemble = BoostedTrees(FEATURES, patience=20)._fit_until_stalled(booster, Mock())
+    assert (sizes, ensemble.getNumTrees) == (grown, kept)
+
+
 def test_boosting_on_noise_stops_early_and_can_be_saved(spark, tmp_path):
     frame = problem(600, seed=6)
     frame["label"] = frame.label.sample(frac=1, random_state=0).to_numpy()
