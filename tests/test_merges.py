@@ -88,5 +88,5 @@ def test_a_delivery_reads_and_writes_only_the_months_it_reaches(spark, tmp_path,
 
     monkeypatch.setattr(KeyedTable, "read", recording_read)
     stored.merge(table(spark, f"{kind}_csv", delivered("desk.csv", record)), base.customers)
-    (written,) = stored.table.side_table("rows").inputFiles()
-    assert asked_for == [day("2024-06-01")] and "2024-06-01" in written
+    assert asked_for == [day("2024-06-01")]
+    assert_rows(stored.table.side_table("rows").select("period"), [("2024-06-01",)])
