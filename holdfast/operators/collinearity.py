@@ -2,12 +2,11 @@
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.columns import REDUNDANT_FEATURES
 from holdfast.functions.numeric import finite
@@ -18,6 +17,23 @@ from holdfast.operators.quantiles import MEDIAN, column_quantiles
 _TIE = 1e-9
 
 
+def _pearson(centred: DataFrame) -> np.ndarray:
+    """The correlations of nearly centred columns, from one scan where MLlib's takes two."""
+    size = len(centred.columns) + 1
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((size, size))
+        for batch in batches:
+            values = np.array([np.ones(len(batch)), *batch.columns])
+            sums += values @ values.T
+        yield pa.record_batch({"cell": np.arange(size * size), "product": sums.ravel()})
+
+    cells = centred.mapInArrow(products, "cell long, product double").groupBy("cell").sum("product")
+    sums = np.array([total for _, total in sorted(cells.collect())]).reshape(size, size)
+    scatter = sums[1:, 1:] - np.outer(sums[0, 1:], sums[0, 1:]) / sums[0, 0]
+    return scatter / np.sqrt(np.outer(scatter.diagonal(), scatter.diagonal()))
+
+
 def correlation_matrix(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """The absolute Pearson correlation of each pair of features, nulls filled with the median.
 
@@ -26,7 +42,7 @@ def correlation_matrix(table: DataFrame, features: Sequence[str]) -> DataFrame:
     ranges = aggregate(
         melt(table, features).selectExpr("feature", f"{finite('value')} AS value"),
         ["feature"],
-        "min(value) AS low",
+        "avg(value) AS mean",
         "max(value) - min(value) AS span",
         "count_if(value IS NULL) AS gaps",
     )
@@ -35,15 +51,16 @@ def correlation_matrix(table: DataFrame, features: Sequence[str]) -> DataFrame:
     if len(varying) > 1:
         with_gaps = [name for name, row in varying.items() if row.gaps]
         medians = column_quantiles(table, with_gaps, MEDIAN) if with_gaps else {}
-        centres = {name: row.low for name, row in varying.items()}
+        centres = {name: row.mean for name, row in varying.items()}
         centres |= {name: row.median for name, row in medians.items()}
         # Centring on the median fills the gaps with 0, and with scaling keeps the sums accurate.
-        scaled = ", ".join(
-            f"coalesce({quoted(name)} - {literal(centres[name])}, 0) / {literal(row.span)}"
-            for name, row in varying.items()
+        scaled = table.selectExpr(
+            *(
+                f"coalesce({quoted(name)} - {literal(centres[name])}, 0) / {literal(row.span)}"
+                for name, row in varying.items()
+            )
         )
-        vectors = table.select(array_to_vector(F.expr(f"array({scaled})")).alias("vector"))
-        matrix = Correlation.corr(vectors, "vector").first()[0].toArray()
+        matrix = _pearson(scaled.toDF(*(f"x{i}" for i in range(len(varying)))))
         measured = {
             (a, b): min(abs(float(matrix[i, j])), 1.0)
             for (i, a), (j, b) in itertools.combinations(enumerate(varying), 2)
