@@ -11,6 +11,9 @@ first splits the corpus into neighbourhoods, without separating any similar pair
 A task builds a tree over its cells, traverses it against itself, and counts the overlap of the
 remaining pairs on the words themselves. A pair is reported only by the first home that both visit.
 
+Counting or listing the links of a crowd of near copies takes every pair of its tiles. Grouping it
+does not: neighbouring tiles connect the crowd, and its members need not meet each other again.
+
 Words are runs without ASCII white space, with A-Z lower-cased. A text with fewer words than a
 shingle is one shingle; a null or blank text has none and is linked with nothing. Rows without a
 `doc_id` take no part, and rows that share one are a single document with the greatest of their
@@ -25,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import number_rows, offsets_of, owners_of, runs, spread
@@ -36,6 +39,7 @@ from holdfast.llm.sharing import Shared, shared_keys
 from holdfast.llm.signature_tree import SIGNATURE_WORDS, SignatureTree, common_bits
 from holdfast.llm.tables import id_and_text, one_row_per_id, settle, total
 from holdfast.llm.words import Words, phrase_fingerprints, split_words
+from holdfast.operators.joins import broadcast_if_small
 
 _OCCURRENCE = np.dtype([("tag", "u4"), ("doc_id", "i8")])
 _CELL = ("home", "low_tile", "high_tile")
@@ -66,8 +70,8 @@ class JaccardJoin:
         The component is the least id that links lead to. Links are counted, copies included, but
         never listed: a cell returns one row per document, however many pairs it has found.
         """
-        copies, cells = self._plan(docs)
-        found = settle(map_stream(cells, self._forests, "node long, parent long, links long"))
+        docs, copies, visits = self._plan(docs)
+        found = self._forest(docs, self._seats(visits))
         roots = connected_components(found).toDF("first_id", "root")
         links = found.groupBy(F.col("node").alias("first_id")).agg(F.sum("links").alias("links"))
         linked = settle(links.join(roots, "first_id", "left"), found.count())
@@ -78,25 +82,49 @@ class JaccardJoin:
             "copies - 1 + coalesce(links, 0) AS n_links",
         )
 
+    def groups(self, docs: DataFrame) -> DataFrame:
+        """Per document, the same `component_id` as from `components`, without counting links.
+
+        Each tile first meets only itself and the next. Where that leaves pairs out, a second pass
+        compares all of them but those within the home's largest component, which add nothing. So
+        the work for a crowd is its size times the number of tiles that stay outside it, plus one.
+        """
+        docs, copies, visits = self._plan(docs)
+        seats = self._seats(visits)
+        next_door = {
+            "first_other": F.expr("greatest(tile - 1, 0)"),
+            "last_other": F.expr("least(tile + 1, last_other)"),
+        }
+        roots = connected_components(self._forest(docs, seats.withColumns(next_door)))
+        crowded = settle(seats.where("last_other > 1").select(visits.columns), visits.count())
+        if not crowded.isEmpty():
+            rest = self._seats_of_outsiders(crowded, roots)
+            if not rest.isEmpty():
+                roots = connected_components(self._forest(docs, rest).drop("links").union(roots))
+        return copies.join(roots.toDF("first_id", "root"), "first_id", "left").selectExpr(
+            "doc_id", "coalesce(root, first_id) AS component_id"
+        )
+
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links between different sets, and each document's representative.
 
         The first table has `left_id` < `right_id` and their `similarity`. The second gives each
         `doc_id` the `first_id` with the same set, under which it appears in the first.
         """
-        copies, cells = self._plan(docs)
+        docs, copies, visits = self._plan(docs)
+        cells = _cells(docs, self._seats(visits))
         pairs = map_stream(cells, self._pairs, "left_id long, right_id long, similarity double")
         return pairs, copies.select("doc_id", "first_id")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Keep one row, with all its columns, of each component. Rows without an id all stay."""
         named = one_row_per_id(docs)
-        surplus = self.components(named).where("doc_id != component_id").select("doc_id")
+        surplus = self.groups(named).where("doc_id != component_id").select("doc_id")
         kept = named.join(settle(surplus), "doc_id", "left_anti")
         return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
-    def _plan(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Every document with its representative, and the representatives' texts sorted by cell."""
+    def _plan(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The texts, every document with its representative, and the representatives' visits."""
         docs = one_row_per_id(id_and_text(docs))
         described = "doc_id long, n_shingles long, n_bytes long, digest binary"
         sets = settle(map_batches(docs, self._describe, described))
@@ -107,7 +135,7 @@ class JaccardJoin:
         )
         distinct = settle(by_set, sets.count())
         visits = settle(self._visits(docs, distinct, total(sets, "n_shingles")))
-        return sets.join(distinct, ["digest", "n_shingles"]), self._cells(docs, visits)
+        return docs, sets.join(distinct, ["digest", "n_shingles"]), visits
 
     def _shingle_starts(self, words: Words, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
         """The symbols with short texts padded by 0, where shingles start, and how many per text."""
@@ -166,32 +194,53 @@ class JaccardJoin:
             .distinct()
         )
 
-    def _cells(self, docs: DataFrame, visits: DataFrame) -> DataFrame:
-        tiles = F.ceil(F.sum(F.col("n_bytes") + _DOCUMENT_BYTES) / self.tile_bytes)
-        homes = visits.groupBy("home").agg(F.count("*").alias("visitors"), tiles.alias("tiles"))
-        homes = homes.where("visitors > 1").selectExpr("home", "least(tiles, visitors) AS tiles")
-        routes = (
-            visits.join(settle(homes, visits.count()), "home")
-            .groupBy("doc_id", "copies", "n_bytes")
-            .agg(F.collect_list(F.struct("home", "tiles")).alias("route"))
+    def _tiles(self, counted: Column) -> Column:
+        """An aggregate of visits: the number of tiles that the counted ones fill."""
+        size = F.sum(F.when(counted, F.col("n_bytes") + _DOCUMENT_BYTES).otherwise(0))
+        return F.least(F.ceil(size / self.tile_bytes), F.count_if(counted))
+
+    def _seats(self, visits: DataFrame) -> DataFrame:
+        """Give each visit its `tile`, and as the range of tiles to meet all those of its home."""
+        tiles = self._tiles(F.lit(True)).alias("tiles")
+        homes = visits.groupBy("home").agg(F.count("*").alias("visitors"), tiles)
+        homes = settle(homes.where("visitors > 1").drop("visitors"), visits.count())
+        return visits.join(homes, "home").selectExpr(
+            *visits.columns,
+            "pmod(xxhash64(doc_id), tiles) AS tile",
+            "0L AS first_other",
+            "tiles - 1 AS last_other",
         )
-        return (
-            docs.join(routes, "doc_id")
-            .selectExpr("*", "inline(route)")
-            .selectExpr(
-                "*",
-                "pmod(xxhash64(doc_id), tiles) AS tile",
-                "explode(sequence(0, tiles - 1)) AS other_tile",
-            )
-            .selectExpr(
-                *("doc_id", "text", "copies", "n_bytes", "home", "tile"),
-                "least(tile, other_tile) AS low_tile",
-                "greatest(tile, other_tile) AS high_tile",
-                "filter(route.home, other -> other < home) AS earlier_homes",
-            )
-            .repartition(*_CELL)
-            .sortWithinPartitions(*_CELL, "tile", "n_bytes")
+
+    def _seats_of_outsiders(self, visits: DataFrame, roots: DataFrame) -> DataFrame:
+        """Seats at which all of a home meet, except two members of its largest component.
+
+        The outsiders take the first tiles and meet every tile; the members meet only theirs.
+        """
+        count = visits.count()
+        known = visits.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+        known = settle(known.withColumn("root", F.coalesce("root", "doc_id")), count)
+        sizes = known.groupBy("home", "root").count()
+        largest = sizes.groupBy("home").agg(F.max(F.struct("count", "root"))["root"].alias("crowd"))
+        member = F.col("root") == F.col("crowd")
+        homes = (
+            known.join(broadcast_if_small(largest), "home")
+            .groupBy("home", "crowd")
+            .agg(self._tiles(member).alias("inside"), self._tiles(~member).alias("outside"))
+            .where("outside > 0")
         )
+        seats = known.join(broadcast_if_small(homes), "home").selectExpr(
+            *visits.columns,
+            "if(root = crowd, outside + pmod(xxhash64(doc_id), inside),"
+            " pmod(xxhash64(doc_id), outside)) AS tile",
+            "0L AS first_other",
+            "outside - 1 + if(root = crowd, 0, inside) AS last_other",
+        )
+        return settle(seats, count)
+
+    def _forest(self, docs: DataFrame, seats: DataFrame) -> DataFrame:
+        """Per cell and linked document: the least one that it reaches there, and its links."""
+        cells = _cells(docs, seats)
+        return settle(map_stream(cells, self._join_cells, "node long, parent long, links long"))
 
     def _links(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         """The linked rows that the batch's cells answer for, with their similarities."""
@@ -219,7 +268,7 @@ class JaccardJoin:
             linked = 100 * overlap >= self.percent * union
             yield left[linked], right[linked], overlap[linked] / union[linked]
 
-    def _forests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def _join_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in whole_groups(batches, _CELL, "text"):
             ids, copies = batch["doc_id"].to_numpy(), batch["copies"].to_numpy()
             roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
@@ -240,6 +289,25 @@ class JaccardJoin:
                 yield {"left_id": low, "right_id": high, "similarity": similarity}
 
 
+def _cells(docs: DataFrame, seats: DataFrame) -> DataFrame:
+    """The texts, once for each tile that they meet, sorted by cell."""
+    seat = F.struct("home", "tile", "first_other", "last_other")
+    routes = seats.groupBy("doc_id", "copies", "n_bytes").agg(F.collect_list(seat).alias("route"))
+    return (
+        docs.join(routes, "doc_id")
+        .selectExpr("*", "inline(route)")
+        .selectExpr("*", "explode(sequence(first_other, last_other)) AS other_tile")
+        .selectExpr(
+            *("doc_id", "text", "copies", "n_bytes", "home", "tile"),
+            "least(tile, other_tile) AS low_tile",
+            "greatest(tile, other_tile) AS high_tile",
+            "filter(route.home, other -> other < home) AS earlier_homes",
+        )
+        .repartition(*_CELL)
+        .sortWithinPartitions(*_CELL, "tile", "n_bytes")
+    )
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])

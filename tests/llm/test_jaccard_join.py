@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from holdfast.llm import jaccard_join
 from holdfast.llm.components import connected_components
 from holdfast.llm.jaccard_join import JaccardJoin
 from holdfast.llm.signature_tree import SIGNATURE_WORDS, SignatureTree
@@ -72,6 +73,28 @@ def test_tiles_and_hot_shingles_change_nothing(spark, like_a_cluster, texts):
     assert_rows(cramped.components(documents(spark, texts.items())), brute_force(texts))
 
 
+def test_groups_are_the_components_even_where_neighbouring_tiles_miss_links(spark, texts):
+    sparse = numbered(prose(seed, 6 + seed % 4, vocabulary=16) for seed in range(300))
+    for corpus, length, percent in ((texts, 5, 80), (sparse, 1, 75)):
+        groups = JaccardJoin(length, percent, 8_000).groups(documents(spark, corpus.items()))
+        assert_rows(groups, [row[::2] for row in brute_force(corpus, length, percent)])
+
+
+def test_grouping_a_crowd_of_near_copies_moves_each_text_only_a_few_times(spark, monkeypatch):
+    moved, deal = [], jaccard_join._cells
+
+    def counting(docs, seats):
+        cells = deal(docs, seats)
+        moved.append(cells.groupBy("home", "doc_id").count().agg({"count": "max"}).first()[0])
+        return cells
+
+    monkeypatch.setattr(jaccard_join, "_cells", counting)
+    crowd = [(n, " ".join(edited(prose(1, 150), n, 1))) for n in range(1_000)]
+    groups = JaccardJoin(tile_bytes=20_000).groups(documents(spark, crowd))
+    assert_rows(groups, [(n, 0) for n in range(1_000)])
+    assert moved == [3]
+
+
 @pytest.mark.parametrize(("length", "percent"), [(1, 60), (2, 35), (3, 100)])
 def test_every_pair_is_listed_once_when_all_words_are_common(spark, length, percent):
     texts = numbered(prose(seed, 1 + seed % 12, vocabulary=9) for seed in range(200))
