@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import number_rows, offsets_of, owners_of, runs, spread
 from holdfast.llm.batches import Columns, map_batches, map_stream, whole_groups
 from holdfast.llm.components import connected_components, unite
-from holdfast.llm.parcels import GROUP_SIZE, group_count, make_records
+from holdfast.llm.parcels import GROUP_SIZE, RecordShuffle, make_records
 from holdfast.llm.sharing import Shared, shared_keys
 from holdfast.llm.signature_tree import SIGNATURE_WORDS, SignatureTree, common_bits
 from holdfast.llm.tables import id_and_text, one_row_per_id, settle, total
@@ -177,11 +177,9 @@ class JaccardJoin:
         shared = shared_keys(
             docs,
             self._occurrences,
-            _OCCURRENCE,
+            RecordShuffle(docs.sparkSession, _OCCURRENCE, n_shingles, self.group_size),
             _count_by_home,
             "doc_id long, commonness int, home long, shingles long",
-            groups=group_count(docs.sparkSession, n_shingles, self.group_size),
-            group_size=self.group_size,
         )
         from_here_on = Window.partitionBy("doc_id").orderBy(F.desc("commonness"), F.desc("home"))
         return (

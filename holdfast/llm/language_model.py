@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import list_array, offsets_of, runs, segment_sums, stable_order
 from holdfast.llm.batches import Columns, bounded, map_stream
 from holdfast.llm.maxent import OUTPUTS, WIDTH, MaxEnt
-from holdfast.llm.parcels import GROUP_SIZE, PARCELS, group_count, make_records, pack, reduce_groups
+from holdfast.llm.parcels import PARCELS, RecordShuffle, make_records, pack
 from holdfast.llm.tables import id_and_text, one_row_per_id, releasing_shuffles, settle
 from holdfast.llm.words import split_words
 
@@ -152,7 +152,7 @@ def _head(vocabulary: DataFrame, size: int) -> pa.Table:
 def _train(docs: DataFrame, start: MaxEnt, shortlist: np.ndarray) -> MaxEnt:
     """One synchronised step: each row moves by the mean of its changes, weighted by their uses."""
     trainers = docs.rdd.getNumPartitions()
-    groups = group_count(docs.sparkSession, trainers * len(start.weights), GROUP_SIZE)
+    by_row = RecordShuffle(docs.sparkSession, _CHANGE, trainers * len(start.weights))
     shared = docs.sparkSession.sparkContext.broadcast(start)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -164,11 +164,11 @@ def _train(docs: DataFrame, start: MaxEnt, shortlist: np.ndarray) -> MaxEnt:
         uses, delta = model.uses - before.uses, model.weights - before.weights
         rows = np.flatnonzero(uses)
         changed = make_records(_CHANGE, row=rows, uses=uses[rows], delta=delta[rows])
-        yield pack(changed, rows % groups)
+        yield by_row.send(changed, rows)
 
     changes = map_stream(docs, learn, PARCELS)
     with releasing_shuffles(docs.sparkSession):
-        parcels = reduce_groups(changes, _CHANGE, _average, PARCELS).collect()
+        parcels = by_row.reduce(changes, _average, PARCELS).collect()
     shared.unpersist()
     mean = np.frombuffer(b"".join(parcel.records for parcel in parcels), _CHANGE)
     model = start.copy()

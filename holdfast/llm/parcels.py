@@ -2,6 +2,10 @@
 
 A Spark row per record would cost several times the record. Instead the records that one batch
 has for one group travel as a single binary value, a parcel.
+
+A large corpus has more groups than a batch has records, which would leave one record in each
+parcel. Its records go by way of depots, as many as the square root of the groups, and are repacked
+there. That takes a second shuffle but keeps the parcels of both full. The groups are the same.
 """
 
 import math
@@ -10,17 +14,15 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import binary_array, offsets_of, runs, stable_order
-from holdfast.llm.batches import Columns, map_groups
+from holdfast.llm.arrays import binary_array, flat_bytes, offsets_of, runs, stable_order
+from holdfast.llm.batches import Columns, map_batches, map_groups
 
 PARCELS = "group int, records binary"
 GROUP_SIZE = 500_000
-
-
-def group_count(spark: SparkSession, records: int, group_size: int) -> int:
-    """Enough groups for each to hold about `group_size` records, and for every core to have one."""
-    return max(math.ceil(records / group_size), spark.sparkContext.defaultParallelism)
+# A batch of text has little more than one word for each of so many groups.
+MAX_DIRECT_GROUPS = 250_000
 
 
 def make_records(kind: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -42,12 +44,49 @@ def pack(records: np.ndarray, groups: np.ndarray) -> Columns:
     }
 
 
-def reduce_groups(
-    parcels: DataFrame, kind: np.dtype, reduce: Callable[[np.ndarray], Columns], ddl: str
-) -> DataFrame:
-    """Shuffle the parcels and turn each group's records, in any order, into the columns `ddl`."""
+def _unpack(parcels: pa.BinaryArray, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(flat_bytes(parcels)[1], kind)
+
+
+class RecordShuffle:
+    """Brings about `expected` records of one `kind` together in groups.
+
+    There are enough `groups` for each to hold about `group_size`, and for every core to have one.
+    """
+
+    def __init__(
+        self, spark: SparkSession, kind: np.dtype, expected: int, group_size: int = GROUP_SIZE
+    ) -> None:
+        self.kind, self.group_size = kind, group_size
+        self.groups = max(math.ceil(expected / group_size), spark.sparkContext.defaultParallelism)
+        self._depots = math.isqrt(self.groups) if self.groups > MAX_DIRECT_GROUPS else 0
+        self._addressed = np.dtype([("group", "i4"), ("record", kind)])
+
+    def send(self, records: np.ndarray, keys: np.ndarray) -> Columns:
+        """In a task: the `PARCELS` that take each record to the group of its hashed key."""
+        groups = keys % self.groups
+        if not self._depots:
+            return pack(records, groups)
+        addressed = make_records(self._addressed, group=groups, record=records)
+        return pack(addressed, groups % self._depots)
+
+    def reduce(
+        self, parcels: DataFrame, reduce: Callable[[np.ndarray], Columns], ddl: str
+    ) -> DataFrame:
+        """Shuffle what was sent, and turn each group's records, in any order, into `ddl`."""
+
+        def convert(group: pa.Table) -> Columns:
+            return reduce(_unpack(group["records"].combine_chunks(), self.kind))
+
+        delivered = self._through_depots(parcels) if self._depots else parcels
+        return map_groups(delivered, ["group"], convert, ddl)
 
-    def unpack(group: pa.Table) -> Columns:
-        return reduce(np.frombuffer(b"".join(group["records"].to_pylist()), kind))
+    def _through_depots(self, parcels: DataFrame) -> DataFrame:
+        def repack(batch: pa.RecordBatch) -> Columns:
+            addressed = _unpack(batch["records"], self._addressed)
+            return pack(addressed["record"], addressed["group"])
 
-    return map_groups(parcels, ["group"], unpack, ddl)
+        # A depot is split by sending task, since a retry sends the same records in other parcels.
+        lanes = parcels.withColumn("lane", F.spark_partition_id() % self._depots)
+        arrived = lanes.repartition("group", "lane").sortWithinPartitions("group")
+        return map_batches(arrived, repack, PARCELS, "records")

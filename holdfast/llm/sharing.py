@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import find, mix, runs, stable_order
 from holdfast.llm.batches import Columns, map_batches
-from holdfast.llm.parcels import PARCELS, pack, reduce_groups
+from holdfast.llm.parcels import PARCELS, RecordShuffle
 
 # Sixteen bytes each, so at most 32 MB are broadcast.
 MAX_HOT_KEYS = 1 << 21
@@ -42,7 +42,7 @@ class Shared(NamedTuple):
 
 
 def _hot_keys(
-    docs: DataFrame, extract: Extract, groups: int, group_size: int
+    docs: DataFrame, extract: Extract, shuffle: RecordShuffle
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys that fill about a sixteenth of a group or more, and their leaders.
 
@@ -53,7 +53,7 @@ def _hot_keys(
         keys, records = extract(batch)
         return {"key": keys.view(np.int64), "leader": mix(records["doc_id"]).view(np.int64)}
 
-    least = max(group_size // 16, groups * group_size // MAX_HOT_KEYS)
+    least = max(shuffle.group_size // 16, shuffle.groups * shuffle.group_size // MAX_HOT_KEYS)
     one_in = max(least // _SIGHTINGS, 1)
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
     hot = (
@@ -69,15 +69,12 @@ def _hot_keys(
 def shared_keys(
     docs: DataFrame,
     extract: Extract,
-    kind: np.dtype,
+    shuffle: RecordShuffle,
     report: Callable[[Shared], Columns],
     ddl: str,
-    *,
-    groups: int,
-    group_size: int,
 ) -> DataFrame:
     """Let `report` turn the occurrences of shared keys, a group at a time, into columns `ddl`."""
-    hot = docs.sparkSession.sparkContext.broadcast(_hot_keys(docs, extract, groups, group_size))
+    hot = docs.sparkSession.sparkContext.broadcast(_hot_keys(docs, extract, shuffle))
 
     def deal(batch: pa.RecordBatch) -> Columns:
         keys, records = extract(batch)
@@ -86,7 +83,7 @@ def shared_keys(
         is_hot = places >= 0
         records["tag"][is_hot] = places[is_hot]
         keys[is_hot] = mix(keys[is_hot] + mix(records["doc_id"][is_hot]))
-        return pack(records, keys % groups)
+        return shuffle.send(records, keys)
 
     def compare(records: np.ndarray) -> Columns:
         records = records.take(stable_order(records["tag"]))
@@ -96,8 +93,8 @@ def shared_keys(
         shared = is_hot | (np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts))
         leader = np.minimum.reduceat(mix(ids).view(np.int64), starts)
         leader[is_hot] = hot.value[1][tags[is_hot]]
-        frequency = np.where(is_hot, group_size, counts)
+        frequency = np.where(is_hot, shuffle.group_size, counts)
         key_of = np.repeat(np.flatnonzero(shared), counts[shared])
         return report(Shared(records[np.repeat(shared, counts)], frequency[key_of], leader[key_of]))
 
-    return reduce_groups(map_batches(docs, deal, PARCELS), kind, compare, ddl)
+    return shuffle.reduce(map_batches(docs, deal, PARCELS), compare, ddl)

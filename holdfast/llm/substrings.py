@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import covered, find, list_array, mix, offsets_of, runs, segment_sums
 from holdfast.llm.batches import Columns, map_batches
-from holdfast.llm.parcels import GROUP_SIZE, PARCELS, group_count, make_records, pack, reduce_groups
+from holdfast.llm.parcels import GROUP_SIZE, PARCELS, RecordShuffle, make_records
 from holdfast.llm.sharing import shared_keys
 from holdfast.llm.suffix_tree import FrequentPrefixes, Subtree, Suffixes, leaf_type
 from holdfast.llm.tables import id_and_text, one_row_per_id, settle, total
@@ -69,36 +69,37 @@ class RepeatRemover:
     def _repeats_by_document(self, docs: DataFrame) -> DataFrame:
         passages = settle(self._sieve(docs))
         n_suffixes = total(passages, "windows")
-        groups = group_count(docs.sparkSession, n_suffixes, self.group_size)
+        by_prefix, by_document = (
+            RecordShuffle(docs.sparkSession, kind, n_suffixes, self.group_size)
+            for kind in (leaf_type(self.min_words), _COPY)
+        )
         frequent = self._frequent_prefixes(passages, n_suffixes)
 
         def copies(leaves: np.ndarray) -> Columns:
             later, source_id, source_start = Subtree(leaves, self.min_words).repeats(self.min_words)
             place = {"doc_id": later["doc_id"], "start": later["start"]}
             source = {"source_id": source_id, "shift": source_start - later["start"]}
-            return _by_document(make_records(_COPY, **place, **source), groups)
+            return _send_to_documents(by_document, make_records(_COPY, **place, **source))
 
-        by_prefix = map_batches(passages, functools.partial(self._deal, frequent, groups), PARCELS)
-        by_document = reduce_groups(by_prefix, leaf_type(self.min_words), copies, PARCELS)
+        dealt = map_batches(passages, functools.partial(self._deal, frequent, by_prefix), PARCELS)
+        found = by_prefix.reduce(dealt, copies, PARCELS)
         chained = f"doc_id long, repeats array<{_REPEAT}>"
-        return settle(reduce_groups(by_document, _COPY, self._chain, chained))
+        return settle(by_document.reduce(found, self._chain, chained))
 
     def _sieve(self, docs: DataFrame) -> DataFrame:
         """The passages made of windows whose anchor another document has too."""
         # Anchors lie about a quarter of a window apart, and words are seldom under four bytes.
         anchors = total(docs, F.octet_length("text")) // self.min_words
-        groups = group_count(docs.sparkSession, anchors, self.group_size)
+        shuffle = RecordShuffle(docs.sparkSession, _ANCHOR, anchors, self.group_size)
         shared = shared_keys(
             docs,
             self._anchors,
-            _ANCHOR,
-            lambda found: _by_document(found.records, groups),
+            shuffle,
+            lambda found: _send_to_documents(shuffle, found.records),
             PARCELS,
-            groups=groups,
-            group_size=self.group_size,
         )
         merged = "doc_id long, stretches array<struct<start int, windows int>>"
-        suspects = docs.join(settle(reduce_groups(shared, _ANCHOR, _merge, merged)), "doc_id")
+        suspects = docs.join(settle(shuffle.reduce(shared, _merge, merged)), "doc_id")
         return map_batches(suspects, self._excerpt, _PASSAGES)
 
     def _anchors(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -158,7 +159,7 @@ class RepeatRemover:
         place = {"doc_id": suffixes.doc_id[first], "start": suffixes.start[first]}
         return {"prefix": prefix, "n": n, **place}
 
-    def _deal(self, frequent: Broadcast, groups: int, batch: pa.RecordBatch) -> Columns:
+    def _deal(self, frequent: Broadcast, shuffle: RecordShuffle, batch: pa.RecordBatch) -> Columns:
         """Send each suffix to its prefix's group.
 
         No prefix can split the copies of a window that is itself too frequent. They are dealt by
@@ -166,14 +167,14 @@ class RepeatRemover:
         """
         suffixes = Suffixes(batch, self.min_words)
         prefixes, crowded = suffixes.partition(frequent.value)
-        leaves, group = suffixes.leaves(), prefixes % groups
-        group[crowded] = mix(prefixes[crowded] ^ suffixes.doc_id[crowded]) % groups
+        leaves, group = suffixes.leaves(), prefixes % shuffle.groups
+        group[crowded] = mix(prefixes[crowded] ^ suffixes.doc_id[crowded]) % shuffle.groups
         escorted = crowded[np.unique(prefixes[crowded] + group[crowded], return_index=True)[1]]
         windows = frequent.value[-1]
         window = find(windows.prefix, prefixes[escorted])
         earliest = leaves[escorted]
         earliest["doc_id"], earliest["start"] = windows.doc_id[window], windows.start[window]
-        return pack(np.concatenate([leaves, earliest]), np.concatenate([group, group[escorted]]))
+        return shuffle.send(np.append(leaves, earliest), np.append(group, group[escorted]))
 
     def _chain(self, copies: np.ndarray) -> Columns:
         copies = _in_reading_order(copies)
@@ -190,8 +191,8 @@ class RepeatRemover:
         )
 
 
-def _by_document(records: np.ndarray, groups: int) -> Columns:
-    return pack(records, mix(records["doc_id"]) % groups)
+def _send_to_documents(shuffle: RecordShuffle, records: np.ndarray) -> Columns:
+    return shuffle.send(records, mix(records["doc_id"]))
 
 
 def _in_reading_order(records: np.ndarray) -> np.ndarray:

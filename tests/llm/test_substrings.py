@@ -2,6 +2,7 @@
 
 import pytest
 
+from holdfast.llm import parcels
 from holdfast.llm.substrings import RepeatRemover
 from holdfast.operators.frames import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, edited, numbered, prose, with_clashing, words_of
@@ -51,6 +52,12 @@ def test_long_prefixes_and_crowded_windows_change_nothing(spark, like_a_cluster,
     assert_rows(cramped.remove(documents(spark, texts.items())), brute_force(texts))
 
 
+def test_shuffling_through_depots_changes_nothing(spark, monkeypatch, texts):
+    monkeypatch.setattr(parcels, "MAX_DIRECT_GROUPS", 0)
+    remover = RepeatRemover(group_size=1_000)
+    assert_rows(remover.remove(documents(spark, texts.items())), brute_force(texts))
+
+
 @pytest.mark.parametrize("length", [1, 8])
 def test_texts_of_very_few_different_words(spark, length):
     texts = numbered(prose(seed, seed, vocabulary=3) for seed in range(70))
