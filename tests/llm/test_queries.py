@@ -11,9 +11,11 @@ from pathlib import Path
 import duckdb
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from holdfast.llm import queries, statements, tables
+from holdfast.llm.boilerplate import MainTextExtractor
 from holdfast.llm.toxicity import fit_severity
 from holdfast.operators.frames import small_table
 from tests.llm.corpora import ODD_TEXTS, edited, prose, with_clashing
@@ -62,13 +64,24 @@ def test_the_neighbours_are_nearly_all_the_true_ones(spark, sample_dir, sample):
     assert len(found) == len(true) and len(set(found) & set(true)) >= 0.95 * len(true)
 
 
+def article_of(page):
+    article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
 def test_the_main_text_is_the_whole_article(spark, sample_dir, sample):
-    expected = []
-    for page_id, url, page in sample("FROM pages"):
-        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        expected.append((page_id, url, text, len(text)))
-    assert_rows(queries.main_texts(spark, sample_dir), expected)
+    articles = [(page_id, url, article_of(page)) for page_id, url, page in sample("FROM pages")]
+    assert_rows(queries.main_texts(spark, sample_dir), [(*row, len(row[2])) for row in articles])
+
+
+def test_repeats_find_the_article_when_the_markup_names_nothing(spark, sample_dir):
+    pages = queries.read(spark, str(Path(sample_dir).with_name("sf0.1")), "pages")
+    plain = F.regexp_replace("html", r"<(/?)(article|aside|footer|header|main|nav)\b", "<$1div")
+    bare = pages.withColumn("html", F.regexp_replace(plain, ' (class|id|role)="[^"]*"', ""))
+    texts = {row.page_id: row.text for row in MainTextExtractor().extract(bare).collect()}
+    articles = {row.page_id: article_of(row.html) for row in pages.collect()}
+    assert all(article in texts[page_id] for page_id, article in articles.items())
+    assert len(texts.items() & articles.items()) >= 0.95 * len(articles)
 
 
 def test_toxicity_is_found_in_documents_whose_labels_were_held_out(spark, sample_dir):
