@@ -35,14 +35,15 @@ _MATCHES = "item_id string, item_start long, length long, doc_id long, doc_start
 
 
 class _Items:
-    """A block of the benchmark as one stream of word numbers."""
+    """A block of the benchmark as the sorted suffixes of one stream of word numbers."""
 
     def __init__(self, items: pa.Table) -> None:
         words = split_words(items["text"].combine_chunks(), NOT_ALPHANUMERIC, lower=True)
         encoded = words.spellings().dictionary_encode()
         self.ids = items["item_id"].combine_chunks()
         self.vocabulary = encoded.dictionary
-        self.symbols, self.offsets = with_breaks(encoded.indices.to_numpy(), words.offsets)
+        symbols, self.offsets = with_breaks(encoded.indices.to_numpy(), words.offsets)
+        self.suffixes = SuffixArray(symbols)
         self.lengths = words.counts
         self.item_at = owners_of(words.counts + 1)
 
@@ -116,7 +117,7 @@ class Decontaminator:
         blocks = max(math.ceil(size / self.block_bytes), 1)
         for number in range(blocks):
             block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-            yield items.sparkSession.sparkContext.broadcast(block.toArrow())
+            yield items.sparkSession.sparkContext.broadcast(_Items(block.toArrow()))
 
     def _inspection(self, block: Broadcast) -> Column:
         inspect = functools.partial(_inspect, block, self.window)
@@ -124,13 +125,13 @@ class Decontaminator:
 
 
 def _inspect(block: Broadcast, window: int, texts: pa.Array) -> Columns:
-    items = _Items(block.value)
+    items = block.value
     shard = _Shard(texts, items)
     order = shard.suffixes.order
     needed = np.minimum(items.lengths, window)[items.item_at]
     matched = np.zeros(len(order), np.int64)
     meetings = [np.zeros((0, 2), np.int64)]
-    for length, starts, low, high in shard.suffixes.search(items.symbols):
+    for length, starts, low, high in shard.suffixes.search(items.suffixes):
         # Suffixes that begin alike have the same range, which is visited only once.
         enough = np.flatnonzero(needed[starts] <= length)
         enough = enough[np.unique(low[enough], return_index=True)[1]]
@@ -155,10 +156,10 @@ def _inspect(block: Broadcast, window: int, texts: pa.Array) -> Columns:
 
 def _match(block: Broadcast, batch: pa.RecordBatch) -> Columns:
     batch = batch.sort_by("doc_id", null_placement="at_start")
-    items = _Items(block.value)
+    items = block.value
     shard = _Shard(batch["text"], items)
-    lengths, lows, highs = np.zeros((3, len(items.symbols)), np.int64)
-    for length, starts, low, high in shard.suffixes.search(items.symbols):
+    lengths, lows, highs = np.zeros((3, len(items.item_at)), np.int64)
+    for length, starts, low, high in shard.suffixes.search(items.suffixes):
         lengths[starts], lows[starts], highs[starts] = length, low, high
     starts = np.flatnonzero(lengths)
     starts = starts[np.lexsort((highs[starts], lows[starts]))]

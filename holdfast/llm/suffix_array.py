@@ -1,5 +1,6 @@
 """A suffix array over the words of one task's texts."""
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,25 +53,33 @@ class SuffixArray:
         self.rank[self.order[places]] = np.repeat(places[starts], counts)
         return places[np.repeat(counts > 1, counts)]
 
-    def search(self, patterns: np.ndarray) -> Iterator[tuple[int, np.ndarray, ...]]:
+    def search(self, patterns: "SuffixArray") -> Iterator[tuple[int, np.ndarray, ...]]:
         """Binary-search every suffix of another stream, one symbol deeper at a time.
 
         Yields each length, the starts of the suffixes that match so far, and for each of them
-        the range `low .. high` of `order` where it occurs.
+        the range `low .. high` of `order` where it occurs. As the patterns are sorted too, those
+        that begin alike lie together and share one search.
         """
-        starts = np.flatnonzero(patterns != BREAK)
-        first = self.symbols[self.order]
-        low, high = (np.searchsorted(first, patterns[starts], side) for side in ("left", "right"))
-        length = 1
-        while (found := low < high).any():
-            starts, low, high = starts[found], low[found], high[found]
-            yield length, starts, low, high
-            longer = patterns[starts + length] != BREAK
-            starts, low, high = starts[longer], low[longer], high[longer]
-            wanted = patterns[starts + length]
-            low = self._first_at_least(wanted, length, low, high)
-            high = self._first_at_least(wanted + 1, length, low, high)
-            length += 1
+        starts = patterns.order
+        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.order))
+        for depth in itertools.count():
+            wanted = patterns.symbols[depth:][starts]
+            heads, counts = runs(low, wanted)
+            low, high = self._narrow(wanted[heads], depth, low[heads], high[heads])
+            if not (found := low < high).any():
+                return
+            starts = starts[np.repeat(found, counts)]
+            low, high = np.repeat(low[found], counts[found]), np.repeat(high[found], counts[found])
+            yield depth + 1, starts, low, high
+
+    def _narrow(
+        self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The part of each range, perhaps empty, that has the wanted symbol at this depth."""
+        low = self._first_at_least(wanted, depth, low, high)
+        found = (low < high) & (wanted != BREAK)
+        found[found] = self.symbols[self.order[low[found]] + depth] == wanted[found]
+        return low, self._first_at_least(wanted + 1, depth, low, np.where(found, high, low))
 
     def _first_at_least(
         self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray

@@ -45,7 +45,7 @@ def test_binary_search_finds_every_occurrence_of_every_prefix(text, patterns):
     suffixes = SuffixArray(np.array(text))
     found = {
         (start, length, place)
-        for length, starts, lows, highs in suffixes.search(np.array(patterns))
+        for length, starts, lows, highs in suffixes.search(SuffixArray(np.array(patterns)))
         for start, low, high in zip(starts, lows, highs)
         for place in suffixes.order[low:high]
     }
