@@ -1,12 +1,14 @@
 """Scoring texts with a hashed maximum-entropy language model (after Mikolov et al., 2011).
 
-The commonest tokens are outputs of their own. The others share an output with the tokens that
-begin alike, and divide its probability by their smoothed counts; an unseen token counts 0. So the
-model covers the whole vocabulary, while its weights have a fixed size.
+Features are hashed from whole tokens, and every token of the training texts is an output of its
+own. The commonest, the head, are outputs of one broadcast model. The rest of the vocabulary need
+not fit any machine: it is dealt by fingerprint into tail classes. The broadcast model predicts the
+class, and a model of that class predicts the token from the same features. Each tail class has one
+more output, with a count of 0, for unseen tokens.
 
-Training makes one pass over all documents, in several synchronised steps. In each, every task
-takes gradient steps on its partition from the same weights, and Spark averages the changes. The
-vocabulary stays a table: its head is broadcast, and the counts of the rest come by a join.
+The broadcast model learns in one pass over all documents, in several synchronised steps. In each,
+every task takes gradient steps on its partition from the same weights, and Spark averages the
+changes. A tail class learns from all occurrences of its tokens, in the task that scores it.
 
 Tokens are the runs without ASCII white space, with A-Z lower-cased, and one end mark; a null text
 is just the end mark. They are told apart by a 64-bit fingerprint. Rows without a `doc_id` take no
@@ -26,64 +28,72 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import list_array, offsets_of, runs, segment_sums, stable_order
-from holdfast.llm.batches import Columns, bounded, map_stream
-from holdfast.llm.maxent import OUTPUTS, WIDTH, MaxEnt
+from holdfast.llm.arrays import find, list_array, offsets_of, runs, segment_sums, stable_order
+from holdfast.llm.batches import Columns, bounded, map_cogroups, map_stream
+from holdfast.llm.maxent import FEATURES, WIDTH, MaxEnt, contexts_of
 from holdfast.llm.parcels import PARCELS, RecordShuffle, make_records, pack
-from holdfast.llm.tables import id_and_text, one_row_per_id, releasing_shuffles, settle
+from holdfast.llm.tables import id_and_text, one_row_per_id, releasing_shuffles, settle, total
 from holdfast.llm.words import split_words
 
 SMOOTHING = 0.5
-_SHARED_OUTPUTS = 128
 _END = 0
 _COUNTED_AT_ONCE = 1 << 22
+_CHANGES_AT_ONCE = 1 << 17
+_TAIL_TOKENS_AT_ONCE = 200_000
 _CHANGE = np.dtype([("row", "i4"), ("uses", "f4"), ("delta", "f2", WIDTH)])
+_CONTEXTS = [f"context_{number}" for number in range(len(FEATURES))]
+_OCCURRENCE = "tail_class int, token long, " + ", ".join(f"{name} int" for name in _CONTEXTS)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Token fingerprints and the texts' offsets. The low bits name the token's shared output."""
+    """Token fingerprints and the texts' offsets."""
     words = split_words(texts, lower=True)
-    beginning = (words.initials(2) * 0x9E3779B1 >> 16) % _SHARED_OUTPUTS
-    keys = words.fingerprints() // _SHARED_OUTPUTS * _SHARED_OUTPUTS + beginning
-    return np.insert(keys.view(np.int64), words.offsets[1:], _END), offsets_of(words.counts + 1)
+    keys = words.fingerprints().view(np.int64)
+    return np.insert(keys, words.offsets[1:], _END), offsets_of(words.counts + 1)
 
 
-def _outputs(tokens: np.ndarray, shortlist: pd.Index) -> np.ndarray:
-    rank = shortlist.get_indexer(tokens)
-    return np.where(rank >= 0, _SHARED_OUTPUTS + rank, tokens & (_SHARED_OUTPUTS - 1))
+def _outputs(tokens: np.ndarray, head: pd.Index, tail_classes: int) -> np.ndarray:
+    """What the broadcast model predicts: a place in the head or, after those, a tail class."""
+    outputs = head.get_indexer(tokens)
+    in_tail = outputs < 0
+    outputs[in_tail] = len(head) + tokens[in_tail] % tail_classes
+    return outputs
+
+
+def _occurrences(tokens: np.ndarray, contexts: np.ndarray, tail_classes: int) -> Columns:
+    named = dict(zip(_CONTEXTS, contexts.astype(np.int32, order="C")))
+    return {"tail_class": (tokens % tail_classes).astype(np.int32), "token": tokens} | named
+
+
+def _rows_for(n_tokens: int) -> int:
+    """Rows of weights per feature. Contexts recur, so the table grows more slowly than the text."""
+    return max(1 << 15, 16 * math.isqrt(n_tokens))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model: the `vocabulary` table of token counts, its `head`, and the weights."""
+    """A fitted model: the `head` of the token counts, its weights, and the `tail`'s occurrences."""
 
     vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
     head: pa.Table
-    shortlist: np.ndarray
-    masses: np.ndarray
     maxent: MaxEnt
+    tail_classes: int
+    tail: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per document: `n_tokens`, `n_known`, and two log10 probabilities of the whole text.
 
         `score` is the model's. `base_score` is that of the smoothed unigram counts alone.
         """
-        parts = (self.head, self.shortlist, self.masses, self.maxent)
+        parts = (self.head, self.maxent, self.tail_classes)
         score = functools.partial(_score, docs.sparkSession.sparkContext.broadcast(parts))
-        columns = "doc_id long, n_tokens long, by_context double, by_count double, rest array<long>"
+        columns = "doc_id long, n_tokens long, by_model double, by_count double"
+        columns += f", rest array<struct<{_OCCURRENCE}>>"
         scored = settle(map_stream(one_row_per_id(id_and_text(docs)), score, columns))
-        in_tail = (
-            scored.select("doc_id", F.explode("rest").alias("token"))
-            .join(self.vocabulary, "token")
-            .groupBy("doc_id")
-            .agg(
-                F.count("*").alias("n_found"),
-                F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("by_tail"),
-            )
-        )
-        by_counts = F.expr("by_count + coalesce(by_tail, 0)")
+        in_tail = self._tail_scores(scored.select("doc_id", F.inline("rest")))
+        by_counts = F.expr("by_count + coalesce(by_tail_count, 0)")
         log_total = math.log10(self.n_tokens + SMOOTHING * (self.n_distinct + 1))
         summary = scored.withColumn("rest", F.size("rest"))
         return summary.join(in_tail, "doc_id", "left").select(
@@ -91,39 +101,60 @@ class LanguageModel:
             "n_tokens",
             F.expr("n_tokens - rest + coalesce(n_found, 0)").alias("n_known"),
             (by_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (by_counts + F.col("by_context")).alias("score"),
+            F.expr("by_model + coalesce(by_tail_model, 0)").alias("score"),
         )
 
+    def _tail_scores(self, wanted: DataFrame) -> DataFrame:
+        """Sum the choices within tail classes by document. A busy class takes several lanes."""
+        needed = F.ceil(F.count("*") / _TAIL_TOKENS_AT_ONCE).alias("lanes")
+        lanes = F.broadcast(wanted.groupBy("tail_class").agg(needed))
+        one, each = F.expr("pmod(xxhash64(doc_id), lanes)"), F.expr("explode(sequence(1, lanes))")
+        wanted = wanted.join(lanes, "tail_class").withColumn("lane", one + 1).drop("lanes")
+        seen = self.tail.join(lanes, "tail_class").withColumn("lane", each).drop("lanes")
+        columns = "doc_id long, n_found long, by_tail_count double, by_tail_model double"
+        scores = map_cogroups(wanted, seen, ["tail_class", "lane"], _score_tail_class, columns)
+        return scores.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in scores.columns[1:]))
+
 
 def fit_language_model(
-    docs: DataFrame, *, steps: int = 3, rows_per_feature: int = 1 << 15, head_size: int = 1 << 19
+    docs: DataFrame,
+    *,
+    steps: int = 3,
+    rows_per_feature: int | None = None,
+    head_size: int = 1 << 19,
 ) -> LanguageModel:
     """Learn from every token of the documents, averaging the tasks' weights `steps` times.
 
-    Each feature hashes into `rows_per_feature` rows of weights. At most `head_size` token counts
-    are broadcast. The weights depend a little on how the documents are partitioned.
+    Each feature hashes into `rows_per_feature` rows of broadcast weights, by default the more the
+    longer the corpus. At most `head_size` tokens are broadcast. The weights depend a little on how
+    the documents are partitioned.
     """
     docs = one_row_per_id(id_and_text(docs))
     counted = map_stream(docs, _count, "token long, n long")
     vocabulary = settle(counted.groupBy("token").agg(F.sum("n").alias("n")))
-    head = _head(vocabulary, head_size)
-    shortlist, listed = (column.to_numpy()[: OUTPUTS - _SHARED_OUTPUTS] for column in head.columns)
-
-    shared = vocabulary.groupBy(F.pmod("token", F.lit(_SHARED_OUTPUTS)))
-    totals = shared.agg(F.sum("n"), F.count("*")).collect()
-    output, n_tokens, n_distinct = np.array(totals, np.int64).reshape(-1, 3).T
-    masses = np.zeros(OUTPUTS)
-    masses[:_SHARED_OUTPUTS] = SMOOTHING
-    masses[output] += n_tokens + SMOOTHING * n_distinct
-    np.subtract.at(masses, shortlist % _SHARED_OUTPUTS, listed + SMOOTHING)
-    masses[_SHARED_OUTPUTS:][: len(listed)] = listed + SMOOTHING
-
-    maxent = MaxEnt.unigram(masses, rows_per_feature)
+    head, n_tokens = _head(vocabulary, head_size), total(vocabulary, "n")
+    tokens, counts = (column.to_numpy() for column in head.columns)
+    n_tail = n_tokens - int(counts.sum())
+    tail_classes = max(WIDTH, math.ceil(n_tail / _TAIL_TOKENS_AT_ONCE))
+
+    by_class = vocabulary.groupBy(F.pmod("token", F.lit(tail_classes)))
+    totals = by_class.agg(F.sum("n"), F.count("*")).collect()
+    numbers, sizes, distinct = np.array(totals, np.int64).reshape(-1, 3).T
+    masses = np.full(tail_classes, SMOOTHING)
+    masses[numbers] += sizes + SMOOTHING * distinct
+    np.subtract.at(masses, tokens % tail_classes, counts + SMOOTHING)
+
+    rows = rows_per_feature or _rows_for(n_tokens)
+    maxent = MaxEnt.unigram(np.append(counts + SMOOTHING, masses), rows)
+    listed = docs.sparkSession.sparkContext.broadcast(tokens)
     for step in range(steps):
         share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step)
-        maxent = _train(share, maxent, shortlist)
-    sizes = int(n_tokens.sum()), int(n_distinct.sum())
-    return LanguageModel(vocabulary, *sizes, head, shortlist, masses, maxent)
+        maxent = _train(share, maxent, listed, tail_classes)
+    rest = functools.partial(_tail, listed, tail_classes)
+    columns = f"doc_id long, place int, {_OCCURRENCE}"
+    tail = settle(map_stream(docs.where(F.lit(n_tail > 0)), rest, columns))
+    n_distinct = int(distinct.sum())
+    return LanguageModel(vocabulary, n_tokens, n_distinct, head, maxent, tail_classes, tail)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -149,22 +180,24 @@ def _head(vocabulary: DataFrame, size: int) -> pa.Table:
     return head.toArrow().sort_by([("n", "descending"), ("token", "ascending")])
 
 
-def _train(docs: DataFrame, start: MaxEnt, shortlist: np.ndarray) -> MaxEnt:
+def _train(docs: DataFrame, start: MaxEnt, head: Broadcast, tail_classes: int) -> MaxEnt:
     """One synchronised step: each row moves by the mean of its changes, weighted by their uses."""
     trainers = docs.rdd.getNumPartitions()
     by_row = RecordShuffle(docs.sparkSession, _CHANGE, trainers * len(start.weights))
     shared = docs.sparkSession.sparkContext.broadcast(start)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        before, listed = shared.value, pd.Index(shortlist)
+        before, listed = shared.value, pd.Index(head.value)
         model = before.copy()
         for batch in bounded(batches, "text"):
             tokens, offsets = _tokens(batch["text"])
-            model.learn(_outputs(tokens, listed), offsets)
-        uses, delta = model.uses - before.uses, model.weights - before.weights
-        rows = np.flatnonzero(uses)
-        changed = make_records(_CHANGE, row=rows, uses=uses[rows], delta=delta[rows])
-        yield by_row.send(changed, rows)
+            model.learn(_outputs(tokens, listed, tail_classes), contexts_of(tokens, offsets))
+        uses = model.uses - before.uses
+        used = np.flatnonzero(uses)
+        for start in range(0, len(used), _CHANGES_AT_ONCE):
+            rows = used[start : start + _CHANGES_AT_ONCE]
+            delta = model.weights[rows] - before.weights[rows]
+            yield by_row.send(make_records(_CHANGE, row=rows, uses=uses[rows], delta=delta), rows)
 
     changes = map_stream(docs, learn, PARCELS)
     with releasing_shuffles(docs.sparkSession):
@@ -186,20 +219,57 @@ def _average(changes: np.ndarray) -> Columns:
     return pack(mean, np.zeros_like(heads))
 
 
+def _tail(
+    head: Broadcast, tail_classes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """Every occurrence of a token outside the head, with its context."""
+    listed = pd.Index(head.value)
+    for batch in bounded(batches, "text"):
+        tokens, offsets = _tokens(batch["text"])
+        rest = np.flatnonzero(listed.get_indexer(tokens) < 0)
+        texts = np.searchsorted(offsets, rest, "right") - 1
+        where = {"doc_id": batch["doc_id"].take(texts), "place": rest - offsets[texts]}
+        contexts = contexts_of(tokens, offsets)
+        yield where | _occurrences(tokens[rest], contexts[:, rest], tail_classes)
+
+
 def _score(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Sum what each text's tokens get from context and from the head; list the other tokens."""
-    head, shortlist, masses, maxent = model.value
-    known, listed = pd.Index(head["token"].to_numpy()), pd.Index(shortlist)
-    log_counts = np.log10(np.append(head["n"].to_numpy(), 0) + SMOOTHING)
-    log_masses = np.log10(np.maximum(masses, SMOOTHING))
+    """Sum what each text's tokens get from the broadcast model and counts; list the tail's."""
+    head, maxent, tail_classes = model.value
+    listed = pd.Index(head["token"].to_numpy())
+    log_counts = np.append(np.log10(head["n"].to_numpy() + SMOOTHING), np.zeros(tail_classes))
     for batch in bounded(batches, "text"):
         tokens, offsets = _tokens(batch["text"])
-        outputs, places = _outputs(tokens, listed), known.get_indexer(tokens)
-        by_context = maxent.log_probabilities(outputs, offsets) / math.log(10) - log_masses[outputs]
+        outputs, contexts = _outputs(tokens, listed, tail_classes), contexts_of(tokens, offsets)
+        by_model = maxent.log_probabilities(outputs, contexts) / math.log(10)
+        in_tail = outputs >= len(listed)
+        rest = pa.record_batch(_occurrences(tokens[in_tail], contexts[:, in_tail], tail_classes))
         yield {
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(offsets),
-            "by_context": segment_sums(by_context, offsets),
-            "by_count": segment_sums(log_counts[places], offsets),
-            "rest": list_array(offsets_of(segment_sums(places < 0, offsets)), tokens[places < 0]),
+            "by_model": segment_sums(by_model, offsets),
+            "by_count": segment_sums(log_counts[outputs], offsets),
+            "rest": list_array(offsets_of(segment_sums(in_tail, offsets)), rest.to_struct_array()),
         }
+
+
+def _score_tail_class(wanted: pa.Table, seen: pa.Table) -> Columns:
+    """Learn the choice among one class's tokens from `seen`, and sum its scores of `wanted`."""
+
+    def contexts(occurrences: pa.Table) -> np.ndarray:
+        return np.array([occurrences[name].to_numpy() for name in _CONTEXTS]).astype(np.uint32)
+
+    seen = seen.sort_by([("doc_id", "ascending"), ("place", "ascending")])
+    members, outputs, counts = np.unique(seen["token"], return_inverse=True, return_counts=True)
+    masses = np.append(0, counts) + SMOOTHING
+    maxent = MaxEnt.unigram(masses, _rows_for(len(seen)))
+    maxent.learn(1 + outputs, contexts(seen))
+    outputs = 1 + find(members, wanted["token"].to_numpy())
+    by_model = maxent.log_probabilities(outputs, contexts(wanted)) / math.log(10)
+    doc_ids, texts = np.unique(wanted["doc_id"], return_inverse=True)
+    return {
+        "doc_id": doc_ids,
+        "n_found": np.bincount(texts[outputs > 0], minlength=len(doc_ids)),
+        "by_tail_count": np.bincount(texts, np.log10(masses)[outputs]),
+        "by_tail_model": np.bincount(texts, by_model),
+    }

@@ -1,96 +1,133 @@
 """A maximum-entropy model of the next output, with hashed features and a class-factored softmax.
 
-An output is a class and a member of it, so predicting one takes two small softmaxes instead of
-one large. Each feature of the history hashes to a row of weights for the choice of class, and to
-one more row for the choice within each class.
+The outputs, however many, are the leaves of a Huffman tree of classes, so predicting one takes a
+few small softmaxes instead of one large. Each feature of the history hashes to a row of weights
+for the choice within each class.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 from holdfast.llm.arrays import mix, spread
 
 WIDTH = 16
-OUTPUTS = WIDTH * WIDTH
 # How far back each feature looks: a bigram, a trigram, and two skip-grams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
+_BEFORE_TEXT = 2**64 - 1
 _TOKENS_PER_STEP = 2048
 # A row's learning rate is _RATE / (_PRIOR_USES + its uses so far).
 _RATE, _PRIOR_USES = 5.0, 60.0
 
 
+def contexts_of(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each feature and token, a 32-bit hash of the earlier tokens that the feature sees."""
+    history = {}
+    for distance in {distance for feature in FEATURES for distance in feature}:
+        history[distance] = np.roll(tokens.view(np.uint64), distance)
+        too_early = spread(offsets[:-1], np.minimum(np.diff(offsets), distance))
+        history[distance][too_early] = _BEFORE_TEXT
+    contexts = np.empty((len(FEATURES), len(tokens)), np.uint32)
+    for number, feature in enumerate(FEATURES):
+        seen = 0
+        for back in feature:
+            seen = mix(seen + history[back])
+        contexts[number] = seen >> 32
+    return contexts
+
+
+def _class_tree(masses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The masses of each class's members, and the seats of all classes and then all outputs."""
+    classes = max(-(-(len(masses) - 1) // (WIDTH - 1)), 1)
+    vacant = classes * (WIDTH - 1) + 1 - len(masses)
+    mass = np.concatenate([np.zeros(classes), masses, np.zeros(vacant)])
+    leaves = classes + np.argsort(mass[classes:], kind="stable")
+    members, lightest = np.empty((classes, WIDTH), np.int64), classes - 1
+    for number in reversed(range(classes)):
+        unseated = np.arange(lightest, max(number, lightest - WIDTH), -1)
+        waiting = np.concatenate([leaves[:WIDTH], unseated])
+        members[number] = waiting[np.argsort(mass[waiting], kind="stable")[:WIDTH]]
+        mass[number] = mass[members[number]].sum()
+        inner = np.count_nonzero(members[number] < classes)
+        leaves, lightest = leaves[WIDTH - inner :], lightest - inner
+    seats = np.zeros(len(mass), np.int64)
+    seats[members.ravel()] = np.arange(members.size)
+    return mass[members], seats
+
+
 @dataclass(frozen=True)
 class MaxEnt:
-    """`bias` holds the unigram log odds: row 0 of the classes, row 1 + c of class c's members."""
+    """Row c of `bias` holds the unigram log odds of class c's members; class 0 is the root.
+
+    `seats` places every class, and then every output: member m of class c sits at c * WIDTH + m.
+    """
 
     bias: np.ndarray
+    seats: np.ndarray
     weights: np.ndarray
     uses: np.ndarray
 
     @classmethod
     def unigram(cls, masses: np.ndarray, rows_per_feature: int) -> "MaxEnt":
         """The model that predicts each output in proportion to its mass, whatever came before."""
-        members = masses.reshape(WIDTH, WIDTH)
-        choices = np.vstack([members.sum(axis=1), members]) + 1e-12
+        choices, seats = _class_tree(masses)
+        choices += 1e-12
         bias = np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
-        rows = len(FEATURES) * rows_per_feature
-        return cls(bias, np.zeros((rows, WIDTH), np.float32), np.zeros(rows))
+        rows = len(FEATURES) * rows_per_feature + len(bias)
+        return cls(bias, seats, np.zeros((rows, WIDTH), np.float32), np.zeros(rows))
 
     def copy(self) -> "MaxEnt":
         """A model that can learn without changing this one."""
-        return MaxEnt(self.bias, self.weights.copy(), self.uses.copy())
+        return replace(self, weights=self.weights.copy(), uses=self.uses.copy())
 
-    def log_probabilities(self, outputs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each output's chance, given those before it in its text."""
-        chosen = [
-            odds.ravel()[picks] / totals for _, odds, totals, picks in self._steps(outputs, offsets)
+    def log_probabilities(self, outputs: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each output's chance in its context."""
+        logs = [
+            np.bincount(owners, np.log(odds.ravel()[picks] / totals.astype(np.float64)))
+            for owners, _, odds, totals, picks in self._steps(outputs, contexts)
         ]
-        logs = np.log(np.concatenate(chosen), dtype=np.float64)
-        return logs[::2] + logs[1::2]
+        return np.concatenate(logs)
 
-    def learn(self, outputs: np.ndarray, offsets: np.ndarray) -> None:
-        """Take one pass of gradient steps over the texts."""
+    def learn(self, outputs: np.ndarray, contexts: np.ndarray) -> None:
+        """Take one pass of gradient steps over the outputs."""
         # Seen as complex numbers, two weights are updated for the price of one.
         pairs = self.weights.view(np.complex64).ravel()
-        columns = np.tile(np.arange(WIDTH // 2), 2 * _TOKENS_PER_STEP)
-        for active, odds, totals, picks in self._steps(outputs, offsets):
+        # An unpickled array has a dtype object of its own, with which `add.at` is far slower.
+        uses = self.uses.view(np.float64)
+        for _, active, odds, totals, picks in self._steps(outputs, contexts):
             gradient = odds * (-1 / totals)[:, None]
             gradient.ravel()[picks] += 1
+            columns = np.tile(np.arange(WIDTH // 2), len(picks))
             for rows in active:
-                np.add.at(self.uses, rows, 1.0)
-                rates = (_RATE / (_PRIOR_USES + self.uses[rows])).astype(np.float32)
+                np.add.at(uses, rows, 1.0)
+                rates = (_RATE / (_PRIOR_USES + uses[rows])).astype(np.float32)
                 places = np.repeat(rows * (WIDTH // 2), WIDTH // 2)
-                places += columns[: len(places)]
+                places += columns
                 np.add.at(pairs, places, (gradient * rates[:, None]).view(np.complex64).ravel())
 
-    def _contexts(self, outputs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each feature and token, the row for its class; those for members follow that row."""
-        history = {}
-        for distance in {distance for feature in FEATURES for distance in feature}:
-            history[distance] = np.roll(outputs, distance)
-            too_early = spread(offsets[:-1], np.minimum(np.diff(offsets), distance))
-            history[distance][too_early] = OUTPUTS
-        size = len(self.weights) // len(FEATURES)
-        contexts = np.empty((len(FEATURES), len(outputs)), np.int64)
-        for number, feature in enumerate(FEATURES):
-            seen = sum(history[back] * (OUTPUTS + 1) ** place for place, back in enumerate(feature))
-            contexts[number] = number * size + ((mix(seen) >> 32) * (size - WIDTH) >> 32)
-        return contexts
-
-    def _steps(self, outputs: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Two choices per token: their active rows, odds, total odds, and the true options."""
-        contexts = self._contexts(outputs, offsets)
+    def _paths(self, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All choices between these outputs and the root: whose they are, and the seats chosen."""
+        owners, seats = [np.arange(len(outputs))], [self.seats[len(self.bias) + outputs]]
+        while len(deeper := np.flatnonzero(seats[-1] >= WIDTH)):
+            owners.append(owners[-1][deeper])
+            seats.append(self.seats[seats[-1][deeper] // WIDTH])
+        return np.concatenate(owners), np.concatenate(seats)
+
+    def _steps(self, outputs: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """A few choices per token: its place, active rows, odds, total odds, and true options."""
+        size = (len(self.weights) - len(self.bias)) // len(FEATURES)
+        first_rows = np.arange(len(FEATURES))[:, None] * size
         for start in range(0, len(outputs), _TOKENS_PER_STEP):
             step = slice(start, start + _TOKENS_PER_STEP)
-            classes, members = np.divmod(outputs[step], WIDTH)
-            choice = np.column_stack([np.zeros_like(classes), 1 + classes]).ravel()
-            active = np.repeat(contexts[:, step], 2, axis=1) + choice
-            logits = self.bias.take(choice, axis=0)
+            owners, seats = self._paths(outputs[step])
+            classes = seats // WIDTH
+            root_rows = first_rows + (contexts[:, step].astype(np.int64) * size >> 32)
+            active = root_rows.take(owners, axis=1) + classes
+            logits = self.bias.take(classes, axis=0)
             for rows in active:
                 logits += self.weights.take(rows, axis=0)
             odds = np.exp(logits.clip(-60, 60, out=logits), out=logits)
-            picks = np.arange(len(choice)) * WIDTH + np.column_stack([classes, members]).ravel()
-            yield active, odds, np.einsum("ij->i", odds), picks
+            picks = (np.arange(len(seats)) - classes) * WIDTH + seats
+            yield owners, active, odds, np.einsum("ij->i", odds), picks

@@ -8,15 +8,22 @@ import numpy as np
 import pytest
 
 from holdfast.llm.language_model import fit_language_model
-from holdfast.llm.maxent import OUTPUTS, MaxEnt
+from holdfast.llm.maxent import MaxEnt, contexts_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing, words_of
 from tests.support import assert_rows
 
+OUTPUTS = 256
+
 
 def tokens(text):
     return [*words_of(text, lower=True), None]
 
 
+def in_context(texts):
+    """The outputs and contexts of a matrix with one text in each row."""
+    return texts.ravel(), contexts_of(texts.ravel(), np.arange(len(texts) + 1) * texts.shape[1])
+
+
 def counting(seed):
     """A made-up language in which each word is mostly followed by the next."""
     generator, numbers = random.Random(seed), [0]
@@ -64,14 +71,42 @@ def test_held_out_text_beats_both_the_unigram_and_its_own_words_shuffled(spark):
 def test_the_model_learns_to_look_back_and_stays_normalised(distance):
     patterns = np.random.default_rng(0).integers(OUTPUTS, size=(4_000, distance))
     model = MaxEnt.unigram(np.ones(OUTPUTS), 1 << 15)
-    model.learn(np.tile(patterns, 12).ravel(), np.arange(4_001) * 12 * distance)
+    model.learn(*in_context(np.tile(patterns, 12)))
     history = [5, 60, 200]
     continued = np.array([[*history, output] for output in range(OUTPUTS)])
-    chances = np.exp(model.log_probabilities(continued.ravel(), np.arange(OUTPUTS + 1) * 4)[3::4])
+    chances = np.exp(model.log_probabilities(*in_context(continued))[3::4])
     assert chances.sum() == pytest.approx(1, abs=1e-5)
     assert chances.argmax() == history[-distance]
 
 
+@pytest.mark.parametrize("head_size", [50, 10_000])
+def test_rare_words_that_begin_alike_predict_their_own_partners(spark, head_size):
+    # Made-up pairs of equally rare words, all with the same first letters.
+    pairs = [f"stock{n} market{n}" for n in range(500)]
+    crossed = [f"stock{n} market{(n + 1) % 500}" for n in range(500)]
+    model = fit_language_model(documents(spark, enumerate(pairs * 30)), head_size=head_size)
+    rows = sorted(model.score(documents(spark, enumerate(pairs + crossed))).collect())
+    for right, wrong in zip(rows[:500], rows[500:]):
+        assert right.base_score == pytest.approx(wrong.base_score) and right.score > wrong.score
+
+
+@pytest.mark.parametrize("size", [1, 2, 16, 17, 5_000])
+def test_any_number_of_outputs_starts_as_the_unigram_and_stays_normalised(size):
+    masses = 1 / np.arange(1, size + 1)
+    model, every = MaxEnt.unigram(masses, 1 << 10), in_context(np.arange(size)[:, None])
+    assert np.exp(model.log_probabilities(*every)) == pytest.approx(masses / masses.sum(), 1e-4)
+    model.learn(*in_context(np.random.default_rng(0).integers(size, size=(500, 4))))
+    assert np.exp(model.log_probabilities(*every)).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_scores_do_not_depend_on_the_lanes_of_a_tail_class(spark, monkeypatch):
+    docs = documents(spark, ((n, " ".join(prose(n, 50, vocabulary=300))) for n in range(40)))
+    model = fit_language_model(docs, head_size=0)
+    expected = model.score(docs).collect()
+    monkeypatch.setattr("holdfast.llm.language_model._TAIL_TOKENS_AT_ONCE", 50)
+    assert_rows(model.score(docs), expected)
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []))
     (row,) = model.score(documents(spark, [(1, "a b")])).collect()
