@@ -9,7 +9,8 @@ so the markup has a say too. What it marks as furniture goes first. A repeated b
 an `<article>`, or among unique paragraphs, goes only if most of the host's pages have it.
 
 A host too large for a task is dealt by a hash of the page into equal parts, each with its own
-suffix array. Spark adds up the repeats of all parts, so every page is judged by its whole host.
+suffix array. The sightings of all parts are added up, single ones included, and each repeat goes
+back to the parts that hold it. So every page is judged by its whole host, however that is dealt.
 
 Every row gives one row, whatever its id. Null HTML is empty. Pages with the same text count as one
 page, so copies keep their text. A page without a host in its URL is judged by its markup alone.
@@ -17,15 +18,26 @@ Other columns are ignored, and an empty table gives an empty result.
 """
 
 import itertools
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import covered, find, list_array, offsets_of, owners_of, runs, segment_sums
+from holdfast.llm.arrays import (
+    covered,
+    find,
+    list_array,
+    offsets_of,
+    owners_of,
+    runs,
+    segment_sums,
+    stable_order,
+)
 from holdfast.llm.batches import Columns, map_batches, map_cogroups, map_groups
 from holdfast.llm.markup import TITLE, Zone, text_blocks
 from holdfast.llm.suffix_array import SuffixArray, dense_symbols, with_breaks
@@ -37,8 +49,13 @@ _PARSED = (
     "page_id long, url string, host string, blocks array<struct<"
     "text string, zone tinyint, kind int, parent int, mostly_links boolean, closeness int>>"
 )
-_REPEATS = "host string, parts long, substring long, pages long, share double, page_tokens double"
-_PART = ("host", "part")
+_DIGESTS = "host string, parts long, part long, text long, layout long, tokens long"
+_SIGHTINGS = "host string, part long, bucket long, substrings array<long>, pages array<int>"
+_REPEATS = (
+    "host string, part long, page_tokens double, "
+    "substrings array<long>, common array<boolean>, proven array<boolean>"
+)
+_PART, _BUCKET = ("host", "part"), ("host", "bucket")
 # Added to each page's size, so that a part is bounded in pages as well as in bytes.
 _PAGE_BYTES = 20_000
 
@@ -65,6 +82,10 @@ class _Stream:
         """Fingerprints by which all parts of a host know these substrings."""
         return phrase_fingerprints(self.tokens.view(np.uint64), starts, length).view(np.int64)
 
+    def layouts(self) -> np.ndarray:
+        """A fingerprint of each page's words and marks."""
+        return _digests_of(np.split(self.tokens, self.page_offsets[1:-1]))
+
     def covered_words(self, starts: np.ndarray, length: int) -> np.ndarray:
         """How many words of each block lie in one of these substrings."""
         hit = covered(len(self.tokens), starts, starts + length)
@@ -82,15 +103,15 @@ class _Stream:
 class MainTextExtractor:
     """Extracts the main text of pages (`page_id`, `url`, `html`).
 
-    A block is repeated if `min_cover` of its words lie in substrings of `min_tokens` that two or
-    more pages have, and `repeat_share` of the host's. From `template_share` on it belongs to the
+    A block is repeated if `min_cover` of its words lie in substrings of `min_tokens` that at least
+    `min_pages` distinct pages of the host have. From `template_share` of them on it belongs to the
     template; within an article, it takes `min_article_pages` to prove that. One suffix array
     holds the pages of about `part_bytes` of HTML.
     """
 
     min_tokens: int = 6
     min_cover: float = 0.8
-    repeat_share: float = 0.05
+    min_pages: int = 2
     template_share: float = 0.75
     min_article_pages: int = 5
     part_bytes: int = 8 << 20
@@ -98,18 +119,21 @@ class MainTextExtractor:
     def extract(self, pages: DataFrame) -> DataFrame:
         """Per page: `page_id`, `url`, and as `text` the kept blocks joined by one space."""
         dealt = self._parse_and_deal(pages)
-        repeats = (
-            map_groups(dealt, _PART, self._repeats, _REPEATS)
-            .groupBy("host", "parts", "substring")
-            .agg(
-                F.sum("pages").alias("pages"),
-                F.sum("share").alias("share"),
-                F.avg("page_tokens").alias("page_tokens"),
-            )
-            # This leaves a host at most 1 / repeat_share substrings per token of an average page.
-            .where(F.col("share") >= self.repeat_share)
-            .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+        # Copies may lie in different parts, of which just one is to count their text.
+        originals = (
+            map_groups(dealt, _PART, _digests, _DIGESTS)
+            .groupBy("host", "parts", "text")
+            .agg(F.min(F.struct("layout", "part", "tokens")).alias("first"))
+            .select("host", "parts", "first.*")
+        )
+        hosts = (
+            originals.groupBy("host", "parts")
+            .agg(F.count("*"), F.avg("tokens"))
+            .toDF("host", "parts", "n_pages", "page_tokens")
+            .withColumn("bucket", F.expr("explode(sequence(0, parts - 1))"))
         )
+        sightings = map_cogroups(dealt, originals, _PART, self._sightings, _SIGHTINGS)
+        repeats = map_cogroups(sightings, hosts, _BUCKET, self._repeats, _REPEATS)
         result = "page_id long, url string, text string"
         return map_cogroups(dealt, repeats, _PART, self._clean, result)
 
@@ -131,29 +155,62 @@ class MainTextExtractor:
             .withColumn("part", F.expr("pmod(xxhash64(page_id, url), parts)"))
         )
 
-    def _repeats(self, pages: pa.Table) -> Columns:
-        """The substrings that several distinct pages of one part have."""
-        stream, host, parts = _Stream(pages), pages["host"][0].as_py(), pages["parts"][0].as_py()
-        distinct = stream.texts(np.ones(len(stream.blocks), bool)).dictionary_encode()
-        n_pages = len(distinct.dictionary)
-        page = distinct.indices.to_numpy()[owners_of(np.diff(stream.page_offsets))]
+    def _sightings(self, pages: pa.Table, originals: pa.Table) -> Columns:
+        """On how many of a part's originals each of its substrings occurs, dealt into buckets."""
+        stream = _Stream(pages)
+        host, parts, part = (pages[name][0].as_py() for name in ("host", "parts", "part"))
+        layouts, firsts = np.unique(stream.layouts(), return_index=True)
+        counted = np.zeros(len(pages), bool)
+        counted[firsts[np.isin(layouts, originals["layout"].to_numpy())]] = True
+        page = owners_of(np.diff(stream.page_offsets))
+        fits = np.arange(len(page)) + self.min_tokens < stream.page_offsets[1:][page]
         suffixes = SuffixArray(dense_symbols(stream.tokens), self.min_tokens)
-        sightings = np.sort(suffixes.rank * n_pages + page)
-        on_pages = np.bincount(sightings[runs(sightings)[0]] // n_pages)
-        ranks = np.flatnonzero((on_pages > 1) & bool(host))
+        sightings = np.sort((suffixes.rank * len(pages) + page)[fits & bool(host)])
+        ranks, page = np.divmod(sightings[runs(sightings)[0]], len(pages))
+        heads, sizes = runs(ranks)
+        on_pages = segment_sums(counted[page], offsets_of(sizes))
+        # The counts of a host's only part are final.
+        sent = np.flatnonzero((on_pages >= self.min_pages) | (parts > 1))
+        substrings = stream.substrings(suffixes.order[ranks[heads[sent]]], self.min_tokens)
+        order = stable_order(substrings % parts)
+        buckets = substrings[order] % parts
+        heads, sizes = runs(buckets)
         return {
-            "host": pa.repeat(host, len(ranks)),
-            "parts": pa.repeat(parts, len(ranks)),
-            "substring": stream.substrings(suffixes.order[ranks], self.min_tokens),
-            "pages": on_pages[ranks],
-            "share": on_pages[ranks] / n_pages / parts,
-            "page_tokens": pa.repeat(len(stream.tokens) / len(pages), len(ranks)),
+            "host": pa.repeat(host, len(heads)),
+            "part": pa.repeat(part, len(heads)),
+            "bucket": buckets[heads],
+            "substrings": list_array(offsets_of(sizes), substrings[order]),
+            "pages": list_array(offsets_of(sizes), on_pages[sent[order]].astype(np.int32)),
         }
 
+    def _repeats(self, sightings: pa.Table, host: pa.Table) -> Columns:
+        """Sum one bucket's sightings over all parts, and tell each part which of its own repeat."""
+        (totals,) = host.to_pylist()
+        substrings, which = np.unique(_flat(sightings, "substrings"), return_inverse=True)
+        on_pages = np.bincount(which, _flat(sightings, "pages"))
+        repeated = on_pages >= self.min_pages
+        common = repeated & (on_pages >= self.template_share * totals["n_pages"])
+        proven = common & (on_pages >= self.min_article_pages)
+        sizes = pc.list_value_length(sightings["substrings"]).to_numpy()
+        told = (repeated & ~proven)[which]
+        holders = np.repeat(sightings["part"].to_numpy(), sizes)[told]
+        # Every part needs the size of the proven template, which is about a page long at most.
+        template, every_part = np.meshgrid(np.flatnonzero(proven), np.arange(totals["parts"]))
+        parts = np.append(holders, every_part)
+        order = stable_order(parts)
+        parts, which = parts[order], np.append(which[told], template)[order]
+        heads, sizes = runs(parts)
+        lists = {"substrings": substrings, "common": common, "proven": proven}
+        return {
+            "host": pa.repeat(totals["host"], len(heads)),
+            "part": parts[heads],
+            "page_tokens": pa.repeat(totals["page_tokens"], len(heads)),
+        } | {name: list_array(offsets_of(sizes), values[which]) for name, values in lists.items()}
+
     def _clean(self, pages: pa.Table, repeats: pa.Table) -> Columns:
         stream = _Stream(pages)
         in_article, links = stream.field("zone") == Zone.ARTICLE, stream.field("mostly_links")
-        repeated, template = self._repetition(stream, repeats.sort_by("substring"), in_article)
+        repeated, template = self._repetition(stream, repeats, in_article)
         unique = ~repeated & (in_article | ~links)
         quoted = repeated & ~template & ~links
         story = _story(stream, unique & ~in_article, quoted & ~in_article)
@@ -165,22 +222,23 @@ class MainTextExtractor:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Which blocks are repeated, and which belong to the host's template."""
         starts = np.arange(len(stream.tokens) - self.min_tokens + 1)
-        found = find(repeats["substring"].to_numpy(), stream.substrings(starts, self.min_tokens))
-        starts, found = starts[found >= 0], found[found >= 0]
+        substrings = _flat(repeats, "substrings")
+        order = np.argsort(substrings)
+        found = find(substrings[order], stream.substrings(starts, self.min_tokens))
+        starts, found = starts[found >= 0], order[found[found >= 0]]
 
         def covered_by(chosen: np.ndarray) -> np.ndarray:
             words = stream.covered_words(starts[chosen[found]], self.min_tokens)
             return words >= self.min_cover * stream.words.counts
 
-        common = repeats["share"].to_numpy() >= self.template_share
-        proven = common & (repeats["pages"].to_numpy() >= self.min_article_pages)
+        common, proven = _flat(repeats, "common"), _flat(repeats, "proven")
         # Articles that are mostly "template" are versions of one article.
-        minor = 2 * proven.sum() < repeats["page_tokens"].to_numpy()
+        minor = 2 * proven.sum() < repeats["page_tokens"].to_numpy().max(initial=0)
         template = np.where(in_article, covered_by(proven & minor), covered_by(common))
         # So are a few pages that have nothing else.
         has_more = segment_sums(~template, stream.block_offsets) > 0
         template &= np.repeat(has_more, np.diff(stream.block_offsets)) | covered_by(proven)
-        return covered_by(np.ones(len(repeats), bool)), template
+        return covered_by(np.ones(len(substrings), bool)), template
 
 
 def _parse(batch: pa.RecordBatch) -> Columns:
@@ -189,12 +247,33 @@ def _parse(batch: pa.RecordBatch) -> Columns:
     return passed_on | {"blocks": [text_blocks(html) for html in pages]}
 
 
+def _flat(table: pa.Table, name: str) -> np.ndarray:
+    return pc.list_flatten(table[name]).to_numpy()
+
+
+def _digests_of(values: Iterable[bytes | np.ndarray]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64).view(np.int64)
+
+
+def _digests(pages: pa.Table) -> Columns:
+    """What tells each page from its copies, and its length."""
+    stream = _Stream(pages)
+    texts = stream.texts(np.ones(len(stream.blocks), bool)).cast(pa.binary())
+    return {name: pages[name] for name in ("host", "parts", "part")} | {
+        "text": _digests_of(texts.to_pylist()),
+        "layout": stream.layouts(),
+        "tokens": np.diff(stream.page_offsets),
+    }
+
+
 def _story(stream: _Stream, unique: np.ndarray, quoted: np.ndarray) -> np.ndarray:
     """The main text of pages that do not mark their article.
 
     A quoted block counts if it has the parent and kind of a unique one or, as in a near copy of
-    other pages, of the longest run of siblings. The story is then the innermost element around
-    the title that holds most of these words, which leaves out unmarked comments and teasers.
+    other pages, of the longest run of siblings. So does the title's run if it outweighs the page's
+    unique text, as in a short story that was published twice. The story is then the innermost
+    element around the title that holds most of these words, which leaves out unmarked comments and
+    teasers.
     """
     slots = stream.field("parent").astype(np.int64) << 32 | stream.field("kind")
     closeness = stream.field("closeness")
@@ -203,8 +282,10 @@ def _story(stream: _Stream, unique: np.ndarray, quoted: np.ndarray) -> np.ndarra
     for page in itertools.starmap(slice, itertools.pairwise(stream.block_offsets)):
         if story[page].any():
             slot = np.unique(slots[page], return_inverse=True)[1]
-            longest = np.bincount(slot, sizes[page] * story[page]).argmax()
-            story[page] &= np.isin(slot, [longest, *slot[unique[page]]])
+            lengths = np.bincount(slot, sizes[page] * story[page])
+            titled = slot[story[page] & (closeness[page] == TITLE)]
+            titled = titled[lengths[titled] > sizes[page][unique[page]].sum()]
+            story[page] &= np.isin(slot, [lengths.argmax(), *titled, *slot[unique[page]]])
             outwards = np.argsort(-closeness[page])
             words = np.cumsum((sizes[page] * story[page])[outwards])
             most = outwards[np.argmax(2 * words > words[-1])]

@@ -28,12 +28,13 @@ def sentence(seed, length=25):
     return " ".join(prose(seed, length))
 
 
-def unmarked_page(number, paragraphs):
+def unmarked_page(number, paragraphs, teasers=3):
     """Nothing in the markup tells the menu, teaser and legal line from the story."""
     story = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
     return (
         f"<div>Home</div><div>News</div><div><p>{sentence(-1)}</p></div><div>{story}</div>"
-        f"<div><p>{sentence(-10 - number % 3)}</p></div><div>{sentence(-2)} page {number}</div>"
+        f"<div><p>{sentence(-10 - number % teasers)}</p></div>"
+        f"<div>{sentence(-2)} page {number}</div>"
     )
 
 
@@ -60,6 +61,22 @@ def test_repetition_finds_an_unmarked_template(spark, like_a_cluster, settings):
     assert_rows(extract(spark, [*rows, elsewhere], **settings), [*expected, elsewhere])
 
 
+@pytest.mark.parametrize("settings", [{}, {"part_bytes": 60_000}])
+def test_a_teaser_on_two_pages_of_many_goes_wherever_they_lie(spark, like_a_cluster, settings):
+    stories = [[sentence(100 + 2 * n), sentence(101 + 2 * n)] for n in range(60)]
+    rows = [(n, "//a", unmarked_page(n, story, teasers=30)) for n, story in enumerate(stories)]
+    expected = [(n, "//a", " ".join(story)) for n, story in enumerate(stories)]
+    assert_rows(extract(spark, rows, **settings), expected)
+
+
+def test_copies_in_different_parts_are_one_page(spark):
+    html = f"<div><p>{sentence(1)}</div><ul><li>{sentence(2, 9)}</ul>"
+    others = [(n, "//a", sentence(n)) for n in range(20, 40)]
+    copies = [(n, "//a", html) for n in range(20)]
+    expected = [(n, "//a", f"{sentence(1)} {sentence(2, 9)}") for n in range(20)]
+    assert_rows(extract(spark, copies + others, part_bytes=200_000), expected + others)
+
+
 def test_unique_text_away_from_the_title_goes(spark):
     rows, expected = [], []
     for n in range(3):
