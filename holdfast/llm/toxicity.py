@@ -86,16 +86,15 @@ def fit_severity(
     grade: str = "grade",
     *,
     max_examples: int = 20_000,
-    max_features: int = 1_000,
     penalty: float = 0.02,
 ) -> SeverityModel:
     """Learn from the documents that `labels` gives a whole-number grade, higher being worse.
 
     At most `max_examples` labelled documents are used, chosen by a hash of their ids. Copies and
-    near copies with one grade count once, being a single piece of evidence. Spark then picks the
-    words whose link with the grade is too strong to be chance, at most `max_features`. Both steps
-    keep wrong labels from teaching the model innocent words. Only the bounded table of examples by
-    features is collected. `penalty` weighs half the squared weights against the likelihood.
+    near copies with one grade count once, being a single piece of evidence. Spark then picks every
+    word whose link with the grade is too strong to be chance. Both steps keep wrong labels from
+    teaching the model innocent words. Only the table of those words in the examples is collected.
+    `penalty` weighs half the squared weights against the likelihood.
     """
     docs = id_and_text(docs)
     chosen = settle(
@@ -118,7 +117,7 @@ def fit_severity(
 
     bags = bags.join(F.broadcast(originals), "doc_id", "left_semi")
     present = bags.select("doc_id", "grade", F.explode("words").alias("word"))
-    telling = _telling_words(present, dict(zip(grades.tolist(), sizes.tolist())), max_features)
+    telling = _telling_words(present, dict(zip(grades.tolist(), sizes.tolist())))
     design = present.join(F.broadcast(telling), "word").select("doc_id", "word").toArrow()
     design = design.sort_by([("word", "ascending"), ("doc_id", "ascending")])
     encoded = pc.dictionary_encode(design["word"].combine_chunks())
@@ -146,7 +145,7 @@ def _bags(batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _telling_words(present: DataFrame, sizes: dict[int, int], limit: int) -> DataFrame:
+def _telling_words(present: DataFrame, sizes: dict[int, int]) -> DataFrame:
     """The words that pass a G-test of independence from the grade, allowing for their number."""
     examples = sum(sizes.values())
     by_grade = F.array(*(F.count_if(F.col("grade") == grade) for grade in sizes))
@@ -163,8 +162,7 @@ def _telling_words(present: DataFrame, sizes: dict[int, int], limit: int) -> Dat
     )
     # About what the luckiest of so many unrelated words would reach.
     by_chance = 2 * math.log(counts.count() + 1) + 3 * (len(sizes) - 1)
-    telling = counts.where(evidence > by_chance).orderBy(evidence.desc(), "word")
-    return telling.limit(limit).select("word")
+    return counts.where(evidence > by_chance).select("word")
 
 
 def fit_cumulative_link(

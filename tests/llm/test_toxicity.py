@@ -64,6 +64,17 @@ def test_a_crowd_of_mislabelled_copies_teaches_nothing(spark):
     assert len(fit_severity(docs, labels(spark, rows)).words) == 3
 
 
+def test_every_telling_word_gets_a_weight_however_many_there_are(spark):
+    # Made-up insults, 1,200 in all, in 20 sets of 60.
+    insults = [[f"snarl{kind}x{n}" for n in range(60)] for kind in range(20)]
+    toxic = [random.Random(n).sample(insults[n % 20], 60) for n in range(500)]
+    texts = map(" ".join, toxic + [prose(n, 30) for n in range(500)])
+    grades = labels(spark, [(n, int(n < 500)) for n in range(1_000)])
+    model = fit_severity(documents(spark, enumerate(texts)), grades)
+    assert np.count_nonzero(model.weights > 0) == 1_200
+    assert model.remove_toxic(documents(spark, enumerate(map(" ".join, insults)))).isEmpty()
+
+
 @pytest.mark.parametrize(("rows", "severity"), [([], 0), ([(1, 2)], 2), ([(1, 0), (2, 1)], 0.5)])
 def test_too_few_labels_flag_nothing(spark, rows, severity):
     docs = documents(spark, [(1, "a"), (2, None)])
