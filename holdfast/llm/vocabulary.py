@@ -2,12 +2,14 @@
 
 import base64
 import os
-from collections.abc import Iterator
+import re
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 from holdfast.llm.arrays import binary_array, flat_bytes, list_array
@@ -15,9 +17,11 @@ from holdfast.llm.arrays import binary_array, flat_bytes, list_array
 # How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
-_CHARACTERS_AT_ONCE = 20_000
+_LONG = 20_000
+# A long piece that `_SPLIT` makes of white space, to which only Python counts U+001C to U+001F.
+_LONG_BLANK = re.compile(rf"(?<![^\S\x1c-\x1f])([^\S\x1c-\x1f]{{{_LONG},}})(?![\S\x1c-\x1f])")
 # No word holds a printable character before a space, so no word can be mistaken for these.
-_WORD_END, _SEAM = "| |", "! !"
+_WORD_END, _BLANK = "| |", "! !"
 
 
 @dataclass(frozen=True)
@@ -56,7 +60,7 @@ class BatchEncoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._end, self._type = vocabulary.end_of_text, vocabulary.token_type
-        self._encoding = vocabulary.encoding(_WORD_END, _SEAM)
+        self._ranks, self._encoding = vocabulary.ranks, vocabulary.encoding(_WORD_END, _BLANK)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts, each followed by the end mark, and the texts' offsets."""
@@ -75,26 +79,24 @@ class BatchEncoder:
 
     def _spell(self, words: pa.BinaryArray) -> pa.ListArray:
         decoded = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        seamed = [
-            _SEAM.join(_stretches(word)) if len(word) > _CHARACTERS_AT_ONCE else word
-            for word in decoded
-        ]
-        ids = self._encoding.encode_to_numpy(_WORD_END.join([*seamed, ""]), allowed_special="all")
+        # tiktoken's splitter overflows its stack on huge blanks, so a mark stands in for each.
+        blanks: list[str] = []
+        for number in np.flatnonzero(pc.binary_length(words).to_numpy() >= _LONG):
+            pieces = _LONG_BLANK.split(decoded[number])
+            decoded[number] = _BLANK.join(pieces[::2])
+            blanks += pieces[1::2]
+        ids = self._encoding.encode_to_numpy(_WORD_END.join([*decoded, ""]), allowed_special="all")
+        if blanks:
+            merged = [self._unsplit.encode_to_numpy(blank) for blank in blanks]
+            places = np.repeat(np.flatnonzero(ids == self._end + 2), list(map(len, merged)))
+            ids = np.insert(ids, places, np.concatenate(merged))
         is_token = ids < self._end
         ends = np.cumsum(is_token)[ids == self._end + 1]
         return list_array(np.append(0, ends), ids[is_token].astype(self._type))
 
-
-def _stretches(text: str) -> Iterator[str]:
-    """The whole text in pieces short enough to encode, as merging is slow on very long runs.
-
-    Cuts fall between a word and the space after it, where they change no token. Only a run of
-    20,000 characters without such a place is cut where it stands.
-    """
-    start = 0
-    while len(text) - start > _CHARACTERS_AT_ONCE:
-        stretch = text[start : start + _CHARACTERS_AT_ONCE]
-        stretch = stretch.rpartition(" ")[0].rstrip() or stretch
-        yield stretch
-        start += len(stretch)
-    yield text[start:]
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        """An encoder that merges its whole input as one piece."""
+        return tiktoken.Encoding(
+            "unsplit", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={}
+        )

@@ -111,6 +111,24 @@ def test_a_batch_gets_the_tokens_of_encoding_each_text_whole():
     assert BatchEncoder(real).encode(pa.array([""]))[0].tolist() == [end]
 
 
+def test_long_runs_without_a_space_get_the_tokens_of_plain_encoding():
+    real = Vocabulary.load()
+    # Made-up minified data, unspaced prose, one endless word, and long blanks.
+    texts = ['{"information":12345},' * 3_000, "日本語の文章。\n" * 9_000, "the" * 30_000]
+    ends = ["", "a", "!", "|", "'s", "\x1c", "文"]
+    texts += [(a + blank * 20_001 + b) * 2 for a in ends for b in ends for blank in (" ", "\n\xa0")]
+    tokens, offsets = BatchEncoder(real).encode(pa.array(texts))
+    plain = real.encoding()
+    for text, ids in zip(texts, np.split(tokens, offsets[1:-1]), strict=True):
+        assert np.array_equal(ids[:-1], plain.encode_ordinary(text))
+
+
+def test_a_blank_too_long_for_the_splitter_is_merged_whole():
+    pairs = Vocabulary({bytes([byte]): byte for byte in range(256)} | {b"\n\n": 256})
+    tokens, _ = BatchEncoder(pairs).encode(pa.array(["a" + "\n" * 1_500_001 + "b"]))
+    assert np.array_equal(tokens, [*b"a", *[256] * 750_000, *b"\nb", pairs.end_of_text])
+
+
 def test_an_empty_table_writes_no_shard(spark, vocabulary, tmp_path):
     store = Store(spark, str(tmp_path))
     assert write_training_order(documents(spark, []), store, vocabulary).collect() == []
