@@ -3,8 +3,11 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,9 @@ from holdfast.sources.files import Location
 
 _SETTING = "spark.checkpoint.dir"
 
+_spool_folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_recordings: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("recordings", default=())
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`.
@@ -45,7 +51,7 @@ def materialize(table: DataFrame) -> DataFrame:
 def spool(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `materialize`, but as Parquet, so that readers skip the columns and rows they can.
 
-    The files are removed when the application ends.
+    The files are removed by `release`, or else when the application ends.
     """
     spark = table.sparkSession
     folder = Location(spark, fresh_folder(spark, "spool"))
@@ -54,4 +60,29 @@ def spool(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     table.write.parquet(folder.path, partitionBy=list(partition_by) or None, compression="zstd")
     folder.remove_at_exit()
     stored = spark.read.schema(table.schema).parquet(folder.path)
-    return stored.select(*map(quoted, table.columns))
+    stored = stored.select(*map(quoted, table.columns))
+    _spool_folders[stored] = folder
+    for recording in _recordings.get():
+        recording.append(stored)
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of spools that nothing will read again.
+
+    Only the very objects that `spool` returned count; any other table is left alone.
+    """
+    for table in tables:
+        if folder := _spool_folders.pop(table, None):
+            folder.remove()
+
+
+@contextmanager
+def recorded_spools() -> Iterator[list[DataFrame]]:
+    """Gather the spools that this thread makes meanwhile, so that they can be released later."""
+    made: list[DataFrame] = []
+    token = _recordings.set((*_recordings.get(), made))
+    try:
+        yield made
+    finally:
+        _recordings.reset(token)

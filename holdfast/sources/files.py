@@ -44,6 +44,12 @@ class Location:
         file_system, path = self._resolve()
         file_system.deleteOnExit(path)
 
+    def remove(self) -> None:
+        """Carry out now what `remove_at_exit` has arranged. Any other path stays as it is."""
+        file_system, path = self._resolve()
+        if file_system.cancelDeleteOnExit(path):
+            file_system.delete(path, True)
+
     def read_json(self) -> Any:
         """The content of a small JSON file."""
         file_system, path = self._resolve()

@@ -8,7 +8,8 @@ import pytest
 
 from holdfast import Store
 from holdfast.operators.frames import small_table
-from holdfast.scratch import shared_folder
+from holdfast.scratch import recorded_spools, release, shared_folder, spool
+from holdfast.sources.files import Location
 from holdfast.sources.keyed_table import DELETED, KeyedTable
 from tests.support import assert_rows, day, physical_plan
 
@@ -104,3 +105,16 @@ def test_a_cluster_uses_the_folder_that_it_names():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))
+
+
+def test_release_frees_recorded_spools_and_nothing_else(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "mine"))
+    mine, earlier = spark.read.parquet(str(tmp_path / "mine")), spool(spark.range(3))
+    with recorded_spools() as outer, recorded_spools() as inner:
+        working = spool(mine)
+    result, files = spool(working), working.inputFiles()
+    assert outer == inner == [working]
+
+    release(*outer, *inner, mine, earlier.where("id > 0"))
+    assert files and not any(Location(spark, file).exists() for file in files)
+    assert mine.count() == earlier.count() == result.count() == 3
