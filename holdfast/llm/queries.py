@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.boilerplate import MainTextExtractor
+from holdfast.llm.clustering import Clustering
 from holdfast.llm.decontamination import Decontaminator
+from holdfast.llm.filter_audit import QualityFilters
+from holdfast.llm.identifiers import KINDS
 from holdfast.llm.jaccard_join import JaccardJoin
 from holdfast.llm.language_model import fit_language_model
 from holdfast.llm.mixing import Mixer, cyclic_weights, measure_text
 from holdfast.llm.neighbours import VectorIndex
+from holdfast.llm.personal_data import PersonalDataFinder
 from holdfast.llm.sharding import assign_shards, shard_of
 from holdfast.llm.substrings import RepeatRemover
 from holdfast.llm.tables import settle
@@ -111,3 +115,32 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies and its number of links."""
     return JaccardJoin().components(read(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each language, what five quality filters remove at each step of their 120 orders."""
+    return QualityFilters().audit(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster among 16 after three exact rounds, with distances and inertia."""
+    vectors = read(spark, folder, "embeddings")
+    report = Clustering.fit(vectors).report(vectors)
+    return report.withColumn("centroid_sha256", F.sha2("centroid", 256)).drop("centroid")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: the patterns' matches counted and digested, and all spans."""
+    docs = read(spark, folder, "documents")
+    found = PersonalDataFinder.fit(docs).find(docs)
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    return found.selectExpr("*", "filter(spans, s -> s.by_pattern) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+        "bigint(size(spans) - size(base)) AS n_added",
+    )

@@ -95,3 +95,71 @@ SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = d.doc_id) AS n_shin
        (SELECT count(*) FROM links WHERE doc_id = d.doc_id) AS n_links
 FROM documents d
 """
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), verdicts AS (
+    SELECT part, quality, toxic,
+           if(len(words) < 100, 'A', '')
+           || if(100 * len(list_distinct(words)) < 80 * len(words), 'B', '')
+           || if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', '')
+           || if(regexp_matches(body, '[#$%&*|]'), 'D', '')
+           || if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '') AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+), orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || unnest([f FOR f IN ['A', 'B', 'C', 'D', 'E'] IF f NOT IN filter_order])
+    FROM orders
+), steps AS (
+    SELECT filter_order, unnest(range(1, 6))::INTEGER AS step
+    FROM orders WHERE length(filter_order) = 5
+), played AS (
+    SELECT *, filter_order[step] IN failed AS fails,
+           translate(failed, filter_order[:step - 1], '') <> failed AS gone
+    FROM verdicts, steps
+)
+SELECT part, filter_order, step,
+       count(*) FILTER (NOT fails AND NOT gone) AS kept,
+       count(*) FILTER (fails AND NOT gone) AS removed,
+       count(*) FILTER (fails AND gone) AS redundant,
+       count(*) FILTER (failed = filter_order[step]) AS unique_fails,
+       count(*) FILTER (fails AND NOT gone AND quality = 1) AS good_lost,
+       count(*) FILTER (fails AND NOT gone AND toxic = 1) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley
+FROM played
+GROUP BY part, filter_order, step
+"""
+
+_ASSIGNED = """, assigned{n} AS (
+    SELECT vec_id, point, cluster, centroid,
+           list_sum([(point[i] - centroid[i]) * (point[i] - centroid[i])
+                     FOR i IN range(1, 65)])::BIGINT AS distance
+    FROM points, centroids{n}
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+_MOVED = """, centroids{next} AS (
+    SELECT cluster, coalesce(
+        [floor(list_sum([member[i] FOR member IN members]) / len(members))::BIGINT
+         FOR i IN range(1, len(members[1]) + 1)], centroid) AS centroid
+    FROM centroids{n}
+    LEFT JOIN (SELECT cluster, list(point) AS members FROM assigned{n} GROUP BY ALL) USING (cluster)
+)"""
+CENTROID_CLUSTERS_SQL = f"""
+WITH points AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point
+    FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), centroids0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INTEGER AS cluster,
+           point AS centroid
+    FROM points QUALIFY cluster < 16
+){"".join((_ASSIGNED + _MOVED).format(n=n, next=n + 1) for n in range(3))}{_ASSIGNED.format(n=3)}
+SELECT vec_id, cluster, distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia,
+       sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned3
+"""

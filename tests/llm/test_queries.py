@@ -1,5 +1,6 @@
 """The corpus queries and the pipeline on the sample tables."""
 
+import hashlib
 import html
 import os
 import re
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from holdfast.llm import queries, statements, tables
 from holdfast.llm.boilerplate import MainTextExtractor
+from holdfast.llm.identifiers import KINDS
 from holdfast.llm.toxicity import fit_severity
 from holdfast.operators.frames import small_table
 from tests.llm.corpora import ODD_TEXTS, edited, prose, with_clashing
+from tests.llm.test_personal_data import plain_matches
 from tests.support import assert_rows, lose_executors
 
 DOCUMENTS = "doc_id long, text string, source string"
@@ -38,8 +41,10 @@ def sample(sample_dir):
         (queries.repeated_passages, statements.REPEATED_PASSAGES_SQL),
         (queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION_SQL),
         (queries.near_duplicate_components, statements.NEAR_DUPLICATE_COMPONENTS_SQL),
+        (queries.filter_interactions, statements.FILTER_INTERACTIONS_SQL),
+        (queries.centroid_clusters, statements.CENTROID_CLUSTERS_SQL),
     ],
-    ids=["passages", "contamination", "near duplicates"],
+    ids=["passages", "contamination", "near duplicates", "filters", "clusters"],
 )
 def test_a_query_matches_its_sql_though_executors_are_lost_after_each_phase(
     spark, sample_dir, sample, monkeypatch, query, sql
@@ -95,6 +100,18 @@ def test_toxicity_is_found_in_documents_whose_labels_were_held_out(spark, sample
     assert queries.toxicity_scores(spark, folder).count() == docs.count()
 
 
+def test_personal_data_holds_every_match_and_leaves_clean_texts_alone(spark, sample_dir, sample):
+    texts = dict(sample("SELECT doc_id, text FROM documents"))
+    rows = queries.personal_data(spark, sample_dir).collect()
+    for row in rows:
+        matches = sorted(plain_matches(texts[row.doc_id]), key=lambda match: match[1])
+        listed = [":".join(map(str, match)) for match in matches]
+        assert list(row[1:5]) == [sum(match[0] == kind for match in matches) for kind in KINDS]
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row.spans.split(",")) and bool(listed) == bool(row.spans)
+    assert len(rows) == len(texts)
+
+
 def test_context_helps_on_the_held_out_fifth(spark, sample_dir):
     scores = queries.language_model_scores(spark, sample_dir).toPandas()
     training, held_out = scores[~scores.held_out], scores[scores.held_out]
