@@ -15,7 +15,6 @@ number. With fewer vectors than clusters, each vector is a seed. Other columns a
 empty table gives an empty result.
 """
 
-import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace

@@ -24,7 +24,7 @@ from holdfast.llm.identifiers import Span, find_identifiers
 from holdfast.llm.lessons import lesson
 from holdfast.llm.mentions import LABELS, Mentions
 from holdfast.llm.skip_chain import SkipChain
-from holdfast.llm.tables import id_and_text
+from holdfast.llm.tables import id_and_text, sample_rows
 
 _SPANS = "spans array<struct<kind string, start long, end long, by_pattern boolean>>"
 _PASSAGE_CHARS = 500
@@ -55,9 +55,8 @@ class PersonalDataFinder:
         `kind`, `start` and `end`. Both samples are chosen by hash, and examples are cut to
         `max_example_chars`. Only the learning is bounded in this way.
         """
-        passages = id_and_text(docs).select("doc_id", F.left("text", F.lit(_PASSAGE_CHARS)))
-        drawn = passages.orderBy(F.xxhash64("doc_id"), passages[1]).limit(max_examples)
-        backgrounds = _decoded(drawn.toArrow()[1]) or [""]
+        passages = id_and_text(docs).withColumn("text", F.left("text", F.lit(_PASSAGE_CHARS)))
+        backgrounds = _decoded(sample_rows(passages, max_examples).toArrow()["text"]) or [""]
         examples = [lesson(backgrounds[n % len(backgrounds)], n) for n in range(max_examples)]
         if annotated is not None:
             examples += _sample(annotated, max_examples, max_example_chars)
@@ -107,7 +106,7 @@ def _sample(annotated: DataFrame, rows: int, chars: int) -> Iterator[tuple[str,
         F.left("text", F.lit(chars)).alias("text"),
         F.filter("spans", lambda span: span["start"] < chars).alias("spans"),
     )
-    for text, spans in examples.orderBy(F.xxhash64("text"), "spans").limit(rows).collect():
+    for text, spans in sample_rows(examples, rows).collect():
         yield text, [Span(span.kind, span.start, min(span.end, len(text))) for span in spans]
 
 

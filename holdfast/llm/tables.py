@@ -58,3 +58,14 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     preference = F.struct("text", F.to_json(F.struct("*")))
     rows = named.select("doc_id", F.struct("*").alias("row"), preference.alias("preference"))
     return rows.groupBy("doc_id").agg(F.max_by("row", "preference").alias("row")).select("row.*")
+
+
+def sample_rows(rows: DataFrame, size: int, seed: int = 0, count: int | None = None) -> DataFrame:
+    """At most `size` rows, those with the least hashes, for fitting a model.
+
+    Tasks first drop all but about twice as many between them, so the last one gets no more than
+    that however many partitions there are. Pass the rows' `count` if it is known.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.struct("*")), 11) / 2.0**53
+    share = 2 * size / max(rows.count() if count is None else count, 1)
+    return rows.where(draw < share).distinct().orderBy(draw).limit(size)
