@@ -3,100 +3,146 @@
 The pages of a host are concatenated as streams of words and element marks. In the suffix array
 of that stream, equal substrings lie side by side, which tells on how many distinct pages each
 occurs. Blocks covered by repeated substrings are boilerplate, and the unique runs are the text.
-
-Repetition alone would miss the menus of a host with one page and cut quotations out of articles,
-so the markup has a say too. What it marks as furniture goes first. A repeated block that stands in
-an `<article>`, or among unique paragraphs, goes only if most of the host's pages have it.
-
-A host too large for a task is dealt by a hash of the page into equal parts, each with its own
-suffix array. The sightings of all parts are added up, single ones included, and each repeat goes
-back to the parts that hold it. So every page is judged by its whole host, however that is dealt.
-
-Every row gives one row, whatever its id. Null HTML is empty. Pages with the same text count as one
-page, so copies keep their text. A page without a host in its URL is judged by its markup alone.
-Other columns are ignored, and an empty table gives an empty result.
+Repetition alone would miss the footer of a host with one page and cut quotations out of articles,
+so `unique_runs` weighs it against the markup.
+
+1. Each page is parsed once and travels, compressed, to its host. A large host has many lanes.
+2. The stream is cut into bounded parts, which are stored with their suffix arrays' counts.
+3. The counts of all parts are added up, single sightings included. That takes several waves, each
+   for the suffixes that start with a share of the tokens, so only that share is on disk at a time.
+4. Each part gets back the totals that differ from its own, and its pages are judged.
+
+Every row gives one row, whatever its id, and a very long page is a part of its own. Null HTML is
+empty. Pages with the same text count as one page, so copies keep their text. A page without a host
+in its URL is judged by its markup alone. A block exactly on a limit counts as repeated. Other
+columns are ignored, and an empty table gives an empty result.
 """
 
+import functools
 import itertools
-from collections.abc import Iterable
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import (
-    covered,
-    find,
-    list_array,
-    offsets_of,
-    owners_of,
-    runs,
-    segment_sums,
-    stable_order,
-)
-from holdfast.llm.batches import Columns, map_batches, map_cogroups, map_groups
-from holdfast.llm.markup import TITLE, Zone, text_blocks
+from holdfast.llm.arrays import covered, list_array, mix, offsets_of, owners_of, runs, segment_sums
+from holdfast.llm.batches import Columns, bounded, map_cogroups, map_stream
+from holdfast.llm.markup import Block, Element, Page, parse_page
+from holdfast.llm.parcels import PARCELS, RecordShuffle, make_records
 from holdfast.llm.suffix_array import SuffixArray, dense_symbols, with_breaks
+from holdfast.llm.tables import settle, total
+from holdfast.llm.unique_runs import Host, main_text
 from holdfast.llm.words import phrase_fingerprints, split_words
+from holdfast.operators.frames import union_all
 from holdfast.operators.joins import broadcast_if_small
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
-_PARSED = (
-    "page_id long, url string, host string, blocks array<struct<"
-    "text string, zone tinyint, kind int, parent int, mostly_links boolean, closeness int>>"
-)
-_DIGESTS = "host string, parts long, part long, text long, layout long, tokens long"
-_SIGHTINGS = "host string, part long, bucket long, substrings array<long>, pages array<int>"
-_REPEATS = (
-    "host string, part long, page_tokens double, "
-    "substrings array<long>, common array<boolean>, proven array<boolean>"
-)
-_PART, _BUCKET = ("host", "part"), ("host", "bucket")
+_PARSED = "page_id long, url string, markup long, host string, digest long, copy int, page binary"
+_ROW_ORDER = ("page_id", "url", "markup")
+_SIGHTING = np.dtype([("substring", "u8"), ("place", "u4"), ("count", "u4"), ("part", "i8")])
+_TOTALS = "part long, places array<int>, counts array<long>"
 # Added to each page's size, so that a part is bounded in pages as well as in bytes.
 _PAGE_BYTES = 20_000
 
 
-class _Stream:
-    """Pages as one stream of tokens: words, a mark around each block, a break after each page."""
+def _freeze(value: Any) -> bytes:
+    return zstandard.compress(pickle.dumps(value))
 
-    def __init__(self, pages: pa.Table) -> None:
-        by_page = pages["blocks"].combine_chunks()
-        self.blocks = by_page.flatten()
-        self.block_offsets = offsets_of(by_page.value_lengths().to_numpy())
-        self.words = split_words(self.blocks.field("text"))
-        self._marks_at = np.column_stack([self.words.offsets[:-1], self.words.offsets[1:]]).ravel()
-        marks = 2 * self.field("kind").astype(np.int64)[:, None] + [0, 1]
-        tokens = np.insert(self.words.fingerprints().view(np.int64), self._marks_at, marks.ravel())
-        offsets = self.words.offsets[self.block_offsets] + 2 * self.block_offsets
-        self.tokens, self.page_offsets = with_breaks(tokens, offsets)
 
-    def field(self, name: str) -> np.ndarray:
-        """One property of every block."""
-        return self.blocks.field(name).to_numpy(zero_copy_only=False)
+def _thaw(frozen: bytes) -> Any:
+    return pickle.loads(zstandard.decompress(frozen))
+
+
+class _Entry(NamedTuple):
+    """A page of a part. Of a host's pages with one text, just one is `counted`."""
+
+    page_id: int | None
+    url: str | None
+    host: str
+    counted: bool
+    blocks: list[tuple]
+    elements: list[tuple]
 
-    def substrings(self, starts: np.ndarray, length: int) -> np.ndarray:
-        """Fingerprints by which all parts of a host know these substrings."""
-        return phrase_fingerprints(self.tokens.view(np.uint64), starts, length).view(np.int64)
 
-    def layouts(self) -> np.ndarray:
-        """A fingerprint of each page's words and marks."""
-        return _digests_of(np.split(self.tokens, self.page_offsets[1:-1]))
+class _Stream:
+    """Pages as one stream of tokens: words, a mark around each block, a break after each page.
 
-    def covered_words(self, starts: np.ndarray, length: int) -> np.ndarray:
-        """How many words of each block lie in one of these substrings."""
-        hit = covered(len(self.tokens), starts, starts + length)
-        hit = np.delete(hit, self.page_offsets[1:] - 1)
-        hit = np.delete(hit, self._marks_at + np.arange(len(self._marks_at)))
-        return segment_sums(hit, self.words.offsets)
+    Tokens are salted with the host, so that different hosts share no substring. Two further places
+    for each host, after the tokens, stand for its numbers of pages and of words.
+    """
+
+    def __init__(self, entries: list[_Entry], length: int) -> None:
+        self._length = length
+        texts, marks = [], []
+        for entry in entries:
+            kinds = [kind for _, _, kind, *_ in entry.elements]
+            for text, element, _, before, after in entry.blocks:
+                texts.append(text)
+                marks += 2 * (kinds[element] + before), 2 * (kinds[element] + after) + 1
+        self.block_offsets = offsets_of([len(entry.blocks) for entry in entries])
+        self.words = split_words(pa.array(texts, pa.string()))
+        self._marks_at = np.column_stack([self.words.offsets[:-1], self.words.offsets[1:]]).ravel()
+        tokens = np.insert(self.words.fingerprints(), self._marks_at, marks)
+        offsets = self.words.offsets[self.block_offsets] + 2 * self.block_offsets
+        self.host, self._salts = pd.factorize(np.array([_digest(e.host) for e in entries]))
+        tokens = tokens.view(np.int64) + np.repeat(self._salts[self.host], np.diff(offsets))
+        self.tokens, self._page_offsets = with_breaks(tokens, offsets)
+
+    def sightings(self, counted: np.ndarray) -> np.ndarray:
+        """At one place of each substring, on how many counted pages it occurs; elsewhere -1."""
+        page = owners_of(np.diff(self._page_offsets))
+        fits = np.arange(len(page)) + self._length < self._page_offsets[1:][page]
+        suffixes = SuffixArray(dense_symbols(self.tokens), self._length)
+        seen = np.sort((suffixes.rank * len(counted) + page)[fits])
+        ranks, page = np.divmod(seen[runs(seen)[0]], len(counted))
+        heads, sizes = runs(ranks)
+        counts = np.full(len(self.tokens), -1, np.int32)
+        counts[suffixes.order[ranks[heads]]] = segment_sums(counted[page], offsets_of(sizes))
+        words = np.diff(self.words.offsets[self.block_offsets])
+        by_host = np.column_stack([np.bincount(self.host, counted * n) for n in (1, words)])
+        return np.append(counts, by_host.astype(np.int32))
+
+    def substrings(self, places: np.ndarray) -> np.ndarray:
+        """The fingerprints by which all parts know what stands at these ascending places."""
+        starts, beyond = np.split(places, [places.searchsorted(len(self.tokens))])
+        of_hosts = mix((self._salts[:, None] ^ [0, 1]).ravel())[beyond - len(self.tokens)]
+        phrases = phrase_fingerprints(self.tokens.view(np.uint64), starts, self._length)
+        return np.append(phrases, of_hosts)
+
+    def pages_with(self, counts: np.ndarray) -> np.ndarray:
+        """From `sightings` to the count of every place's substring, or 0 if it is below two."""
+        known = np.flatnonzero(counts[: len(self.tokens)] > 1)
+        every = self.substrings(np.arange(len(self.tokens) - self._length + 1))
+        found = np.append(counts[known], 0)[pd.Index(self.substrings(known)).get_indexer(every)]
+        return np.pad(found, (0, len(self.tokens) - len(found)))
+
+    def cover(self, pages_with: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many words of each block lie in substrings that reach their page's `least` count.
+
+        And whether the other pages have them in the same place, which shows in such a substring
+        that spans one of the block's marks and the word beside it.
+        """
+        starts = np.flatnonzero(pages_with >= np.repeat(least, np.diff(self._page_offsets)))
+        hit, joined_to_next = (
+            np.delete(covered(len(self.tokens), starts, starts + n), self._page_offsets[1:] - 1)
+            for n in (self._length, self._length - 1)
+        )
+        marks = self._marks_at + np.arange(len(self._marks_at))
+        in_place = joined_to_next[marks[::2]] | joined_to_next[marks[1::2] - 1]
+        return segment_sums(np.delete(hit, marks), self.words.offsets), in_place
 
-    def texts(self, kept: np.ndarray) -> pa.Array:
-        """Each page's kept blocks, joined by one space."""
-        offsets = offsets_of(segment_sums(kept, self.block_offsets))
-        return pc.binary_join(list_array(offsets, self.blocks.field("text").filter(kept)), " ")
+
+# From a page, its host, and its blocks' words (all, repeated, in the template) to a column's value.
+_Judge = Callable[[Page, Host, list[list[int]]], Any]
 
 
 @dataclass(frozen=True)
@@ -104,190 +150,160 @@ class MainTextExtractor:
     """Extracts the main text of pages (`page_id`, `url`, `html`).
 
     A block is repeated if `min_cover` of its words lie in substrings of `min_tokens` that at least
-    `min_pages` distinct pages of the host have. From `template_share` of them on it belongs to the
-    template; within an article, it takes `min_article_pages` to prove that. One suffix array
-    holds the pages of about `part_bytes` of HTML.
+    `min_pages` distinct pages of the host have. If `template_share` of them have it in the same
+    place, it belongs to the template, whatever the host's size. One suffix array holds about
+    `part_bytes` of pages, and sightings are summed in so many `waves`; neither affects the result.
     """
 
     min_tokens: int = 6
     min_cover: float = 0.8
     min_pages: int = 2
     template_share: float = 0.75
-    min_article_pages: int = 5
     part_bytes: int = 8 << 20
+    waves: int = 6
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Per page: `page_id`, `url`, and as `text` the kept blocks joined by one space."""
-        dealt = self._parse_and_deal(pages)
-        # Copies may lie in different parts, of which just one is to count their text.
-        originals = (
-            map_groups(dealt, _PART, _digests, _DIGESTS)
-            .groupBy("host", "parts", "text")
-            .agg(F.min(F.struct("layout", "part", "tokens")).alias("first"))
-            .select("host", "parts", "first.*")
-        )
-        hosts = (
-            originals.groupBy("host", "parts")
-            .agg(F.count("*"), F.avg("tokens"))
-            .toDF("host", "parts", "n_pages", "page_tokens")
-            .withColumn("bucket", F.expr("explode(sequence(0, parts - 1))"))
-        )
-        sightings = map_cogroups(dealt, originals, _PART, self._sightings, _SIGHTINGS)
-        repeats = map_cogroups(sightings, hosts, _BUCKET, self._repeats, _REPEATS)
-        result = "page_id long, url string, text string"
-        return map_cogroups(dealt, repeats, _PART, self._clean, result)
 
-    def _parse_and_deal(self, pages: DataFrame) -> DataFrame:
+        def choose(page: Page, host: Host, words: list[list[int]]) -> str:
+            levels = [sum(n >= self.min_cover * size for n in shared) for size, *shared in words]
+            return main_text(page, [size for size, *_ in words], levels, host)
+
+        return self._judge(pages, choose, "text", "string")
+
+    def repetition(self, pages: DataFrame) -> DataFrame:
+        """Per page, the `blocks` with their words: all, repeated ones, and the template's."""
+
+        def describe(page: Page, _: Host, words: list[list[int]]) -> list[tuple]:
+            return [(block.text, *counts) for block, counts in zip(page.blocks, words)]
+
+        kind = "array<struct<text string, n_words long, n_repeated long, n_template long>>"
+        return self._judge(pages, describe, "blocks", kind)
+
+    def _judge(self, pages: DataFrame, judge: _Judge, name: str, kind: str) -> DataFrame:
+        parts = map_stream(self._by_host(pages), self._parts, "frozen binary, sightings long")
+        parts = settle(parts.withColumn("part", F.monotonically_increasing_id()))
+        per_wave = total(parts, "sightings") // self.waves
+        shuffle = RecordShuffle(pages.sparkSession, _SIGHTING, per_wave)
+
+        def add_up(wave: int) -> DataFrame:
+            parcels = map_stream(parts, functools.partial(self._send, shuffle, wave), PARCELS)
+            return settle(shuffle.reduce(parcels, _totals, _TOTALS))
+
+        def judge_part(part: pa.Table, totals: pa.Table) -> Columns:
+            entries, counts = _thaw(part["frozen"][0].as_py())
+            counts = counts.astype(np.int64)
+            counts[pc.list_flatten(totals["places"])] = pc.list_flatten(totals["counts"])
+            return {
+                "page_id": [entry.page_id for entry in entries],
+                "url": [entry.url for entry in entries],
+                name: list(itertools.starmap(judge, self._evidence(entries, counts))),
+            }
+
+        totals = union_all(map(add_up, range(self.waves)))
+        columns = f"page_id long, url string, {name} {kind}"
+        return map_cogroups(parts, totals, ["part"], judge_part, columns)
+
+    def _by_host(self, pages: DataFrame) -> DataFrame:
+        """The parsed pages, so that those of a host, and within it those of a text, are together.
+
+        Only the first of a task's copies goes to its text's lane, so a crowd of them is spread out.
+        """
         url = F.col("url").cast("string")
+        html = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
         pages = pages.select(
             F.col("page_id").cast("long"),
             url,
-            F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("html"),
+            F.xxhash64(html).alias("markup"),
             F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1)).alias("host"),
+            html.alias("html"),
         )
-        size = F.sum(F.length("html") + _PAGE_BYTES)
-        parts = F.least(F.ceil(size / self.part_bytes), F.count("*"))
-        large_hosts = pages.groupBy("host").agg(parts.alias("parts")).where("parts > 1")
+        lanes = F.ceil(F.sum(F.length("html") + _PAGE_BYTES) / self.part_bytes)
+        large_hosts = pages.groupBy("host").agg(lanes.alias("lanes")).where("lanes > 1")
         return (
-            map_batches(pages, _parse, _PARSED, "html")
+            map_stream(pages.sortWithinPartitions(*_ROW_ORDER), _parse, _PARSED)
             .join(broadcast_if_small(large_hosts), "host", "left")
-            .fillna({"parts": 1})
-            .withColumn("part", F.expr("pmod(xxhash64(page_id, url), parts)"))
+            .repartition("host", F.expr("pmod(xxhash64(digest, copy), lanes)"))
+            .sortWithinPartitions("host", "digest", "copy", *_ROW_ORDER)
         )
 
-    def _sightings(self, pages: pa.Table, originals: pa.Table) -> Columns:
-        """On how many of a part's originals each of its substrings occurs, dealt into buckets."""
-        stream = _Stream(pages)
-        host, parts, part = (pages[name][0].as_py() for name in ("host", "parts", "part"))
-        layouts, firsts = np.unique(stream.layouts(), return_index=True)
-        counted = np.zeros(len(pages), bool)
-        counted[firsts[np.isin(layouts, originals["layout"].to_numpy())]] = True
-        page = owners_of(np.diff(stream.page_offsets))
-        fits = np.arange(len(page)) + self.min_tokens < stream.page_offsets[1:][page]
-        suffixes = SuffixArray(dense_symbols(stream.tokens), self.min_tokens)
-        sightings = np.sort((suffixes.rank * len(pages) + page)[fits & bool(host)])
-        ranks, page = np.divmod(sightings[runs(sightings)[0]], len(pages))
-        heads, sizes = runs(ranks)
-        on_pages = segment_sums(counted[page], offsets_of(sizes))
-        # The counts of a host's only part are final.
-        sent = np.flatnonzero((on_pages >= self.min_pages) | (parts > 1))
-        substrings = stream.substrings(suffixes.order[ranks[heads[sent]]], self.min_tokens)
-        order = stable_order(substrings % parts)
-        buckets = substrings[order] % parts
-        heads, sizes = runs(buckets)
-        return {
-            "host": pa.repeat(host, len(heads)),
-            "part": pa.repeat(part, len(heads)),
-            "bucket": buckets[heads],
-            "substrings": list_array(offsets_of(sizes), substrings[order]),
-            "pages": list_array(offsets_of(sizes), on_pages[sent[order]].astype(np.int32)),
-        }
-
-    def _repeats(self, sightings: pa.Table, host: pa.Table) -> Columns:
-        """Sum one bucket's sightings over all parts, and tell each part which of its own repeat."""
-        (totals,) = host.to_pylist()
-        substrings, which = np.unique(_flat(sightings, "substrings"), return_inverse=True)
-        on_pages = np.bincount(which, _flat(sightings, "pages"))
-        repeated = on_pages >= self.min_pages
-        common = repeated & (on_pages >= self.template_share * totals["n_pages"])
-        proven = common & (on_pages >= self.min_article_pages)
-        sizes = pc.list_value_length(sightings["substrings"]).to_numpy()
-        told = (repeated & ~proven)[which]
-        holders = np.repeat(sightings["part"].to_numpy(), sizes)[told]
-        # Every part needs the size of the proven template, which is about a page long at most.
-        template, every_part = np.meshgrid(np.flatnonzero(proven), np.arange(totals["parts"]))
-        parts = np.append(holders, every_part)
-        order = stable_order(parts)
-        parts, which = parts[order], np.append(which[told], template)[order]
-        heads, sizes = runs(parts)
-        lists = {"substrings": substrings, "common": common, "proven": proven}
-        return {
-            "host": pa.repeat(totals["host"], len(heads)),
-            "part": parts[heads],
-            "page_tokens": pa.repeat(totals["page_tokens"], len(heads)),
-        } | {name: list_array(offsets_of(sizes), values[which]) for name, values in lists.items()}
-
-    def _clean(self, pages: pa.Table, repeats: pa.Table) -> Columns:
-        stream = _Stream(pages)
-        in_article, links = stream.field("zone") == Zone.ARTICLE, stream.field("mostly_links")
-        repeated, template = self._repetition(stream, repeats, in_article)
-        unique = ~repeated & (in_article | ~links)
-        quoted = repeated & ~template & ~links
-        story = _story(stream, unique & ~in_article, quoted & ~in_article)
-        kept = np.where(in_article, unique | quoted, story)
-        return {"page_id": pages["page_id"], "url": pages["url"], "text": stream.texts(kept)}
-
-    def _repetition(
-        self, stream: _Stream, repeats: pa.Table, in_article: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Which blocks are repeated, and which belong to the host's template."""
-        starts = np.arange(len(stream.tokens) - self.min_tokens + 1)
-        substrings = _flat(repeats, "substrings")
-        order = np.argsort(substrings)
-        found = find(substrings[order], stream.substrings(starts, self.min_tokens))
-        starts, found = starts[found >= 0], order[found[found >= 0]]
-
-        def covered_by(chosen: np.ndarray) -> np.ndarray:
-            words = stream.covered_words(starts[chosen[found]], self.min_tokens)
-            return words >= self.min_cover * stream.words.counts
-
-        common, proven = _flat(repeats, "common"), _flat(repeats, "proven")
-        # Articles that are mostly "template" are versions of one article.
-        minor = 2 * proven.sum() < repeats["page_tokens"].to_numpy().max(initial=0)
-        template = np.where(in_article, covered_by(proven & minor), covered_by(common))
-        # So are a few pages that have nothing else.
-        has_more = segment_sums(~template, stream.block_offsets) > 0
-        template &= np.repeat(has_more, np.diff(stream.block_offsets)) | covered_by(proven)
-        return covered_by(np.ones(len(substrings), bool)), template
-
-
-def _parse(batch: pa.RecordBatch) -> Columns:
-    pages = (html.decode(errors="replace") for html in batch["html"].to_pylist())
-    passed_on = {name: batch[name] for name in ("page_id", "url", "host")}
-    return passed_on | {"blocks": [text_blocks(html) for html in pages]}
-
-
-def _flat(table: pa.Table, name: str) -> np.ndarray:
-    return pc.list_flatten(table[name]).to_numpy()
-
-
-def _digests_of(values: Iterable[bytes | np.ndarray]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64).view(np.int64)
-
-
-def _digests(pages: pa.Table) -> Columns:
-    """What tells each page from its copies, and its length."""
-    stream = _Stream(pages)
-    texts = stream.texts(np.ones(len(stream.blocks), bool)).cast(pa.binary())
-    return {name: pages[name] for name in ("host", "parts", "part")} | {
-        "text": _digests_of(texts.to_pylist()),
-        "layout": stream.layouts(),
-        "tokens": np.diff(stream.page_offsets),
+    def _parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        entries, size, last = [], 0, None
+        for row in (row for batch in bounded(batches, "page") for row in batch.to_pylist()):
+            added = zstandard.frame_content_size(row["page"]) + _PAGE_BYTES
+            if entries and size + added > self.part_bytes:
+                yield self._part(entries)
+                entries, size = [], 0
+            text = row["host"], row["digest"]
+            counted = bool(row["host"]) and not row["copy"] and text != last
+            names = row["page_id"], row["url"], row["host"]
+            entries.append(_Entry(*names, counted, *_thaw(row["page"])))
+            size, last = size + added, text
+        if entries:
+            yield self._part(entries)
+
+    def _part(self, entries: list[_Entry]) -> Columns:
+        counted = np.array([entry.counted for entry in entries])
+        counts = _Stream(entries, self.min_tokens).sightings(counted)
+        return {"frozen": [_freeze((entries, counts))], "sightings": [(counts >= 0).sum()]}
+
+    def _send(
+        self, shuffle: RecordShuffle, wave: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[Columns]:
+        for row in (row for batch in bounded(batches, "frozen") for row in batch.to_pylist()):
+            entries, counts = _thaw(row["frozen"])
+            stream = _Stream(entries, self.min_tokens)
+            waves = np.pad(stream.tokens % self.waves, (0, len(counts) - len(stream.tokens)))
+            places = np.flatnonzero((counts >= 0) & (waves == wave))
+            substrings = stream.substrings(places)
+            fields = {"place": places, "count": counts[places], "part": row["part"]}
+            yield shuffle.send(make_records(_SIGHTING, substring=substrings, **fields), substrings)
+
+    def _evidence(
+        self, entries: list[_Entry], counts: np.ndarray
+    ) -> Iterator[tuple[Page, Host, list[list[int]]]]:
+        stream = _Stream(entries, self.min_tokens)
+        pages, words = counts[len(stream.tokens) :].reshape(-1, 2)[stream.host].T
+        pages_with = stream.pages_with(counts)
+        (repeated, _), (common, in_place) = (
+            stream.cover(pages_with, np.maximum(share * pages, self.min_pages))
+            for share in (0, self.template_share)
+        )
+        by_block = np.column_stack([stream.words.counts, repeated, common * in_place]).tolist()
+        hosts = map(Host, pages.tolist(), (words / np.maximum(pages, 1)).tolist())
+        for entry, host, start in zip(entries, hosts, stream.block_offsets):
+            page = Page([*map(Block._make, entry.blocks)], [*map(Element._make, entry.elements)])
+            yield page, host, by_block[start : start + len(page.blocks)]
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each page, frozen, with a digest of its text and the number of its task's earlier copies."""
+    copies: dict[int, int] = {}
+    for batch in bounded(batches, "html"):
+        columns = {"digest": [], "copy": [], "page": []}
+        for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+            page = parse_page(html.decode(errors="replace"))
+            digest = _digest("\n".join([host, *(block.text for block in page.blocks)]))
+            copies[digest] = copies.get(digest, -1) + 1
+            columns["digest"].append(digest)
+            columns["copy"].append(copies[digest])
+            columns["page"].append(_freeze([list(map(tuple, rows)) for rows in page]))
+        yield columns | {name: batch[name] for name in (*_ROW_ORDER, "host")}
+
+
+def _totals(sightings: np.ndarray) -> Columns:
+    """Sum each substring's sightings, and tell the parts whose own count falls short."""
+    substring = pd.factorize(sightings["substring"].copy())[0]
+    counts = np.bincount(substring, sightings["count"]).astype(np.int64)[substring]
+    news = np.flatnonzero(counts > sightings["count"])
+    news = news[np.lexsort((sightings["place"][news], sightings["part"][news]))]
+    heads, sizes = runs(sightings["part"][news])
+    return {
+        "part": sightings["part"][news[heads]],
+        "places": list_array(offsets_of(sizes), sightings["place"][news].astype(np.int32)),
+        "counts": list_array(offsets_of(sizes), counts[news]),
     }
-
-
-def _story(stream: _Stream, unique: np.ndarray, quoted: np.ndarray) -> np.ndarray:
-    """The main text of pages that do not mark their article.
-
-    A quoted block counts if it has the parent and kind of a unique one or, as in a near copy of
-    other pages, of the longest run of siblings. So does the title's run if it outweighs the page's
-    unique text, as in a short story that was published twice. The story is then the innermost
-    element around the title that holds most of these words, which leaves out unmarked comments and
-    teasers.
-    """
-    slots = stream.field("parent").astype(np.int64) << 32 | stream.field("kind")
-    closeness = stream.field("closeness")
-    sizes = stream.words.counts * (closeness != TITLE)
-    story = unique | quoted
-    for page in itertools.starmap(slice, itertools.pairwise(stream.block_offsets)):
-        if story[page].any():
-            slot = np.unique(slots[page], return_inverse=True)[1]
-            lengths = np.bincount(slot, sizes[page] * story[page])
-            titled = slot[story[page] & (closeness[page] == TITLE)]
-            titled = titled[lengths[titled] > sizes[page][unique[page]].sum()]
-            story[page] &= np.isin(slot, [lengths.argmax(), *titled, *slot[unique[page]]])
-            outwards = np.argsort(-closeness[page])
-            words = np.cumsum((sizes[page] * story[page])[outwards])
-            most = outwards[np.argmax(2 * words > words[-1])]
-            story[page] &= closeness[page] >= closeness[page][most]
-    return story

@@ -1,10 +1,13 @@
-"""Cutting an HTML page into blocks of text, with what the markup says about each."""
+"""Cutting an HTML page into blocks of text, with what the markup suggests about their elements.
+
+Only what is certainly no main text is left out: scripts, styles, menus, controls and hidden parts.
+"""
 
-import itertools
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from enum import IntEnum
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -13,27 +16,33 @@ def _names(names: str) -> frozenset[str]:
     return frozenset(names.split())
 
 
+HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _INLINE = _names(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp script"
     " small span strike strong style sub sup time tt u var wbr"
 )
-_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-_PROSE = _HEADINGS | _names("blockquote p pre")
+_PROSE = HEADINGS | _names("blockquote p pre")
 _ENDED_BY_SIBLING = _names("dd dt li td th tr")
-# Tags, roles, and words in class names or ids, that mark something other than the main text.
-_FURNITURE_TAGS = _names(
-    "aside audio button canvas dialog footer header iframe menu nav noscript object script select"
-    " style svg template textarea title video"
+_NO_TEXT_TAGS = _names(
+    "audio button canvas dialog iframe label menu nav noscript object script select style svg"
+    " template textarea title video"
 )
-_FURNITURE_ROLES = _names(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search"
+_NO_TEXT_ROLES = _names("alert alertdialog dialog menu menubar navigation search")
+# Tags, roles, and words in class names or ids, that suggest something other than the main text.
+_FURNITURE_TAGS = _names("aside footer header")
+_FURNITURE_ROLES = _names("banner complementary contentinfo")
+_COMMENT_WORDS = _names("comment comments replies reply")
+_FURNITURE_WORDS = _COMMENT_WORDS | _names(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs consent cookie cookies"
+    " footer header masthead menu modal nav navbar navigation newsletter notice pagination popup"
+    " promo related share sidebar social sponsor sponsored subscribe topbar"
 )
-_FURNITURE_WORDS = _names(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent"
-    " cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice"
-    " pagination popup promo related replies reply share sidebar social sponsor sponsored"
-    " subscribe topbar"
+# Words that may follow those without changing what is named, as in `ad-slot` or `related-posts`.
+_FILLERS = _names(
+    "area articles bar block body bottom box buttons container content form icons inner item items"
+    " left links list main panel posts right section signup slot stories text thread top unit"
+    " widget wrap wrapper"
 )
 # A class such as `has-sidebar` or `tag-social` describes the content rather than naming furniture.
 _DESCRIPTIVE = _names("category has no tag with without")
@@ -41,83 +50,110 @@ _MAIN_NAME = re.compile(r"content|(main|article|post|entry|story)([-_]?(body|con
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
-# The closeness of the title to itself.
-TITLE = 2**31 - 1
-
 
-class Zone(IntEnum):
-    """How surely the markup says that an element is main text. The first three hold none."""
+class Doubt(IntEnum):
+    """Why an element may not be main text. A `SLIGHT` one is a name like `related-work`."""
 
-    FURNITURE = 0
-    ARTICLE_HEADER = 1
+    NONE = 0
+    SLIGHT = 1
     FORM = 2
-    UNMARKED = 3
-    MAIN = 4
-    ARTICLE = 5
+    HEADER = 3
+    FURNITURE = 4
+    COMMENTS = 5
+
+
+class Landmark(IntEnum):
+    """Why an element may be the main text: a name like `content`, or its tag or role."""
+
+    NONE = 0
+    NAMED = 1
+    ARTICLE = 2
+    MAIN = 3
+
+
+class Element(NamedTuple):
+    """An element that is not inline. `kind` hashes its tag, class and surrounding landmark."""
+
+    parent: int
+    tag: str
+    kind: int
+    doubt: int = Doubt.NONE.value
+    landmark: int = Landmark.NONE.value
 
 
 class Block(NamedTuple):
-    """A run of text. `kind` hashes its element's tag and class; `parent` numbers the one above.
+    """A run of text, decoded and with single spaces, and the number of its element.
 
-    `closeness` is the depth of the innermost element that holds both it and the page's title.
+    In an article, `before` and `after` count the blocks of its kind around it. A site's own notice
+    keeps its place among the paragraphs, which a quotation does not.
     """
 
     text: str
-    zone: int
-    kind: int
-    parent: int
+    element: int
     mostly_links: bool
-    closeness: int = 0
+    before: int = 0
+    after: int = 0
 
 
-class _Placed(NamedTuple):
-    block: Block
-    tag: str
-    # The depth of the innermost element that holds both this block and the one before.
-    shared_depth: int
-
+class Page(NamedTuple):
+    """Blocks and elements in page order. Element 0 is the page, and parents precede children."""
 
-class _Element(NamedTuple):
-    tag: str
-    zone: Zone
-    # The rest describe the nearest element, this one included, that is not inline.
-    block_tag: str
-    kind: int
-    number: int
-    parent: int
+    blocks: list[Block]
+    elements: list[Element]
 
 
-def _zone(tag: str, attributes: dict[str, str], around: Zone) -> Zone:
-    role = attributes.get("role")
-    invisible = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
-    if around == Zone.FURNITURE or invisible or role in _FURNITURE_ROLES:
-        return Zone.FURNITURE
-    if tag in _HEADINGS or tag in ("html", "body"):
-        return Zone.ARTICLE if around == Zone.ARTICLE_HEADER else around
-    if tag == "main" or role == "main":
-        return max(around, Zone.MAIN)
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    named = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-    hints = {word for words in named if not words & _DESCRIPTIVE for word in words}
-    if around >= Zone.MAIN and (tag == "header" or hints & _FURNITURE_WORDS == {"header"}):
-        return Zone.ARTICLE_HEADER if around == Zone.ARTICLE else around
-    if tag in _FURNITURE_TAGS or hints & _FURNITURE_WORDS:
-        return Zone.FURNITURE
-    if tag == "article" or attributes.get("itemprop") == "articleBody":
-        return Zone.ARTICLE
-    if around == Zone.UNMARKED and any(_MAIN_NAME.fullmatch(name.lower()) for name in names):
-        return Zone.MAIN
-    return Zone.FORM if tag == "form" else around
+class _Open(NamedTuple):
+    tag: str
+    # The nearest element, this one included, that is not inline.
+    element: int = 0
+    block_tag: str = ""
+    hidden: bool = False
+    inline_doubt: int = 0
+    landmark: int = 0
+    # Within an article's header: the element that its headings count to.
+    heading_parent: int | None = None
+
+
+def _doubt_of_name(name: str) -> Doubt:
+    words = [word.lower() for word in _NAME_WORD.findall(name) if word.lower() not in _FILLERS]
+    named = _FURNITURE_WORDS.intersection(words)
+    if not named or _DESCRIPTIVE.intersection(words):
+        return Doubt.NONE
+    if words[-1] not in named:
+        return Doubt.SLIGHT
+    if named & _COMMENT_WORDS:
+        return Doubt.COMMENTS
+    return Doubt.HEADER if named == {"header"} else Doubt.FURNITURE
+
+
+@lru_cache(maxsize=1 << 12)
+def _hints(tag: str, classes: str, anchor: str, role: str, itemprop: str) -> tuple[int, int]:
+    """An element's doubt and landmark."""
+    if tag in HEADINGS or tag in ("html", "body"):
+        return 0, 0
+    if "main" in (tag, role):
+        return 0, Landmark.MAIN.value
+    by_anchor = _doubt_of_name(anchor)
+    # A section's id is mostly made from its heading, whatever that is about.
+    if tag == "section" and by_anchor != Doubt.COMMENTS:
+        by_anchor = min(by_anchor, Doubt.SLIGHT)
+    by_tag = Doubt.FURNITURE * (tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES)
+    by_tag = {"form": Doubt.FORM, "header": Doubt.HEADER}.get(tag, by_tag)
+    doubt = int(max(by_anchor, by_tag, *map(_doubt_of_name, classes.split())))
+    if tag == "article" or itemprop == "articleBody":
+        return doubt, Landmark.ARTICLE.value
+    return doubt, int(any(map(_MAIN_NAME.fullmatch, f"{classes} {anchor}".lower().split())))
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[_Placed] = []
-        self._path = [_Element("", Zone.UNMARKED, "", 0, 0, 0)]
+        self.page = Page([], [Element(0, "", 0)])
+        self.in_articles: defaultdict[int, list[int]] = defaultdict(list)
+        self._path = [_Open("")]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._linked = self._elements = self._least_depth = 0
+        self._linked, self._least_doubt = 0, len(Doubt)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -127,19 +163,37 @@ class _BlockReader(HTMLParser):
             unclosed = self._path[-1].block_tag
             if unclosed == "p" or (unclosed == tag and tag in _ENDED_BY_SIBLING):
                 self.handle_endtag(unclosed)
-        if tag in _VOID:
-            return
-        around, attributes = self._path[-1], {name: value or "" for name, value in attrs}
-        # In a code listing, class names such as `comment` only choose colours.
-        zone = _zone(tag, {} if self._open["pre"] else attributes, around.zone)
+        if tag not in _VOID:
+            # In a code listing, class names such as `comment` only choose colours.
+            attributes = {} if self._open["pre"] else {name: value or "" for name, value in attrs}
+            self._path.append(self._enter(tag, attributes, self._path[-1]))
+            self._open[tag] += 1
+
+    def _enter(self, tag: str, attributes: dict[str, str], around: _Open) -> _Open:
+        if around.hidden or tag in _NO_TEXT_TAGS or (attributes and _is_hidden(attributes)):
+            return _Open(tag, around.element, around.block_tag if tag in _INLINE else tag, True)
+        names = [attributes.get(name, "") for name in ("class", "id", "role", "itemprop")]
+        doubt, landmark = _hints(tag, *names)
+        _, parent, block_tag, _, inline_doubt, within, heading_parent = around
         if tag in _INLINE:
-            self._path.append(around._replace(tag=tag, zone=zone))
-        else:
-            self._elements += 1
-            look = f"{'p' if tag in _PROSE else tag} {attributes.get('class', '')}"
-            kind = zlib.crc32(look.encode()) >> 1
-            self._path.append(_Element(tag, zone, tag, kind, self._elements, around.number))
-        self._open[tag] += 1
+            inline_doubt = max(doubt, inline_doubt)
+            return _Open(tag, parent, block_tag, False, inline_doubt, within, heading_parent)
+        if doubt == Doubt.HEADER and within == Landmark.ARTICLE:
+            heading_parent = parent if heading_parent is None else heading_parent
+        elif doubt == Doubt.HEADER and within:
+            doubt = Doubt.SLIGHT.value
+        elif doubt > Doubt.SLIGHT:
+            heading_parent = None
+        if tag in HEADINGS and heading_parent is not None:
+            parent = heading_parent
+        kind = zlib.crc32(f"{'p' if tag in _PROSE else tag} {within} {names[0]}".encode()) >> 1
+        number = self._add(Element(parent, tag, kind, doubt, landmark))
+        within = within if within == Landmark.ARTICLE else landmark or within
+        return _Open(tag, number, tag, False, inline_doubt, within, heading_parent)
+
+    def _add(self, element: Element) -> int:
+        self.page.elements.append(element)
+        return len(self.page.elements) - 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -149,48 +203,45 @@ class _BlockReader(HTMLParser):
             if self._path[-1].tag not in _INLINE:
                 self.end_block()
             self._open[self._path.pop().tag] -= 1
-        self._least_depth = min(self._least_depth, len(self._path))
 
     def handle_data(self, data: str) -> None:
-        if self._path[-1].zone >= Zone.UNMARKED:
+        if not self._path[-1].hidden:
             self._pieces.append(data)
-            self._linked += len(data.strip()) if self._open["a"] else 0
+            if length := len(data.strip()):
+                self._linked += length if self._open["a"] else 0
+                self._least_doubt = min(self._least_doubt, self._path[-1].inline_doubt)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip `<![...]>` as browsers do; the standard parser raises on unknown ones."""
         return self.parse_bogus_comment(i)
 
     def end_block(self) -> None:
-        """Close the block of the text read since the last one, if there is any."""
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            at = next(each for each in reversed(self._path) if each.zone >= Zone.UNMARKED)
-            mostly_links = 2 * self._linked > len(text)
-            block = Block(text, int(at.zone), at.kind, at.parent, mostly_links)
-            self.blocks.append(_Placed(block, at.block_tag, self._least_depth))
-            self._least_depth = len(self._path)
-        self._pieces, self._linked = [], 0
-
-
-def _closeness(blocks: list[_Placed]) -> list[int]:
-    """The title is the heading of the highest level, if it is the only one. Else all is 0."""
-    tags = [block.tag for block in blocks]
-    highest = min(_HEADINGS.intersection(tags), default=None)
-    if tags.count(highest) != 1:
-        return [0] * len(blocks)
-    title, depths = tags.index(highest), [block.shared_depth for block in blocks]
-    before = list(itertools.accumulate(depths[title:0:-1], min))
-    return [*reversed(before), TITLE, *itertools.accumulate(depths[title + 1 :], min)]
-
-
-def text_blocks(html: str) -> list[Block]:
-    """The blocks of the page's surest zone, in page order, decoded and with single spaces."""
+        """Close the text read since the last block. An inline doubt counts if it covers it all."""
+        if not self._pieces:
+            return
+        if text := " ".join("".join(self._pieces).split()):
+            element = self._path[-1].element
+            if self._least_doubt:
+                element = self._add(Element(element, "span", 0, self._least_doubt))
+            if self._path[-1].landmark == Landmark.ARTICLE:
+                self.in_articles[self.page.elements[element].kind].append(len(self.page.blocks))
+            self.page.blocks.append(Block(text, element, 2 * self._linked > len(text)))
+        self._pieces, self._linked, self._least_doubt = [], 0, len(Doubt)
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    by_style = _INVISIBLE.search(attributes.get("style", ""))
+    return bool("hidden" in attributes or by_style or attributes.get("role") in _NO_TEXT_ROLES)
+
+
+def parse_page(html: str) -> Page:
+    """The blocks and elements of a page, however broken its markup."""
     reader = _BlockReader()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    surest = max((placed.block.zone for placed in reader.blocks), default=None)
-    return [
-        placed.block._replace(closeness=closeness)
-        for placed, closeness in zip(reader.blocks, _closeness(reader.blocks))
-        if placed.block.zone == surest
-    ]
+    blocks = reader.page.blocks
+    for alike in reader.in_articles.values():
+        for before, number in enumerate(alike):
+            blocks[number] = Block(*blocks[number][:3], before, len(alike) - 1 - before)
+    return reader.page

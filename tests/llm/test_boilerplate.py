@@ -1,9 +1,13 @@
 """Main text survives; templates go, whether the markup or only their repetition betrays them."""
 
+import itertools
+from collections import Counter
+
 import pytest
 
 from holdfast.llm.boilerplate import MainTextExtractor
-from holdfast.llm.markup import text_blocks
+from holdfast.llm.markup import parse_page
+from holdfast.llm.unique_runs import Host, main_text
 from holdfast.operators.frames import small_table
 from tests.llm.corpora import edited, prose, with_clashing
 from tests.support import assert_rows
@@ -22,6 +26,17 @@ MARKED = {
     "<div>" * 20_000 + "deep": "deep",
     "": "",
 }
+# Layouts whose main text is {0} {1} {2}, although their markup suggests otherwise.
+MISLEADING = [
+    "<div class=content-sidebar-wrap><main><article>{0}<p>{1}<p>{2}</article></main>{furniture}",
+    "<article class='post comments-open'><h1>{0}</h1><p>{1}<p>{2}</article>{furniture}",
+    "<form id=aspnetForm><div id=content><p>{0}<p>{1}<p>{2}</div>{furniture}</form>",
+    "<main><p>{0}<p>{1}<p>{2}</main><article><h2>More</h2>{teaser}</article>{furniture}",
+    "<main><h1>{0}</h1><p>{1}<p>{2}<article><h2>More</h2>{teaser}</article></main>{furniture}",
+    "<article><p>{0} <span class=share-price>{1}</span> {2}</article>{furniture}",
+    "<article><p>{0}<section id=related-work><h2>{1}</h2><p>{2}</section></article>{furniture}",
+    "<header><article><h1>{0}</h1>{1} <b class=ad>{2}</b><p><b class=ad>{teaser}</b>{furniture}",
+]
 
 
 def sentence(seed, length=25):
@@ -45,7 +60,90 @@ def extract(spark, rows, **settings):
 
 @pytest.mark.parametrize("html", MARKED, ids=range(len(MARKED)))
 def test_marked_furniture_goes(html):
-    assert " ".join(block.text for block in text_blocks(html)) == MARKED[html]
+    page = parse_page(html)
+    words = [len(block.text.split()) for block in page.blocks]
+    assert main_text(page, words, [0] * len(words), Host(1, sum(words))) == MARKED[html]
+
+
+def test_misleading_markup_loses_no_article_on_hosts_of_one_page_or_many(spark):
+    rows, expected = [], []
+    for number, layout in enumerate(MISLEADING):
+        for n, host in enumerate(["alone", "brief", *["many"] * 6]):
+            seed, length = 1_000 * number + 10 * n, 3 if host == "brief" else 40
+            parts = [sentence(seed + part, length) for part in range(3)]
+            furniture = f"<div class=sidebar>{sentence(seed + 3)}</div><footer>{sentence(9)}"
+            html = layout.format(*parts, teaser=sentence(seed + 4, 2), furniture=furniture)
+            rows.append((seed, f"//{host}{number}", html))
+            expected.append((*rows[-1][:2], " ".join(parts)))
+    assert_rows(extract(spark, rows), expected)
+
+
+def test_repetition_overrules_a_name_and_backs_up_a_slight_one(spark):
+    rows, expected = [], []
+    for n in range(8):
+        story, same, now_and_then = sentence(100 + n, 60), sentence(1, 60), sentence(2 + n // 2)
+        for host, html, text in [
+            ("//classifieds", f"<div class=ad>{story}</div><div>{same}</div>", story),
+            ("//empty", f"<div class=ad>{same}</div><a href=x>next{n}</a>", ""),
+            ("//blog", f"<article>{story}<p class=share-this>{now_and_then}</article>", story),
+        ]:
+            rows.append((n, host, html))
+            expected.append((n, host, text))
+    assert_rows(extract(spark, rows), expected)
+    blind = extract(spark, rows, min_pages=10**9).collect()
+    assert set(map(tuple, blind)).isdisjoint(expected)
+
+
+def naive_repetition(rows, length=6):
+    def tokens(page):
+        for number, block in enumerate(page.blocks):
+            kind = page.elements[block.element].kind
+            yield None, ("open", kind)
+            yield from ((number, word) for word in block.text.split())
+            yield None, ("close", kind)
+
+    def substrings(page):
+        stream = [token for _, token in tokens(page)]
+        return [tuple(stream[at : at + length]) for at in range(len(stream) - length + 1)]
+
+    parsed = [(page_id, url, parse_page(html)) for page_id, url, html in rows]
+    for host in {url for _, url, _ in rows}:
+        pages = {page_id: page for page_id, url, page in parsed if url == host}
+        distinct = {tuple(block.text for block in page.blocks): page for page in pages.values()}
+        counts = Counter(each for page in distinct.values() for each in set(substrings(page)))
+        for page_id, page in pages.items():
+            owners, most = [owner for owner, _ in tokens(page)], max(2, 0.75 * len(distinct))
+            best, in_place = Counter(), set()
+            for at, count in enumerate(map(counts.get, substrings(page))):
+                best |= Counter(dict.fromkeys(range(at, at + length), count))
+                pairs = itertools.pairwise(owners[at : at + length])
+                in_place.update(*(pair for pair in pairs if None in pair and count >= most))
+            words, repeated, common = (
+                Counter(owner for at, owner in enumerate(owners) if best[at] >= least)
+                for least in (0, 2, most)
+            )
+            blocks = [
+                (block.text, words[n], repeated[n], common[n] * (n in in_place))
+                for n, block in enumerate(page.blocks)
+            ]
+            yield page_id, host, blocks
+
+
+@pytest.mark.parametrize("settings", [{"waves": 1}, {"part_bytes": 90_000}])
+def test_repeats_are_those_of_a_naive_count_per_host(spark, like_a_cluster, settings):
+    def page(seed):
+        blocks = (" ".join(prose(9 * seed + n, seed % 7 * 4 + n, vocabulary=4)) for n in range(3))
+        return f"<div>{sentence(seed % 4 // 3, 5)}</div><p>" + "<p>".join(blocks)
+
+    rows = [(n, f"//{'aaabbc'[n % 6]}", page(n if n % 5 else 1)) for n in range(120)]
+    pages = small_table(spark, rows, "page_id long, url string, html string").repartition(3)
+    assert_rows(MainTextExtractor(**settings).repetition(pages), naive_repetition(rows))
+
+
+def test_a_crowd_of_copies_is_spread_over_the_lanes(spark, like_a_cluster):
+    pages = small_table(spark, [(1, "//a", "same")] * 600, "page_id long, url string, html string")
+    dealt = MainTextExtractor(part_bytes=100_000)._by_host(pages)
+    assert max(Counter(dealt.selectExpr("spark_partition_id()").collect()).values()) < 200
 
 
 @pytest.mark.parametrize("settings", [{}, {"part_bytes": 400_000}])
@@ -89,11 +187,13 @@ def test_unique_text_away_from_the_title_goes(spark):
     assert_rows(extract(spark, rows), expected)
 
 
-def test_in_an_article_only_what_nearly_all_pages_have_goes(spark):
+def test_in_an_article_only_what_nearly_all_pages_have_goes_on_hosts_of_any_size(spark):
     bodies = [[sentence(n + 10, 60), *[sentence(1)] * (n % 2)] for n in range(10)]
     versions = [[sentence(3, 60), sentence(n + 30, 5)] for n in range(10)]
+    hosts = [(f"//a{size}", bodies[:size], sentence(2)) for size in range(2, 11)]
+    hosts += [(f"//b{size}", versions[:size], "") for size in range(2, 11)]
     rows, expected = [], []
-    for host, pages, plea in [("//a", bodies, sentence(2)), ("//b", versions, "")]:
+    for host, pages, plea in hosts:
         for n, paragraphs in enumerate(pages):
             rows.append((n, host, f"<article><p>{'<p>'.join(paragraphs)}<p>{plea}</article>"))
             expected.append((n, host, " ".join(paragraphs)))

@@ -87,6 +87,8 @@ def test_repeats_find_the_article_when_the_markup_names_nothing(spark, sample_di
     articles = {row.page_id: article_of(row.html) for row in pages.collect()}
     assert all(article in texts[page_id] for page_id, article in articles.items())
     assert len(texts.items() & articles.items()) >= 0.95 * len(articles)
+    blind = MainTextExtractor(min_pages=10**9).extract(bare)["page_id", "text"].collect()
+    assert len(dict(blind).items() - articles.items()) > len(texts.items() - articles.items())
 
 
 def test_toxicity_is_found_in_documents_whose_labels_were_held_out(spark, sample_dir):
