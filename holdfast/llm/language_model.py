@@ -1,275 +1,340 @@
 """Scoring texts with a hashed maximum-entropy language model (after Mikolov et al., 2011).
 
 Features are hashed from whole tokens, and every token of the training texts is an output of its
-own. The commonest, the head, are outputs of one broadcast model. The rest of the vocabulary need
-not fit any machine: it is dealt by fingerprint into tail classes. The broadcast model predicts the
-class, and a model of that class predicts the token from the same features. Each tail class has one
-more output, with a count of 0, for unseen tokens.
+own. Tokens are dealt by fingerprint into classes; a very common one is a class by itself. The root
+of the model predicts the class. It has a fixed size and is broadcast. The choice within each class
+is a shard of a weight table, which grows with the corpus and stays in the shared folder.
 
-The broadcast model learns in one pass over all documents, in several synchronised steps. In each,
-every task takes gradient steps on its partition from the same weights, and Spark averages the
-changes. A tail class learns from all occurrences of its tokens, in the task that scores it.
+The model learns in one pass, in steps over ever larger shares of the documents. In a step, tasks
+tally the root's gradient where the texts lie and send each token, with its context, to its shard,
+which tallies its own. Spark sums the tallies and moves all weights by the same rule. So the model
+is the same, up to rounding, however the documents are partitioned.
 
 Tokens are the runs without ASCII white space, with A-Z lower-cased, and one end mark; a null text
-is just the end mark. They are told apart by a 64-bit fingerprint. Rows without a `doc_id` take no
-part, and rows that share one are a single document with the greatest of their texts. Other columns
-are ignored. Empty tables work: a model without training texts knows no token.
+is just the end mark, and a very long one is scored whole. They are told apart by a 64-bit
+fingerprint, which also orders those with tied counts. Rows without a `doc_id` take no part, and
+rows that share one are a single document with the greatest of their texts. Other columns are
+ignored. Empty tables work: a model without training texts knows no token.
 """
 
 import functools
+import itertools
 import math
+import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import find, list_array, offsets_of, runs, segment_sums, stable_order
-from holdfast.llm.batches import Columns, bounded, map_cogroups, map_stream
-from holdfast.llm.maxent import FEATURES, WIDTH, MaxEnt, contexts_of
-from holdfast.llm.parcels import PARCELS, RecordShuffle, make_records, pack
-from holdfast.llm.tables import id_and_text, one_row_per_id, releasing_shuffles, settle, total
+from holdfast.llm import weight_table
+from holdfast.llm.arrays import mix, offsets_of, runs, segment_sums
+from holdfast.llm.batches import Columns, bounded, map_groups, map_stream
+from holdfast.llm.maxent import FEATURES, WIDTH, ClassTree, MaxEnt, contexts_of
+from holdfast.llm.parcels import PARCELS, RecordShuffle, make_records
+from holdfast.llm.tables import id_and_text, one_row_per_id, settle, total
+from holdfast.llm.weight_table import BLOCKS, DESCRIPTION, WORK
 from holdfast.llm.words import split_words
+from holdfast.scratch import release
 
 SMOOTHING = 0.5
+ROOT = -1
+# Rows per feature. The root's weights take 8 MB, and those of a shard at most 64 MB.
+_ROOT_ROWS, _LEAST_ROWS, _MOST_ROWS = 1 << 15, 1 << 8, 1 << 18
+_TOKENS_PER_ROW = 128
+_MOST_CLASS_MEMBERS = 1 << 18
+
 _END = 0
 _COUNTED_AT_ONCE = 1 << 22
-_CHANGES_AT_ONCE = 1 << 17
-_TAIL_TOKENS_AT_ONCE = 200_000
-_CHANGE = np.dtype([("row", "i4"), ("uses", "f4"), ("delta", "f2", WIDTH)])
-_CONTEXTS = [f"context_{number}" for number in range(len(FEATURES))]
-_OCCURRENCE = "tail_class int, token long, " + ", ".join(f"{name} int" for name in _CONTEXTS)
+_RECORDS_AT_ONCE = 1 << 18
+# A task's tally of the root is worth shuffling only if it stands for this many tokens.
+_TOKENS_PER_TALLY = 1 << 22
+_SUM = np.dtype(
+    [("doc_id", "i8"), ("tokens", "u4"), ("known", "u4"), ("base", "f8"), ("log", "f8")]
+)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Token fingerprints and the texts' offsets."""
     words = split_words(texts, lower=True)
     keys = words.fingerprints().view(np.int64)
     return np.insert(keys, words.offsets[1:], _END), offsets_of(words.counts + 1)
 
 
-def _outputs(tokens: np.ndarray, head: pd.Index, tail_classes: int) -> np.ndarray:
-    """What the broadcast model predicts: a place in the head or, after those, a tail class."""
-    outputs = head.get_indexer(tokens)
-    in_tail = outputs < 0
-    outputs[in_tail] = len(head) + tokens[in_tail] % tail_classes
-    return outputs
+@dataclass(frozen=True)
+class Lexicon:
+    """The outputs of the root or of a class: its `tokens`, and after them some for all others.
+
+    The others are the classes for the root, and one output for unseen tokens in a class.
+    """
+
+    tokens: np.ndarray
+    counts: np.ndarray
+    others: int
+    tree: ClassTree
+
+    @classmethod
+    def of(cls, counted: pa.Table, other_masses: np.ndarray) -> "Lexicon":
+        """From each `token`'s count `n`."""
+        tokens, counts = (counted.sort_by("token")[name].to_numpy() for name in ("token", "n"))
+        tree = ClassTree.of(np.append(counts + SMOOTHING, other_masses))
+        return cls(tokens, counts, len(other_masses), tree)
 
+    @functools.cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.tokens)
 
-def _occurrences(tokens: np.ndarray, contexts: np.ndarray, tail_classes: int) -> Columns:
-    named = dict(zip(_CONTEXTS, contexts.astype(np.int32, order="C")))
-    return {"tail_class": (tokens % tail_classes).astype(np.int32), "token": tokens} | named
+    @functools.cached_property
+    def log_counts(self) -> np.ndarray:
+        """For each output, the log10 of the token's smoothed count; 0 for the others."""
+        return np.pad(np.log10(self.counts + SMOOTHING), (0, self.others))
 
+    def outputs(self, tokens: np.ndarray) -> np.ndarray:
+        """The output that stands for each token."""
+        places = self._index.get_indexer(tokens)
+        return np.where(places < 0, len(self.tokens) + tokens % self.others, places)
+
+
+@dataclass(frozen=True)
+class Root:
+    """All that tasks get by broadcast: the root, and the rows per feature of a class's shard."""
+
+    lexicon: Lexicon
+    maxent: MaxEnt
+    class_rows: int
 
-def _rows_for(n_tokens: int) -> int:
-    """Rows of weights per feature. Contexts recur, so the table grows more slowly than the text."""
-    return max(1 << 15, 16 * math.isqrt(n_tokens))
+    def occurrence(self, scored: bool) -> np.dtype:
+        """What a token's shard needs to know of it."""
+        contexts = "contexts", np.min_scalar_type(self.class_rows - 1), len(FEATURES)
+        return np.dtype([("token", "i8"), contexts, *[("doc_id", "i8")] * scored])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model: the `head` of the token counts, its weights, and the `tail`'s occurrences."""
+    """A fitted model. `lexicons` and `weights` are tables with a shard for each class."""
 
-    vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
-    head: pa.Table
-    maxent: MaxEnt
-    tail_classes: int
-    tail: DataFrame
+    root: Root
+    lexicons: DataFrame
+    weights: DataFrame
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, waves: int = 3) -> DataFrame:
         """Per document: `n_tokens`, `n_known`, and two log10 probabilities of the whole text.
 
-        `score` is the model's. `base_score` is that of the smoothed unigram counts alone.
+        `score` is the model's. `base_score` is that of the smoothed unigram counts alone. The
+        documents visit the shards in `waves`, so that only a share of the tokens is on disk.
         """
-        parts = (self.head, self.maxent, self.tail_classes)
-        score = functools.partial(_score, docs.sparkSession.sparkContext.broadcast(parts))
-        columns = "doc_id long, n_tokens long, by_model double, by_count double"
-        columns += f", rest array<struct<{_OCCURRENCE}>>"
-        scored = settle(map_stream(one_row_per_id(id_and_text(docs)), score, columns))
-        in_tail = self._tail_scores(scored.select("doc_id", F.inline("rest")))
-        by_counts = F.expr("by_count + coalesce(by_tail_count, 0)")
+        spark, docs = docs.sparkSession, one_row_per_id(id_and_text(docs))
+        root = spark.sparkContext.broadcast(self.root)
+        # Prose has a token outside the root for every eight bytes or so. This only sizes the tasks.
+        records = total(docs, F.octet_length("text")) // 8 // waves
+        by_document = RecordShuffle(spark, _SUM, records)
+
+        def score_wave(wave: int) -> DataFrame:
+            share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
+            sent = map_stream(share, functools.partial(_score_root, root), BLOCKS)
+            in_classes = functools.partial(_score_classes, root, by_document)
+            sums = map_stream(self._meet(sent, records), in_classes, PARCELS)
+            columns = "doc_id long, tokens long, known long, base double, log double"
+            return settle(by_document.reduce(sums, _by_document, columns))
+
+        sums = functools.reduce(DataFrame.union, map(score_wave, range(waves)))
         log_total = math.log10(self.n_tokens + SMOOTHING * (self.n_distinct + 1))
-        summary = scored.withColumn("rest", F.size("rest"))
-        return summary.join(in_tail, "doc_id", "left").select(
+        unseen = (F.col("tokens") - F.col("known")) * math.log10(SMOOTHING)
+        return sums.select(
             "doc_id",
-            "n_tokens",
-            F.expr("n_tokens - rest + coalesce(n_found, 0)").alias("n_known"),
-            (by_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            F.expr("by_model + coalesce(by_tail_model, 0)").alias("score"),
+            F.col("tokens").alias("n_tokens"),
+            F.col("known").alias("n_known"),
+            (F.col("base") + unseen - F.col("tokens") * log_total).alias("base_score"),
+            (F.col("log") / math.log(10)).alias("score"),
         )
 
-    def _tail_scores(self, wanted: DataFrame) -> DataFrame:
-        """Sum the choices within tail classes by document. A busy class takes several lanes."""
-        needed = F.ceil(F.count("*") / _TAIL_TOKENS_AT_ONCE).alias("lanes")
-        lanes = F.broadcast(wanted.groupBy("tail_class").agg(needed))
-        one, each = F.expr("pmod(xxhash64(doc_id), lanes)"), F.expr("explode(sequence(1, lanes))")
-        wanted = wanted.join(lanes, "tail_class").withColumn("lane", one + 1).drop("lanes")
-        seen = self.tail.join(lanes, "tail_class").withColumn("lane", each).drop("lanes")
-        columns = "doc_id long, n_found long, by_tail_count double, by_tail_model double"
-        scores = map_cogroups(wanted, seen, ["tail_class", "lane"], _score_tail_class, columns)
-        return scores.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in scores.columns[1:]))
-
-
-def fit_language_model(
-    docs: DataFrame,
-    *,
-    steps: int = 3,
-    rows_per_feature: int | None = None,
-    head_size: int = 1 << 19,
-) -> LanguageModel:
-    """Learn from every token of the documents, averaging the tasks' weights `steps` times.
-
-    Each feature hashes into `rows_per_feature` rows of broadcast weights, by default the more the
-    longer the corpus. At most `head_size` tokens are broadcast. The weights depend a little on how
-    the documents are partitioned.
+    def stepped(self, docs: DataFrame, n_tokens: int) -> "LanguageModel":
+        """The model after one step on the summed gradient of documents with about `n_tokens`."""
+        context = docs.sparkSession.sparkContext
+        root = context.broadcast(self.root)
+        docs = docs.coalesce(max(n_tokens // _TOKENS_PER_TALLY, context.defaultParallelism))
+        met = self._meet(map_stream(docs, functools.partial(_tally_root, root), BLOCKS), n_tokens)
+        counts = map_stream(met, functools.partial(_tally_classes, root), BLOCKS)
+        weights = settle(weight_table.stepped(self.weights, counts))
+        root.unpersist()
+        maxent = MaxEnt(self.root.lexicon.tree, _ROOT_ROWS)
+        for _, block, data in weights.where(F.col("shard") == ROOT).collect():
+            weight_table.load_block(maxent.weights, block, data)
+        return replace(self, root=replace(self.root, maxent=maxent), weights=weights)
+
+    def _meet(self, sent: DataFrame, records: int) -> DataFrame:
+        stored = self.lexicons.union(self.weights.where(F.col("shard") != ROOT))
+        return weight_table.meet(stored, sent, self.root.lexicon.others, records)
+
+
+def fit_language_model(docs: DataFrame, *, steps: int = 3, classes: int = 256) -> LanguageModel:
+    """Learn from every token of the documents, in `steps` that each see twice as many as the last.
+
+    There are more than so many `classes` only if their tokens would not fit a task. A token that
+    would fill a sixteenth of a class is a class by itself.
     """
     docs = one_row_per_id(id_and_text(docs))
     counted = map_stream(docs, _count, "token long, n long")
     vocabulary = settle(counted.groupBy("token").agg(F.sum("n").alias("n")))
-    head, n_tokens = _head(vocabulary, head_size), total(vocabulary, "n")
-    tokens, counts = (column.to_numpy() for column in head.columns)
-    n_tail = n_tokens - int(counts.sum())
-    tail_classes = max(WIDTH, math.ceil(n_tail / _TAIL_TOKENS_AT_ONCE))
-
-    by_class = vocabulary.groupBy(F.pmod("token", F.lit(tail_classes)))
-    totals = by_class.agg(F.sum("n"), F.count("*")).collect()
-    numbers, sizes, distinct = np.array(totals, np.int64).reshape(-1, 3).T
-    masses = np.full(tail_classes, SMOOTHING)
-    masses[numbers] += sizes + SMOOTHING * distinct
-    np.subtract.at(masses, tokens % tail_classes, counts + SMOOTHING)
-
-    rows = rows_per_feature or _rows_for(n_tokens)
-    maxent = MaxEnt.unigram(np.append(counts + SMOOTHING, masses), rows)
-    listed = docs.sparkSession.sparkContext.broadcast(tokens)
+    n_distinct, n_tokens = vocabulary.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
+    classes = max(classes, n_distinct // _MOST_CLASS_MEMBERS)
+    is_common = F.col("n") * WIDTH * classes >= n_tokens
+    members = vocabulary.where(~is_common).withColumn("shard", F.pmod("token", F.lit(classes)))
+    lexicons = settle(map_groups(members, ["shard"], _describe_class, BLOCKS))
+    masses = np.full(classes, SMOOTHING)
+    for shard, mass in members.groupBy("shard").agg(F.sum(F.col("n") + SMOOTHING)).collect():
+        masses[shard] += mass
+    lexicon = Lexicon.of(vocabulary.where(is_common).toArrow(), masses)
+    release(vocabulary)
+
+    rows = min(max(n_tokens // classes // _TOKENS_PER_ROW, _LEAST_ROWS), _MOST_ROWS)
+    rows = max(rows, _ROOT_ROWS // classes)
+    root = Root(lexicon, MaxEnt(lexicon.tree, _ROOT_ROWS), 1 << rows.bit_length() - 1)
+    model = LanguageModel(n_tokens, n_distinct, root, lexicons, lexicons.limit(0))
+    lots = 2**steps - 1
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(lots)) + 1
     for step in range(steps):
-        share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step)
-        maxent = _train(share, maxent, listed, tail_classes)
-    rest = functools.partial(_tail, listed, tail_classes)
-    columns = f"doc_id long, place int, {_OCCURRENCE}"
-    tail = settle(map_stream(docs.where(F.lit(n_tail > 0)), rest, columns))
-    n_distinct = int(distinct.sum())
-    return LanguageModel(vocabulary, n_tokens, n_distinct, head, maxent, tail_classes, tail)
+        share, before = docs.where(F.shiftright(lot, step) == 1), model
+        model = model.stepped(share, (n_tokens << step) // lots)
+        release(before.weights)
+    return model
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    def counted(tokens: list[np.ndarray]) -> Columns:
-        return dict(zip(("token", "n"), np.unique(np.concatenate(tokens), return_counts=True)))
-
-    held: list[np.ndarray] = []
+    texts = (tokens_of(batch["text"])[0] for batch in bounded(batches, "text"))
+    for tokens in _gathered(texts, _COUNTED_AT_ONCE):
+        numbers, distinct = pd.factorize(tokens)
+        yield {"token": distinct, "n": np.bincount(numbers)}
+
+
+def _gathered(arrays: Iterator[np.ndarray], size: int = _RECORDS_AT_ONCE) -> Iterator[np.ndarray]:
+    """The same elements in arrays of about this size."""
+    held, count = [], 0
+    for array in arrays:
+        held.append(array.view(np.uint8))
+        if (count := count + len(array)) >= size:
+            yield np.concatenate(held).view(array.dtype)
+            held, count = [], 0
+    if count:
+        yield np.concatenate(held).view(array.dtype)
+
+
+def _class_lexicon(members: pa.Table) -> Lexicon:
+    return Lexicon.of(members, np.array([SMOOTHING]))
+
+
+def _describe_class(members: pa.Table) -> Columns:
+    data = pickle.dumps(_class_lexicon(members))
+    return {"shard": [members["shard"][0].as_py()], "block": [DESCRIPTION], "data": [data]}
+
+
+def _open_shard(
+    root: Root, blocks: Iterator[tuple[int, bytes]], scored: bool
+) -> tuple[Lexicon, MaxEnt, Iterator[np.ndarray]]:
+    """A class's part of the model from the head of a lane, and the occurrences that follow."""
+    block, data = next(blocks)
+    if block == DESCRIPTION:
+        lexicon, (block, data) = pickle.loads(data), next(blocks, (WORK, b""))
+    else:
+        lexicon = _class_lexicon(pa.table(dict.fromkeys(("token", "n"), np.zeros(0, np.int64))))
+    maxent, kind = MaxEnt(lexicon.tree, root.class_rows), root.occurrence(scored)
+    while block != WORK:
+        weight_table.load_block(maxent.weights, block, data)
+        block, data = next(blocks, (WORK, b""))
+    parcels = itertools.chain([data], map(itemgetter(1), blocks))
+    return lexicon, maxent, _gathered(np.frombuffer(parcel, kind) for parcel in parcels)
+
+
+def _to_classes(root: Root, outputs: np.ndarray, **fields: np.ndarray) -> Columns:
+    """Send the tokens that the root does not name to their classes."""
+    classes = outputs - len(root.lexicon.tokens)
+    sent = np.flatnonzero(classes >= 0)
+    chosen = {name: values.take(sent, axis=-1).T for name, values in fields.items()}
+    records = make_records(root.occurrence("doc_id" in fields), **chosen)
+    return weight_table.as_work(records, classes[sent])
+
+
+def _tally_root(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    root = shared.value
+    counts = root.maxent.no_counts()
     for batch in bounded(batches, "text"):
-        held.append(_tokens(batch["text"])[0])
-        if sum(map(len, held)) >= _COUNTED_AT_ONCE:
-            yield counted(held)
-            held = []
-    if held:
-        yield counted(held)
-
-
-def _head(vocabulary: DataFrame, size: int) -> pa.Table:
-    """At most `size` of the commonest tokens, commonest first, without sorting the vocabulary."""
-    octave = F.floor(F.log2("n"))
-    sizes = sorted(vocabulary.groupBy(octave).count().collect(), reverse=True)
-    fitting = np.searchsorted(np.cumsum([count for _, count in sizes]), size, "right")
-    head = vocabulary.where(octave.isin([number for number, _ in sizes[:fitting]]))
-    return head.toArrow().sort_by([("n", "descending"), ("token", "ascending")])
-
-
-def _train(docs: DataFrame, start: MaxEnt, head: Broadcast, tail_classes: int) -> MaxEnt:
-    """One synchronised step: each row moves by the mean of its changes, weighted by their uses."""
-    trainers = docs.rdd.getNumPartitions()
-    by_row = RecordShuffle(docs.sparkSession, _CHANGE, trainers * len(start.weights))
-    shared = docs.sparkSession.sparkContext.broadcast(start)
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        before, listed = shared.value, pd.Index(head.value)
-        model = before.copy()
-        for batch in bounded(batches, "text"):
-            tokens, offsets = _tokens(batch["text"])
-            model.learn(_outputs(tokens, listed, tail_classes), contexts_of(tokens, offsets))
-        uses = model.uses - before.uses
-        used = np.flatnonzero(uses)
-        for start in range(0, len(used), _CHANGES_AT_ONCE):
-            rows = used[start : start + _CHANGES_AT_ONCE]
-            delta = model.weights[rows] - before.weights[rows]
-            yield by_row.send(make_records(_CHANGE, row=rows, uses=uses[rows], delta=delta), rows)
-
-    changes = map_stream(docs, learn, PARCELS)
-    with releasing_shuffles(docs.sparkSession):
-        parcels = by_row.reduce(changes, _average, PARCELS).collect()
-    shared.unpersist()
-    mean = np.frombuffer(b"".join(parcel.records for parcel in parcels), _CHANGE)
-    model = start.copy()
-    model.weights[mean["row"]] += mean["delta"]
-    model.uses[mean["row"]] += mean["uses"]
-    return model
-
-
-def _average(changes: np.ndarray) -> Columns:
-    changes = changes.take(stable_order(changes["row"]))
-    heads, trainers = runs(changes["row"])
-    uses = np.add.reduceat(changes["uses"], heads)
-    delta = np.add.reduceat(changes["delta"] * changes["uses"][:, None], heads) / uses[:, None]
-    mean = make_records(_CHANGE, row=changes["row"][heads], uses=uses / trainers, delta=delta)
-    return pack(mean, np.zeros_like(heads))
+        tokens, offsets = tokens_of(batch["text"])
+        outputs, contexts = root.lexicon.outputs(tokens), contexts_of(tokens, offsets)
+        root.maxent.tally(outputs, contexts, counts)
+        yield _to_classes(root, outputs, token=tokens, contexts=contexts)
+    if counts.any():
+        yield weight_table.as_blocks(counts, ROOT)
+
+
+def _tally_classes(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Tally each lane of a class. The root's tallies, which travel along, are summed on the way."""
+    for shard, blocks in weight_table.by_lane(batches):
+        if shard == ROOT:
+            for block, tallies in itertools.groupby(blocks, itemgetter(0)):
+                counts = weight_table.summed(map(itemgetter(1), tallies))
+                yield {"shard": [ROOT], "block": [block], "data": [counts.tobytes()]}
+            continue
+        lexicon, maxent, occurrences = _open_shard(shared.value, blocks, scored=False)
+        counts = maxent.no_counts()
+        for seen in occurrences:
+            maxent.tally(lexicon.outputs(seen["token"].copy()), seen["contexts"].T.copy(), counts)
+        if counts.any():
+            yield weight_table.as_blocks(counts, shard)
+
+
+def _score_root(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    root = shared.value
+    for batch in bounded(batches, "text"):
+        tokens, offsets = tokens_of(batch["text"])
+        outputs, contexts = root.lexicon.outputs(tokens), contexts_of(tokens, offsets)
+        sums = make_records(
+            _SUM,
+            doc_id=batch["doc_id"].to_numpy(),
+            tokens=np.diff(offsets),
+            known=segment_sums(outputs < len(root.lexicon.tokens), offsets),
+            base=segment_sums(root.lexicon.log_counts[outputs], offsets),
+            log=segment_sums(root.maxent.log_probabilities(outputs, contexts), offsets),
+        )
+        sender = TaskContext.get().partitionId()
+        yield {"shard": [ROOT], "block": [sender], "data": [sums.tobytes()]}
+        doc_ids = np.repeat(sums["doc_id"], sums["tokens"])
+        yield _to_classes(root, outputs, token=tokens, contexts=contexts, doc_id=doc_ids)
 
 
-def _tail(
-    head: Broadcast, tail_classes: int, batches: Iterator[pa.RecordBatch]
+def _score_classes(
+    shared: Broadcast, by_document: RecordShuffle, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    """Every occurrence of a token outside the head, with its context."""
-    listed = pd.Index(head.value)
-    for batch in bounded(batches, "text"):
-        tokens, offsets = _tokens(batch["text"])
-        rest = np.flatnonzero(listed.get_indexer(tokens) < 0)
-        texts = np.searchsorted(offsets, rest, "right") - 1
-        where = {"doc_id": batch["doc_id"].take(texts), "place": rest - offsets[texts]}
-        contexts = contexts_of(tokens, offsets)
-        yield where | _occurrences(tokens[rest], contexts[:, rest], tail_classes)
-
-
-def _score(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Sum what each text's tokens get from the broadcast model and counts; list the tail's."""
-    head, maxent, tail_classes = model.value
-    listed = pd.Index(head["token"].to_numpy())
-    log_counts = np.append(np.log10(head["n"].to_numpy() + SMOOTHING), np.zeros(tail_classes))
-    for batch in bounded(batches, "text"):
-        tokens, offsets = _tokens(batch["text"])
-        outputs, contexts = _outputs(tokens, listed, tail_classes), contexts_of(tokens, offsets)
-        by_model = maxent.log_probabilities(outputs, contexts) / math.log(10)
-        in_tail = outputs >= len(listed)
-        rest = pa.record_batch(_occurrences(tokens[in_tail], contexts[:, in_tail], tail_classes))
-        yield {
-            "doc_id": batch["doc_id"],
-            "n_tokens": np.diff(offsets),
-            "by_model": segment_sums(by_model, offsets),
-            "by_count": segment_sums(log_counts[outputs], offsets),
-            "rest": list_array(offsets_of(segment_sums(in_tail, offsets)), rest.to_struct_array()),
-        }
-
-
-def _score_tail_class(wanted: pa.Table, seen: pa.Table) -> Columns:
-    """Learn the choice among one class's tokens from `seen`, and sum its scores of `wanted`."""
-
-    def contexts(occurrences: pa.Table) -> np.ndarray:
-        return np.array([occurrences[name].to_numpy() for name in _CONTEXTS]).astype(np.uint32)
-
-    seen = seen.sort_by([("doc_id", "ascending"), ("place", "ascending")])
-    members, outputs, counts = np.unique(seen["token"], return_inverse=True, return_counts=True)
-    masses = np.append(0, counts) + SMOOTHING
-    maxent = MaxEnt.unigram(masses, _rows_for(len(seen)))
-    maxent.learn(1 + outputs, contexts(seen))
-    outputs = 1 + find(members, wanted["token"].to_numpy())
-    by_model = maxent.log_probabilities(outputs, contexts(wanted)) / math.log(10)
-    doc_ids, texts = np.unique(wanted["doc_id"], return_inverse=True)
-    return {
-        "doc_id": doc_ids,
-        "n_found": np.bincount(texts[outputs > 0], minlength=len(doc_ids)),
-        "by_tail_count": np.bincount(texts, np.log10(masses)[outputs]),
-        "by_tail_model": np.bincount(texts, by_model),
-    }
+    """Send each document what its tokens score in these lanes, and the root's sums along."""
+
+    def scores() -> Iterator[np.ndarray]:
+        for shard, blocks in weight_table.by_lane(batches):
+            if shard == ROOT:
+                yield from (np.frombuffer(data, _SUM) for _, data in blocks)
+                continue
+            lexicon, maxent, occurrences = _open_shard(shared.value, blocks, scored=True)
+            for seen in occurrences:
+                outputs = lexicon.outputs(seen["token"].copy())
+                heads, sizes = runs(seen["doc_id"])
+                amounts = {
+                    "known": outputs < len(lexicon.tokens),
+                    "base": lexicon.log_counts[outputs],
+                    "log": maxent.log_probabilities(outputs, seen["contexts"].T.copy()),
+                }
+                sums = {name: segment_sums(n, offsets_of(sizes)) for name, n in amounts.items()}
+                yield make_records(_SUM, doc_id=seen["doc_id"][heads], **sums)
+
+    for sums in map(_by_document, _gathered(scores())):
+        yield by_document.send(make_records(_SUM, **sums), mix(sums["doc_id"]))
+
+
+def _by_document(sums: np.ndarray) -> Columns:
+    documents, doc_ids = pd.factorize(sums["doc_id"].copy())
+    totals = (np.bincount(documents, sums[name]).astype(_SUM[name]) for name in _SUM.names[1:])
+    return dict(zip(_SUM.names, [doc_ids, *totals]))

@@ -3,10 +3,13 @@
 The outputs, however many, are the leaves of a Huffman tree of classes, so predicting one takes a
 few small softmaxes instead of one large. Each feature of the history hashes to a row of weights
 for the choice within each class.
+
+The gradient of the likelihood is the observed less the expected count of each weight. Both counts
+are sums over tokens, so tasks can tally them apart and the step does not depend on who saw what.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -17,9 +20,9 @@ WIDTH = 16
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _BEFORE_TEXT = 2**64 - 1
-_TOKENS_PER_STEP = 2048
-# A row's learning rate is _RATE / (_PRIOR_USES + its uses so far).
-_RATE, _PRIOR_USES = 5.0, 60.0
+_TOKENS_AT_ONCE = 2048
+# All features move at once, so each takes only a part of its step. The prior damps rare counts.
+_RATE, _PRIOR = 0.4, 2.0
 
 
 def contexts_of(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -57,77 +60,89 @@ def _class_tree(masses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mass[members], seats
 
 
+def gradient_step(counts: np.ndarray) -> np.ndarray:
+    """What to add to the weights, given their observed and expected counts.
+
+    It is the gradient divided by the counts' logarithmic mean, as in iterative scaling, which
+    suits a weight with a million uses as well as one with ten.
+    """
+    observed, expected = counts + _PRIOR
+    return _RATE * np.log(observed / expected)
+
+
 @dataclass(frozen=True)
-class MaxEnt:
-    """Row c of `bias` holds the unigram log odds of class c's members; class 0 is the root.
+class ClassTree:
+    """Row c of `bias` holds the unigram log odds of class c's members; class 0 is the top.
 
     `seats` places every class, and then every output: member m of class c sits at c * WIDTH + m.
     """
 
     bias: np.ndarray
     seats: np.ndarray
-    weights: np.ndarray
-    uses: np.ndarray
 
     @classmethod
-    def unigram(cls, masses: np.ndarray, rows_per_feature: int) -> "MaxEnt":
-        """The model that predicts each output in proportion to its mass, whatever came before."""
+    def of(cls, masses: np.ndarray) -> "ClassTree":
+        """The tree that predicts each output in proportion to its mass."""
         choices, seats = _class_tree(masses)
         choices += 1e-12
-        bias = np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
-        rows = len(FEATURES) * rows_per_feature + len(bias)
-        return cls(bias, seats, np.zeros((rows, WIDTH), np.float32), np.zeros(rows))
+        bias = np.log(choices / choices.sum(axis=1, keepdims=True))
+        return cls(bias.astype(np.float32), seats.astype(np.int32))
 
-    def copy(self) -> "MaxEnt":
-        """A model that can learn without changing this one."""
-        return replace(self, weights=self.weights.copy(), uses=self.uses.copy())
+    def paths(self, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All choices between these outputs and the top: whose they are, and the seats chosen."""
+        owners, seats = [np.arange(len(outputs))], [self.seats[len(self.bias) + outputs]]
+        while len(deeper := np.flatnonzero(seats[-1] >= WIDTH)):
+            owners.append(owners[-1][deeper])
+            seats.append(self.seats.take(seats[-1][deeper] // WIDTH))
+        return np.concatenate(owners), np.concatenate(seats, dtype=np.int64)
+
+
+class MaxEnt:
+    """A class tree with `rows` rows of weights per feature, a power of two. They start at zero."""
+
+    def __init__(self, tree: ClassTree, rows: int) -> None:
+        self.tree, self.rows = tree, rows
+        self.weights = np.zeros((len(FEATURES) * rows + len(tree.bias), WIDTH), np.float32)
 
     def log_probabilities(self, outputs: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """The natural logarithm of each output's chance in its context."""
         logs = [
-            np.bincount(owners, np.log(odds.ravel()[picks] / totals.astype(np.float64)))
-            for owners, _, odds, totals, picks in self._steps(outputs, contexts)
+            np.bincount(owners, np.log(odds.ravel()[picks] / totals))
+            for owners, _, odds, totals, picks in self._choices(outputs, contexts)
         ]
         return np.concatenate(logs)
 
-    def learn(self, outputs: np.ndarray, contexts: np.ndarray) -> None:
-        """Take one pass of gradient steps over the outputs."""
-        # Seen as complex numbers, two weights are updated for the price of one.
-        pairs = self.weights.view(np.complex64).ravel()
-        # An unpickled array has a dtype object of its own, with which `add.at` is far slower.
-        uses = self.uses.view(np.float64)
-        for _, active, odds, totals, picks in self._steps(outputs, contexts):
-            gradient = odds * (-1 / totals)[:, None]
-            gradient.ravel()[picks] += 1
-            columns = np.tile(np.arange(WIDTH // 2), len(picks))
+    def no_counts(self) -> np.ndarray:
+        """Room for the observed and the expected count of each weight."""
+        return np.zeros((2, *self.weights.shape), np.float32)
+
+    def tally(self, outputs: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> None:
+        """Add the outputs to the `counts`."""
+        # Seen as complex numbers, two counts are raised for the price of one.
+        observed, expected = counts[0].ravel(), counts[1].view(np.complex64).ravel()
+        for _, active, odds, totals, picks in self._choices(outputs, contexts):
+            odds /= totals[:, None]
+            chosen, columns = picks % WIDTH, np.tile(np.arange(WIDTH // 2), len(picks))
             for rows in active:
-                np.add.at(uses, rows, 1.0)
-                rates = (_RATE / (_PRIOR_USES + uses[rows])).astype(np.float32)
+                np.add.at(observed, rows * WIDTH + chosen, np.float32(1))
                 places = np.repeat(rows * (WIDTH // 2), WIDTH // 2)
                 places += columns
-                np.add.at(pairs, places, (gradient * rates[:, None]).view(np.complex64).ravel())
-
-    def _paths(self, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All choices between these outputs and the root: whose they are, and the seats chosen."""
-        owners, seats = [np.arange(len(outputs))], [self.seats[len(self.bias) + outputs]]
-        while len(deeper := np.flatnonzero(seats[-1] >= WIDTH)):
-            owners.append(owners[-1][deeper])
-            seats.append(self.seats[seats[-1][deeper] // WIDTH])
-        return np.concatenate(owners), np.concatenate(seats)
+                np.add.at(expected, places, odds.view(np.complex64).ravel())
 
-    def _steps(self, outputs: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _choices(
+        self, outputs: np.ndarray, contexts: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         """A few choices per token: its place, active rows, odds, total odds, and true options."""
-        size = (len(self.weights) - len(self.bias)) // len(FEATURES)
-        first_rows = np.arange(len(FEATURES))[:, None] * size
-        for start in range(0, len(outputs), _TOKENS_PER_STEP):
-            step = slice(start, start + _TOKENS_PER_STEP)
-            owners, seats = self._paths(outputs[step])
+        first_rows = np.arange(len(FEATURES))[:, None] * self.rows
+        for start in range(0, len(outputs), _TOKENS_AT_ONCE):
+            part = slice(start, start + _TOKENS_AT_ONCE)
+            owners, seats = self.tree.paths(outputs[part])
             classes = seats // WIDTH
-            root_rows = first_rows + (contexts[:, step].astype(np.int64) * size >> 32)
-            active = root_rows.take(owners, axis=1) + classes
-            logits = self.bias.take(classes, axis=0)
+            active = (first_rows + (contexts[:, part] & self.rows - 1)).take(owners, axis=1)
+            active += classes
+            logits = self.tree.bias.take(classes, axis=0)
             for rows in active:
                 logits += self.weights.take(rows, axis=0)
-            odds = np.exp(logits.clip(-60, 60, out=logits), out=logits)
+            odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
             picks = (np.arange(len(seats)) - classes) * WIDTH + seats
             yield owners, active, odds, np.einsum("ij->i", odds), picks

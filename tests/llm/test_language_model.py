@@ -1,14 +1,16 @@
 """Counts are exact, probabilities sum to one, and context helps on held-out texts."""
 
 import math
+import pickle
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from holdfast.llm.language_model import fit_language_model
-from holdfast.llm.maxent import MaxEnt, contexts_of
+from holdfast.llm.language_model import ROOT, fit_language_model, tokens_of
+from holdfast.llm.maxent import WIDTH, ClassTree, MaxEnt, contexts_of, gradient_step
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing, words_of
 from tests.support import assert_rows
 
@@ -24,6 +26,13 @@ def in_context(texts):
     return texts.ravel(), contexts_of(texts.ravel(), np.arange(len(texts) + 1) * texts.shape[1])
 
 
+def learn(model, texts):
+    for share in np.array_split(texts, 3):
+        counts = model.no_counts()
+        model.tally(*in_context(share), counts)
+        model.weights += gradient_step(counts)
+
+
 def counting(seed):
     """A made-up language in which each word is mostly followed by the next."""
     generator, numbers = random.Random(seed), [0]
@@ -33,15 +42,15 @@ def counting(seed):
     return [f"n{number}" for number in numbers]
 
 
-@pytest.mark.parametrize("head_size", [0, 50, 10_000])
-def test_counts_and_base_scores_are_exact_whatever_is_broadcast(spark, like_a_cluster, head_size):
+@pytest.mark.parametrize("classes", [1, 16, 256])
+def test_counts_and_base_scores_are_exact_whatever_is_broadcast(spark, like_a_cluster, classes):
     training = [*ODD_TEXTS, *(" ".join(prose(n, 80, vocabulary=n * 9)) for n in range(1, 40))]
     texts = [*training, "unseen W1 ONE unseen"]
     counts = Counter(token for text in training for token in tokens(text))
     mass = counts.total() + 0.5 * (len(counts) + 1)
     odd = [(None, "ignored"), (3, "One"), (3, "A lesser text")]
 
-    model = fit_language_model(documents(spark, [*enumerate(training), *odd]), head_size=head_size)
+    model = fit_language_model(documents(spark, [*enumerate(training), *odd]), classes=classes)
     scored = model.score(with_clashing(documents(spark, [*enumerate(texts), *odd]), "n", "rest"))
     expected = [
         (
@@ -70,8 +79,8 @@ def test_held_out_text_beats_both_the_unigram_and_its_own_words_shuffled(spark):
 @pytest.mark.parametrize("distance", [1, 2, 3])
 def test_the_model_learns_to_look_back_and_stays_normalised(distance):
     patterns = np.random.default_rng(0).integers(OUTPUTS, size=(4_000, distance))
-    model = MaxEnt.unigram(np.ones(OUTPUTS), 1 << 15)
-    model.learn(*in_context(np.tile(patterns, 12)))
+    model = MaxEnt(ClassTree.of(np.ones(OUTPUTS)), 1 << 15)
+    learn(model, np.tile(patterns, 12))
     history = [5, 60, 200]
     continued = np.array([[*history, output] for output in range(OUTPUTS)])
     chances = np.exp(model.log_probabilities(*in_context(continued))[3::4])
@@ -79,12 +88,12 @@ def test_the_model_learns_to_look_back_and_stays_normalised(distance):
     assert chances.argmax() == history[-distance]
 
 
-@pytest.mark.parametrize("head_size", [50, 10_000])
-def test_rare_words_that_begin_alike_predict_their_own_partners(spark, head_size):
+@pytest.mark.parametrize("classes", [4, 256])
+def test_rare_words_that_begin_alike_predict_their_own_partners(spark, classes):
     # Made-up pairs of equally rare words, all with the same first letters.
     pairs = [f"stock{n} market{n}" for n in range(500)]
     crossed = [f"stock{n} market{(n + 1) % 500}" for n in range(500)]
-    model = fit_language_model(documents(spark, enumerate(pairs * 30)), head_size=head_size)
+    model = fit_language_model(documents(spark, enumerate(pairs * 30)), classes=classes)
     rows = sorted(model.score(documents(spark, enumerate(pairs + crossed))).collect())
     for right, wrong in zip(rows[:500], rows[500:]):
         assert right.base_score == pytest.approx(wrong.base_score) and right.score > wrong.score
@@ -93,18 +102,65 @@ def test_rare_words_that_begin_alike_predict_their_own_partners(spark, head_size
 @pytest.mark.parametrize("size", [1, 2, 16, 17, 5_000])
 def test_any_number_of_outputs_starts_as_the_unigram_and_stays_normalised(size):
     masses = 1 / np.arange(1, size + 1)
-    model, every = MaxEnt.unigram(masses, 1 << 10), in_context(np.arange(size)[:, None])
+    model, every = MaxEnt(ClassTree.of(masses), 1 << 10), in_context(np.arange(size)[:, None])
     assert np.exp(model.log_probabilities(*every)) == pytest.approx(masses / masses.sum(), 1e-4)
-    model.learn(*in_context(np.random.default_rng(0).integers(size, size=(500, 4))))
+    learn(model, np.random.default_rng(0).integers(size, size=(500, 4)))
     assert np.exp(model.log_probabilities(*every)).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_scores_do_not_depend_on_the_lanes_of_a_tail_class(spark, monkeypatch):
-    docs = documents(spark, ((n, " ".join(prose(n, 50, vocabulary=300))) for n in range(40)))
-    model = fit_language_model(docs, head_size=0)
-    expected = model.score(docs).collect()
-    monkeypatch.setattr("holdfast.llm.language_model._TAIL_TOKENS_AT_ONCE", 50)
-    assert_rows(model.score(docs), expected)
+def test_the_held_out_gain_does_not_depend_on_partitions_lanes_or_waves(spark, monkeypatch):
+    rows = [(n, " ".join(counting(n) + prose(n % 9, 100))) for n in range(200)]
+
+    def gains(partitions, waves):
+        model = fit_language_model(documents(spark, rows[20:], partitions), classes=4)
+        scored = model.score(documents(spark, rows[:20]), waves).collect()
+        return [row.score - row.base_score for row in sorted(scored)]
+
+    in_one_task = gains(1, waves=1)
+    monkeypatch.setattr("holdfast.llm.language_model._TOKENS_PER_TALLY", 1)
+    monkeypatch.setattr("holdfast.llm.weight_table.LANE_RECORDS", 200)
+    assert min(in_one_task) > 0 and gains(48, waves=2) == pytest.approx(in_one_task, rel=1e-3)
+
+
+def test_scores_are_those_of_a_plain_walk_through_the_stored_weights(spark):
+    training = ((n, " ".join(counting(n)[:30] + prose(n % 7, 90))) for n in range(60))
+    model = fit_language_model(documents(spark, training), classes=4)
+    lexicons = {row.shard: pickle.loads(row.data) for row in model.lexicons.collect()}
+    lexicons[ROOT], stored = model.root.lexicon, sorted(model.weights.collect())
+    tables = {n: b"".join(row.data for row in stored if row.shard == n) for n in lexicons}
+
+    def log10_chance(shard, token, contexts):
+        tree, members = lexicons[shard].tree, lexicons[shard].tokens.tolist()
+        weights = np.frombuffer(tables[shard], np.float16).reshape(-1, WIDTH)
+        rows = (len(weights) - len(tree.bias)) // len(contexts)
+        output = members.index(token) if token in members else len(members)
+        chance = 0.0
+        if shard == ROOT and token not in members:
+            output, chance = output + token % 4, log10_chance(token % 4, token, contexts)
+        node = len(tree.bias) + output
+        while node:
+            node, choice = divmod(tree.seats[node].item(), WIDTH)
+            active = [weights[n * rows + seen % rows + node] for n, seen in enumerate(contexts)]
+            odds = [math.exp(math.fsum(terms)) for terms in zip(tree.bias[node], *active)]
+            chance += math.log10(odds[choice] / sum(odds))
+        return chance
+
+    def plain_score(text):
+        keys, offsets = tokens_of(pa.array([text], pa.string()))
+        seen = zip(keys.tolist(), contexts_of(keys, offsets).T.tolist())
+        return sum(log10_chance(ROOT, *each) for each in seen)
+
+    texts = [None, "unseen n1 n2", " ".join(counting(99)), " ".join(prose(1, 50) + prose(99, 50))]
+    scored = sorted(model.score(documents(spark, enumerate(texts))).collect())
+    assert [row.score for row in scored] == pytest.approx(list(map(plain_score, texts)), rel=1e-5)
+
+
+def test_the_shards_grow_with_the_corpus_and_the_root_does_not(spark, monkeypatch):
+    monkeypatch.setattr("holdfast.llm.language_model._TOKENS_PER_ROW", 1)
+    corpora = ([(n, " ".join(prose(n, 5_000))) for n in range(size)] for size in (7, 28))
+    small, large = (fit_language_model(documents(spark, c), steps=1, classes=8) for c in corpora)
+    assert large.root.class_rows == 4 * small.root.class_rows
+    assert large.root.maxent.weights.shape == small.root.maxent.weights.shape
 
 
 def test_empty_tables(spark):
