@@ -17,6 +17,7 @@ from holdfast.jobs.ingestion import store_validated_sources
 from holdfast.jobs.master import store_master
 from holdfast.jobs.merges import StoredCalls, StoredPanel
 from holdfast.jobs.outreach import run_outreach
+from holdfast.jobs.refresh import Delivery, StoredMaster
 from holdfast.jobs.study import evaluate_backtest, run_study
 from holdfast.ml.pipelines import modelling_columns
 from holdfast.operators.scores import CHAMPION
@@ -87,6 +88,12 @@ def _score(base: CustomerBase, store: Store, _: argparse.Namespace) -> DataFrame
     return scoring.score_later_months(base.master, store).groupBy(MONTH).count()
 
 
+def _refresh(base: CustomerBase, store: Store, _: argparse.Namespace) -> DataFrame:
+    """Take the input folder, which holds only new rows, into the live master table."""
+    stored = StoredMaster(store.within("live_master"), base.settings)
+    return stored.refresh(Delivery.of(base)).groupBy("merge_action").count()
+
+
 def _merge_calls(base: CustomerBase, store: Store, options: argparse.Namespace) -> DataFrame:
     """Merge delivered call files into the stored monthly call table."""
     stored = StoredCalls(store.within("calls_monthly"))
@@ -123,6 +130,7 @@ JOBS: dict[str, Job] = {
     "call-list": _call_list,
     "train": _train,
     "score": _score,
+    "refresh": _refresh,
     "merge-calls": _merge_calls,
     "merge-ceases": _merge_ceases,
     "stream": _stream,

@@ -66,8 +66,12 @@ def call_increments(calls: DataFrame) -> DataFrame:
 
 def calls_monthly(calls: DataFrame) -> DataFrame:
     """Calls per id, month and team, with talk and hold time."""
-    totals = (f"sum({name}) AS {name}" for name in MONTHLY_TOTALS)
-    return aggregate(call_increments(calls), MONTHLY_KEY, *totals)
+    return added_up(call_increments(calls))
+
+
+def added_up(parts: DataFrame) -> DataFrame:
+    """`calls_monthly` from increments, or from the monthly totals of parts of the log."""
+    return aggregate(parts, MONTHLY_KEY, *(f"sum({name}) AS {name}" for name in MONTHLY_TOTALS))
 
 
 def call_windows(monthly: DataFrame, lookback_months: int = DEFAULTS.lookback_months) -> DataFrame:
@@ -112,7 +116,14 @@ def with_call_features(
     panel: DataFrame, calls: DataFrame, lookback_months: int = DEFAULTS.lookback_months
 ) -> DataFrame:
     """Give every snapshot its call history and signals of rising or retention-related contact."""
-    joined = panel.join(call_windows(calls_monthly(calls), lookback_months), GRAIN, "left")
+    return with_monthly_call_features(panel, calls_monthly(calls), lookback_months)
+
+
+def with_monthly_call_features(
+    panel: DataFrame, monthly: DataFrame, lookback_months: int
+) -> DataFrame:
+    """`with_call_features` from calls that are already totalled by month."""
+    joined = panel.join(call_windows(monthly, lookback_months), GRAIN, "left")
     filled = with_columns(joined, {name: f"coalesce({name}, 0)" for name in _ZERO_WITHOUT_CALLS})
     return filled.selectExpr(
         "*",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.columns import GRAIN, MODEL_INPUTS, MONTH, SNAPSHOT_TEXTS
 from holdfast.functions import categories, packages
 from holdfast.functions.numeric import clip, flag
-from holdfast.operators.calls import with_call_features
+from holdfast.operators.calls import calls_monthly, with_monthly_call_features
 from holdfast.operators.frames import aggregate, with_columns
 from holdfast.operators.usage import with_usage_features
 from holdfast.settings import DEFAULTS
@@ -97,8 +97,15 @@ def master_table(
 
     The logs need no id check first: the joins keep only the panel's customers.
     """
+    return master_from_monthly(panel, calls_monthly(calls), usage_monthly, lookback_months)
+
+
+def master_from_monthly(
+    panel: DataFrame, call_totals: DataFrame, usage_monthly: DataFrame, lookback_months: int
+) -> DataFrame:
+    """`master_table` from calls that are already totalled by month."""
     described = with_contract_speed_features(with_categorical_features(panel))
-    with_calls = with_call_features(described, calls, lookback_months)
+    with_calls = with_monthly_call_features(described, call_totals, lookback_months)
     return with_usage_features(with_calls, usage_monthly, lookback_months)
 
 

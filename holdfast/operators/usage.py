@@ -9,6 +9,7 @@ from holdfast.operators.trailing import spread_forward
 from holdfast.settings import DEFAULTS
 
 MONTHLY_KEY = [CUSTOMER, "year_month"]
+_WAYS = ("download", "upload")
 LEVEL_FEATURES = [
     "usage_3m_total_download",
     "usage_3m_total_upload",
@@ -25,20 +26,23 @@ VOLATILITY_FEATURES = [
 ]
 
 
+def _readings(daily_usage: DataFrame) -> DataFrame:
+    return daily_usage.selectExpr(
+        CUSTOMER,
+        "trunc(calendar_date, 'month') AS year_month",
+        f"{parse_decimal('usage_download_mbs', padded=True)} AS download",
+        f"{parse_decimal('usage_upload_mbs', padded=True)} AS upload",
+    )
+
+
 def usage_monthly(daily_usage: DataFrame) -> DataFrame:
     """Reduce meter readings to one row per id and month. Works on streams too.
 
     Unreadable volumes are null but still count as recorded. This runs before any join, so an
     account with a huge share of the readings shrinks to a few rows in each map task.
     """
-    readings = daily_usage.selectExpr(
-        CUSTOMER,
-        "trunc(calendar_date, 'month') AS year_month",
-        f"{parse_decimal('usage_download_mbs', padded=True)} AS download",
-        f"{parse_decimal('usage_upload_mbs', padded=True)} AS upload",
-    )
     return aggregate(
-        readings,
+        _readings(daily_usage),
         MONTHLY_KEY,
         "avg(download) AS avg_download_mbs",
         "avg(upload) AS avg_upload_mbs",
@@ -48,6 +52,28 @@ def usage_monthly(daily_usage: DataFrame) -> DataFrame:
     )
 
 
+def usage_totals(daily_usage: DataFrame) -> DataFrame:
+    """Like `usage_monthly`, but with counts in place of means, so that parts of a month add up."""
+    return aggregate(
+        _readings(daily_usage),
+        MONTHLY_KEY,
+        *(f"sum({way}) AS {way}" for way in _WAYS),
+        *(f"count({way}) AS readable_{way}s" for way in _WAYS),
+        "count(*) AS readings",
+    )
+
+
+def added_up(totals: DataFrame) -> DataFrame:
+    """`usage_monthly` from the `usage_totals` of parts of the log."""
+    return aggregate(
+        totals,
+        MONTHLY_KEY,
+        *(f"try_divide(sum({way}), sum(readable_{way}s)) AS avg_{way}_mbs" for way in _WAYS),
+        *(f"sum({way}) AS total_{way}_mbs" for way in _WAYS),
+        "sum(readings) AS usage_days_recorded",
+    )
+
+
 def usage_windows(monthly: DataFrame, lookback_months: int = DEFAULTS.lookback_months) -> DataFrame:
     """Trailing usage level, trend and volatility per id and snapshot month, in one aggregate.
 

@@ -6,9 +6,10 @@ from holdfast.columns import GRAIN
 from holdfast.customer_base import CustomerBase
 from holdfast.functions.sql import literal
 from holdfast.jobs.master import store_master
+from holdfast.jobs.refresh import Delivery, StoredMaster
 from holdfast.operators import calls, features, sampling, usage
 from holdfast.operators.frames import union_all
-from holdfast.operators.labels import latest_rows
+from holdfast.operators.labels import latest_rows, months_of
 from holdfast.scratch import materialize
 from holdfast.sources.store import Store
 
@@ -76,6 +77,25 @@ def build_master_table(
     return store_master(CustomerBase(spark, data_dir), Store(spark, output_dir))
 
 
+def monthly_master_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The rows that the latest month inserts, updates and deletes in the stored master table.
+
+    The store is first brought to where it stood when the snapshots before the latest were taken.
+    """
+    base = CustomerBase(spark, data_dir)
+    stored = StoredMaster(base.inputs.bind(Store(spark, output_dir)))
+    previous = max(months_of(base.customer_info)[:-1], default=None)
+    before, delivery = Delivery.of(base).split(previous)
+    stored.refresh(before)
+    return stored.refresh(delivery).select(
+        *(*GRAIN, "merge_action", "label", "is_clean", "crm_package_grouped"),
+        *("contract_status_risk", "calls_3m_count", "calls_1m_count"),
+        *("usage_3m_days", "usage_3m_avg_download", "download_trend_mom"),
+    )
+
+
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forty model inputs, with flags for the rows to train on and the rows to score."""
     base = CustomerBase(spark, data_dir)
