@@ -45,6 +45,16 @@ def ranked_scores(predictions: DataFrame, by: Sequence[str] = PER_MODEL) -> Data
     return rank_tallies(score_tallies(predictions, by), by)
 
 
+def with_placements(ranked: DataFrame) -> DataFrame:
+    """Add the share of stayers below each score, and of churners above it; ties count half."""
+    stayers_below = f"{_STAYERS_TOTAL} - {_STAYERS_SO_FAR} + {_STAYERS} / 2"
+    return ranked.selectExpr(
+        "*",
+        f"try_divide({stayers_below}, {_STAYERS_TOTAL}) AS churner_placement",
+        "try_divide(churners_so_far - churners / 2, churners_total) AS stayer_placement",
+    )
+
+
 def _mean_over_churners(value: str) -> str:
     return f"try_divide(sum(churners * {value}), sum(churners))"
 

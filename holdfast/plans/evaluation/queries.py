@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.customer_base import CustomerBase
 from holdfast.jobs.evaluation import run_evaluation
 from holdfast.ml import calibration
-from holdfast.operators import histograms, lift, metrics, scores, thresholds
+from holdfast.operators import comparison, histograms, lift, metrics, scores, thresholds
 from holdfast.operators.scores import CHAMPION, of_model
 from holdfast.scratch import materialize
 from holdfast.sources.store import Store
@@ -52,6 +52,11 @@ def approx_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.approx_ranking_metrics(pooled_predictions(spark, data_dir))
 
 
+def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pair of models, whether the difference in ROC area is more than noise."""
+    return comparison.paired_comparison(pooled_predictions(spark, data_dir))
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's full ROC curve."""
     return metrics.roc_curve(metrics.ranked_scores(pooled_predictions(spark, data_dir)))

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.columns import SNAPSHOT_NUMBERS
 from holdfast.customer_base import CustomerBase
 from holdfast.jobs.exploration import MIX_FEATURES, RAW_CATEGORIES, run_exploration
-from holdfast.operators import histograms, profiling
-from holdfast.operators.features import with_missing_category
+from holdfast.operators import histograms, labels, profiling, survival
+from holdfast.operators.features import with_business_groups, with_missing_category
 from holdfast.sources.store import Store
 
 
@@ -69,3 +69,11 @@ def rare_call_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call type's share of all calls, and whether it is below one percent."""
     base = CustomerBase(spark, data_dir)
     return profiling.rare_labels(base.calls, base.customers, "call_type")
+
+
+def tenure_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance to stay beyond each tenure, by sales channel, as a basis for lifetime value."""
+    base, group = CustomerBase(spark, data_dir), "sales_channel_group"
+    clean = with_business_groups(base.panel.where("is_clean"))
+    spells = survival.tenure_spells(clean, labels.first_ceases(base.cease), group)
+    return survival.survival_curves(spells, group)

@@ -10,10 +10,10 @@ from holdfast.jobs.outreach import run_outreach
 from holdfast.jobs.study import fit_models, run_study
 from holdfast.ml.calibration import IsotonicCalibrator
 from holdfast.ml.pipelines import MAIN_MODEL, family_of
-from holdfast.operators import campaigns, features, labels, thresholds, tiers
+from holdfast.operators import campaigns, features, labels, replay, thresholds, tiers
 from holdfast.operators.calls import with_call_features
 from holdfast.operators.scores import CHAMPION, of_model, with_logged_score
-from holdfast.scratch import materialize
+from holdfast.scratch import materialize, spool
 from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.store import Store
 from holdfast.sources.tables import SCORED_SOURCES
@@ -77,6 +77,18 @@ def retention_campaign_plan(
     return base.inputs.bind(Store(spark, output_dir), SCORED_SOURCES).table("campaign_plan", plan)
 
 
+def outreach_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What calling the top tenth each month would have reached, with and without 90 days' rest.
+
+    Every contact is written as `replayed_contacts`.
+    """
+    base = CustomerBase(spark, data_dir)
+    store = base.inputs.bind(Store(spark, output_dir), SCORED_SOURCES)
+    predictions = spool(of_model(base.predictions, CHAMPION).drop("model"))
+    contacts = store.table("replayed_contacts", lambda: replay.replay_contacts(predictions))
+    return replay.replay_summary(contacts, predictions)
+
+
 def priority_list_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
