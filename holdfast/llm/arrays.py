@@ -43,11 +43,11 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=size)
 
 
-def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable `argsort` of keys in 0 .. 2**32, several times faster than NumPy's own."""
-    tagged = keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64)
+def stable_order(keys: np.ndarray, place_bits: int = 32) -> np.ndarray:
+    """A stable `argsort`, several times faster than NumPy's, if key and place fit 64 bits."""
+    tagged = keys.astype(np.uint64) << place_bits | np.arange(len(keys), dtype=np.uint64)
     tagged.sort()
-    return (tagged & 0xFFFFFFFF).view(np.int64)
+    return (tagged & (1 << place_bits) - 1).view(np.int64)
 
 
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -31,7 +31,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import covered, list_array, mix, offsets_of, owners_of, runs, segment_sums
@@ -39,7 +39,7 @@ from holdfast.llm.batches import Columns, bounded, map_cogroups, map_stream
 from holdfast.llm.markup import Block, Element, Page, parse_page
 from holdfast.llm.parcels import PARCELS, RecordShuffle, make_records
 from holdfast.llm.suffix_array import SuffixArray, dense_symbols, with_breaks
-from holdfast.llm.tables import settle, total
+from holdfast.llm.tables import sample_rows, settle, tasks_for, total
 from holdfast.llm.unique_runs import Host, main_text
 from holdfast.llm.words import phrase_fingerprints, split_words
 from holdfast.operators.frames import union_all
@@ -49,30 +49,44 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
 _PARSED = "page_id long, url string, markup long, host string, digest long, copy int, page binary"
 _ROW_ORDER = ("page_id", "url", "markup")
 _SIGHTING = np.dtype([("substring", "u8"), ("place", "u4"), ("count", "u4"), ("part", "i8")])
+_PARTS = "stream binary, entries binary, sightings long"
 _TOTALS = "part long, places array<int>, counts array<long>"
 # Added to each page's size, so that a part is bounded in pages as well as in bytes.
 _PAGE_BYTES = 20_000
+_PARTS_PER_TASK = 8
+_PRIMER_PAGES, _PRIMER_BYTES = 100, 1 << 18
 
 
 def _freeze(value: Any) -> bytes:
-    return zstandard.compress(pickle.dumps(value))
+    return zstandard.compress(pickle.dumps(value), level=6)
 
 
 def _thaw(frozen: bytes) -> Any:
     return pickle.loads(zstandard.decompress(frozen))
 
 
+def _dictionary(primer: bytes) -> zstandard.ZstdCompressionDict:
+    return zstandard.ZstdCompressionDict(primer, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+
+
 class _Entry(NamedTuple):
-    """A page of a part. Of a host's pages with one text, just one is `counted`."""
+    """A page of a part, without its texts."""
 
     page_id: int | None
     url: str | None
-    host: str
-    counted: bool
     blocks: list[tuple]
     elements: list[tuple]
 
 
+class _Blocks(NamedTuple):
+    """A part's blocks, each with two `marks`; where each page's blocks start; each page's host."""
+
+    texts: pa.Array
+    marks: np.ndarray
+    offsets: np.ndarray
+    hosts: np.ndarray
+
+
 class _Stream:
     """Pages as one stream of tokens: words, a mark around each block, a break after each page.
 
@@ -80,21 +94,14 @@ class _Stream:
     for each host, after the tokens, stand for its numbers of pages and of words.
     """
 
-    def __init__(self, entries: list[_Entry], length: int) -> None:
-        self._length = length
-        texts, marks = [], []
-        for entry in entries:
-            kinds = [kind for _, _, kind, *_ in entry.elements]
-            for text, element, _, before, after in entry.blocks:
-                texts.append(text)
-                marks += 2 * (kinds[element] + before), 2 * (kinds[element] + after) + 1
-        self.block_offsets = offsets_of([len(entry.blocks) for entry in entries])
-        self.words = split_words(pa.array(texts, pa.string()))
+    def __init__(self, blocks: _Blocks, length: int) -> None:
+        self._length, self.block_offsets = length, blocks.offsets
+        self.words = split_words(blocks.texts)
         self._marks_at = np.column_stack([self.words.offsets[:-1], self.words.offsets[1:]]).ravel()
-        tokens = np.insert(self.words.fingerprints(), self._marks_at, marks)
+        tokens = np.insert(self.words.fingerprints().view(np.int64), self._marks_at, blocks.marks)
         offsets = self.words.offsets[self.block_offsets] + 2 * self.block_offsets
-        self.host, self._salts = pd.factorize(np.array([_digest(e.host) for e in entries]))
-        tokens = tokens.view(np.int64) + np.repeat(self._salts[self.host], np.diff(offsets))
+        self.host, self._salts = pd.factorize(blocks.hosts)
+        tokens += np.repeat(blocks.hosts, np.diff(offsets))
         self.tokens, self._page_offsets = with_breaks(tokens, offsets)
 
     def sightings(self, counted: np.ndarray) -> np.ndarray:
@@ -119,11 +126,13 @@ class _Stream:
         return np.append(phrases, of_hosts)
 
     def pages_with(self, counts: np.ndarray) -> np.ndarray:
-        """From `sightings` to the count of every place's substring, or 0 if it is below two."""
-        known = np.flatnonzero(counts[: len(self.tokens)] > 1)
-        every = self.substrings(np.arange(len(self.tokens) - self._length + 1))
-        found = np.append(counts[known], 0)[pd.Index(self.substrings(known)).get_indexer(every)]
-        return np.pad(found, (0, len(self.tokens) - len(found)))
+        """From `sightings` to the count at every place; 0 may stand for 1."""
+        counts = counts[: len(self.tokens)].copy()
+        repeats = np.flatnonzero(counts > 1)
+        others = np.flatnonzero(counts[: max(len(counts) - self._length, 0)] < 0)
+        found = pd.Index(self.substrings(repeats)).get_indexer(self.substrings(others))
+        counts[others] = np.append(counts[repeats], 0)[found]
+        return counts
 
     def cover(self, pages_with: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many words of each block lie in substrings that reach their page's `least` count.
@@ -160,7 +169,7 @@ class MainTextExtractor:
     min_pages: int = 2
     template_share: float = 0.75
     part_bytes: int = 8 << 20
-    waves: int = 6
+    waves: int = 5
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Per page: `page_id`, `url`, and as `text` the kept blocks joined by one space."""
@@ -181,78 +190,102 @@ class MainTextExtractor:
         return self._judge(pages, describe, "blocks", kind)
 
     def _judge(self, pages: DataFrame, judge: _Judge, name: str, kind: str) -> DataFrame:
-        parts = map_stream(self._by_host(pages), self._parts, "frozen binary, sightings long")
+        primer = _primer(pages)
+        cut = functools.partial(self._parts, primer)
+        parts = map_stream(self._by_host(pages, primer), cut, _PARTS)
         parts = settle(parts.withColumn("part", F.monotonically_increasing_id()))
         per_wave = total(parts, "sightings") // self.waves
         shuffle = RecordShuffle(pages.sparkSession, _SIGHTING, per_wave)
 
         def add_up(wave: int) -> DataFrame:
-            parcels = map_stream(parts, functools.partial(self._send, shuffle, wave), PARCELS)
+            send = functools.partial(self._send, shuffle, wave)
+            parcels = map_stream(parts.select("part", "stream"), send, PARCELS)
             return settle(shuffle.reduce(parcels, _totals, _TOTALS))
 
         def judge_part(part: pa.Table, totals: pa.Table) -> Columns:
-            entries, counts = _thaw(part["frozen"][0].as_py())
+            (blocks, counts), entries = (_thaw(part[n][0].as_py()) for n in ("stream", "entries"))
             counts = counts.astype(np.int64)
             counts[pc.list_flatten(totals["places"])] = pc.list_flatten(totals["counts"])
             return {
                 "page_id": [entry.page_id for entry in entries],
                 "url": [entry.url for entry in entries],
-                name: list(itertools.starmap(judge, self._evidence(entries, counts))),
+                name: list(itertools.starmap(judge, self._evidence(entries, blocks, counts))),
             }
 
         totals = union_all(map(add_up, range(self.waves)))
+        tasks = tasks_for(parts, parts.count(), _PARTS_PER_TASK)
+        sides = (side.repartition(tasks, "part") for side in (parts, totals))
         columns = f"page_id long, url string, {name} {kind}"
-        return map_cogroups(parts, totals, ["part"], judge_part, columns)
+        return map_cogroups(*sides, ["part"], judge_part, columns)
 
-    def _by_host(self, pages: DataFrame) -> DataFrame:
+    def _by_host(self, pages: DataFrame, primer: bytes) -> DataFrame:
         """The parsed pages, so that those of a host, and within it those of a text, are together.
 
         Only the first of a task's copies goes to its text's lane, so a crowd of them is spread out.
         """
         url = F.col("url").cast("string")
-        html = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
         pages = pages.select(
             F.col("page_id").cast("long"),
             url,
-            F.xxhash64(html).alias("markup"),
+            F.xxhash64(_html()).alias("markup"),
             F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1)).alias("host"),
-            html.alias("html"),
+            _html().alias("html"),
         )
-        lanes = F.ceil(F.sum(F.length("html") + _PAGE_BYTES) / self.part_bytes)
-        large_hosts = pages.groupBy("host").agg(lanes.alias("lanes")).where("lanes > 1")
+        parts = F.sum(F.length("html") + _PAGE_BYTES) / self.part_bytes
+        hosts = settle(pages.groupBy("host").agg(parts.alias("parts")))
+        large_hosts = hosts.where("parts > 1").selectExpr("host", "ceil(parts) AS lanes")
+        tasks = tasks_for(pages, total(hosts, "parts"), _PARTS_PER_TASK)
+        parse = functools.partial(_parse, primer)
         return (
-            map_stream(pages.sortWithinPartitions(*_ROW_ORDER), _parse, _PARSED)
-            .join(broadcast_if_small(large_hosts), "host", "left")
-            .repartition("host", F.expr("pmod(xxhash64(digest, copy), lanes)"))
+            map_stream(pages.sortWithinPartitions(*_ROW_ORDER), parse, _PARSED)
+            .join(broadcast_if_small(large_hosts, large_hosts.count()), "host", "left")
+            .repartition(tasks, "host", F.expr("pmod(xxhash64(digest, copy), lanes)"))
             .sortWithinPartitions("host", "digest", "copy", *_ROW_ORDER)
         )
 
-    def _parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        entries, size, last = [], 0, None
+    def _parts(self, primer: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        expand = zstandard.ZstdDecompressor(_dictionary(primer)).decompress
+        rows, size, last = [], 0, None
         for row in (row for batch in bounded(batches, "page") for row in batch.to_pylist()):
-            added = zstandard.frame_content_size(row["page"]) + _PAGE_BYTES
-            if entries and size + added > self.part_bytes:
-                yield self._part(entries)
-                entries, size = [], 0
-            text = row["host"], row["digest"]
-            counted = bool(row["host"]) and not row["copy"] and text != last
-            names = row["page_id"], row["url"], row["host"]
-            entries.append(_Entry(*names, counted, *_thaw(row["page"])))
-            size, last = size + added, text
-        if entries:
-            yield self._part(entries)
-
-    def _part(self, entries: list[_Entry]) -> Columns:
-        counted = np.array([entry.counted for entry in entries])
-        counts = _Stream(entries, self.min_tokens).sightings(counted)
-        return {"frozen": [_freeze((entries, counts))], "sightings": [(counts >= 0).sum()]}
+            row["page"], text = expand(row["page"]), (row["host"], row["digest"])
+            row["counted"] = bool(row["host"]) and not row["copy"] and text != last
+            if rows and size + len(row["page"]) + _PAGE_BYTES > self.part_bytes:
+                yield self._part(rows)
+                rows, size = [], 0
+            rows.append(row)
+            size, last = size + len(row["page"]) + _PAGE_BYTES, text
+        if rows:
+            yield self._part(rows)
+
+    def _part(self, rows: list[dict]) -> Columns:
+        texts, marks, entries = [], [], []
+        for row in rows:
+            own_texts, blocks, elements = pickle.loads(row["page"])
+            texts += own_texts
+            entries.append(_Entry(row["page_id"], row["url"], blocks, elements))
+            kinds = [kind for _, _, kind, _, _ in elements]
+            for element, _, before, after in blocks:
+                marks += 2 * (kinds[element] + before), 2 * (kinds[element] + after) + 1
+        blocks = _Blocks(
+            pa.array(texts, pa.string()),
+            np.array(marks, np.int64),
+            offsets_of([len(entry.blocks) for entry in entries]),
+            np.array([_digest(row["host"]) for row in rows]),
+        )
+        counted = np.array([row["counted"] for row in rows])
+        counts = _Stream(blocks, self.min_tokens).sightings(counted)
+        return {
+            "stream": [_freeze((blocks, counts))],
+            "entries": [_freeze(entries)],
+            "sightings": [np.count_nonzero(counts >= 0)],
+        }
 
     def _send(
         self, shuffle: RecordShuffle, wave: int, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[Columns]:
-        for row in (row for batch in bounded(batches, "frozen") for row in batch.to_pylist()):
-            entries, counts = _thaw(row["frozen"])
-            stream = _Stream(entries, self.min_tokens)
+        for row in (row for batch in bounded(batches, "stream") for row in batch.to_pylist()):
+            blocks, counts = _thaw(row["stream"])
+            stream = _Stream(blocks, self.min_tokens)
             waves = np.pad(stream.tokens % self.waves, (0, len(counts) - len(stream.tokens)))
             places = np.flatnonzero((counts >= 0) & (waves == wave))
             substrings = stream.substrings(places)
@@ -260,9 +293,9 @@ class MainTextExtractor:
             yield shuffle.send(make_records(_SIGHTING, substring=substrings, **fields), substrings)
 
     def _evidence(
-        self, entries: list[_Entry], counts: np.ndarray
+        self, entries: list[_Entry], blocks: _Blocks, counts: np.ndarray
     ) -> Iterator[tuple[Page, Host, list[list[int]]]]:
-        stream = _Stream(entries, self.min_tokens)
+        stream, texts = _Stream(blocks, self.min_tokens), blocks.texts.to_pylist()
         pages, words = counts[len(stream.tokens) :].reshape(-1, 2)[stream.host].T
         pages_with = stream.pages_with(counts)
         (repeated, _), (common, in_place) = (
@@ -272,26 +305,46 @@ class MainTextExtractor:
         by_block = np.column_stack([stream.words.counts, repeated, common * in_place]).tolist()
         hosts = map(Host, pages.tolist(), (words / np.maximum(pages, 1)).tolist())
         for entry, host, start in zip(entries, hosts, stream.block_offsets):
-            page = Page([*map(Block._make, entry.blocks)], [*map(Element._make, entry.elements)])
-            yield page, host, by_block[start : start + len(page.blocks)]
+            own = [Block(texts[at], *rest) for at, rest in enumerate(entry.blocks, start)]
+            page = Page(own, list(map(Element._make, entry.elements)))
+            yield page, host, by_block[start : start + len(own)]
 
 
 def _digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Each page, frozen, with a digest of its text and the number of its task's earlier copies."""
+def _html() -> Column:
+    return F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
+
+
+def _plain_page(html: bytes) -> tuple[list[str], list[tuple], list[tuple]]:
+    """A page's texts, the rest of its blocks, and its elements."""
+    blocks, elements = parse_page(html.decode(errors="replace"))
+    texts = [block.text for block in blocks]
+    return texts, [block[1:] for block in blocks], list(map(tuple, elements))
+
+
+def _primer(pages: DataFrame) -> bytes:
+    """The start of a few pages, parsed. A single page compresses far better after those."""
+    starts = pages.select("url", F.substring(_html(), 1, _PRIMER_BYTES // 4).alias("html"))
+    sample = sample_rows(starts, _PRIMER_PAGES).collect()
+    return b"".join(pickle.dumps(_plain_page(row.html)) for row in sample)[:_PRIMER_BYTES]
+
+
+def _parse(primer: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each page, compressed, with a digest of its text and the number of earlier copies here."""
+    compress = zstandard.ZstdCompressor(dict_data=_dictionary(primer)).compress
     copies: dict[int, int] = {}
     for batch in bounded(batches, "html"):
         columns = {"digest": [], "copy": [], "page": []}
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            page = parse_page(html.decode(errors="replace"))
-            digest = _digest("\n".join([host, *(block.text for block in page.blocks)]))
+            page = _plain_page(html)
+            digest = _digest("\n".join([host, *page[0]]))
             copies[digest] = copies.get(digest, -1) + 1
             columns["digest"].append(digest)
             columns["copy"].append(copies[digest])
-            columns["page"].append(_freeze([list(map(tuple, rows)) for rows in page]))
+            columns["page"].append(compress(pickle.dumps(page)))
         yield columns | {name: batch[name] for name in (*_ROW_ORDER, "host")}
 
 

@@ -5,10 +5,10 @@ Only what is certainly no main text is left out: scripts, styles, menus, control
 
 import re
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from enum import IntEnum
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 
@@ -50,6 +50,20 @@ _MAIN_NAME = re.compile(r"content|(main|article|post|entry|story)([-_]?(body|con
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
+# No part of these patterns backtracks, and whatever is left open runs to the end of the page.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_TEXT_THEN_MARKUP = re.compile(
+    rf"""(?P<text>(?:[^<]++|<(?![A-Za-z!?/]))*+) (?:
+        <(?P<raw>(?i:script|style|textarea|title))(?=[\s/>]){_ATTRIBUTES}(?<!/)>
+            (?:[^<]++|<(?!/(?i:(?P=raw))))*+ (?:<[^>]*+>?)?
+        | <(?P<closing>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?
+        | <!--(?:-?>|(?:[^-]++|-(?!-!?>))*+(?:--!?>)?)
+        | <[^>]*+>?
+    )?""",
+    re.VERBOSE,
+)
+
 
 class Doubt(IntEnum):
     """Why an element may not be main text. A `SLIGHT` one is a name like `related-work`."""
@@ -126,7 +140,6 @@ def _doubt_of_name(name: str) -> Doubt:
     return Doubt.HEADER if named == {"header"} else Doubt.FURNITURE
 
 
-@lru_cache(maxsize=1 << 12)
 def _hints(tag: str, classes: str, anchor: str, role: str, itemprop: str) -> tuple[int, int]:
     """An element's doubt and landmark."""
     if tag in HEADINGS or tag in ("html", "body"):
@@ -145,36 +158,61 @@ def _hints(tag: str, classes: str, anchor: str, role: str, itemprop: str) -> tup
     return doubt, int(any(map(_MAIN_NAME.fullmatch, f"{classes} {anchor}".lower().split())))
 
 
-class _BlockReader(HTMLParser):
+@lru_cache(maxsize=1 << 8)
+def _looks(tag: str, written: str) -> tuple[int, int, int] | None:
+    """From the attributes as written to an element's kind, doubt and landmark; None if no text."""
+    pairs = reversed(_ATTRIBUTE.findall(written))
+    attributes = {name.lower(): value.strip("\"'") for name, value in pairs}
+    classes, anchor, role, itemprop, style = (
+        attributes.get(name, "") for name in ("class", "id", "role", "itemprop", "style")
+    )
+    invisible = "hidden" in attributes or _INVISIBLE.search(style)
+    if invisible or tag in _NO_TEXT_TAGS or role in _NO_TEXT_ROLES:
+        return None
+    kind = zlib.crc32(f"{'p' if tag in _PROSE else tag} {classes}".encode()) >> 1
+    return kind, *_hints(tag, classes, anchor, role, itemprop)
+
+
+class _BlockReader:
     def __init__(self) -> None:
-        super().__init__()
         self.page = Page([], [Element(0, "", 0)])
         self.in_articles: defaultdict[int, list[int]] = defaultdict(list)
         self._path = [_Open("")]
-        self._open: Counter[str] = Counter()
+        self._open: defaultdict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
         self._linked, self._least_doubt = 0, len(Doubt)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        """Take in a whole page."""
+        for text, raw, closing, tag, attributes in _TEXT_THEN_MARKUP.findall(html):
+            if text and not self._path[-1].hidden:
+                self._text(unescape(text))
+            if tag and not closing:
+                self._start(tag.lower(), attributes)
+            if closing or attributes[-2:] in ("/", " /", '"/', "'/"):
+                self._end(tag.lower())
+            elif raw and raw.lower() not in _INLINE:
+                self._end_block()
+        self._end_block()
+
+    def _start(self, tag: str, written: str) -> None:
         if tag == "br":
             self._pieces.append(" ")
         elif tag not in _INLINE:
-            self.end_block()
+            self._end_block()
             unclosed = self._path[-1].block_tag
             if unclosed == "p" or (unclosed == tag and tag in _ENDED_BY_SIBLING):
-                self.handle_endtag(unclosed)
+                self._end(unclosed)
         if tag not in _VOID:
             # In a code listing, class names such as `comment` only choose colours.
-            attributes = {} if self._open["pre"] else {name: value or "" for name, value in attrs}
-            self._path.append(self._enter(tag, attributes, self._path[-1]))
+            self._path.append(self._enter(tag, "" if self._open["pre"] else written))
             self._open[tag] += 1
 
-    def _enter(self, tag: str, attributes: dict[str, str], around: _Open) -> _Open:
-        if around.hidden or tag in _NO_TEXT_TAGS or (attributes and _is_hidden(attributes)):
-            return _Open(tag, around.element, around.block_tag if tag in _INLINE else tag, True)
-        names = [attributes.get(name, "") for name in ("class", "id", "role", "itemprop")]
-        doubt, landmark = _hints(tag, *names)
-        _, parent, block_tag, _, inline_doubt, within, heading_parent = around
+    def _enter(self, tag: str, written: str) -> _Open:
+        _, parent, block_tag, hidden, inline_doubt, within, heading_parent = self._path[-1]
+        if hidden or (looks := _looks(tag, written)) is None:
+            return _Open(tag, parent, block_tag if tag in _INLINE else tag, True)
+        kind, doubt, landmark = looks
         if tag in _INLINE:
             inline_doubt = max(doubt, inline_doubt)
             return _Open(tag, parent, block_tag, False, inline_doubt, within, heading_parent)
@@ -186,8 +224,7 @@ class _BlockReader(HTMLParser):
             heading_parent = None
         if tag in HEADINGS and heading_parent is not None:
             parent = heading_parent
-        kind = zlib.crc32(f"{'p' if tag in _PROSE else tag} {within} {names[0]}".encode()) >> 1
-        number = self._add(Element(parent, tag, kind, doubt, landmark))
+        number = self._add(Element(parent, tag, kind ^ within << 28, doubt, landmark))
         within = within if within == Landmark.ARTICLE else landmark or within
         return _Open(tag, number, tag, False, inline_doubt, within, heading_parent)
 
@@ -195,27 +232,22 @@ class _BlockReader(HTMLParser):
         self.page.elements.append(element)
         return len(self.page.elements) - 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag not in _INLINE:
-            self.end_block()
+            self._end_block()
         remaining = self._open[tag] - 1
         while self._open[tag] > remaining >= 0:
             if self._path[-1].tag not in _INLINE:
-                self.end_block()
+                self._end_block()
             self._open[self._path.pop().tag] -= 1
 
-    def handle_data(self, data: str) -> None:
-        if not self._path[-1].hidden:
-            self._pieces.append(data)
-            if length := len(data.strip()):
-                self._linked += length if self._open["a"] else 0
-                self._least_doubt = min(self._least_doubt, self._path[-1].inline_doubt)
+    def _text(self, text: str) -> None:
+        self._pieces.append(text)
+        if length := len(text.strip()):
+            self._linked += length if self._open["a"] else 0
+            self._least_doubt = min(self._least_doubt, self._path[-1].inline_doubt)
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip `<![...]>` as browsers do; the standard parser raises on unknown ones."""
-        return self.parse_bogus_comment(i)
-
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         """Close the text read since the last block. An inline doubt counts if it covers it all."""
         if not self._pieces:
             return
@@ -229,17 +261,10 @@ class _BlockReader(HTMLParser):
         self._pieces, self._linked, self._least_doubt = [], 0, len(Doubt)
 
 
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    by_style = _INVISIBLE.search(attributes.get("style", ""))
-    return bool("hidden" in attributes or by_style or attributes.get("role") in _NO_TEXT_ROLES)
-
-
 def parse_page(html: str) -> Page:
     """The blocks and elements of a page, however broken its markup."""
     reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
-    reader.end_block()
+    reader.read(html)
     blocks = reader.page.blocks
     for alike in reader.in_articles.values():
         for before, number in enumerate(alike):

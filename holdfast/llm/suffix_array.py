@@ -9,6 +9,8 @@ from holdfast.llm.arrays import number_rows, runs, stable_order
 
 # Sorts before every word and equals nothing, not even itself, so no match runs across one.
 BREAK = -1
+# Three places of so many bits fit one sort key.
+_PLACE_BITS = 21
 
 
 def with_breaks(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,7 +44,7 @@ class SuffixArray:
             step = min(compared, depth - compared)
             suffixes = self.order[tied]
             keys = self.rank[suffixes] * size + self.rank[suffixes + step]
-            by_key = np.argsort(keys)
+            by_key = stable_order(keys, _PLACE_BITS) if size < 1 << _PLACE_BITS else keys.argsort()
             self.order[tied] = suffixes[by_key]
             tied = self._rank_ties(tied, keys[by_key])
             compared += step

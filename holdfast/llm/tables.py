@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.sql import quoted
 from holdfast.scratch import spool
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -31,20 +32,24 @@ def settle(table: DataFrame, rows: int | None = None) -> DataFrame:
     `rows` rows is written by just as many tasks as those need.
     """
     if rows is not None:
-        cores = table.sparkSession.sparkContext.defaultParallelism
-        table = table.coalesce(max(cores, rows // _NARROW_ROWS_PER_TASK))
+        table = table.coalesce(tasks_for(table, rows, _NARROW_ROWS_PER_TASK))
     with releasing_shuffles(table.sparkSession):
         return spool(table)
 
 
+def tasks_for(rows: DataFrame, amount: float, per_task: float) -> int:
+    """Enough tasks for each to get about `per_task` of the amount, and for every core to work."""
+    return max(int(amount // per_task), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def total(rows: DataFrame, amount: Column | str) -> int:
     """The sum of a column, 0 without rows."""
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """Just `doc_id` and `text`, so that no other column can clash with an operator's own."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
+    """Just `doc_id`, `text` and any `more`, so that no other column clashes with an operator's."""
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -66,6 +71,7 @@ def sample_rows(rows: DataFrame, size: int, seed: int = 0, count: int | None = N
     Tasks first drop all but about twice as many between them, so the last one gets no more than
     that however many partitions there are. Pass the rows' `count` if it is known.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.struct("*")), 11) / 2.0**53
+    hashed = F.xxhash64(F.lit(seed), *map(quoted, rows.columns))
+    draw = F.shiftrightunsigned(hashed, 11) / 2.0**53
     share = 2 * size / max(rows.count() if count is None else count, 1)
     return rows.where(draw < share).distinct().orderBy(draw).limit(size)

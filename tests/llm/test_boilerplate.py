@@ -24,6 +24,9 @@ MARKED = {
     "<p hidden>h</p><p style='display: none'>h</p><!-- c --><![odd[ x ]]><p>1 < 2": "1 < 2",
     "<pre><span class=comment># kept</span></pre></div></b><ul><li>a<li>b</ul>": "# kept a b",
     "<div>" * 20_000 + "deep": "deep",
+    "<P title='a>b' ID=x/>a<svg/>b<SCRIPT src=x />c<Style>p<q</STYLE >d<!-->e<a href=/>": "a bcde",
+    "a<textarea><p>t</textarea>b &lt;p&gt; <3<!-- open <p>c": "a b <p> <3",
+    "open" + "<a x='" * 50_000: "open",
     "": "",
 }
 # Layouts whose main text is {0} {1} {2}, although their markup suggests otherwise.
@@ -142,7 +145,7 @@ def test_repeats_are_those_of_a_naive_count_per_host(spark, like_a_cluster, sett
 
 def test_a_crowd_of_copies_is_spread_over_the_lanes(spark, like_a_cluster):
     pages = small_table(spark, [(1, "//a", "same")] * 600, "page_id long, url string, html string")
-    dealt = MainTextExtractor(part_bytes=100_000)._by_host(pages)
+    dealt = MainTextExtractor(part_bytes=100_000)._by_host(pages, primer=b"")
     assert max(Counter(dealt.selectExpr("spark_partition_id()").collect()).values()) < 200
 
 
