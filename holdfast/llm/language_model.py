@@ -35,9 +35,9 @@ from pyspark.sql import functions as F
 from holdfast.llm import weight_table
 from holdfast.llm.arrays import mix, offsets_of, runs, segment_sums
 from holdfast.llm.batches import Columns, bounded, map_groups, map_stream
-from holdfast.llm.maxent import FEATURES, WIDTH, ClassTree, MaxEnt, contexts_of
+from holdfast.llm.maxent import FEATURES, ClassTree, MaxEnt, contexts_of
 from holdfast.llm.parcels import PARCELS, RecordShuffle, make_records
-from holdfast.llm.tables import id_and_text, one_row_per_id, settle, total
+from holdfast.llm.tables import id_and_text, one_row_per_id, settle, tasks_for, total
 from holdfast.llm.weight_table import BLOCKS, DESCRIPTION, WORK
 from holdfast.llm.words import split_words
 from holdfast.scratch import release
@@ -45,15 +45,15 @@ from holdfast.scratch import release
 SMOOTHING = 0.5
 ROOT = -1
 # Rows per feature. The root's weights take 8 MB, and those of a shard at most 64 MB.
-_ROOT_ROWS, _LEAST_ROWS, _MOST_ROWS = 1 << 15, 1 << 8, 1 << 18
-_TOKENS_PER_ROW = 128
+_ROOT_ROWS, _LEAST_ROWS, _MOST_ROWS = 1 << 16, 1 << 9, 1 << 19
+_TOKENS_PER_ROW = 96
 _MOST_CLASS_MEMBERS = 1 << 18
 
 _END = 0
 _COUNTED_AT_ONCE = 1 << 22
 _RECORDS_AT_ONCE = 1 << 18
 # A task's tally of the root is worth shuffling only if it stands for this many tokens.
-_TOKENS_PER_TALLY = 1 << 22
+_TOKENS_PER_TALLY = 3_000_000
 _SUM = np.dtype(
     [("doc_id", "i8"), ("tokens", "u4"), ("known", "u4"), ("base", "f8"), ("log", "f8")]
 )
@@ -157,9 +157,8 @@ class LanguageModel:
 
     def stepped(self, docs: DataFrame, n_tokens: int) -> "LanguageModel":
         """The model after one step on the summed gradient of documents with about `n_tokens`."""
-        context = docs.sparkSession.sparkContext
-        root = context.broadcast(self.root)
-        docs = docs.coalesce(max(n_tokens // _TOKENS_PER_TALLY, context.defaultParallelism))
+        root = docs.sparkSession.sparkContext.broadcast(self.root)
+        docs = docs.coalesce(tasks_for(docs, n_tokens, _TOKENS_PER_TALLY))
         met = self._meet(map_stream(docs, functools.partial(_tally_root, root), BLOCKS), n_tokens)
         counts = map_stream(met, functools.partial(_tally_classes, root), BLOCKS)
         weights = settle(weight_table.stepped(self.weights, counts))
@@ -185,7 +184,7 @@ def fit_language_model(docs: DataFrame, *, steps: int = 3, classes: int = 256) -
     vocabulary = settle(counted.groupBy("token").agg(F.sum("n").alias("n")))
     n_distinct, n_tokens = vocabulary.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
     classes = max(classes, n_distinct // _MOST_CLASS_MEMBERS)
-    is_common = F.col("n") * WIDTH * classes >= n_tokens
+    is_common = F.col("n") * 16 * classes >= n_tokens
     members = vocabulary.where(~is_common).withColumn("shard", F.pmod("token", F.lit(classes)))
     lexicons = settle(map_groups(members, ["shard"], _describe_class, BLOCKS))
     masses = np.full(classes, SMOOTHING)

@@ -10,19 +10,21 @@ are sums over tokens, so tasks can tally them apart and the step does not depend
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from holdfast.llm.arrays import mix, spread
+from holdfast.llm.arrays import mix, offsets_of, owners_of, spread
 
-WIDTH = 16
+WIDTH = 8
 # How far back each feature looks: a bigram, a trigram, and two skip-grams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _BEFORE_TEXT = 2**64 - 1
 _TOKENS_AT_ONCE = 2048
+_PAIRS = WIDTH // 2
 # All features move at once, so each takes only a part of its step. The prior damps rare counts.
-_RATE, _PRIOR = 0.4, 2.0
+_RATE, _PRIOR = 0.4, 3.0
 
 
 def contexts_of(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -88,13 +90,37 @@ class ClassTree:
         bias = np.log(choices / choices.sum(axis=1, keepdims=True))
         return cls(bias.astype(np.float32), seats.astype(np.int32))
 
+    @cached_property
+    def _paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The seats from each output up to the top, and where each path starts and its length."""
+        levels = [self.seats[len(self.bias) :]]
+        while (deeper := levels[-1] >= WIDTH).any():
+            levels.append(np.where(deeper, self.seats[levels[-1] // WIDTH], -1))
+        paths = np.column_stack(levels).astype(np.int64)
+        depths = np.count_nonzero(paths >= 0, axis=1)
+        return paths[paths >= 0], offsets_of(depths), depths
+
     def paths(self, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All choices between these outputs and the top: whose they are, and the seats chosen."""
-        owners, seats = [np.arange(len(outputs))], [self.seats[len(self.bias) + outputs]]
-        while len(deeper := np.flatnonzero(seats[-1] >= WIDTH)):
-            owners.append(owners[-1][deeper])
-            seats.append(self.seats.take(seats[-1][deeper] // WIDTH))
-        return np.concatenate(owners), np.concatenate(seats, dtype=np.int64)
+        """How many choices lead to each of these outputs, and all the seats chosen, in order."""
+        seats, starts, depths = self._paths
+        depths = depths.take(outputs)
+        return depths, seats.take(spread(starts.take(outputs), depths))
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """`np.add.at(table, rows, values)`, in a fraction of its time.
+
+    Whole rows are read, raised and put back, which keeps just the last of the values for one row.
+    The others follow singly, two numbers at a time by passing them off as complex.
+    """
+    order, last = np.arange(len(rows), dtype=np.int32), np.empty(len(table), np.int32)
+    whole = table.view(f"V{table[0].nbytes}")
+    whole.put(rows, (table.take(rows, axis=0) + values).view(whole.dtype))
+    last.put(rows, order)
+    lost = np.flatnonzero(last.take(rows) != order)
+    places = rows.take(lost) * _PAIRS + np.arange(_PAIRS)[:, None]
+    pairs = values.take(lost, axis=0).view(np.complex64).T
+    np.add.at(table.view(np.complex64).ravel(), places.ravel(), pairs.ravel())
 
 
 class MaxEnt:
@@ -107,10 +133,10 @@ class MaxEnt:
     def log_probabilities(self, outputs: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """The natural logarithm of each output's chance in its context."""
         logs = [
-            np.bincount(owners, np.log(odds.ravel()[picks] / totals))
-            for owners, _, odds, totals, picks in self._choices(outputs, contexts)
+            np.add.reduceat(np.log(odds.take(picks) / totals), offsets_of(depths)[:-1])
+            for depths, _, odds, totals, picks in self._choices(outputs, contexts)
         ]
-        return np.concatenate(logs)
+        return np.concatenate(logs, dtype=np.float64)
 
     def no_counts(self) -> np.ndarray:
         """Room for the observed and the expected count of each weight."""
@@ -118,31 +144,27 @@ class MaxEnt:
 
     def tally(self, outputs: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> None:
         """Add the outputs to the `counts`."""
-        # Seen as complex numbers, two counts are raised for the price of one.
-        observed, expected = counts[0].ravel(), counts[1].view(np.complex64).ravel()
         for _, active, odds, totals, picks in self._choices(outputs, contexts):
-            odds /= totals[:, None]
-            chosen, columns = picks % WIDTH, np.tile(np.arange(WIDTH // 2), len(picks))
+            odds *= (1 / totals)[:, None]
+            chosen = picks & WIDTH - 1
             for rows in active:
-                np.add.at(observed, rows * WIDTH + chosen, np.float32(1))
-                places = np.repeat(rows * (WIDTH // 2), WIDTH // 2)
-                places += columns
-                np.add.at(expected, places, odds.view(np.complex64).ravel())
+                np.add.at(counts[0].ravel(), rows * WIDTH + chosen, np.float32(1))
+                _add_rows(counts[1], rows, odds)
 
     def _choices(
         self, outputs: np.ndarray, contexts: np.ndarray
     ) -> Iterator[tuple[np.ndarray, ...]]:
-        """A few choices per token: its place, active rows, odds, total odds, and true options."""
+        """Each token's number of choices; and their active rows, odds, totals and true options."""
         first_rows = np.arange(len(FEATURES))[:, None] * self.rows
         for start in range(0, len(outputs), _TOKENS_AT_ONCE):
             part = slice(start, start + _TOKENS_AT_ONCE)
-            owners, seats = self.tree.paths(outputs[part])
-            classes = seats // WIDTH
-            active = (first_rows + (contexts[:, part] & self.rows - 1)).take(owners, axis=1)
+            depths, seats = self.tree.paths(outputs[part])
+            classes = seats >> WIDTH.bit_length() - 1
+            active = (first_rows + (contexts[:, part] & self.rows - 1)).take(owners_of(depths), 1)
             active += classes
             logits = self.tree.bias.take(classes, axis=0)
             for rows in active:
                 logits += self.weights.take(rows, axis=0)
             odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
             picks = (np.arange(len(seats)) - classes) * WIDTH + seats
-            yield owners, active, odds, np.einsum("ij->i", odds), picks
+            yield depths, active, odds, np.einsum("ij->i", odds), picks

@@ -23,7 +23,7 @@ BLOCKS = "shard int, block int, data binary"
 DESCRIPTION, WORK = -1, 2**31 - 1
 LANE_RECORDS = 1 << 23
 
-_BLOCK_ROWS = 1 << 11
+_BLOCK_ROWS = 1 << 12
 _TASK_RECORDS = 1 << 19
 
 
