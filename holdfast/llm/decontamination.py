@@ -1,20 +1,23 @@
 """Benchmark decontamination with suffix arrays over the training corpus.
 
 Each task cuts its documents into shards, builds a suffix array per shard, and binary-searches
-every suffix of every benchmark item in it. The corpus is never shuffled, and words are compared
-by their spelling, not by a hash. The benchmark is broadcast in blocks of a bounded size, with one
-pass over the corpus for each.
+every suffix of every benchmark item in it. Words are compared by their spelling, not by a hash.
+The benchmark is broadcast in blocks of a bounded size, and one suffix array serves them all. If
+there are more blocks than an executor should hold, the corpus is read again for the others. Such a
+pass leaves only its findings behind, under a digest of the text; the corpus is never rewritten.
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased. A null or blank
-text, of a document or an item, has no words and matches nothing. Every document row is judged on
-its own, so null and repeated ids stay as they are. Item rows that share an id count as one item;
-an item without an id marks words but is not listed. Other columns are ignored. An empty benchmark
-finds nothing, and an empty corpus gives an empty result.
+text, of a document or an item, has no words and matches nothing. Very long ones are searched whole,
+in a time about proportional to their match. Every document row is judged on its own, so null and
+repeated ids stay as they are. Item rows that share an id count as one item; an item without an id
+marks words but is not listed. Other columns are ignored. An empty benchmark finds nothing, and an
+empty corpus gives an empty result.
 """
 
 import functools
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,52 +27,71 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import covered, list_array, owners_of, runs, spread
-from holdfast.llm.batches import BATCH_BYTES, Columns, map_batches, text_function
-from holdfast.llm.suffix_array import BREAK, SuffixArray, with_breaks
+from holdfast.llm.arrays import covered, list_array, owners_of, runs, spread, stable_order
+from holdfast.llm.batches import BATCH_BYTES, Columns, bounded, map_stream, text_function
+from holdfast.llm.suffix_array import BREAK, Matches, SuffixArray, with_breaks
 from holdfast.llm.tables import id_and_text, settle, total
 from holdfast.llm.words import NOT_ALPHANUMERIC, split_words
+from holdfast.operators.frames import union_all
+from holdfast.operators.joins import broadcast_if_small
 
 _FOUND = "n_words long, hit_words array<int>, item_ids array<string>, longest_match long"
 _MATCHES = "item_id string, item_start long, length long, doc_id long, doc_start long"
 
 
-class _Items:
-    """A block of the benchmark as the sorted suffixes of one stream of word numbers."""
+class _Texts:
+    """Texts as one stream of word numbers, with a break after each text."""
 
-    def __init__(self, items: pa.Table) -> None:
-        words = split_words(items["text"].combine_chunks(), NOT_ALPHANUMERIC, lower=True)
+    def __init__(self, texts: pa.Array) -> None:
+        words = split_words(texts, NOT_ALPHANUMERIC, lower=True)
         encoded = words.spellings().dictionary_encode()
+        self.vocabulary, self.lengths = encoded.dictionary, words.counts
+        self.symbols, self.offsets = with_breaks(encoded.indices.to_numpy(), words.offsets)
+        self.text_at = owners_of(words.counts + 1).astype(np.int32)
+
+    def numbers_in(self, other: "_Texts") -> np.ndarray:
+        """The other's number for each of these word numbers, or a break; and for a break, one."""
+        numbers = pc.index_in(self.vocabulary, other.vocabulary).fill_null(BREAK)
+        return np.append(numbers, BREAK)
+
+
+class _Items(_Texts):
+    """A block of the benchmark."""
+
+    def __init__(self, items: pa.Table) -> None:
+        super().__init__(items["text"].combine_chunks())
         self.ids = items["item_id"].combine_chunks()
-        self.vocabulary = encoded.dictionary
-        symbols, self.offsets = with_breaks(encoded.indices.to_numpy(), words.offsets)
-        self.suffixes = SuffixArray(symbols)
-        self.lengths = words.counts
-        self.item_at = owners_of(words.counts + 1)
+        self.suffixes = SuffixArray(self.symbols)
 
 
-class _Shard:
-    """The suffix array of some documents. Words that no item has are breaks."""
+class _Shard(_Texts):
+    """The suffix array of some documents. In it, words that no block has are breaks."""
 
-    def __init__(self, texts: pa.Array, items: _Items) -> None:
-        words = split_words(texts, NOT_ALPHANUMERIC, lower=True)
-        known = pc.index_in(words.spellings(), items.vocabulary).fill_null(BREAK).to_numpy()
-        symbols, self.offsets = with_breaks(known, words.offsets)
-        self.suffixes = SuffixArray(symbols)
-        self.doc_at = owners_of(words.counts + 1)
+    def __init__(self, texts: pa.Array, blocks: Sequence[Broadcast]) -> None:
+        super().__init__(texts)
+        self.blocks = [(block.value, block.value.numbers_in(self)) for block in blocks]
+        wanted = np.full(len(self.vocabulary) + 1, BREAK)
+        for _, numbers in self.blocks:
+            wanted[numbers] = numbers
+        self.suffixes = SuffixArray(wanted[self.symbols])
+
+    def places(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Where the suffixes of these ranges start."""
+        return self.suffixes.order[spread(low, high - low)]
 
 
 @dataclass(frozen=True)
 class Decontaminator:
     """Finds documents that hold `window` consecutive words of an item, or all of a shorter item.
 
-    `shard_bytes` of text go into one suffix array, and about `block_bytes` of the benchmark into
-    one broadcast. Neither affects the result.
+    `shard_bytes` of text go into one suffix array, about `block_bytes` of the benchmark into one
+    broadcast, and `blocks_per_pass` of those into one pass. None of them affects the result.
     """
 
     window: int = 10
     shard_bytes: int = BATCH_BYTES
-    block_bytes: int = 8 << 20
+    block_bytes: int = 4 << 20
+    blocks_per_pass: int = 8
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """What each document has in common with the benchmark (`item_id`, `text`).
@@ -78,10 +100,13 @@ class Decontaminator:
         the items matched, sorted as strings. `longest_match` is the longest verbatim run of an
         item's words, or 0 if no window matches. `n_words` counts all words.
         """
-        rows = id_and_text(docs).withColumn("found", F.array().cast(f"array<struct<{_FOUND}>>"))
-        for number, block in enumerate(self._blocks(benchmark)):
-            rows = settle(rows) if number else rows
-            rows = rows.withColumn("found", F.array_append("found", self._inspection(block)))
+        docs = id_and_text(docs)
+        inspection, findings = self._inspect(docs, benchmark)
+        rows = docs.select("doc_id", _digest(), F.array(inspection).alias("found"))
+        if findings is not None:
+            more = findings.groupBy("digest").agg(F.collect_list("finding").alias("more"))
+            both = F.concat("found", F.coalesce("more", F.array()))
+            rows = rows.join(settle(more), "digest", "left").withColumn("found", both)
         return rows.selectExpr(
             "doc_id",
             "found[0].n_words AS n_words",
@@ -92,10 +117,11 @@ class Decontaminator:
 
     def remove(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows, with all their columns, in which no window of the benchmark occurs."""
-        for number, block in enumerate(self._blocks(benchmark)):
-            docs = settle(docs) if number else docs
-            docs = docs.where(self._inspection(block)["longest_match"] == 0)
-        return docs
+        inspection, findings = self._inspect(docs, benchmark)
+        if findings is not None:
+            affected = broadcast_if_small(findings.select("digest"), findings.count())
+            docs = docs.join(affected, _digest() == affected["digest"], "left_anti")
+        return docs.where(inspection["longest_match"] == 0)
 
     def longest_matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """For each suffix of an item, its longest prefix anywhere in the corpus, however short.
@@ -104,77 +130,103 @@ class Decontaminator:
         then `doc_start`. Suffixes whose first word occurs nowhere get no row.
         """
         docs = id_and_text(docs)
-        per_block = [
-            settle(_best(map_batches(docs, functools.partial(_match, block), _MATCHES)))
-            for block in self._blocks(benchmark)
-        ]
-        return _best(functools.reduce(DataFrame.unionByName, per_block))
+        searches = (functools.partial(_match, blocks) for blocks in self._passes(benchmark))
+        return _best(union_all(settle(_best(map_stream(docs, s, _MATCHES))) for s in searches))
 
-    def _blocks(self, benchmark: DataFrame) -> Iterator[Broadcast]:
+    def _passes(self, benchmark: DataFrame) -> Iterator[tuple[Broadcast, ...]]:
         items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
         items = items.distinct()
         size = total(items, F.octet_length(F.concat_ws(" ", "item_id", "text")))
-        blocks = max(math.ceil(size / self.block_bytes), 1)
-        for number in range(blocks):
-            block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-            yield items.sparkSession.sparkContext.broadcast(_Items(block.toArrow()))
-
-    def _inspection(self, block: Broadcast) -> Column:
-        inspect = functools.partial(_inspect, block, self.window)
-        return text_function(inspect, _FOUND, self.shard_bytes)(F.col("text").cast("string"))
-
-
-def _inspect(block: Broadcast, window: int, texts: pa.Array) -> Columns:
-    items = block.value
-    shard = _Shard(texts, items)
-    order = shard.suffixes.order
-    needed = np.minimum(items.lengths, window)[items.item_at]
-    matched = np.zeros(len(order), np.int64)
-    meetings = [np.zeros((0, 2), np.int64)]
-    for length, starts, low, high in shard.suffixes.search(items.suffixes):
-        # Suffixes that begin alike have the same range, which is visited only once.
-        enough = np.flatnonzero(needed[starts] <= length)
-        enough = enough[np.unique(low[enough], return_index=True)[1]]
-        matched[order[spread(low[enough], (high - low)[enough])]] = length
-        if (just := needed[starts] == length).any():
-            ranges = np.column_stack([items.item_at[starts], low, high - low])[just]
-            item, first, count = np.unique(ranges, axis=0).T
-            holders = shard.doc_at[order[spread(first, count)]]
-            meetings.append(np.column_stack([holders, np.repeat(item, count)]))
-    doc, item = np.unique(np.concatenate(meetings), axis=0).T
-    places = np.flatnonzero(matched)
-    hits = np.flatnonzero(covered(len(order), places, places + matched[places]))
+        count = max(math.ceil(size / self.block_bytes), 1)
+        number = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+        blocks = (_Items(items.where(number == each).toArrow()) for each in range(count))
+        shared = map(items.sparkSession.sparkContext.broadcast, blocks)
+        return itertools.batched(shared, self.blocks_per_pass)
+
+    def _inspect(self, docs: DataFrame, benchmark: DataFrame) -> tuple[Column, DataFrame | None]:
+        """The first pass as a column, and the `finding`s of any others by the text's `digest`."""
+
+        def inspection(blocks: Sequence[Broadcast]) -> Column:
+            inspect = functools.partial(_inspect, blocks, self.window)
+            return text_function(inspect, _FOUND, self.shard_bytes)(F.col("text").cast("string"))
+
+        def findings(found: Column) -> DataFrame:
+            if_any = F.filter(F.array(found), lambda finding: finding["longest_match"] > 0)
+            return settle(docs.select(_digest(), F.explode(if_any).alias("finding")).distinct())
+
+        first, *others = map(inspection, self._passes(benchmark))
+        return first, union_all(map(findings, others)) if others else None
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.col("text").cast("string"), 256)).alias("digest")
+
+
+def _inspect(blocks: Sequence[Broadcast], window: int, texts: pa.Array) -> Columns:
+    shard = _Shard(texts, blocks)
+    is_hit, matched = np.zeros(len(shard.symbols), bool), np.zeros(len(shard.symbols), np.int64)
+    docs, item_ids = [], []
+    for items, numbers in shard.blocks:
+        needed = np.minimum(items.lengths, window)[items.text_at]
+        found = shard.suffixes.longest_matches(numbers[items.symbols], needed)
+        found = found.take(found.lengths == needed[found.starts])
+        # Equal windows have the same range, which is visited only once.
+        length, low, high = np.unique(found[1:], axis=1)
+        places, lengths = shard.places(low, high), np.repeat(length, high - low)
+        np.maximum.at(matched, places, lengths)
+        hits = np.flatnonzero(covered(len(is_hit), places, places + lengths))
+        is_hit[hits] = True
+        quoted = _quotations(shard, items, numbers, hits)
+        np.maximum.at(matched, quoted.starts, quoted.lengths * (quoted.lengths >= window))
+
+        item, low, high = np.unique([items.text_at[found.starts], found.low, found.high], axis=1)
+        meetings = np.repeat(item, high - low) << 32 | shard.text_at[shard.places(low, high)]
+        item, doc = np.divmod(np.unique(meetings), 1 << 32)
+        docs.append(doc)
+        item_ids.append(items.ids.take(item))
+    hits, doc = np.flatnonzero(is_hit), np.concatenate(docs)
+    by_doc = stable_order(doc)
     return {
-        "n_words": np.diff(shard.offsets) - 1,
+        "n_words": shard.lengths,
         "hit_words": list_array(
-            np.searchsorted(hits, shard.offsets), hits - shard.offsets[shard.doc_at[hits]]
+            hits.searchsorted(shard.offsets), hits - shard.offsets[shard.text_at[hits]]
+        ),
+        "item_ids": list_array(
+            doc[by_doc].searchsorted(range(len(texts) + 1)), pa.concat_arrays(item_ids).take(by_doc)
         ),
-        "item_ids": list_array(np.searchsorted(doc, range(len(texts) + 1)), items.ids.take(item)),
         "longest_match": np.maximum.reduceat(matched, shard.offsets[:-1]),
     }
 
 
-def _match(block: Broadcast, batch: pa.RecordBatch) -> Columns:
-    batch = batch.sort_by("doc_id", null_placement="at_start")
-    items = block.value
-    shard = _Shard(batch["text"], items)
-    lengths, lows, highs = np.zeros((3, len(items.item_at)), np.int64)
-    for length, starts, low, high in shard.suffixes.search(items.suffixes):
-        lengths[starts], lows[starts], highs[starts] = length, low, high
-    starts = np.flatnonzero(lengths)
-    starts = starts[np.lexsort((highs[starts], lows[starts]))]
-    heads, counts = runs(lows[starts], highs[starts])
-    borders = np.column_stack([lows, highs])[starts[heads]].ravel()
-    earliest = np.minimum.reduceat(np.append(shard.suffixes.order, 0), borders)[::2]
-    places = np.repeat(earliest, counts)
-    item, doc = items.item_at[starts], shard.doc_at[places]
-    return {
-        "item_id": items.ids.take(item),
-        "item_start": starts - items.offsets[item],
-        "length": lengths[starts],
-        "doc_id": batch["doc_id"].take(doc),
-        "doc_start": places - shard.offsets[doc],
-    }
+def _quotations(shard: _Shard, items: _Items, numbers: np.ndarray, hits: np.ndarray) -> Matches:
+    """How far the shard follows any item from each hit word on, by the opposite search."""
+    in_items = np.full(len(shard.vocabulary) + 1, BREAK)
+    in_items[numbers] = np.arange(len(numbers))
+    stretch_ends = np.flatnonzero(np.diff(hits, append=-1) != 1) + 1
+    patterns = np.insert(in_items[shard.symbols[hits]], stretch_ends, BREAK)
+    found = items.suffixes.longest_matches(patterns)
+    return found._replace(starts=np.insert(hits, stretch_ends, 0)[found.starts])
+
+
+def _match(blocks: Sequence[Broadcast], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in bounded(batches, "text"):
+        batch = batch.sort_by("doc_id", null_placement="at_start")
+        shard = _Shard(batch["text"], blocks)
+        for items, numbers in shard.blocks:
+            found = shard.suffixes.longest_matches(numbers[items.symbols])
+            starts, lengths, low, high = found.take(np.lexsort((found.high, found.low)))
+            heads, counts = runs(low, high)
+            borders = np.column_stack([low, high])[heads].ravel()
+            earliest = np.minimum.reduceat(np.append(shard.suffixes.order, 0), borders)[::2]
+            places = np.repeat(earliest, counts)
+            item, doc = items.text_at[starts], shard.text_at[places]
+            yield {
+                "item_id": items.ids.take(item),
+                "item_start": starts - items.offsets[item],
+                "length": lengths,
+                "doc_id": batch["doc_id"].take(doc),
+                "doc_start": places - shard.offsets[doc],
+            }
 
 
 def _best(matches: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """A suffix array over the words of one task's texts."""
 
-import itertools
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
-from holdfast.llm.arrays import number_rows, runs, stable_order
+from holdfast.llm.arrays import find, number_rows, offsets_of, runs, stable_order
 
 # Sorts before every word and equals nothing, not even itself, so no match runs across one.
 BREAK = -1
@@ -23,6 +23,25 @@ def dense_symbols(tokens: np.ndarray) -> np.ndarray:
     return np.where(tokens == BREAK, BREAK, number_rows(tokens[:, None]))
 
 
+class Matches(NamedTuple):
+    """Patterns from these `starts` occur, with these `lengths`, at `order[low:high]`."""
+
+    starts: np.ndarray
+    lengths: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "Matches":
+        """Some of the matches."""
+        return Matches(*(field[chosen] for field in self))
+
+    def improve(self, longer: "Matches") -> None:
+        """Replace those that have longer ones."""
+        places = self.starts.searchsorted(longer.starts)
+        for field, values in zip(self, longer):
+            field[places] = values
+
+
 class SuffixArray:
     """The suffixes of a stream of symbols that ends with a break, sorted by prefix doubling.
 
@@ -55,43 +74,58 @@ class SuffixArray:
         self.rank[self.order[places]] = np.repeat(places[starts], counts)
         return places[np.repeat(counts > 1, counts)]
 
-    def search(self, patterns: "SuffixArray") -> Iterator[tuple[int, np.ndarray, ...]]:
-        """Binary-search every suffix of another stream, one symbol deeper at a time.
+    def longest_matches(self, patterns: np.ndarray, limits: np.ndarray | None = None) -> Matches:
+        """Binary-search every suffix of another stream for its longest match, up to its limit.
 
-        Yields each length, the starts of the suffixes that match so far, and for each of them
-        the range `low .. high` of `order` where it occurs. As the patterns are sorted too, those
-        that begin alike lie together and share one search.
+        No word is compared twice. A match of twice the length is put together from the ranges of
+        its halves, which other suffixes have found, and the longest from ever shorter such pieces.
+        So a suffix takes a logarithmic number of searches, however long its match is.
+        """
+        limits = np.full(len(patterns), len(patterns)) if limits is None else limits
+        alphabet = patterns.max(initial=0) - BREAK + 1
+        buckets = offsets_of(np.bincount(self.symbols - BREAK, minlength=alphabet))
+        low, high = buckets[patterns - BREAK], buckets[patterns - BREAK + 1]
+        starts = np.flatnonzero((patterns != BREAK) & (low < high))
+        pieces = [Matches(starts, np.ones_like(starts), low[starts], high[starts])]
+        best = pieces[0].take(np.arange(len(starts)))
+        while len((doubled := self._extend(pieces[-1], pieces[-1], limits)).starts):
+            best.improve(doubled)
+            pieces.append(doubled)
+        for long_enough, piece in zip(pieces[::-1], pieces[-2::-1]):
+            so_far = best.take(starts.searchsorted(long_enough.starts))
+            best.improve(self._extend(so_far, piece, limits))
+        return best
+
+    def _extend(self, heads: Matches, tails: Matches, limits: np.ndarray) -> Matches:
+        """The matches that go on with one of the tails. Equal ones share a search.
+
+        Suffixes with the same head are sorted by the rank of what follows it.
         """
-        starts = patterns.order
-        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.order))
-        for depth in itertools.count():
-            wanted = patterns.symbols[depth:][starts]
-            heads, counts = runs(low, wanted)
-            low, high = self._narrow(wanted[heads], depth, low[heads], high[heads])
-            if not (found := low < high).any():
-                return
-            starts = starts[np.repeat(found, counts)]
-            low, high = np.repeat(low[found], counts[found]), np.repeat(high[found], counts[found])
-            yield depth + 1, starts, low, high
-
-    def _narrow(
-        self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The part of each range, perhaps empty, that has the wanted symbol at this depth."""
-        low = self._first_at_least(wanted, depth, low, high)
-        found = (low < high) & (wanted != BREAK)
-        found[found] = self.symbols[self.order[low[found]] + depth] == wanted[found]
-        return low, self._first_at_least(wanted + 1, depth, low, np.where(found, high, low))
+        tail = find(tails.starts, heads.starts + heads.lengths)
+        fits = (tail >= 0) & (heads.lengths + tails.lengths[tail] <= limits[heads.starts])
+        heads, tails = heads.take(fits), tails.take(tail[fits])
+        kinds = pd.factorize(heads.low * len(self.order) + heads.lengths)[0]
+        kinds, distinct = pd.factorize(kinds * len(self.order) + tails.low)
+        one = np.empty(len(distinct), np.int64)
+        one[kinds] = np.arange(len(kinds))
+        _, depths, low, high = heads.take(one)
+        low = self._first_at_least(tails.low[one], depths, low, high)
+        high = self._first_at_least(tails.high[one], depths, low, high)
+        joined = Matches(heads.starts, heads.lengths + tails.lengths, low[kinds], high[kinds])
+        return joined.take(joined.low < joined.high)
 
     def _first_at_least(
-        self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
+        self, ranks: np.ndarray, depths: np.ndarray, low: np.ndarray, high: np.ndarray
     ) -> np.ndarray:
+        """In each range, the first suffix that goes on from its depth with at least that rank."""
         low, high = low.copy(), high.copy()
         unsettled = np.flatnonzero(low < high)
+        # Most searches end at the very first suffix, so that one is tried first.
+        middle = low[unsettled]
         while len(unsettled):
-            middle = (low[unsettled] + high[unsettled]) >> 1
-            below = self.symbols[self.order[middle] + depth] < wanted[unsettled]
+            below = self.rank[self.order[middle] + depths[unsettled]] < ranks[unsettled]
             low[unsettled[below]] = middle[below] + 1
             high[unsettled[~below]] = middle[~below]
             unsettled = unsettled[low[unsettled] < high[unsettled]]
+            middle = (low[unsettled] + high[unsettled]) >> 1
         return low

@@ -1,11 +1,16 @@
 """The suffix arrays find exactly the benchmark passages that a plain search finds."""
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from holdfast.llm.decontamination import Decontaminator
+from holdfast.llm.suffix_array import BREAK, SuffixArray
 from holdfast.operators.frames import small_table
+from holdfast.scratch import recorded_spools
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, with_clashing, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 ITEM = prose(1, 40)
 ITEMS = [
@@ -32,6 +37,8 @@ TEXTS = [
     *(prose(seed, 40, vocabulary=2) for seed in range(10, 30)),
 ]
 ROWS = [*numbered(TEXTS).items(), (None, "short item"), (1, "clean"), (1, "clean")]
+SEVERAL_PASSES = {"block_bytes": 150, "blocks_per_pass": 2}
+STREAMS = st.lists(st.sampled_from([0, 0, 0, 1, 1, 3, BREAK])).map(lambda s: [*s, BREAK])
 
 
 def split(text):
@@ -64,15 +71,15 @@ def items(spark, rows=ITEMS):
     return with_clashing(small_table(spark, rows, "item_id long, text string"), "doc_id")
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 500, "block_bytes": 300}])
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 500, "block_bytes": 300}, SEVERAL_PASSES])
 def test_the_report_is_exact_however_the_inputs_are_cut(spark, expected, sizes):
     docs = with_clashing(documents(spark, ROWS), "found", "n_words")
     assert_rows(Decontaminator(**sizes).report(docs, items(spark)), expected)
 
 
-@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 300}])
+@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 300}, SEVERAL_PASSES])
 def test_just_the_affected_documents_are_removed(spark, expected, sizes):
-    docs = with_clashing(documents(spark, ROWS), "longest_match")
+    docs = with_clashing(documents(spark, ROWS), "longest_match", "digest")
     kept = Decontaminator(**sizes).remove(docs, items(spark))
     assert kept.columns == docs.columns
     assert_rows(kept["doc_id", "text"], [row for row, found in zip(ROWS, expected) if not found[2]])
@@ -84,6 +91,50 @@ def test_each_item_suffix_gets_its_longest_match_and_first_location(spark):
     assert_rows(found, [("1", 0, 2, 4, 3), ("1", 1, 3, 9, 3), ("1", 2, 2, 4, 1), ("1", 3, 1, 4, 2)])
 
 
+def test_blocks_share_a_pass_and_no_pass_writes_a_text(spark):
+    docs = documents(spark, ROWS)
+    plan = physical_plan(Decontaminator(block_bytes=300).report(docs, items(spark)))
+    assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan
+    with recorded_spools() as written:
+        Decontaminator(**SEVERAL_PASSES).remove(docs, items(spark))
+    assert written and all(table.columns == ["digest", "finding"] for table in written)
+
+
+@given(STREAMS, STREAMS, st.integers(1, 20))
+def test_the_search_finds_every_place_of_each_longest_match(text, patterns, limit):
+    def length(start, place):
+        pairs = enumerate(zip(patterns[start:], text[place:]))
+        return next(n for n, (a, b) in pairs if a != b or a == BREAK or n == limit)
+
+    expected, suffixes = [], SuffixArray(np.array(text))
+    for start in range(len(patterns)):
+        lengths = np.array([length(start, place) for place in range(len(text))])
+        if longest := lengths.max():
+            expected.append((start, longest, set(np.flatnonzero(lengths == longest))))
+    found = suffixes.longest_matches(np.array(patterns), np.full(len(patterns), limit))
+    assert [(at, n, set(suffixes.order[low:high])) for at, n, low, high in zip(*found)] == expected
+
+
+def test_a_very_long_item_takes_a_few_searches_per_word(spark, monkeypatch):
+    item = prose(1, 20_000)
+    docs = documents(spark, [(1, " ".join(["x", *item, "y"])), (2, "la " * 30_000)])
+    found = Decontaminator().report(docs, items(spark, [(7, " ".join(item)), (8, "la " * 20_000)]))
+    summary = found.selectExpr("doc_id", "size(hit_words)", "item_ids", "longest_match")
+    assert_rows(summary, [(1, 20_000, ["7"], 20_000), (2, 30_000, ["8"], 20_000)])
+
+    searches, search = [], SuffixArray._first_at_least
+
+    def counting(self, ranks, *ranges):
+        searches.append(len(ranks))
+        return search(self, ranks, *ranges)
+
+    monkeypatch.setattr(SuffixArray, "_first_at_least", counting)
+    symbols = np.array([*(int(word[1:]) for word in item), BREAK])
+    lengths = SuffixArray(symbols).longest_matches(symbols).lengths
+    assert lengths.tolist() == list(range(20_000, 0, -1))
+    assert sum(searches) < 4 * 20_000 * np.log2(20_000)
+
+
 def test_empty_tables_match_nothing(spark):
     check, docs, nothing = Decontaminator(), documents(spark, [(1, "a b")]), items(spark, [])
     assert_rows(check.report(docs, nothing), [(1, 2, [], [], 0)])
