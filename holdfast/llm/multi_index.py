@@ -1,15 +1,22 @@
-"""Learnt binary codes, and multi-index hashing over one shard of them (Norouzi et al., 2012)."""
+"""Learnt binary codes, and multi-index hashing over partitioned tables (Norouzi et al., 2012).
 
+With m tables, step r probes table r mod m for the values r div m bits away from the query's.
+A code that escapes steps 0 to r differs in more than r bits, by the pigeonhole principle.
+"""
+
+import functools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from holdfast.llm.arrays import offsets_of, spread, stable_order
+from holdfast.llm.arrays import find, offsets_of, runs, spread, stable_order
 
-SUBSTRINGS, SUBSTRING_BITS = 12, 11
-CODE_BITS = SUBSTRINGS * SUBSTRING_BITS
+CODE_BITS = 128
 _ROTATION_STEPS = 15
+_PAIRS_AT_ONCE = 1 << 17
+_VISITS_AT_ONCE = 1 << 13
 
 
 def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:
@@ -42,68 +49,146 @@ class Quantizer:
         return cls(centre, rotation)
 
     def encode(self, directions: np.ndarray) -> np.ndarray:
-        """One row of substrings for each direction."""
-        bits = (directions @ self.rotation > 0).reshape(len(directions), SUBSTRINGS, SUBSTRING_BITS)
-        return np.packbits(bits, axis=2, bitorder="little").view("<u2")[:, :, 0]
+        """One row of 64-bit words for each direction."""
+        return np.packbits(directions @ self.rotation > 0, axis=1, bitorder="little").view("<u8")
 
 
-def radius_for(cosine: float, margin: float) -> int:
-    """The expected Hamming distance at an angle, plus `margin` standard deviations."""
-    chance = math.acos(max(-1.0, min(1.0, cosine))) / math.pi
-    deviation = math.sqrt(CODE_BITS * chance * (1 - chance))
-    return min(math.ceil(CODE_BITS * chance + margin * deviation), CODE_BITS)
+@functools.cache
+def _flips(bits: int, least: int, most: int) -> np.ndarray:
+    """Every number of so many bits that has `least` to `most` of them set."""
+    masks = np.zeros(1, np.int64)
+    for bit in range(bits):
+        masks = np.append(masks, masks[np.bitwise_count(masks) < most] | 1 << bit)
+        masks = masks[np.bitwise_count(masks) >= least - (bits - 1 - bit)]
+    return masks[np.bitwise_count(masks) >= least]
 
 
-class MultiIndex:
-    """One hash table per substring, from its value to the codes that have it.
+def _chunks(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(rows, range(max(size, 1), len(rows), max(size, 1)))
 
-    Step r probes table r mod m for the values r div m bits away from the query's. A code that
-    escapes steps 0 to r differs in more than r bits, by the pigeonhole principle.
-    """
 
-    def __init__(self, codes: np.ndarray) -> None:
-        self._words = np.ascontiguousarray(codes.view(np.uint64).T)
-        buckets = (codes + (np.arange(SUBSTRINGS) << SUBSTRING_BITS)).ravel()
-        self._entries = stable_order(buckets) // SUBSTRINGS
-        self._sizes = np.bincount(buckets, minlength=SUBSTRINGS << SUBSTRING_BITS)
-        self._starts = offsets_of(self._sizes)
-
-        tables, flips = np.divmod(np.arange(SUBSTRINGS << SUBSTRING_BITS), 1 << SUBSTRING_BITS)
-        steps = np.bitwise_count(flips).astype(np.int64) * SUBSTRINGS + tables
-        self._probes = stable_order(steps)
-        self._first_probe = offsets_of(np.bincount(steps))
-
-    def search(self, code: np.ndarray) -> "HammingSearch":
-        """Start a search around a code."""
-        return HammingSearch(self, code, np.full(self._words.shape[1], CODE_BITS + 1, np.uint8))
-
-    def probe(self, code: np.ndarray, steps: range) -> np.ndarray:
-        """The rows, some more than once, in the buckets that these steps look into."""
-        probes = self._probes[self._first_probe[steps.start] : self._first_probe[steps.stop]]
-        buckets = probes ^ code[probes >> SUBSTRING_BITS]
-        return self._entries[spread(self._starts[buckets], self._sizes[buckets])]
-
-    def distances(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The Hamming distances from a code to those of some rows."""
-        pairs = zip(self._words, code.view(np.uint64))
-        return sum(np.bitwise_count(words[rows] ^ word) for words, word in pairs)
-
-
-@dataclass
-class HammingSearch:
-    """A ball around one code that grows on demand. No bucket is probed twice."""
-
-    index: MultiIndex
-    code: np.ndarray
-    distances: np.ndarray
-    radius: int = -1
-
-    def widen(self, radius: int) -> np.ndarray:
-        """Every row within the new radius that was not within the old one."""
-        met = np.zeros(len(self.distances), bool)
-        met[self.index.probe(self.code, range(self.radius + 1, radius + 1))] = True
-        new = np.flatnonzero(met & (self.distances > CODE_BITS))
-        self.distances[new] = self.index.distances(self.code, new)
-        shell = np.flatnonzero((self.distances > self.radius) & (self.distances <= radius))
-        self.radius = radius
-        return shell
+@dataclass(frozen=True)
+class Tables:
+    """One table for each substring. Its cells are the values that share their first bits."""
+
+    substring_bits: int
+    prefix_bits: int
+
+    @classmethod
+    def sized_for(cls, codes: int, cells: int) -> "Tables":
+        """Tables with about one code to a bucket, and at least so many cells each."""
+        bits = 16 if codes < 1 << 24 else 32
+        return cls(bits, min((cells - 1).bit_length(), bits))
+
+    @property
+    def count(self) -> int:
+        """The number of tables."""
+        return CODE_BITS // self.substring_bits
+
+    @property
+    def suffix_bits(self) -> int:
+        """The bits that tell the buckets of a cell apart."""
+        return self.substring_bits - self.prefix_bits
+
+    def substrings(self, codes: np.ndarray) -> np.ndarray:
+        """A column for each table."""
+        return codes.view(f"<u{self.substring_bits // 8}")
+
+    def cells_of(self, codes: np.ndarray) -> np.ndarray:
+        """Each code's cell in each table, numbered across all tables."""
+        prefixes = self.substrings(codes).astype(np.int64) >> self.suffix_bits
+        return np.arange(self.count) << self.prefix_bits | prefixes
+
+    def distances(self, table: int, done: np.ndarray, radius: np.ndarray) -> np.ndarray:
+        """The least and most differing bits that the steps after `done` up to `radius` probe."""
+        return np.array([(done - table) // self.count + 1, (radius - table) // self.count])
+
+    def radius_for(self, chance: float, miss: float) -> int:
+        """The first step that a code, whose bits differ by this chance, escapes at most so often.
+
+        That is well short of its Hamming distance, as those bits seldom spread evenly.
+        """
+        bits = self.substring_bits
+        exactly = [math.comb(bits, n) * chance**n * (1 - chance) ** (bits - n) for n in range(bits)]
+        at_least = 1 - np.cumsum([0, *exactly])
+        probed = (np.arange(CODE_BITS)[:, None] - np.arange(self.count)) // self.count + 1
+        return int(np.count_nonzero(at_least[probed].prod(axis=1) > miss))
+
+    def routes(
+        self, codes: np.ndarray, done: np.ndarray, radius: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Bounded batches of a query's row and a cell in which it has something to probe."""
+        for table, homes in enumerate(self.cells_of(codes).T):
+            for (least, most), rows in _alike(self.distances(table, done, radius)):
+                flips = _flips(self.prefix_bits, max(least - self.suffix_bits, 0), most)
+                for chunk in _chunks(rows, _VISITS_AT_ONCE // max(len(flips), 1)):
+                    yield np.repeat(chunk, len(flips)), (homes[chunk, None] ^ flips).ravel()
+
+
+def _alike(distances: np.ndarray) -> Iterator[tuple[list[int], np.ndarray]]:
+    """Each range of distances that is not empty, with the queries that have it."""
+    ranges, which = np.unique(distances, axis=1, return_inverse=True)
+    for number, (least, most) in enumerate(ranges.T.tolist()):
+        if max(least, 0) <= most:
+            yield [max(least, 0), most], np.flatnonzero(which == number)
+
+
+class Cell:
+    """The codes of one cell, in buckets by the value of its table's substring."""
+
+    def __init__(self, tables: Tables, number: int, codes: np.ndarray) -> None:
+        self._tables, self._number, self._table = tables, number, number >> tables.prefix_bits
+        values = tables.substrings(codes)[:, self._table]
+        self._rows = stable_order(values)
+        self._codes = codes[self._rows]
+        self._starts, self._sizes = runs(values[self._rows])
+        self._values = values[self._rows[self._starts]]
+
+    def probe(
+        self,
+        codes: np.ndarray,
+        done: np.ndarray,
+        radius: np.ndarray,
+        within: np.ndarray,
+        retrieved: np.ndarray,
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Bounded batches of a query and a row that the steps after `done` up to `radius` find.
+
+        Those are left out that are not `within` so many bits, or that another table finds at an
+        earlier step. All are counted in `retrieved`.
+        """
+        tables = self._tables
+        for queries, buckets in self._buckets(codes, done, radius):
+            totals = offsets_of(self._sizes[buckets])
+            cuts = totals.searchsorted(range(_PAIRS_AT_ONCE, totals[-1], _PAIRS_AT_ONCE))
+            for query, bucket in zip(np.split(queries, cuts), np.split(buckets, cuts)):
+                sizes = self._sizes[bucket]
+                query, entry = np.repeat(query, sizes), spread(self._starts[bucket], sizes)
+                retrieved += np.bincount(query, minlength=len(retrieved))
+                different = codes.take(query, 0) ^ self._codes.take(entry, 0)
+                near = np.flatnonzero(sum(np.bitwise_count(different).T) <= within[query])
+                by_table = np.bitwise_count(tables.substrings(different.take(near, 0)))
+                near = near[by_table.argmin(axis=1) == self._table]
+                yield query[near], self._rows[entry[near]]
+
+    def _buckets(
+        self, codes: np.ndarray, done: np.ndarray, radius: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The filled buckets at the right distances. If they are few, each is tested instead."""
+        tables = self._tables
+        values = tables.substrings(codes)[:, self._table]
+        prefix_flips = tables.cells_of(codes)[:, self._table] ^ self._number
+        values = (values ^ prefix_flips << tables.suffix_bits).astype(values.dtype)
+        left = tables.distances(self._table, done, radius) - np.bitwise_count(prefix_flips)
+        for (least, most), rows in _alike(left):
+            probes = sum(math.comb(tables.suffix_bits, bits) for bits in range(least, most + 1))
+            for chunk in _chunks(rows, _PAIRS_AT_ONCE // min(16 * probes + 1, len(self._values))):
+                if 16 * probes < len(self._values):
+                    wanted = values[chunk, None] ^ _flips(tables.suffix_bits, least, most)
+                    buckets = find(self._values, wanted.ravel().astype(values.dtype))
+                    yield np.repeat(chunk, probes)[buckets >= 0], buckets[buckets >= 0]
+                else:
+                    apart = np.bitwise_count(values[chunk, None] ^ self._values)
+                    hits = np.flatnonzero((apart >= least) & (apart <= most))
+                    query = hits // len(self._values)
+                    yield chunk[query], hits - query * len(self._values)

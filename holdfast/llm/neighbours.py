@@ -1,71 +1,62 @@
 """Approximate largest-inner-product search by multi-index hashing.
 
-Every vector gets a learnt binary code and goes, by a hash of its id, to a shard of bounded size,
-so a crowd of equal vectors is spread out. Queries visit the shards in blocks. In a shard, a query
-widens its Hamming radius and reranks what it retrieves on the original floats. It stops when a
-vector that beats its k-th best would almost surely have been within the radius.
-
-Vectors that are null, zero, hold a null or non-finite component, or differ from the index's
-commonest length take no part, nor do rows without a `vec_id`. Of rows that share an id, the
-greatest usable vector counts. Ties go to the smaller id. Other columns are ignored, and an empty
-index or no queries give an empty result.
+Every vector gets a learnt binary code, which is cut into substrings. Each substring has a table,
+and the tables are partitioned by value into cells. A search goes in rounds of doubling Hamming
+radius. In a round, a query travels to just the cells with a bucket that it must probe, and what it
+retrieves there is reranked on the original floats. It stops when a vector that beats its k-th best
+would almost surely have been retrieved. So the more the vectors cluster, the less of the index a
+query reaches. Crowded cells are split, and of equal vectors only k + 1 are searched.
+
+Vectors that are null, zero, or hold a null or non-finite component take no part, nor do rows
+without a `vec_id`. Of rows that share an id, the greatest usable vector counts. An inner product
+needs equal lengths, so each length has an index of its own. Ties go to the smaller id. Other
+columns are ignored, and an empty index or no queries give an empty result.
 """
 
 import functools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import binary_array, flat_bytes
-from holdfast.llm.batches import Columns, column_function, map_cogroups
-from holdfast.llm.multi_index import CODE_BITS, SUBSTRINGS, MultiIndex, Quantizer, radius_for
-from holdfast.llm.tables import settle
+from holdfast.functions.sql import array
+from holdfast.llm.arrays import binary_array, flat_bytes, list_array, offsets_of, runs, spread
+from holdfast.llm.batches import Columns, map_cogroups, map_stream
+from holdfast.llm.multi_index import CODE_BITS, Cell, Quantizer, Tables
+from holdfast.llm.tables import sample_rows, settle
+from holdfast.operators.frames import union_all
+from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.ranking import top_ranked
+from holdfast.scratch import recorded_spools, release
 
-_FOUND = "query_id long, vec_id long, score double"
-_PARTITIONS = "spark.sql.shuffle.partitions"
+MAX_LENGTHS = 32
+_CODED = "vec_id long, length int, code binary, cells array<long>, norm double, at_centre double"
+_FOUND = "vec_id long, n_cells long, n_codes long, ids array<long>, scores array<double>"
+_CELL = ["length", "cell"]
+_PRODUCTS_AT_ONCE = 1 << 17
 
-# From a shard and a block of queries to each query's best rows of the shard, with their scores.
-_Search = Callable[[pa.Table, pa.Table], Iterator[tuple[np.ndarray, np.ndarray]]]
 
+class _Space(NamedTuple):
+    """How the vectors of one length are coded and partitioned."""
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.asarray(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    return rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
-
-
-def _one_per_id(vectors: DataFrame, length: int) -> DataFrame:
-    fitting = _usable(vectors).where(F.size("embedding") == length)
-    return fitting.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-
-
-def _best(rows: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    if len(rows) > k:
-        contenders = scores >= np.partition(scores, -k)[-k]
-        rows, scores = rows[contenders], scores[contenders]
-    order = np.lexsort((ids[rows], -scores))[:k]
-    return rows[order], scores[order]
+    quantizer: Quantizer
+    tables: Tables
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The table of all `entries` (`shard`, `vec_id`, `embedding`, `code`), and how it was coded."""
+    """All `entries` with their codes, the `size` of all `cells`, and a space for each length."""
 
     entries: DataFrame
-    quantizer: Quantizer
-    shards: int
-    shard_rows: int
+    cells: DataFrame
+    spaces: dict[int, _Space]
+    shard_bytes: int
 
     @classmethod
     def build(
@@ -73,103 +64,229 @@ class VectorIndex:
         vectors: DataFrame,
         *,
         sample_size: int = 5_000,
-        shard_bytes: int = 48 << 20,
+        shard_bytes: int = 4 << 20,
         seed: int = 42,
     ) -> "VectorIndex":
-        """Index every (`vec_id`, `embedding`). The rotation is learnt from `sample_size` of them.
+        """Index every (`vec_id`, `embedding`). A rotation is learnt from `sample_size` of them.
 
-        A shard takes about `shard_bytes` in a task. The larger it is, the nearer its best vectors
-        lie to a query, and the smaller the share of it that is probed.
+        A task holds about `shard_bytes` of a cell's vectors, and as much of its queries.
         """
-        lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
-        length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        rows = settle(_one_per_id(vectors, length))
-        sample = rows.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_size).toArrow()
-        examples = _matrix(sample["embedding"]) if count else np.ones((1, 1))
-        quantizer = Quantizer.learn(examples, seed)
-
-        def encode(embeddings: pa.Array) -> pa.Array:
-            codes = quantizer.encode(_matrix(embeddings) - quantizer.centre)
-            return binary_array(np.arange(len(codes) + 1) * codes[0].nbytes, codes.tobytes())
-
-        shard_rows = max(shard_bytes // (8 * (length + SUBSTRINGS)), 1)
-        shards = max(math.ceil(count / shard_rows), 1)
-        placed = {
-            "shard": F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"),
-            "code": column_function(encode, "binary")("embedding"),
-        }
-        return cls(settle(rows.withColumns(placed)), quantizer, shards, shard_rows)
+        rows, spaces = settle(_usable(vectors)), {}
+        lengths = rows.groupBy("length").count().limit(MAX_LENGTHS + 1).collect()
+        if len(lengths) > MAX_LENGTHS:
+            raise ValueError(f"The vectors have more than {MAX_LENGTHS} different lengths")
+        for length, count in lengths:
+            sample = sample_rows(rows.where(F.col("length") == length), sample_size, seed, count)
+            quantizer = Quantizer.learn(_matrix(sample.toArrow()["embedding"]), seed)
+            cells = math.ceil(count * _row_bytes(length) / shard_bytes)
+            spaces[length] = _Space(quantizer, Tables.sized_for(count, cells))
+        entries = settle(_coded(rows, spaces, centred=True))
+        release(rows)
+        cells = _by_cell(entries).groupBy(_CELL).agg(F.count("*").alias("size"))
+        return cls(entries, settle(cells), spaces, shard_bytes)
 
     def search(self, queries: DataFrame, k: int, margin: float = 2.0) -> DataFrame:
         """For each query, the `k` nearest found: `query_id`, `rank`, `vec_id` and exact `score`.
 
         Queries have the columns of vectors, and none finds the entry with its own id. A larger
-        `margin`, in standard deviations of the Hamming distance, misses less and probes more.
+        `margin`, in standard deviations of the Hamming distance, misses less and probes more. An
+        infinite one reranks every vector.
         """
-        return self._top(queries, k, functools.partial(_probe, self.quantizer, k, margin))
+        found = self._finished(queries, k, margin).selectExpr("*", "posexplode(ids) AS (place, id)")
+        return found.selectExpr(
+            "vec_id AS query_id", "place + 1 AS rank", "id AS vec_id", "scores[place] AS score"
+        )
+
+    def effort(self, queries: DataFrame, k: int, margin: float = 2.0) -> DataFrame:
+        """Per query: its last `radius`, its visits to cells, and the codes retrieved there."""
+        finished = self._finished(queries, k, margin)
+        return finished.selectExpr("vec_id AS query_id", "radius", "n_cells", "n_codes")
 
     def recall(self, queries: DataFrame, k: int, margin: float = 2.0) -> float:
         """The share of the true neighbours, by brute force, that `search` finds. 1 without any."""
         found = self.search(queries, k, margin).select("query_id", "vec_id", F.lit(1).alias("hit"))
-        exact = self._top(queries, k, functools.partial(_scan, k))
+        exact = self.search(queries, k, math.inf)
         hits = exact.join(found, ["query_id", "vec_id"], "left").fillna({"hit": 0})
         return hits.agg(F.coalesce(F.avg("hit"), F.lit(1.0))).first()[0]
 
-    def _top(self, queries: DataFrame, k: int, search: _Search) -> DataFrame:
-        queries = settle(_one_per_id(queries, len(self.quantizer.centre)))
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        blocks = math.ceil(max(queries.count() / self.shard_rows, cores / self.shards))
-        cells = self.shards * blocks
-        block = f"int(pmod(xxhash64(vec_id), {blocks}))"
-        hosts = self.entries.selectExpr(
-            "*", f"explode(sequence(shard * {blocks}, (shard + 1) * {blocks} - 1)) AS cell"
-        )
-        visitors = queries.selectExpr(
-            "*", f"explode(sequence({block}, {cells - 1}, {blocks})) AS cell"
+    def _finished(self, queries: DataFrame, k: int, margin: float) -> DataFrame:
+        """Each query's `_FOUND` after the round in which it reached the radius that it needs."""
+        searched = settle(top_ranked(self.entries, ["embedding"], ["vec_id"], k + 1, "copy"))
+        longest = searched.groupBy("length").agg(F.max("norm").alias("longest"))
+        known = _usable(queries).where(F.col("length").isin(list(self.spaces)))
+        queries = _coded(known, self.spaces, centred=False).join(F.broadcast(longest), "length")
+        queries = settle(queries.withColumn("reach", F.expr("norm * longest")).drop("cells"))
+        pending = queries.selectExpr(
+            *("*", "0L AS n_cells", "0L AS n_codes", "array()::array<long> AS ids"),
+            *("array()::array<double> AS scores", "-1 AS radius"),
+            *(f"{CODE_BITS} AS needed", f"{CODE_BITS} AS within"),
         )
+        finished, limit = [], CODE_BITS if margin == math.inf else CODE_BITS // 8 - 1
+        while not (finished and pending.isEmpty()):
+            further = {"done": F.col("radius"), "radius": F.least("needed", F.lit(limit))}
+            pending = pending.withColumns(further | {"bar": F.get("scores", k - 1)})
+            with recorded_spools() as working_tables:
+                found = self._probe(searched, pending, k)
+            state = pending.select(*queries.columns, "radius").join(found, "vec_id")
+            state = settle(state.withColumns(self._radii(k, margin)))
+            release(*working_tables)
+            finished.append(state.where("radius >= needed"))
+            pending, limit = state.where("radius < needed"), 2 * limit + 1
+        release(searched, queries)
+        return union_all(finished)
+
+    def _radii(self, k: int, margin: float) -> dict[str, Column]:
+        """The radius that is `needed` for a query, and `within` how many bits it must rerank.
+
+        Both follow from the widest angle at which a vector could still beat its k-th best.
+        """
+        cosine = F.try_divide(F.get("scores", k - 1) - F.col("at_centre"), "reach")
+        bits = CODE_BITS * F.acos(F.least(cosine, F.lit(1.0))) / math.pi
+        within, needed = bits + margin * F.sqrt(bits * (1 - bits / CODE_BITS)), F.lit(CODE_BITS)
+        miss = math.erfc(margin / math.sqrt(2)) / 2
+        for length, (_, tables) in self.spaces.items():
+            radii = [tables.radius_for(n / CODE_BITS, miss) for n in range(CODE_BITS // 2 + 1)]
+            own = F.get(F.expr(array(radii)), F.ceil(bits).cast("int"))
+            needed = F.when(F.col("length") == length, own).otherwise(needed)
+        bounded = cosine.between(0, 2) & F.lit(margin < math.inf)
+        return {
+            name: F.least(F.when(bounded, F.ceil(radius)), F.lit(CODE_BITS)).cast("int")
+            for name, radius in (("needed", needed), ("within", within))
+        }
+
+    def _probe(self, entries: DataFrame, pending: DataFrame, k: int) -> DataFrame:
+        """One round: each query's `_FOUND`, once its probes go from `done` out to `radius`."""
+        asked = pending.select("vec_id", "length", "code", "done", "radius")
+        visited = self._visits(asked).groupBy(_CELL).count().join(self.cells, _CELL)
+        rows = F.greatest(F.floor(self.shard_bytes / _row_bytes(F.col("length"))), F.lit(1))
+        splits = {"lanes": F.ceil(F.col("size") / rows), "blocks": F.ceil(F.col("count") / rows)}
+        visited = settle(visited.withColumns(splits))
+        cells, tasks = visited.selectExpr("count(*)", "coalesce(sum(lanes * blocks), 1)").first()
+        tasks = min(tasks, int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+        def seated(side: DataFrame, own: str, other: str) -> DataFrame:
+            placed = side.join(broadcast_if_small(visited, cells), _CELL).selectExpr(
+                *side.columns,
+                f"pmod(xxhash64(vec_id), {own}s) AS {own}",
+                f"explode(sequence(0, {other}s - 1)) AS {other}",
+            )
+            # A cell's work far exceeds its bytes, so Spark must not merge the partitions by size.
+            unit = F.xxhash64(*_CELL, "lane", "block")
+            return placed.withColumn("unit", unit).repartition(tasks, "unit")
+
+        visitors = self._visits(pending.select(*asked.columns, "embedding", "within", "bar"))
+        hosts = _by_cell(entries).select("vec_id", "embedding", "code", *_CELL)
+        sides = seated(visitors, "block", "lane"), seated(hosts, "lane", "block")
+        found = map_cogroups(*sides, ["unit"], functools.partial(_meet, self.spaces, k), _FOUND)
+        by_query = found.union(pending.select(found.columns)).repartition("vec_id")
+        merge = functools.partial(_merge, k)
+        return map_stream(by_query.sortWithinPartitions("vec_id"), merge, _FOUND)
+
+    def _visits(self, queries: DataFrame) -> DataFrame:
+        columns = f"{queries.schema.toDDL()}, cell long"
+        return map_stream(queries, functools.partial(_route, self.spaces), columns)
+
+
+def _row_bytes(length: int | Column) -> int | Column:
+    return 8 * length + 64
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
+    rows = rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
+    rows = rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    return rows.withColumn("length", F.size("embedding"))
+
+
+def _by_cell(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("cell", F.explode("cells"))
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)
+
+
+def _codes(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(flat_bytes(rows["code"].combine_chunks())[1], "<u8").reshape(len(rows), -1)
+
+
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    for batch in batches:
+        for length in batch["length"].unique().to_pylist():
+            yield length, pa.table(batch.filter(pc.equal(batch["length"], length)))
+
+
+def _columns(rows: pa.Table) -> Columns:
+    return {name: rows[name].combine_chunks() for name in rows.column_names}
+
 
-        def meet(block: pa.Table, shard: pa.Table) -> Columns:
-            if not len(shard):
-                return {"query_id": [], "vec_id": [], "score": []}
-            rows, scores = zip(*search(shard, block))
-            return {
-                "query_id": np.repeat(block["vec_id"].to_numpy(), [len(best) for best in rows]),
-                "vec_id": shard["vec_id"].to_numpy()[np.concatenate(rows)],
-                "score": np.concatenate(scores),
+def _coded(vectors: DataFrame, spaces: dict[int, _Space], centred: bool) -> DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for length, rows in _by_length(batches):
+            (quantizer, tables), points = spaces[length], _matrix(rows["embedding"])
+            directions = points - quantizer.centre * centred
+            codes, steps = quantizer.encode(directions), np.arange(len(rows) + 1)
+            yield _columns(rows) | {
+                "code": binary_array(steps * codes[0].nbytes, codes.tobytes()),
+                "cells": list_array(steps * tables.count, tables.cells_of(codes).ravel()),
+                "norm": np.linalg.norm(directions, axis=1),
+                "at_centre": points @ quantizer.centre,
             }
 
-        # A cell's work far exceeds its bytes, so Spark must not merge the partitions by size.
-        tasks = min(cells, int(queries.sparkSession.conf.get(_PARTITIONS)))
-        visitors, hosts = (side.repartitionById(tasks, "cell") for side in (visitors, hosts))
-        found = map_cogroups(visitors, hosts, ["cell"], meet, _FOUND)
-        ranked = top_ranked(found, ["query_id"], ["score DESC", "vec_id"], k, "rank")
-        return ranked.select("query_id", "rank", "vec_id", "score")
-
-
-def _probe(
-    quantizer: Quantizer, k: int, margin: float, shard: pa.Table, block: pa.Table
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"])
-    codes = np.frombuffer(flat_bytes(shard["code"].combine_chunks())[1], "<u2")
-    index = MultiIndex(codes.reshape(-1, SUBSTRINGS))
-    longest = np.linalg.norm(vectors - quantizer.centre, axis=1).max()
-    queries = _matrix(block["embedding"])
-    for own_id, query, code in zip(block["vec_id"].to_numpy(), queries, quantizer.encode(queries)):
-        ball, needed = index.search(code), CODE_BITS
-        rows, scores = np.zeros(0, np.int64), np.zeros(0)
-        at_centre, reach = query @ quantizer.centre, np.linalg.norm(query) * longest
-        while ball.radius < needed:
-            new = ball.widen(min(needed, max(ball.radius + SUBSTRINGS, 2 * SUBSTRINGS)))
-            new = new[ids[new] != own_id]
-            products = np.einsum("ij,j->i", vectors.take(new, axis=0), query)
-            rows, scores = _best(np.append(rows, new), np.append(scores, products), ids, k)
-            if len(rows) == k and reach > 0:
-                needed = radius_for((scores[-1] - at_centre) / reach, margin)
-        yield rows, scores
-
-
-def _scan(k: int, shard: pa.Table, block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"])
-    for own_id, query in zip(block["vec_id"].to_numpy(), _matrix(block["embedding"])):
-        others = np.flatnonzero(ids != own_id)
-        yield _best(others, np.einsum("ij,j->i", vectors, query)[others], ids, k)
+    return map_stream(vectors, encode, f"{_CODED}, embedding {dict(vectors.dtypes)['embedding']}")
+
+
+def _route(spaces: dict[int, _Space], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for length, queries in _by_length(batches):
+        steps = (queries[name].to_numpy() for name in ("done", "radius"))
+        for rows, cells in spaces[length].tables.routes(_codes(queries), *steps):
+            yield _columns(queries.take(rows)) | {"cell": cells}
+
+
+def _top(k: int, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
+    order = np.lexsort((ids, -scores, query))
+    heads, sizes = runs(query[order])
+    kept = order[spread(heads, np.minimum(sizes, k))]
+    return query[kept], ids[kept], scores[kept]
+
+
+def _lists(queries: int, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> Columns:
+    offsets = offsets_of(np.bincount(query, minlength=queries))
+    return {"ids": list_array(offsets, ids), "scores": list_array(offsets, scores)}
+
+
+def _meet(spaces: dict[int, _Space], k: int, visitors: pa.Table, hosts: pa.Table) -> Columns:
+    """Let a block of queries probe a lane of a cell, and rerank what they retrieve."""
+    own, done, radius, within = (
+        visitors[name].to_numpy() for name in ("vec_id", "done", "radius", "within")
+    )
+    best, n_codes = (own[:0], own[:0], np.zeros(0)), np.zeros(len(own), np.int64)
+    if len(hosts):
+        length, number = (hosts[name][0].as_py() for name in _CELL)
+        cell = Cell(spaces[length].tables, number, _codes(hosts))
+        ids, bar = hosts["vec_id"].to_numpy(), visitors["bar"].fill_null(-math.inf).to_numpy()
+        queries, vectors = _matrix(visitors["embedding"]), _matrix(hosts["embedding"])
+        for query, row in cell.probe(_codes(visitors), done, radius, within, n_codes):
+            scores, step = np.empty(len(query)), max(_PRODUCTS_AT_ONCE // length, 1)
+            for part in (slice(start, start + step) for start in range(0, len(query), step)):
+                scores[part] = np.einsum("ij,ij->i", queries[query[part]], vectors[row[part]])
+            better = (scores >= bar[query]) & (ids[row] != own[query])
+            best = _top(k, *map(np.append, best, (query[better], ids[row[better]], scores[better])))
+    effort = {"vec_id": own, "n_cells": np.ones_like(own), "n_codes": n_codes}
+    return effort | _lists(len(own), *best)
+
+
+def _merge(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Reduce the sorted rows of each query to one, carrying the last query from batch to batch."""
+    carried = []
+    for batch in batches:
+        batch = pa.concat_batches([*carried, batch])
+        heads, sizes = runs(batch["vec_id"].to_numpy())
+        query = np.repeat(np.arange(len(heads)), sizes)[batch["ids"].value_parent_indices()]
+        best = _top(k, query, *(batch[name].flatten().to_numpy() for name in ("ids", "scores")))
+        sums = {name: np.add.reduceat(batch[name], heads) for name in ("n_cells", "n_codes")}
+        merged = {"vec_id": batch["vec_id"].take(heads)} | sums | _lists(len(heads), *best)
+        carried = [pa.record_batch(merged, batch.schema)[-1:]]
+        yield {name: values[:-1] for name, values in merged.items()}
+    yield from map(_columns, map(pa.table, carried))
