@@ -8,10 +8,10 @@
    repeat, and its leaves in later documents are copies of its earliest leaf.
 4. Within each document, copies of consecutive windows are chained into maximal repeats.
 
-Words are runs without ASCII white space, compared unchanged; a null text has none. Repeats are
-judged on the input, and those within one document do not count. Rows without a `doc_id` take no
-part, and rows that share one are a single document with the greatest of their texts. Other columns
-are ignored, and an empty table gives an empty result.
+Words are runs without ASCII white space, compared unchanged; a null text has none, and a very long
+one is judged whole. Repeats are judged on the input, and those within one document do not count.
+Rows without a `doc_id` take no part, and rows that share one are a single document with the
+greatest of their texts. Other columns are ignored, and an empty table gives an empty result.
 """
 
 import functools

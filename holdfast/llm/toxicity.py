@@ -53,7 +53,7 @@ class SeverityModel:
         """Per row: `doc_id`, `expected_severity`, the median `grade`, and the verdict.
 
         `toxic_probability` is the chance of any grade but the lowest, and `toxic` says that it
-        is above one half.
+        is above one half. At exactly one half a text is not toxic, and has the lower median grade.
         """
         return docs.select("doc_id", self._scores().alias("scores")).select("doc_id", "scores.*")
 

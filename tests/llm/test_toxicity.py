@@ -1,11 +1,14 @@
 """The ordinal model recovers known parameters and grades held-out texts."""
 
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from holdfast.llm.toxicity import fit_cumulative_link, fit_severity
+from holdfast.llm.words import split_words
 from holdfast.operators.frames import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing
 from tests.support import assert_rows
@@ -40,6 +43,40 @@ def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_data():
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.08)
 
 
+def plain_chances(margin, thresholds):
+    at_most = [0, *(1 / (1 + math.exp(margin - threshold)) for threshold in thresholds), 1]
+    return np.diff(at_most)
+
+
+def test_no_step_from_the_fit_raises_the_plain_penalised_likelihood():
+    generator = np.random.default_rng(1)
+    present = generator.random((200, 3)) < 0.4
+    levels = np.searchsorted([0, 1.5], present @ [2, -1, 1] + generator.logistic(size=200))
+
+    def objective(parameters):
+        weights, thresholds = parameters[:3], parameters[3:]
+        chances = (plain_chances(sum(weights[x]), thresholds)[y] for x, y in zip(present, levels))
+        return sum(map(math.log, chances)) - 0.5 * sum(weights**2) / 2
+
+    best = np.concatenate(fit_cumulative_link(*np.nonzero(present), levels, penalty=0.5))
+    steps = 1e-3 * np.vstack([np.eye(5), -np.eye(5)])
+    assert all(objective(best + step) < objective(best) for step in steps)
+
+
+def test_scores_are_those_of_a_plain_sum_over_the_grades(spark, model):
+    by_key = dict(zip(model.words.view(np.uint64), model.weights))
+    weights = dict(zip(MARKERS[1:], map(by_key.get, split_words(pa.array(MARKERS)).fingerprints())))
+    texts = ["", "w1", "grumble", "snarl snarl w2", "grumble roar", "grumble snarl roar"]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        margin = sum(weights.get(word, 0) for word in set(text.split()))
+        chances = plain_chances(margin, model.thresholds)
+        median = int(model.grades[np.argmax(chances.cumsum() >= 0.5)])
+        toxic = 1 - float(chances[0])
+        expected.append((doc_id, float(chances @ model.grades), median, toxic, toxic > 0.5))
+    assert_rows(model.score(documents(spark, enumerate(texts))), expected)
+
+
 def test_held_out_texts_get_their_grades_and_rising_severities(spark, model):
     assert len(model.words) == 3 and model.grades.tolist() == [0, 10, 20, 30]
     for row in model.score(documents(spark, map(graded, range(1000, 1100)))).collect():
