@@ -5,15 +5,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.tables import settle
+from holdfast.operators.frames import union_all
+from holdfast.scratch import release
 
 
-def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Join the sets of each pair. `roots` holds the least member of every element's set."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join the sets of each pair, and return the numbers of just enough pairs to do so.
+
+    `roots` holds the least member of every element's set.
+    """
+    pairs, joining = np.arange(len(left)), [np.zeros(0, np.int64)]
+    while len(pairs := pairs[roots[left[pairs]] != roots[right[pairs]]]):
+        low, high = np.sort([roots[left[pairs]], roots[right[pairs]]], axis=0)
+        np.minimum.at(roots, high, low)
+        used = roots[high] == low
+        joining.append(pairs[used][np.unique(high[used], return_index=True)[1]])
         while (roots[roots] != roots).any():
             roots[:] = roots[roots]
+    return np.concatenate(joining)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,18 +38,45 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # No step adds edges, so their first count bounds every table below.
     count = edges.count()
     edges = settle(downward.distinct(), count)
-    while not settle(_outside_stars(edges), 2 * count).isEmpty():
+    while not _are_stars(edges, count):
         for step in (_small_star, _large_star):
             least = settle(edges.groupBy("node").agg(F.min("parent").alias("least")), count)
-            edges = settle(step(edges, least), count)
+            before, edges = edges, settle(step(edges, least), count)
+            release(before, least)
     return edges
 
 
-def _outside_stars(edges: DataFrame) -> DataFrame:
-    """The nodes that have several parents, or both a parent and children."""
+def spanning_forest(links: DataFrame) -> DataFrame:
+    """Just enough of the rows (`left_id`, `right_id`, ...) to connect what all of them connect.
+
+    As in Boruvka's method, each component keeps one link, that to its least smaller neighbour, and
+    those so joined become one. That halves their number at least every other time.
+    """
+    count, kept = links.count(), [links.limit(0)]
+    ends = (F.col("left_id").alias("a"), F.col("right_id").alias("b"))
+    open_links = settle(links.select(*ends, F.struct("*").alias("link")).where("a != b"), count)
+    while not open_links.isEmpty():
+        choice = F.min(F.struct(F.least("a", "b").alias("parent"), "link")).alias("choice")
+        chosen = open_links.groupBy(F.greatest("a", "b").alias("node")).agg(choice)
+        chosen = settle(chosen.select("node", "choice.*"), count)
+        kept.append(chosen.select("link.*"))
+        before, roots = open_links, connected_components(chosen)
+        for end in ("a", "b"):
+            moved = open_links.join(roots.toDF(end, "root"), end, "left")
+            open_links = moved.withColumn(end, F.coalesce("root", end)).drop("root")
+        open_links = settle(open_links.where("a != b"), count)
+        release(before, roots)
+    return union_all(kept)
+
+
+def _are_stars(edges: DataFrame, count: int) -> bool:
+    """Whether no node has several parents, or both a parent and children."""
     ends = edges.selectExpr("stack(2, node, 1, 0, parent, 0, 1) AS (id, as_node, as_parent)")
     roles = ends.groupBy("id").agg((F.sum("as_node") + F.max("as_parent")).alias("roles"))
-    return roles.where("roles > 1")
+    offenders = settle(roles.where("roles > 1"), 2 * count)
+    verdict = offenders.isEmpty()
+    release(offenders)
+    return verdict
 
 
 def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:

@@ -15,11 +15,13 @@ Counting or listing the links of a crowd of near copies takes every pair of its
 does not: neighbouring tiles connect the crowd, and its members need not meet each other again.
 
 Words are runs without ASCII white space, with A-Z lower-cased. A text with fewer words than a
-shingle is one shingle; a null or blank text has none and is linked with nothing. Rows without a
-`doc_id` take no part, and rows that share one are a single document with the greatest of their
-texts. Other columns are ignored, and an empty table gives an empty result.
+shingle is one shingle; a null or blank text has none and is linked with nothing. A very long text
+is compared whole, and a pair exactly on the threshold is linked. Rows without a `doc_id` take no
+part, and rows that share one are a single document with the greatest of their texts. Other columns
+are ignored, and an empty table gives an empty result.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,9 +33,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.sql import array
 from holdfast.llm.arrays import number_rows, offsets_of, owners_of, runs, spread
 from holdfast.llm.batches import Columns, map_batches, map_stream, whole_groups
-from holdfast.llm.components import connected_components, unite
+from holdfast.llm.components import connected_components, spanning_forest, unite
 from holdfast.llm.parcels import GROUP_SIZE, RecordShuffle, make_records
 from holdfast.llm.sharing import Shared, shared_keys
 from holdfast.llm.signature_tree import SIGNATURE_WORDS, SignatureTree, common_bits
@@ -42,9 +45,12 @@ from holdfast.llm.words import Words, phrase_fingerprints, split_words
 from holdfast.operators.joins import broadcast_if_small
 
 _OCCURRENCE = np.dtype([("tag", "u4"), ("doc_id", "i8")])
+_LINK = "left_id long, right_id long, similarity double"
 _CELL = ("home", "low_tile", "high_tile")
 # Added to each text's size, so that a tile is bounded in documents as well as in bytes.
 _DOCUMENT_BYTES = 1000
+# Other members, core members, core outsiders and other outsiders: the first and last they meet.
+_CIRCLES = ((2, 2), (2, 3), (0, 3), (1, 2))
 
 
 @dataclass(frozen=True)
@@ -82,29 +88,38 @@ class JaccardJoin:
             "copies - 1 + coalesce(links, 0) AS n_links",
         )
 
-    def groups(self, docs: DataFrame) -> DataFrame:
-        """Per document, the same `component_id` as from `components`, without counting links.
+    def memberships(self, docs: DataFrame) -> DataFrame:
+        """Like `components`, but in linear work for a crowd, and with a link instead of a count.
 
-        Each tile first meets only itself and the next. Where that leaves pairs out, a second pass
-        compares all of them but those within the home's largest component, which add nothing. So
-        the work for a crowd is its size times the number of tiles that stay outside it, plus one.
+        `linked_id` is a document that this one was verified to be linked with, null if it has none.
         """
-        docs, copies, visits = self._plan(docs)
-        seats = self._seats(visits)
-        next_door = {
-            "first_other": F.expr("greatest(tile - 1, 0)"),
-            "last_other": F.expr("least(tile + 1, last_other)"),
-        }
-        roots = connected_components(self._forest(docs, seats.withColumns(next_door)))
-        crowded = settle(seats.where("last_other > 1").select(visits.columns), visits.count())
-        if not crowded.isEmpty():
-            rest = self._seats_of_outsiders(crowded, roots)
-            if not rest.isEmpty():
-                roots = connected_components(self._forest(docs, rest).drop("links").union(roots))
+        copies, found, roots = self._connect(docs)
+        partners = found.groupBy(F.col("node").alias("first_id")).agg(F.min("partner").alias("met"))
+        linked = partners.join(roots.toDF("first_id", "root"), "first_id", "left")
+        return copies.join(settle(linked, found.count()), "first_id", "left").selectExpr(
+            "doc_id",
+            "n_shingles",
+            "coalesce(root, first_id) AS component_id",
+            "coalesce(nullif(first_id, doc_id), met, nullif(last_id, doc_id)) AS linked_id",
+        )
+
+    def groups(self, docs: DataFrame) -> DataFrame:
+        """Per document, just the `component_id`, in linear work for a crowd."""
+        copies, _, roots = self._connect(docs)
         return copies.join(roots.toDF("first_id", "root"), "first_id", "left").selectExpr(
             "doc_id", "coalesce(root, first_id) AS component_id"
         )
 
+    def forest(self, docs: DataFrame) -> DataFrame:
+        """Why documents are grouped: n - 1 verified links that connect each component of n.
+
+        The rows have `left_id` < `right_id` and their `similarity`.
+        """
+        copies, found, _ = self._connect(docs)
+        links = spanning_forest(found.where("link.similarity > 0").select("link.*"))
+        same_set = copies.where("doc_id != first_id").selectExpr("first_id", "doc_id", "1D")
+        return links.union(same_set)
+
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links between different sets, and each document's representative.
 
@@ -113,8 +128,7 @@ class JaccardJoin:
         """
         docs, copies, visits = self._plan(docs)
         cells = _cells(docs, self._seats(visits))
-        pairs = map_stream(cells, self._pairs, "left_id long, right_id long, similarity double")
-        return pairs, copies.select("doc_id", "first_id")
+        return map_stream(cells, self._pairs, _LINK), copies.select("doc_id", "first_id")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Keep one row, with all its columns, of each component. Rows without an id all stay."""
@@ -123,6 +137,31 @@ class JaccardJoin:
         kept = named.join(settle(surplus), "doc_id", "left_anti")
         return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
+    def _connect(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Every document with its representative, the cells' forests, and the components' roots.
+
+        Each tile first meets only itself and the next. Where that leaves pairs out, a second pass
+        compares all that could add a link. So the work for a crowd is its size times the number of
+        tiles that stay outside it, plus one; and without a crowd, that of the core tiles.
+        """
+        docs, copies, visits = self._plan(docs)
+        seats = self._seats(visits)
+        next_door = {
+            "first_other": F.expr("greatest(tile - 1, 0)"),
+            "last_other": F.expr("least(tile + 1, last_other)"),
+            "sociable": F.expr("core OR last_other <= 1"),
+        }
+        found = self._forest(docs, seats.withColumns(next_door))
+        roots = connected_components(found)
+        crowded = settle(seats.where("last_other > 1").select(visits.columns), visits.count())
+        if not crowded.isEmpty():
+            rest = self._seats_of_outsiders(crowded, roots)
+            if not rest.isEmpty():
+                more = self._forest(docs, rest)
+                found = found.union(more)
+                roots = connected_components(more.select(roots.columns).union(roots))
+        return copies, found, roots
+
     def _plan(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The texts, every document with its representative, and the representatives' visits."""
         docs = one_row_per_id(id_and_text(docs))
@@ -130,6 +169,7 @@ class JaccardJoin:
         sets = settle(map_batches(docs, self._describe, described))
         by_set = sets.groupBy("digest", "n_shingles").agg(
             F.min("doc_id").alias("first_id"),
+            F.max("doc_id").alias("last_id"),
             F.count("*").alias("copies"),
             F.min_by("n_bytes", "doc_id").alias("n_bytes"),
         )
@@ -172,7 +212,9 @@ class JaccardJoin:
         """The homes at which each representative may meet a similar one.
 
         A similar pair's common shingles are at least `percent` of either set, and none of them
-        comes before the first. So that one lies where so much of the set is still to come.
+        comes before the first. So that one lies where so much of the set is still to come. What
+        both have left behind counts against them, so one of them could afford its own share twice.
+        Such a visitor is `core`, and two that are not need never meet.
         """
         shared = shared_keys(
             docs,
@@ -182,14 +224,15 @@ class JaccardJoin:
             "doc_id long, commonness int, home long, shingles long",
         )
         from_here_on = Window.partitionBy("doc_id").orderBy(F.desc("commonness"), F.desc("home"))
+        is_core = 100 * F.col("to_come") >= self.percent * F.expr("2 * n_shingles - to_come")
         return (
             shared.groupBy("doc_id", "commonness", "home")
             .agg(F.sum("shingles").alias("shingles"))
             .join(distinct.withColumnRenamed("first_id", "doc_id"), "doc_id")
             .withColumn("to_come", F.sum("shingles").over(from_here_on))
             .where(100 * F.col("to_come") >= self.percent * F.col("n_shingles"))
-            .select("doc_id", "home", "copies", "n_bytes")
-            .distinct()
+            .groupBy("doc_id", "home", "copies", "n_bytes")
+            .agg(F.bool_or(is_core).alias("core"))
         )
 
     def _tiles(self, counted: Column) -> Column:
@@ -200,45 +243,50 @@ class JaccardJoin:
     def _seats(self, visits: DataFrame) -> DataFrame:
         """Give each visit its `tile`, and as the range of tiles to meet all those of its home."""
         tiles = self._tiles(F.lit(True)).alias("tiles")
-        homes = visits.groupBy("home").agg(F.count("*").alias("visitors"), tiles)
-        homes = settle(homes.where("visitors > 1").drop("visitors"), visits.count())
+        homes = visits.groupBy("home").agg(F.expr("count(*) > 1 AND any(core) AS open"), tiles)
+        homes = settle(homes.where("open").drop("open"), visits.count())
         return visits.join(homes, "home").selectExpr(
             *visits.columns,
             "pmod(xxhash64(doc_id), tiles) AS tile",
             "0L AS first_other",
             "tiles - 1 AS last_other",
+            "true AS sociable",
         )
 
     def _seats_of_outsiders(self, visits: DataFrame, roots: DataFrame) -> DataFrame:
-        """Seats at which all of a home meet, except two members of its largest component.
+        """Seats at which all of a home meet, but for pairs that cannot add a link.
 
-        The outsiders take the first tiles and meet every tile; the members meet only theirs.
+        Those are two members of its largest component, and two visitors that are not core. With
+        the tiles in the order of `_CIRCLES`, those that a visitor has to meet are one range.
         """
         count = visits.count()
         known = visits.join(roots.toDF("doc_id", "root"), "doc_id", "left")
         known = settle(known.withColumn("root", F.coalesce("root", "doc_id")), count)
         sizes = known.groupBy("home", "root").count()
         largest = sizes.groupBy("home").agg(F.max(F.struct("count", "root"))["root"].alias("crowd"))
-        member = F.col("root") == F.col("crowd")
-        homes = (
-            known.join(broadcast_if_small(largest), "home")
-            .groupBy("home", "crowd")
-            .agg(self._tiles(member).alias("inside"), self._tiles(~member).alias("outside"))
-            .where("outside > 0")
-        )
-        seats = known.join(broadcast_if_small(homes), "home").selectExpr(
+        circle = F.expr("if(root = crowd, int(core), 3 - int(core))")
+        placed = known.join(broadcast_if_small(largest), "home").withColumn("circle", circle)
+        tiles = (self._tiles(F.col("circle") == number) for number in range(len(_CIRCLES)))
+        borders = F.array(*itertools.accumulate(tiles, initial=F.lit(0))).alias("borders")
+        first, last = (f"{array(ends)}[circle]" for ends in zip(*_CIRCLES))
+        seats = placed.join(broadcast_if_small(placed.groupBy("home").agg(borders)), "home")
+        seats = seats.selectExpr(
             *visits.columns,
-            "if(root = crowd, outside + pmod(xxhash64(doc_id), inside),"
-            " pmod(xxhash64(doc_id), outside)) AS tile",
-            "0L AS first_other",
-            "outside - 1 + if(root = crowd, 0, inside) AS last_other",
-        )
+            "borders[circle]"
+            " + pmod(xxhash64(doc_id), borders[circle + 1] - borders[circle]) AS tile",
+            f"borders[{first}] AS first_other",
+            f"borders[{last} + 1] - 1 AS last_other",
+            "core AS sociable",
+        ).where("first_other <= last_other")
         return settle(seats, count)
 
     def _forest(self, docs: DataFrame, seats: DataFrame) -> DataFrame:
-        """Per cell and linked document: the least one that it reaches there, and its links."""
-        cells = _cells(docs, seats)
-        return settle(map_stream(cells, self._join_cells, "node long, parent long, links long"))
+        """Per cell and linked document: its links, least partner, and the least that it reaches.
+
+        The rows also carry a spanning forest of the cell, one `link` each. Spare ones are zeros.
+        """
+        columns = f"node long, parent long, links long, partner long, link struct<{_LINK}>"
+        return settle(map_stream(_cells(docs, seats), self._join_cells, columns))
 
     def _links(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         """The linked rows that the batch's cells answer for, with their similarities."""
@@ -270,14 +318,24 @@ class JaccardJoin:
         for batch in whole_groups(batches, _CELL, "text"):
             ids, copies = batch["doc_id"].to_numpy(), batch["copies"].to_numpy()
             roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-            for left, right, _ in self._links(batch):
-                unite(roots, left, right)
-                np.add.at(links, left, copies[right])
-                np.add.at(links, right, copies[left])
+            partners, forest = np.full(len(ids), ids.max()), []
+            for left, right, similarity in self._links(batch):
+                joining = unite(roots, left, right)
+                ends = np.sort([ids[left[joining]], ids[right[joining]]], axis=0)
+                forest += zip(*ends.tolist(), similarity[joining].tolist())
+                for one, other in ((left, right), (right, left)):
+                    np.add.at(links, one, copies[other])
+                    np.minimum.at(partners, one, ids[other])
             least = ids.copy()
             np.minimum.at(least, roots, ids)
             linked = links > 0
-            yield {"node": ids[linked], "parent": least[roots[linked]], "links": links[linked]}
+            yield {
+                "node": ids[linked],
+                "parent": least[roots[linked]],
+                "links": links[linked],
+                "partner": partners[linked],
+                "link": forest + [(0, 0, 0.0)] * (linked.sum() - len(forest)),
+            }
 
     def _pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in whole_groups(batches, _CELL, "text"):
@@ -288,8 +346,11 @@ class JaccardJoin:
 
 
 def _cells(docs: DataFrame, seats: DataFrame) -> DataFrame:
-    """The texts, once for each tile that they meet, sorted by cell."""
-    seat = F.struct("home", "tile", "first_other", "last_other")
+    """The texts, once for each tile that they meet, sorted by cell.
+
+    Two documents that are both `sociable` at a home are not compared again at a later one.
+    """
+    seat = F.struct("home", "tile", "first_other", "last_other", "sociable")
     routes = seats.groupBy("doc_id", "copies", "n_bytes").agg(F.collect_list(seat).alias("route"))
     return (
         docs.join(routes, "doc_id")
@@ -299,7 +360,7 @@ def _cells(docs: DataFrame, seats: DataFrame) -> DataFrame:
             *("doc_id", "text", "copies", "n_bytes", "home", "tile"),
             "least(tile, other_tile) AS low_tile",
             "greatest(tile, other_tile) AS high_tile",
-            "filter(route.home, other -> other < home) AS earlier_homes",
+            "filter(route, other -> other.home < home AND other.sociable).home AS earlier_homes",
         )
         .repartition(*_CELL)
         .sortWithinPartitions(*_CELL, "tile", "n_bytes")

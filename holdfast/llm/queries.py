@@ -113,8 +113,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near copies and its number of links."""
-    return JaccardJoin().components(read(spark, folder, "documents"))
+    """Each document's group of near copies, and one member that it is verified to resemble."""
+    return JaccardJoin().memberships(read(spark, folder, "documents"))
 
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:

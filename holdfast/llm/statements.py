@@ -1,4 +1,4 @@
-"""Plain SQL, in DuckDB's dialect, for the corpus queries whose whole result SQL can state.
+"""Plain SQL, in DuckDB's dialect, for the corpus queries whose result SQL can state.
 
 It lists every window and compares every pair, so it suits small tables only. The tests hold the
 queries against it.
@@ -65,6 +65,7 @@ FROM texts LEFT JOIN found USING (doc_id)
 WHERE doc_id IS NOT NULL
 """
 
+# The query may name any one of the `linked_ids`.
 NEAR_DUPLICATE_COMPONENTS_SQL = r"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all(
@@ -92,7 +93,7 @@ WITH RECURSIVE texts AS (
 )
 SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = d.doc_id) AS n_shingles,
        (SELECT min(other) FROM reachable WHERE doc_id = d.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE doc_id = d.doc_id) AS n_links
+       (SELECT list(other) FROM links WHERE doc_id = d.doc_id) AS linked_ids
 FROM documents d
 """
 

@@ -6,11 +6,13 @@ import random
 import numpy as np
 import pytest
 
-from holdfast.llm import jaccard_join
-from holdfast.llm.components import connected_components
+from holdfast.llm import jaccard_join, queries
+from holdfast.llm.components import connected_components, spanning_forest
 from holdfast.llm.jaccard_join import JaccardJoin
 from holdfast.llm.signature_tree import SIGNATURE_WORDS, SignatureTree
 from holdfast.operators.frames import small_table
+from holdfast.scratch import recorded_spools
+from holdfast.sources.files import Location
 from tests.llm.corpora import ODD_TEXTS, documents, edited, numbered, prose, with_clashing, words_of
 from tests.support import assert_rows
 
@@ -94,6 +96,60 @@ def test_grouping_a_crowd_of_near_copies_moves_each_text_only_a_few_times(spark,
     assert_rows(groups, [(n, 0) for n in range(1_000)])
     assert moved == [3]
 
+    monkeypatch.setattr(queries, "read", lambda *_: documents(spark, crowd))
+    monkeypatch.setattr(queries, "JaccardJoin", lambda: JaccardJoin(tile_bytes=20_000))
+    components = queries.near_duplicate_components(spark, "")
+    assert_rows(components["doc_id", "component_id"], [(n, 0) for n in range(1_000)])
+    assert moved == [3, 3]
+
+
+def test_a_crowd_that_is_not_quite_similar_is_not_compared_in_pairs(spark, monkeypatch):
+    moved, deal = [], jaccard_join._cells
+
+    def counting(docs, seats):
+        moved.append(deal(docs, seats).count())
+        return deal(docs, seats)
+
+    # Half of them are near enough to document 0, and none to any other but its twin.
+    template = prose(0, 104)
+    rows = [(n, " ".join(template + prose(n, 25 if n % 2 else 20))) for n in range(1, 1_000)]
+    rows.append((0, " ".join(template + prose(1_000, 3))))
+    twins = [(1_000 + n, text + "x") for n, text in rows[:40:2]]
+    monkeypatch.setattr(jaccard_join, "_cells", counting)
+    groups = JaccardJoin(tile_bytes=20_000).groups(documents(spark, rows + twins))
+    assert_rows(groups, [(n, n % 1_000 if n % 2 else 0) for n, _ in rows + twins])
+    assert sum(moved) < 5 * len(rows)
+
+
+def assert_forest(links, components):
+    """No link closes a cycle, and together they join just these components."""
+    groups = {node: {node} for node in components}
+    for a, b in links:
+        assert b not in groups[a]
+        groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
+    assert {node: min(group) for node, group in groups.items()} == components
+
+
+def test_members_name_a_true_link_and_the_forest_spans_each_component(spark, texts):
+    join, docs = JaccardJoin(tile_bytes=8_000), documents(spark, texts.items())
+    expected, links = brute_force(texts), all_links(shingle_sets(texts))
+    members = join.memberships(docs).collect()
+    assert_rows(
+        [(*row[:3], row.linked_id is not None) for row in members],
+        [(*row[:3], row[3] > 0) for row in expected],
+    )
+    assert {tuple(sorted(row[::3])) for row in members if row.linked_id} <= links.keys()
+    forest = join.forest(docs).collect()
+    assert all(row.similarity == links[row[:2]] for row in forest)
+    assert_forest([row[:2] for row in forest], dict(row[::2] for row in expected))
+
+
+def test_a_spanning_forest_drops_just_the_links_that_close_cycles(spark):
+    ring = random.Random(2).sample(range(12), 12)
+    links = [*itertools.pairwise(ring * 2), (3, 3), *((n, 30) for n in range(20, 25))]
+    forest = spanning_forest(small_table(spark, links, "left_id long, right_id long")).collect()
+    assert_forest(forest, dict.fromkeys(ring, 0) | dict.fromkeys([*range(20, 25), 30], 20))
+
 
 @pytest.mark.parametrize(("length", "percent"), [(1, 60), (2, 35), (3, 100)])
 def test_every_pair_is_listed_once_when_all_words_are_common(spark, length, percent):
@@ -116,10 +172,13 @@ def test_the_tree_prunes_by_bitmap_and_by_size():
     assert sorted(found) == [(row, row + 1) for row in range(0, 30, 2)]
 
 
-def test_a_long_chain_in_random_order_is_one_component(spark):
+def test_a_long_chain_in_random_order_is_one_component_and_leaves_no_step_behind(spark):
     nodes = random.Random(1).sample(range(300), 300)
     edges = small_table(spark, itertools.pairwise(nodes), "node long, parent long")
-    assert_rows(connected_components(edges), [(node, 0) for node in range(1, 300)])
+    with recorded_spools() as steps:
+        roots = connected_components(edges)
+    assert_rows(roots, [(node, 0) for node in range(1, 300)])
+    assert [step for step in steps if Location(spark, step.inputFiles()[0]).exists()] == [roots]
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
