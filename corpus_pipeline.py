@@ -2,11 +2,12 @@
 
 Each stage takes a session, what the stage before it kept, and the input folder with the tables
 `documents`, `labels` and `benchmark`. It returns the columns that it was given, extra ones
-included; the last stage adds `shard` and `slot`, replacing columns of those names.
+included; the last stage adds `epoch`, `shard` and `slot`, replacing columns of those names.
 
-A null or empty text is not toxic, a copy or contaminated. Rows without a `doc_id` are judged by
-their text, but are not compared with other rows. Of rows that share an id, one passes the second
-stage. A null source is a source of its own. An empty table stays empty.
+A null or empty text is not toxic, a copy or contaminated. Very long texts and benchmark items are
+judged whole. Rows without a `doc_id` are judged by their text, but are not compared with other
+rows. Of rows that share an id, one passes the second stage, and of copies the least id. A null
+source is a source of its own. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,10 @@ from holdfast.llm.decontamination import Decontaminator
 from holdfast.llm.jaccard_join import JaccardJoin
 from holdfast.llm.mixing import Mixer, cyclic_weights, measure_text
 from holdfast.llm.queries import SHARDS, SOURCE_WEIGHTS, read
-from holdfast.llm.sharding import assign_shards
+from holdfast.llm.sharding import shuffle_into_shards
 from holdfast.llm.tables import settle
 from holdfast.llm.toxicity import fit_severity
+from holdfast.scratch import recorded_spools, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row of the mix its shard and its slot there."""
-    return assign_shards(docs, SHARDS)
+    """Give every row of the mix its shard and its slot there, away from its own repeats."""
+    return shuffle_into_shards(docs, SHARDS)
 
 
 STAGES = [
@@ -58,8 +60,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result to the shared folder as Parquet."""
+    """Apply the stages to `documents`, writing each result to the shared folder as Parquet.
+
+    Once a result is written, the one before it and the stage's working tables are removed.
+    """
     docs = read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        with recorded_spools() as working_tables:
+            result = stage(spark, docs, sf_dir)
+        superseded, docs = docs, settle(result)
+        release(superseded, *working_tables)
     return docs

@@ -18,6 +18,8 @@ from holdfast.llm.tables import settle
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.ranking import over
 
+_REPEATS_PER_TASK = 10_000
+
 
 def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each 64-bit key, in about ln(`shards`) jumps."""
@@ -32,7 +34,7 @@ def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
     return result
 
 
-def shard_of(key: str, shards: int) -> Column:
+def shard_of(key: str | Column, shards: int) -> Column:
     """The shard, from 0, of a key column. Keys are hashed as text, so their type may change."""
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -40,17 +42,21 @@ def shard_of(key: str, shards: int) -> Column:
     def jump(hashes: pa.Array) -> pa.Array:
         return pa.array(jump_hash(hashes.to_numpy(), shards))
 
-    return column_function(jump, "int")(F.xxhash64(F.col(key).cast("string")))
+    return column_function(jump, "int")(F.xxhash64(_column(key).cast("string")))
+
+
+def _column(key: str | Column) -> Column:
+    return F.col(key) if isinstance(key, str) else key
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
+def assign_shards(rows: DataFrame, shards: int, key: str | Column = "doc_id") -> DataFrame:
     """Add each row's `shard`, and its `slot` there: gapless from 0, in key order.
 
     No task numbers a whole shard. Rows are range-partitioned into slices, and the sizes of the
     slices say where each starts.
     """
     keyed = rows.select(
-        shard_of(key, shards).alias("shard"), F.col(key).alias("key"), F.struct("*").alias("row")
+        shard_of(key, shards).alias("shard"), _column(key).alias("key"), F.struct("*").alias("row")
     )
     order = ("shard", "key", F.xxhash64(F.col("row").cast("string")))
     sliced = settle(
@@ -75,6 +81,30 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     return placed.select(row.alias("row")).select("row.*")
 
 
+def number_repeats(rows: DataFrame) -> DataFrame:
+    """Add each row's `epoch`: rows that are equal in all columns get 0, 1, 2 and so on.
+
+    They are counted before the shuffle and made anew after it, a huge number by several tasks.
+    """
+    counted = settle(rows.select(F.struct("*").alias("row")).groupBy("row").count())
+    firsts = F.expr(f"explode(sequence(0, count - 1, {_REPEATS_PER_TASK}))")
+    lots, huge = counted.withColumn("first", firsts), F.col("count") > _REPEATS_PER_TASK
+    lots = lots.where(~huge).union(lots.where(huge).repartition("row", "first"))
+    epochs = F.expr(f"explode(sequence(first, least(first + {_REPEATS_PER_TASK}, count) - 1))")
+    numbered = F.col("row").withField("epoch", F.col("epoch")).alias("row")
+    return lots.withColumn("epoch", epochs).select(numbered).select("row.*")
+
+
+def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42) -> DataFrame:
+    """Add `epoch`, `shard` and `slot` to a training mix, in which documents may be repeated.
+
+    The key is a hash of the seed, the `doc_id` and the epoch. So a document's repeats lie as far
+    apart as any two rows, and reruns agree.
+    """
+    key = F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), "epoch")
+    return assign_shards(number_repeats(rows), shards, key)
+
+
 def moved_rows(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
     """Just the rows that change shard when the count changes, with `shard` and `new_shard`."""
     both = {"shard": shard_of(key, shards), "new_shard": shard_of(key, new_shards)}

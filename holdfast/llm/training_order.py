@@ -1,6 +1,6 @@
 """Token shards that already lie in training order, for sequential and resumable reads.
 
-The documents, in id order and each followed by an end mark, form one stream of tokens, which is
+The documents, in order and each followed by an end mark, form one stream of tokens, which is
 cut into sequences of one length. A keyed Feistel permutation gives every sequence its global slot.
 Each shard is a range of slots, so slot s lies at a known offset of a known file, and a trainer
 resumes from nothing but the number of sequences that it has seen.
@@ -16,7 +16,7 @@ import itertools
 import math
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from operator import itemgetter
 
@@ -35,7 +35,9 @@ from holdfast.llm.vocabulary import BatchEncoder, Vocabulary
 from holdfast.operators.frames import union_all
 from holdfast.sources.store import Store
 
-_ENCODED = "part int, offset long, n_tokens long, crc32 long, doc_id long, tokens binary"
+_ENCODED = (
+    "part int, offset long, n_tokens long, crc32 long, place long, doc_id long, tokens binary"
+)
 _PIECES = "shard int, slot long, sequence long, at int, doc_id long, tokens binary"
 _INDEX = (
     "slot long, shard int, byte_offset long, sequence long, n_tokens int, crc32 long,"
@@ -89,22 +91,27 @@ def write_training_order(
     sequences_per_shard: int = 4096,
     key: int = 42,
     waves: int = 4,
+    order_by: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Write the shards into the store's folder and return their index, one row per slot.
 
     The index has each slot's `shard` and `byte_offset`, the `sequence`'s number in the stream, its
     `n_tokens` before padding, the `crc32` of its bytes, and the `doc_ids` in it.
 
+    The documents enter the stream by the columns `order_by`. For a mix with repeats, name those
+    that spread them, such as its `shard` and `slot`; by id, a repeat would follow its original.
+
     The shards are written in `waves`, so that only a part of the tokens is in a shuffle at a time.
     A run that was stopped carries on after its last finished wave; other input or settings are
     refused. Tasks write the files themselves, so the folder must be one that Arrow can reach.
     """
     encode = functools.partial(_encode, docs.sparkSession.sparkContext.broadcast(vocabulary))
-    order = ("doc_id", F.xxhash64("text"))
-    ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    encoded = settle(map_stream(ordered, encode, _ENCODED))
+    order = ("place", "doc_id", F.xxhash64("text"))
+    placed = id_and_text(docs, F.struct(*order_by).alias("place"))
+    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    encoded = settle(map_stream(ordered.withColumn("place", F.xxhash64("place")), encode, _ENCODED))
 
-    checksum = F.sum(F.xxhash64("doc_id", "crc32").cast("decimal(38)"))
+    checksum = F.sum(F.xxhash64("place", "doc_id", "crc32").cast("decimal(38)"))
     parts = sorted(encoded.groupBy("part").agg(F.sum("n_tokens"), checksum).collect())
     *starts, n_tokens = offsets_of([size for _, size, _ in parts]).tolist()
     first_token = {part: start for (part, _, _), start in zip(parts, starts)}
@@ -166,6 +173,7 @@ def _encode(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Co
             "offset": done + offsets[:-1],
             "n_tokens": np.diff(offsets),
             "crc32": [zlib.crc32(text) for text in np.split(tokens, offsets[1:-1])],
+            "place": batch["place"],
             "doc_id": batch["doc_id"],
             "tokens": binary_array(offsets * tokens.itemsize, tokens),
         }

@@ -33,6 +33,10 @@ class Vocabulary:
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
         """Read a `.tiktoken` file; by default the multilingual one in `TOKENIZER_DIR`."""
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise FileNotFoundError(
+                f"Name a ranks file, or set TOKENIZER_DIR to the folder that holds {_DEFAULT_FILE}"
+            )
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], _DEFAULT_FILE)
         lines = map(bytes.split, file.read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})

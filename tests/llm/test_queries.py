@@ -2,6 +2,7 @@
 
 import hashlib
 import html
+import operator
 import os
 import re
 import subprocess
@@ -20,6 +21,8 @@ from holdfast.llm.boilerplate import MainTextExtractor
 from holdfast.llm.identifiers import KINDS
 from holdfast.llm.toxicity import fit_severity
 from holdfast.operators.frames import small_table
+from holdfast.scratch import recorded_spools
+from holdfast.sources.files import Location
 from tests.llm.corpora import ODD_TEXTS, edited, prose, with_clashing
 from tests.llm.test_personal_data import plain_matches
 from tests.support import assert_rows, lose_executors
@@ -35,31 +38,41 @@ def sample(sample_dir):
         yield lambda sql: connection.sql(sql).fetchall()
 
 
+@pytest.fixture
+def losing_executors(spark, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def write_then_lose(*arguments, **options):
+        write(*arguments, **options)
+        lose_executors(spark)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose)
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
         (queries.repeated_passages, statements.REPEATED_PASSAGES_SQL),
         (queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION_SQL),
-        (queries.near_duplicate_components, statements.NEAR_DUPLICATE_COMPONENTS_SQL),
         (queries.filter_interactions, statements.FILTER_INTERACTIONS_SQL),
         (queries.centroid_clusters, statements.CENTROID_CLUSTERS_SQL),
     ],
-    ids=["passages", "contamination", "near duplicates", "filters", "clusters"],
+    ids=["passages", "contamination", "filters", "clusters"],
 )
 def test_a_query_matches_its_sql_though_executors_are_lost_after_each_phase(
-    spark, sample_dir, sample, monkeypatch, query, sql
+    spark, sample_dir, sample, losing_executors, query, sql
 ):
-    write = DataFrameWriter.parquet
+    assert_rows(query(spark, sample_dir), sample(sql))
 
-    def write_then_lose(*arguments, **options):
-        write(*arguments, **options)
-        lose_executors(spark)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose)
-    assert_rows(query(spark, sample_dir), sample(sql))
+def test_near_duplicates_match_their_sql(spark, sample_dir, sample, losing_executors):
+    found = sorted(queries.near_duplicate_components(spark, sample_dir).collect())
+    stated = sorted(sample(statements.NEAR_DUPLICATE_COMPONENTS_SQL))
+    for row, (*expected, linked_ids) in zip(found, stated, strict=True):
+        assert list(row[:3]) == expected and row.linked_id in (linked_ids or [None])
 
 
-def test_the_neighbours_are_nearly_all_the_true_ones(spark, sample_dir, sample):
+def test_the_neighbours_are_nearly_all_the_true_ones(spark, sample_dir, sample, losing_executors):
     true = sample(
         """SELECT q.vec_id, v.vec_id FROM embeddings q JOIN embeddings v ON q.vec_id <> v.vec_id
            WHERE q.vec_id % 20 = 0 QUALIFY row_number() OVER (
@@ -74,7 +87,7 @@ def article_of(page):
     return " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
 
 
-def test_the_main_text_is_the_whole_article(spark, sample_dir, sample):
+def test_the_main_text_is_the_whole_article(spark, sample_dir, sample, losing_executors):
     articles = [(page_id, url, article_of(page)) for page_id, url, page in sample("FROM pages")]
     assert_rows(queries.main_texts(spark, sample_dir), [(*row, len(row[2])) for row in articles])
 
@@ -114,7 +127,7 @@ def test_personal_data_holds_every_match_and_leaves_clean_texts_alone(spark, sam
     assert len(rows) == len(texts)
 
 
-def test_context_helps_on_the_held_out_fifth(spark, sample_dir):
+def test_context_helps_on_the_held_out_fifth(spark, sample_dir, losing_executors):
     scores = queries.language_model_scores(spark, sample_dir).toPandas()
     training, held_out = scores[~scores.held_out], scores[scores.held_out]
     assert set(scores.train_tokens) == {training.n_tokens.sum()} == {training.n_known.sum()}
@@ -150,7 +163,15 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, sample):
     toxic, near_copy, quoting = range(len(clean), len(rows))
     assert [set(ids[n] - ids[n + 1]) for n in range(3)] == [{toxic}, {9, near_copy}, {quoting}]
     assert set(ids[4]) < set(ids[3]) and max(ids[4].values()) > 1 and ids[5] == ids[4]
-    assert results[4].columns == docs.columns == results[5].drop("shard", "slot").columns
+    assert results[4].columns == docs.columns == results[5].drop("epoch", "shard", "slot").columns
+
+
+def test_the_pipeline_spreads_repeats_and_frees_its_stages(spark, sample_dir, losing_executors):
+    with recorded_spools() as made:
+        result = corpus_pipeline.run(spark, sample_dir)
+    assert [table for table in made if Location(spark, table.inputFiles()[0]).exists()] == [result]
+    ids = [row.doc_id for row in result.orderBy("shard", "slot").collect()]
+    assert len(ids) - len(set(ids)) > 100 and sum(map(operator.eq, ids, ids[1:])) <= 3
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):

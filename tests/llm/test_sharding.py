@@ -1,12 +1,13 @@
 """Jump hashing is the published function, and shards grow with the least movement."""
 
+import itertools
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from holdfast.llm.arrays import mix
-from holdfast.llm.sharding import assign_shards, jump_hash, moved_rows
+from holdfast.llm.sharding import assign_shards, jump_hash, moved_rows, shuffle_into_shards
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing
 from tests.support import assert_rows
 
@@ -50,5 +51,20 @@ def test_slots_are_gapless_and_independent_of_partitioning(spark, like_a_cluster
     assert_rows(assign_shards(docs.repartition(7), 4), placed)
 
 
+def test_repeats_are_numbered_and_meet_no_more_often_than_by_chance(spark, monkeypatch):
+    monkeypatch.setattr("holdfast.llm.sharding._REPEATS_PER_TASK", 4)
+    copies = Counter({(n, f"text {n}"): 3 for n in range(1_000)} | {(None, None): 9, (1, "b"): 1})
+    docs = with_clashing(documents(spark, copies.elements()), "epoch", "count", "first", "row")
+    placed = shuffle_into_shards(docs, 16).orderBy("shard", "slot").collect()
+    numbered = [(*row, epoch, "mine") for row, count in copies.items() for epoch in range(count)]
+    assert_rows([(*row[:2], row.epoch, row["first"]) for row in placed], numbered)
+    # By chance, two pairs are neighbours and a sixteenth of the 3,000 share a shard.
+    assert sum(a.doc_id == b.doc_id for a, b in itertools.pairwise(placed)) < 9
+    together = Counter((row.doc_id, row.shard) for row in placed).values()
+    assert sum(n * (n - 1) / 2 for n in together) == pytest.approx(3_000 / 16, rel=0.25)
+    assert_rows(shuffle_into_shards(docs.repartition(7), 16), placed)
+
+
 def test_an_empty_table_has_empty_shards(spark):
+    assert shuffle_into_shards(documents(spark, []), 16).collect() == []
     assert assign_shards(documents(spark, []), 16).collect() == []

@@ -9,6 +9,7 @@ import pytest
 
 from holdfast import Store
 from holdfast.llm.feistel import FeistelPermutation
+from holdfast.llm.sharding import shuffle_into_shards
 from holdfast.llm.training_order import read_training_order, shard_name, write_training_order
 from holdfast.llm.vocabulary import BatchEncoder, Vocabulary
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing
@@ -133,3 +134,20 @@ def test_an_empty_table_writes_no_shard(spark, vocabulary, tmp_path):
     store = Store(spark, str(tmp_path))
     assert write_training_order(documents(spark, []), store, vocabulary).collect() == []
     assert read_training_order(store).collect() == [] and not shard_bytes(tmp_path)
+
+
+def test_the_stream_of_a_shuffled_mix_keeps_repeats_apart(spark, vocabulary):
+    mix = shuffle_into_shards(documents(spark, [(n, f"{n:09d}") for n in range(500)] * 3), 4)
+    store, by_slot = Store(spark), ["shard", "slot"]
+    index = write_training_order(mix, store, vocabulary, order_by=by_slot, **SHAPE)
+    stream = [doc_id for row in index.orderBy("sequence").collect() for doc_id in row.doc_ids]
+    assert stream == [row.doc_id for row in mix.orderBy(by_slot).collect()]
+    assert np.count_nonzero(np.diff(stream) == 0) < 9
+    with pytest.raises(ValueError, match="other documents or settings"):
+        write_training_order(mix, store, vocabulary, **SHAPE)
+
+
+def test_a_missing_tokenizer_folder_is_named(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(FileNotFoundError, match="set TOKENIZER_DIR"):
+        Vocabulary.load()
