@@ -81,7 +81,7 @@ class _Sink:
         if self._table.exists() and self._table.note() != version:
             live = self._table.read()
             lapsed = live.join(known, CUSTOMER, "left_anti")
-            self._waiting.commit(lapsed)
+            self._hold_back(lapsed)
             # A waiting row is out of date once its id is live.
             due = known_only(self._waiting.read(), known).join(live, CUSTOMER, "left_anti")
             gone = lapsed.selectExpr("*", f"true AS {DELETED}")
@@ -97,9 +97,14 @@ class _Sink:
         run_concurrently(
             changed.sparkSession,
             lambda: self._table.commit(known_only(changed, known), note=version),
-            lambda: self._waiting.commit(changed.join(known, CUSTOMER, "left_anti")),
+            lambda: self._hold_back(changed.join(known, CUSTOMER, "left_anti")),
         )
 
+    def _hold_back(self, rows: DataFrame) -> None:
+        """Add rows to the waiting table. Only its first commit, which creates it, may be empty."""
+        if not (self._waiting.exists() and (rows := materialize(rows)).isEmpty()):
+            self._waiting.commit(rows)
+
 
 class LiveTable(NamedTuple):
     """A table that a stream maintains: its input's schema, its aggregate, its key and month."""

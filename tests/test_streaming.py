@@ -95,3 +95,14 @@ def test_rows_follow_the_snapshots_even_if_their_size_stays_the_same(spark, tmp_
     assert catch_up("ac", cease("b", "2024-01-01"), cease("c", "2023-01-01")) == [("c", 2023)]
     assert catch_up("bc") == [("b", 2024), ("c", 2023)]
     assert len(sizes) == 1
+
+
+def test_batches_without_unknown_ids_leave_the_waiting_table_alone(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", {"customer_info": [snapshot("a", "2024-01-01")]})
+    live, store, landing = live_tables()["first_cease"], Store(spark), str(tmp_path / "landing")
+    for placed in ("2024-03-01", "2024-02-01"):
+        table(spark, "cease", [cease("a", placed)]).coalesce(1).write.parquet(landing, "append")
+    customers = KnownCustomers(CustomerBase(spark, data_dir).inputs)
+    live.maintain(live.file_stream(spark, landing, 1), customers, store).awaitTermination()
+    assert_rows(live.read(store), [("a", day("2024-02-01"))])
+    assert store.has("00000002") and not store.within("unknown_customers").has("00000002")
