@@ -21,8 +21,7 @@ WIDTH = 8
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _BEFORE_TEXT = 2**64 - 1
-_TOKENS_AT_ONCE = 2048
-_PAIRS = WIDTH // 2
+_TOKENS_AT_ONCE = 8192
 # All features move at once, so each takes only a part of its step. The prior damps rare counts.
 _RATE, _PRIOR = 0.4, 3.0
 
@@ -107,22 +106,6 @@ class ClassTree:
         return depths, seats.take(spread(starts.take(outputs), depths))
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """`np.add.at(table, rows, values)`, in a fraction of its time.
-
-    Whole rows are read, raised and put back, which keeps just the last of the values for one row.
-    The others follow singly, two numbers at a time by passing them off as complex.
-    """
-    order, last = np.arange(len(rows), dtype=np.int32), np.empty(len(table), np.int32)
-    whole = table.view(f"V{table[0].nbytes}")
-    whole.put(rows, (table.take(rows, axis=0) + values).view(whole.dtype))
-    last.put(rows, order)
-    lost = np.flatnonzero(last.take(rows) != order)
-    places = rows.take(lost) * _PAIRS + np.arange(_PAIRS)[:, None]
-    pairs = values.take(lost, axis=0).view(np.complex64).T
-    np.add.at(table.view(np.complex64).ravel(), places.ravel(), pairs.ravel())
-
-
 class MaxEnt:
     """A class tree with `rows` rows of weights per feature, a power of two. They start at zero."""
 
@@ -144,12 +127,15 @@ class MaxEnt:
 
     def tally(self, outputs: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> None:
         """Add the outputs to the `counts`."""
+        # Seen as complex numbers, two counts are raised for the price of one.
+        observed, expected = counts[0].ravel(), counts[1].view(np.complex64).T
         for _, active, odds, totals, picks in self._choices(outputs, contexts):
             odds *= (1 / totals)[:, None]
-            chosen = picks & WIDTH - 1
+            chosen, pairs = picks & WIDTH - 1, odds.view(np.complex64).T.copy()
             for rows in active:
-                np.add.at(counts[0].ravel(), rows * WIDTH + chosen, np.float32(1))
-                _add_rows(counts[1], rows, odds)
+                np.add.at(observed, rows * WIDTH + chosen, np.float32(1))
+                for column, chances in zip(expected, pairs):
+                    np.add.at(column, rows, chances)
 
     def _choices(
         self, outputs: np.ndarray, contexts: np.ndarray
@@ -164,7 +150,7 @@ class MaxEnt:
             active += classes
             logits = self.tree.bias.take(classes, axis=0)
             for rows in active:
-                logits += self.weights.take(rows, axis=0)
+                logits += self.weights.take(rows, axis=0, mode="clip")
             odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
             picks = (np.arange(len(seats)) - classes) * WIDTH + seats
             yield depths, active, odds, np.einsum("ij->i", odds), picks

@@ -24,7 +24,7 @@ DESCRIPTION, WORK = -1, 2**31 - 1
 LANE_RECORDS = 1 << 23
 
 _BLOCK_ROWS = 1 << 12
-_TASK_RECORDS = 1 << 19
+_TASK_RECORDS = 700_000
 
 
 def as_work(records: np.ndarray, shards: np.ndarray) -> Columns:

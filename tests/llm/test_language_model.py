@@ -26,8 +26,8 @@ def in_context(texts):
     return texts.ravel(), contexts_of(texts.ravel(), np.arange(len(texts) + 1) * texts.shape[1])
 
 
-def learn(model, texts):
-    for share in np.array_split(texts, 3):
+def learn(model, texts, tokens_per_step=2_048):
+    for share in np.array_split(texts, math.ceil(texts.size / tokens_per_step)):
         counts = model.no_counts()
         model.tally(*in_context(share), counts)
         model.weights += gradient_step(counts)
@@ -88,6 +88,21 @@ def test_the_model_learns_to_look_back_and_stays_normalised(distance):
     assert chances.argmax() == history[-distance]
 
 
+@pytest.mark.parametrize("distance", [1, 2, 3])
+def test_three_large_steps_suffice_to_find_the_distance_that_matters(distance):
+    generator = np.random.default_rng(0)
+    texts = generator.integers(OUTPUTS, size=(4_000, 30))
+    for place in range(distance, 30):
+        repeating = generator.random(len(texts)) < 0.4
+        texts[repeating, place] = texts[repeating, place - distance]
+    model = MaxEnt(ClassTree.of(np.ones(OUTPUTS)), 1 << 15)
+    learn(model, texts, tokens_per_step=40_000)
+    histories = generator.integers(OUTPUTS, size=(100, 3))
+    continued = np.array([[*history, output] for history in histories for output in range(OUTPUTS)])
+    logs = model.log_probabilities(*in_context(continued))[3::4].reshape(100, OUTPUTS)
+    assert np.mean(logs.argmax(axis=1) == histories[:, -distance]) > 0.95
+
+
 @pytest.mark.parametrize("classes", [4, 256])
 def test_rare_words_that_begin_alike_predict_their_own_partners(spark, classes):
     # Made-up pairs of equally rare words, all with the same first letters.
@@ -157,7 +172,7 @@ def test_scores_are_those_of_a_plain_walk_through_the_stored_weights(spark):
 
 def test_the_shards_grow_with_the_corpus_and_the_root_does_not(spark, monkeypatch):
     monkeypatch.setattr("holdfast.llm.language_model._TOKENS_PER_ROW", 1)
-    corpora = ([(n, " ".join(prose(n, 5_000))) for n in range(size)] for size in (7, 28))
+    corpora = ([(n, " ".join(prose(n, 5_000))) for n in range(size)] for size in (14, 56))
     small, large = (fit_language_model(documents(spark, c), steps=1, classes=8) for c in corpora)
     assert large.root.class_rows == 4 * small.root.class_rows
     assert large.root.maxent.weights.shape == small.root.maxent.weights.shape
