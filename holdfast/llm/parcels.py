@@ -79,7 +79,9 @@ class RecordShuffle:
             return reduce(_unpack(group["records"].combine_chunks(), self.kind))
 
         delivered = self._through_depots(parcels) if self._depots else parcels
-        return map_groups(delivered, ["group"], convert, ddl)
+        # Groups are equally large, and hashing their numbers would pile several onto some tasks.
+        tasks = min(self.groups, int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return map_groups(delivered.repartitionById(tasks, "group"), ["group"], convert, ddl)
 
     def _through_depots(self, parcels: DataFrame) -> DataFrame:
         def repack(batch: pa.RecordBatch) -> Columns:
