@@ -34,7 +34,16 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import covered, list_array, mix, offsets_of, owners_of, runs, segment_sums
+from holdfast.llm.arrays import (
+    covered,
+    list_array,
+    mix,
+    offsets_of,
+    owners_of,
+    runs,
+    segment_sums,
+    spread,
+)
 from holdfast.llm.batches import Columns, bounded, map_cogroups, map_stream
 from holdfast.llm.markup import Block, Element, Page, parse_page
 from holdfast.llm.parcels import PARCELS, RecordShuffle, make_records
@@ -90,16 +99,21 @@ class _Blocks(NamedTuple):
 class _Stream:
     """Pages as one stream of tokens: words, a mark around each block, a break after each page.
 
-    Tokens are salted with the host, so that different hosts share no substring. Two further places
-    for each host, after the tokens, stand for its numbers of pages and of words.
+    A short block repeats its closing mark until it is as long as a substring. Tokens are salted
+    with the host, so that different hosts share no substring. Two further places for each host,
+    after the tokens, stand for its numbers of pages and of words.
     """
 
     def __init__(self, blocks: _Blocks, length: int) -> None:
         self._length, self.block_offsets = length, blocks.offsets
         self.words = split_words(blocks.texts)
-        self._marks_at = np.column_stack([self.words.offsets[:-1], self.words.offsets[1:]]).ravel()
-        tokens = np.insert(self.words.fingerprints().view(np.int64), self._marks_at, blocks.marks)
-        offsets = self.words.offsets[self.block_offsets] + 2 * self.block_offsets
+        sizes = self.words.counts
+        closings = np.maximum(length - 1 - sizes, 1)
+        self._openings = offsets_of(1 + sizes + closings)
+        self._words_at = spread(self._openings[:-1] + 1, sizes)
+        tokens = np.repeat(blocks.marks, np.column_stack([1 + sizes, closings]).ravel())
+        tokens[self._words_at] = self.words.fingerprints().view(np.int64)
+        offsets = self._openings[self.block_offsets]
         self.host, self._salts = pd.factorize(blocks.hosts)
         tokens += np.repeat(blocks.hosts, np.diff(offsets))
         self.tokens, self._page_offsets = with_breaks(tokens, offsets)
@@ -145,9 +159,9 @@ class _Stream:
             np.delete(covered(len(self.tokens), starts, starts + n), self._page_offsets[1:] - 1)
             for n in (self._length, self._length - 1)
         )
-        marks = self._marks_at + np.arange(len(self._marks_at))
-        in_place = joined_to_next[marks[::2]] | joined_to_next[marks[1::2] - 1]
-        return segment_sums(np.delete(hit, marks), self.words.offsets), in_place
+        openings = self._openings[:-1]
+        in_place = joined_to_next[openings] | joined_to_next[openings + self.words.counts]
+        return segment_sums(hit[self._words_at], self.words.offsets), in_place
 
 
 # From a page, its host, and its blocks' words (all, repeated, in the template) to a column's value.

@@ -140,6 +140,11 @@ def _doubt_of_name(name: str) -> Doubt:
     return Doubt.HEADER if named == {"header"} else Doubt.FURNITURE
 
 
+def heads_comments(heading: str) -> bool:
+    """Whether a heading says little more than that readers' comments follow."""
+    return heading.count(" ") < 3 and _doubt_of_name(heading) == Doubt.COMMENTS
+
+
 def _hints(tag: str, classes: str, anchor: str, role: str, itemprop: str) -> tuple[int, int]:
     """An element's doubt and landmark."""
     if tag in HEADINGS or tag in ("html", "body"):

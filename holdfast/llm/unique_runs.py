@@ -11,7 +11,7 @@ from enum import IntEnum
 from operator import attrgetter
 from typing import NamedTuple
 
-from holdfast.llm.markup import HEADINGS, Doubt, Element, Landmark, Page
+from holdfast.llm.markup import HEADINGS, Doubt, Element, Landmark, Page, heads_comments
 
 
 class Repetition(IntEnum):
@@ -57,6 +57,7 @@ class _Reading:
     def __init__(self, page: Page, words: Sequence[int], repetition: Sequence[int], host: Host):
         self.elements, self.host = page.elements, host
         self.words, self.repetition = words, repetition
+        self.texts = [block.text for block in page.blocks]
         self.element = [block.element for block in page.blocks]
         self.links = [block.mostly_links for block in page.blocks]
         self.tag = [page.elements[element].tag for element in self.element]
@@ -98,21 +99,27 @@ class _Reading:
             signs = _SIGNS[landmark] + (scope in titled and weights[scope] > 0)
             strength = _SIGN**signs * (weights[scope] + _SIGN_WORDS * (signs > 0))
             own[scope] = _Claim(strength, scope, weights[scope], landmark, scope in titled)
-        best = dict(own)
+        winners, enclosing = {}, self.nearest(attrgetter("landmark"))
         for scope in sorted(own.keys() - {0}, reverse=True):
-            around = scopes[self.elements[scope].parent]
-            if self._overturns(best[scope], self.elements[scope].doubt, own[around]):
-                best[around] = max(best[around], best[scope])
-        cleared = set(self.outwards(best[0].element))
+            parent = self.elements[scope].parent
+            rival = own[scopes[parent]]
+            # A landmark around both of them speaks for neither.
+            shared = self.elements[enclosing[parent]].landmark >= rival.landmark
+            strength = rival.weight if shared and not rival.titled else rival.strength
+            claim = winners.get(scope, own[scope])
+            if self._overturns(claim, self.elements[scope].doubt, strength):
+                winners[rival.element] = max(winners.get(rival.element, claim), claim)
+        cleared = set(self.outwards(winners.get(0, own[0]).element))
         return [block for block, element in enumerate(self.element) if scopes[element] in cleared]
 
-    def _overturns(self, claim: _Claim, doubt: int, rival: _Claim) -> bool:
-        """Being unique says nothing on a host with one page, nor about readers' comments."""
+    def _overturns(self, claim: _Claim, doubt: int, rival_strength: float) -> bool:
+        """Being unique says little on a host with one page, and nothing about readers' comments."""
         discount, words = _HURDLES[doubt]
-        telling = claim.titled or self.host.pages > 1 or doubt == Doubt.FORM
-        founded = claim.landmark or (telling and claim.weight >= words)
-        allowed = claim.titled or doubt != Doubt.COMMENTS
-        return bool(founded and allowed and claim.strength > discount * rival.strength)
+        untested = self.host.pages < 2 and doubt != Doubt.FORM
+        long_run = claim.weight * (_WEIGHTS[Repetition.QUOTED] if untested else 1) >= words
+        headed = claim.titled and claim.weight > 0 and doubt != Doubt.HEADER
+        founded = headed or (doubt != Doubt.COMMENTS and (long_run or claim.landmark > 0))
+        return founded and claim.strength > discount * rival_strength
 
     def title(self, blocks: list[int]) -> int | None:
         """The heading of the highest level, the template's last, if it is the only one."""
@@ -150,11 +157,20 @@ class _Reading:
                 least = max(weights) / 4 if landmark == Landmark.ARTICLE else 0
                 chosen = (group for group, weight in zip(groups, weights) if weight >= least)
                 return [block for group in chosen for block in group], landmark == Landmark.ARTICLE
-            if landmark == Landmark.ARTICLE and title is not None:
+            if landmark == Landmark.ARTICLE and groups and self._heads_prose(title, blocks):
                 teasers = {block for group in groups if title not in group for block in group}
                 blocks = [block for block in blocks if block not in teasers]
         return blocks, False
 
+    def _heads_prose(self, title: int | None, blocks: list[int]) -> bool:
+        """Whether prose stands beside the title, unlike beside a site's name."""
+        if title is None:
+            return False
+        around = self.elements[self.elements[self.element[title]].parent]
+        inside = self.nearest(lambda element: element is around)
+        whole_page = around is self.elements[0]
+        return any(self.weight[b] for b in blocks if whole_page or inside[self.element[b]])
+
     def _heaviest_article(self, blocks: list[int]) -> float:
         return max(map(self.weigh, self.within(blocks, Landmark.ARTICLE)), default=0)
 
@@ -176,7 +192,10 @@ class _Reading:
         return list(filter(stays, blocks))
 
     def without_template(self, blocks: list[int], in_article: bool) -> list[int]:
-        """Drop the template, unless the host has so little else that its pages are versions."""
+        """Drop the template, unless the host has so little else that its pages are versions.
+
+        Articles whose surroundings have nothing in common share no template, only a quotation.
+        """
         rest = [block for block in blocks if self.repetition[block] != Repetition.TEMPLATE]
         if len(rest) == len(blocks):
             return blocks
@@ -184,11 +203,26 @@ class _Reading:
         usually_left = self.host.page_words
         usually_left -= sum(words for words, seen in by_block if seen == Repetition.TEMPLATE)
         left, whole = (sum(self.words[block] for block in each) for each in (rest, blocks))
-        if in_article:
-            versions = not rest or whole - left > max(left, usually_left)
-        else:
-            versions = not rest and whole > 4 * usually_left
-        return blocks if versions else rest
+        if not in_article:
+            return blocks if not rest and whole > 4 * usually_left else rest
+        around = {self.repetition[block] for block in set(range(len(self.words))) - set(blocks)}
+        unrelated = around and Repetition.TEMPLATE not in around
+        return blocks if unrelated or not rest or whole - left > max(left, usually_left) else rest
+
+    def without_comments(self, blocks: list[int]) -> list[int]:
+        """Drop each element away from the title that opens with a heading like "3 comments"."""
+        openers, dropped = {}, [False] * len(self.elements)
+        for block in blocks:
+            openers.setdefault(self.elements[self.element[block]].parent, block)
+        for element, block in openers.items():
+            dropped[element] = self.tag[block] in HEADINGS and heads_comments(self.texts[block])
+        if not any(dropped) or (title := self.title(blocks)) is None:
+            return blocks
+        for element in self.outwards(self.element[title]):
+            dropped[element] = False
+        for number, element in enumerate(self.elements):
+            dropped[number] |= dropped[element.parent]
+        return [block for block in blocks if not dropped[self.element[block]]]
 
     def story(self, blocks: list[int]) -> list[int]:
         """The main text among blocks that no `<article>` vouches for.
@@ -227,6 +261,7 @@ def main_text(page: Page, words: Sequence[int], repetition: Sequence[int], host:
     """The chosen blocks, joined by one space, given each block's words and `Repetition`."""
     reading = _Reading(page, words, repetition, host)
     blocks, in_article = reading.region(reading.without_furniture())
+    blocks = blocks if in_article else reading.without_comments(blocks)
     blocks = reading.without_template(reading.without_slight_doubts(blocks), in_article)
     if in_article:
         blocks = [block for block in blocks if not (reading.links[block] and repetition[block])]

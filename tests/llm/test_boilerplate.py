@@ -32,6 +32,9 @@ MARKED = {
 # Layouts whose main text is {0} {1} {2}, although their markup suggests otherwise.
 MISLEADING = [
     "<div class=content-sidebar-wrap><main><article>{0}<p>{1}<p>{2}</article></main>{furniture}",
+    "<main><div class=content-sidebar-wrap><article>{0}<p>{1}<p>{2}</article>{furniture}</div>",
+    "<div class='layout sidebar-left'><div><h1>{0}</h1><p>{1}<p>{2}</div>{furniture}</div>",
+    "<div><h1>{0} {1}</h1>{2}</div><div><h3>2 Comments</h3><p>{1} {teaser}<p>{0}</div>{furniture}",
     "<article class='post comments-open'><h1>{0}</h1><p>{1}<p>{2}</article>{furniture}",
     "<form id=aspnetForm><div id=content><p>{0}<p>{1}<p>{2}</div>{furniture}</form>",
     "<main><p>{0}<p>{1}<p>{2}</main><article><h2>More</h2>{teaser}</article>{furniture}",
@@ -88,6 +91,7 @@ def test_repetition_overrules_a_name_and_backs_up_a_slight_one(spark):
         for host, html, text in [
             ("//classifieds", f"<div class=ad>{story}</div><div>{same}</div>", story),
             ("//empty", f"<div class=ad>{same}</div><a href=x>next{n}</a>", ""),
+            ("//labels", f"<article>{story}<div>Advertisement</div>{n}</article>", f"{story} {n}"),
             ("//blog", f"<article>{story}<p class=share-this>{now_and_then}</article>", story),
         ]:
             rows.append((n, host, html))
@@ -103,7 +107,7 @@ def naive_repetition(rows, length=6):
             kind = page.elements[block.element].kind
             yield None, ("open", kind)
             yield from ((number, word) for word in block.text.split())
-            yield None, ("close", kind)
+            yield from [(None, ("close", kind))] * max(length - 1 - len(block.text.split()), 1)
 
     def substrings(page):
         stream = [token for _, token in tokens(page)]
@@ -203,6 +207,12 @@ def test_in_an_article_only_what_nearly_all_pages_have_goes_on_hosts_of_any_size
     assert_rows(extract(spark, rows), expected)
 
 
+def test_articles_with_unrelated_surroundings_keep_a_line_that_they_share(spark):
+    texts = [f"{sentence(10 + n, 60)}<p>{sentence(1)}" for n in range(2)]
+    rows = [(n, "//a", f"<article>{texts[n]}</article><footer>{sentence(2 + n)}") for n in (0, 1)]
+    assert_rows(extract(spark, rows), [(n, "//a", texts[n].replace("<p>", " ")) for n in (0, 1)])
+
+
 def test_every_odd_row_gets_a_text(spark):
     long = sentence(1, 300_000)
     rows = [(None, None, None), (1, "", "<p>a"), (1, "", "<p>a"), (2, "//a", ""), (3, "//a", None)]
