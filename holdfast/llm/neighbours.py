@@ -38,6 +38,7 @@ from holdfast.scratch import recorded_spools, release
 MAX_LENGTHS = 32
 _CODED = "vec_id long, length int, code binary, cells array<long>, norm double, at_centre double"
 _FOUND = "vec_id long, n_cells long, n_codes long, ids array<long>, scores array<double>"
+_SAME_VECTOR = ["code", "xxhash64(embedding)"]
 _CELL = ["length", "cell"]
 _PRODUCTS_AT_ONCE = 1 << 17
 
@@ -111,7 +112,7 @@ class VectorIndex:
 
     def _finished(self, queries: DataFrame, k: int, margin: float) -> DataFrame:
         """Each query's `_FOUND` after the round in which it reached the radius that it needs."""
-        searched = settle(top_ranked(self.entries, ["embedding"], ["vec_id"], k + 1, "copy"))
+        searched = settle(top_ranked(self.entries, _SAME_VECTOR, ["vec_id"], k + 1, "copy"))
         longest = searched.groupBy("length").agg(F.max("norm").alias("longest"))
         known = _usable(queries).where(F.col("length").isin(list(self.spaces)))
         queries = _coded(known, self.spaces, centred=False).join(F.broadcast(longest), "length")
