@@ -125,6 +125,11 @@ class _Inventor:
             pieces = [(self._number("######"), None), (" ", None), (card, "card")]
             yield pieces[:: self._choice([1, -1])]
 
+    def code(self) -> Iterator[list[_Piece]]:
+        marks = self._choice([string.hexdigits[:16], string.ascii_uppercase + string.digits])
+        code = "".join(self.random.choices(marks, k=self._choice([2, 4, 8, 40])))
+        yield self._said(['"{}"', "= {}", "({})", "{}"], code, None)
+
     def quantity(self) -> Iterator[list[_Piece]]:
         form = self._choice([*_OTHER_FORMS, _PHONE_FORMS[-1], *_CARD_FORMS, _CARD_FORMS[0]])
         number = self._card(form, valid=False)
@@ -135,7 +140,7 @@ class _Inventor:
 def lesson(passage: str, seed: int) -> tuple[str, list[Span]]:
     """The passage with invented mentions between its words, and those that are personal data."""
     invent = _Inventor(seed)
-    rare = invent.random.choice([invent.heading, invent.card, invent.near_miss])
+    rare = invent.random.choice([invent.heading, invent.card, invent.near_miss, invent.code])
     things = (invent.person, invent.place, invent.phone, invent.quantity, invent.quantity, rare)
     insertions = [insertion for thing in things for insertion in thing()]
     words = passage.split()

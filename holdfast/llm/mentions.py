@@ -190,13 +190,16 @@ class Mentions:
         """How each mention and its surroundings look, and the words before it."""
         tokens, at, shape, is_number = self._tokens, self._at, self._shape, self._is_number
         gap_before = tokens.gap_after(at - 1)
+        after, before, earlier = (tokens.beside(tokens.word, at, step) for step in (1, -1, -2))
         templates = [
+            (is_number,),
+            (is_number, (before == tokens.word[at]) | (after == tokens.word[at])),
             (tokens.word[at],),
             (shape, tokens.plausible[at]),
             (shape, also_in_lower_case),
             (shape, gap_before, tokens.beside(tokens.shape, at, -1)),
             (shape, self._gap, tokens.beside(tokens.shape, at, 1)),
-            *((is_number, tokens.beside(tokens.word, at, step)) for step in (1, -1, -2)),
+            *((is_number, word) for word in (after, before, earlier)),
         ]
         features = np.empty((len(templates), len(at)), np.uint64)
         for number, parts in enumerate(templates):
