@@ -45,8 +45,8 @@ def test_binary_search_finds_every_occurrence_of_every_prefix(text, patterns):
     suffixes = SuffixArray(np.array(text))
     found = {
         (start, length, place)
-        for length, starts, lows, highs in suffixes.search(SuffixArray(np.array(patterns)))
-        for start, low, high in zip(starts, lows, highs)
+        for limits in (np.full(len(patterns), limit) for limit in range(1, len(patterns)))
+        for start, length, low, high in zip(*suffixes.longest_matches(np.array(patterns), limits))
         for place in suffixes.order[low:high]
     }
     assert found == {
