@@ -87,6 +87,7 @@ def test_the_stored_master_is_pruned_by_month(spark, awkward_dir):
         evaluation.gain_lift_curve,
         evaluation.calibration_report,
         evaluation.reliability_curve,
+        evaluation.paired_model_comparison,
         outreach.risk_tiers,
     ],
 )

@@ -8,7 +8,7 @@ import pytest
 from holdfast.plans.evaluation.queries import isotonic_calibration
 from holdfast.plans.features.queries import build_master_table
 from holdfast.plans.ingestion.queries import read_calls_csv, read_cease_csv
-from holdfast.plans.outreach.queries import priority_list_export
+from holdfast.plans.outreach.queries import outreach_replay, priority_list_export
 from holdfast.plans.preparation.queries import mean_encode
 from tests.support import assert_rows, files_in
 
@@ -17,6 +17,7 @@ from tests.support import assert_rows, files_in
     ("query", "source"),
     [
         (priority_list_export, "model_scores"),
+        (outreach_replay, "model_scores"),
         (read_calls_csv, "calls_csv"),
         (read_cease_csv, "cease_csv"),
         (mean_encode, "customer_info"),
