@@ -49,6 +49,8 @@ _DESCRIPTIVE = _names("category has no tag with without")
 _MAIN_NAME = re.compile(r"content|(main|article|post|entry|story)([-_]?(body|content|text))?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # No part of these patterns backtracks, and whatever is left open runs to the end of the page.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
@@ -191,7 +193,7 @@ class _BlockReader:
         """Take in a whole page."""
         for text, raw, closing, tag, attributes in _TEXT_THEN_MARKUP.findall(html):
             if text and not self._path[-1].hidden:
-                self._text(unescape(text))
+                self._text(unescape(_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             if tag and not closing:
                 self._start(tag.lower(), attributes)
             if closing or attributes[-2:] in ("/", " /", '"/', "'/"):

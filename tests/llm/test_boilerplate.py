@@ -27,6 +27,7 @@ MARKED = {
     "<P title='a>b' ID=x/>a<svg/>b<SCRIPT src=x />c<Style>p<q</STYLE >d<!-->e<a href=/>": "a bcde",
     "a<textarea><p>t</textarea>b &lt;p&gt; <3<!-- open <p>c": "a b <p> <3",
     "open" + "<a x='" * 50_000: "open",
+    f"&#{'0' * 5_000}65;&#{'9' * 5_000};": "A\ufffd",
     "": "",
 }
 # Layouts whose main text is {0} {1} {2}, although their markup suggests otherwise.
