@@ -17,7 +17,8 @@ WITH sides AS (
            own_label AS (PARTITION BY model_a, model_b, side, label)
 ), placed AS (
     SELECT model_a, model_b, unique_customer_identifier, datevalue, label, alike,
-           max(placement) FILTER (side = 'a') AS under_a, max(placement) FILTER (side = 'b') AS under_b
+           max(placement) FILTER (side = 'a') AS under_a,
+           max(placement) FILTER (side = 'b') AS under_b
     FROM counted GROUP BY ALL
 ), areas AS (
     SELECT model_a, model_b, avg(under_a) FILTER (label = 1) AS auc_a,

@@ -23,6 +23,6 @@ WITH clean AS (
     WHERE entry_tenure < tenure_days AND tenure_days <= exit_tenure
     GROUP BY ALL
 )
-SELECT *, product(1 - leavers / at_risk) OVER (PARTITION BY sales_channel_group ORDER BY tenure_days)
-              AS survival
+SELECT *, product(1 - leavers / at_risk) OVER (
+              PARTITION BY sales_channel_group ORDER BY tenure_days) AS survival
 FROM risk_sets

@@ -14,7 +14,8 @@ WITH RECURSIVE months AS (
     FROM (
         SELECT rest_days, months.step, unique_customer_identifier, datevalue, scored.label,
                last_contact, contacts, reached,
-               score IS NOT NULL AND coalesce(datevalue - last_contact > rest_days, true) AS eligible,
+               score IS NOT NULL AND coalesce(datevalue - last_contact > rest_days, true)
+                   AS eligible,
                eligible AND ceil(n / 10) >= row_number() OVER (
                    PARTITION BY rest_days, eligible
                    ORDER BY score DESC, unique_customer_identifier) AS chosen
