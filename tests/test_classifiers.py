@@ -286,3 +286,11 @@ def test_importance_is_the_area_lost_to_shuffling(spark, like_a_cluster):
     importance = permutation_importance(model, test, repeats=2, seed=1).collect()
     assert_rows(importance, expected)
     assert sum(row.importance_mean == row.importance_std == 0 for row in importance) == 38
+
+
+@pytest.mark.parametrize(
+    ("rows", "cores", "tasks"),
+    [(0, 8, 1), (54_000, 8, 3), (500_000, 8, 8), (4_000_000, 8, 8), (4_000_001, 8, 16)],
+)
+def test_a_pass_never_ends_in_a_partial_wave_of_tasks(rows, cores, tasks):
+    assert classifiers.training_partitions(rows, cores) == tasks
