@@ -294,3 +294,15 @@ def test_importance_is_the_area_lost_to_shuffling(spark, like_a_cluster):
 )
 def test_a_pass_never_ends_in_a_partial_wave_of_tasks(rows, cores, tasks):
     assert classifiers.training_partitions(rows, cores) == tasks
+
+
+def test_rows_that_a_shuffle_leaves_alone_are_scored_once(spark):
+    frame = with_keys(pd.DataFrame(dict.fromkeys(PREPARED_FEATURES, np.zeros(20))))
+    frame = frame.assign(speed=np.nan, ooc_days=np.arange(20.0), label=np.int32([0, 1] * 10))
+    asked = spark.sparkContext.accumulator(0)
+    spark.udf.register("counted_score", lambda days: asked.add(1) or days, "double")
+    scorer = SQLTransformer(statement="SELECT *, counted_score(ooc_days) AS score FROM __THIS__")
+    model = PipelineModel([FittedChain([]), scorer])
+    importance = permutation_importance(model, as_table(spark, frame), repeats=2).collect()
+    assert {row.n_test for row in importance} == {20}
+    assert 20 < asked.value <= 3 * 20
