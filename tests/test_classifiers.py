@@ -306,3 +306,24 @@ def test_rows_that_a_shuffle_leaves_alone_are_scored_once(spark):
     importance = permutation_importance(model, as_table(spark, frame), repeats=2).collect()
     assert {row.n_test for row in importance} == {20}
     assert 20 < asked.value <= 3 * 20
+
+
+def test_correlated_features_take_few_passes_to_the_same_optimum(spark, tmp_path):
+    frame, chance = problem(2_000, seed=2), np.random.default_rng(3)
+    echoes = {f"echo{i}": frame.a + chance.normal(size=2_000) / 1.25**i for i in range(12)}
+    frame, names = frame.assign(twin=frame.a, **echoes), ["a", "b", "twin", "constant", *echoes]
+    model = BalancedLogistic(names, max_iterations=15).fit(as_table(spark, frame))
+    y, predicted = frame.label.to_numpy(), scores(spark, model, frame)
+    pull = frame[names].T @ (0.1 * len(y) / (2 * np.bincount(y)[y]) * (y - predicted))
+    assert coefficients(model) == pytest.approx(pull.to_dict(), abs=2e-3)
+    model.save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    assert scores(spark, loaded, frame) == pytest.approx(predicted, abs=1e-12)
+
+
+@pytest.mark.parametrize("labels", [[1], [0, 1]])
+def test_logistic_regression_needs_no_feature_that_varies(spark, labels):
+    frame = with_keys(pd.DataFrame({"constant": 1.0, "label": np.int32(labels)}))
+    model = BalancedLogistic(["constant"]).fit(as_table(spark, frame))
+    assert coefficients(model) == {"constant": 0}
+    assert scores(spark, model, frame) == pytest.approx(np.mean(labels))
