@@ -3,29 +3,54 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.columns import MONTH
-from holdfast.functions.sql import array, literal, quoted
-from holdfast.operators.frames import aggregate, melt, with_columns
+from holdfast.functions.numeric import flag
+from holdfast.functions.sql import array
+from holdfast.operators.condensing import condensed
+from holdfast.operators.frames import aggregate, melt, small_table, union_all, with_columns
 from holdfast.operators.labels import months_of
-from holdfast.operators.quantiles import exact_quantiles
+from holdfast.operators.quantiles import column_quantiles
 
 _DECILES = {f"d{tenths}": tenths / 10 for tenths in range(1, 10)}
+_RECENT = f"IF(is_clean, NULL, {MONTH}) AS recent"
 
 
-def _with_decile_bins(inputs: DataFrame, numbers: Sequence[str]) -> DataFrame:
-    """Replace each number by how many training deciles lie below it. Null stays null."""
-    # Rounding keeps the noise of summation order from moving a value across an edge.
-    rounded = with_columns(inputs, {name: f"round({quoted(name)}, 6)" for name in numbers})
-    training = melt(rounded.where("is_clean"), numbers)
-    deciles = exact_quantiles(training, ["feature"], _DECILES, interpolate=False).collect()
-    edges = {row.feature: {row[name] for name in _DECILES} for row in deciles}
+def _decile_edges(training: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """Each number's place in the list and its rounded deciles, which are null without values."""
+    found = column_quantiles(training, numbers, _DECILES, interpolate=False)
+    rows = (
+        (place, *(found[name][edge] if name in found else None for edge in _DECILES))
+        for place, name in enumerate(numbers)
+    )
+    schema = ", ".join(["feature int", *(f"{edge} double" for edge in _DECILES)])
+    deciles = small_table(training.sparkSession, rows, schema)
+    # Rounding keeps the order, so these are also the deciles of the rounded values.
+    return with_columns(deciles, {edge: f"round({edge}, 6)" for edge in _DECILES})
+
 
-    def bin_of(name: str) -> str:
-        passed = (f"int({quoted(name)} > {literal(edge)})" for edge in sorted(edges.get(name, ())))
-        return " + ".join(passed) or f"nvl2({quoted(name)}, 0, NULL)"
+def _decile_counts(inputs: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """Rows per side, number and bin: how many training deciles lie below it. Null stays null."""
+    edges = _decile_edges(inputs.where("is_clean"), numbers)
+    # Rounding keeps the noise of summation order from moving a value across an edge. It only
+    # matters just above one, so all other values can be counted in bulk.
+    brackets = {
+        place: [(edge, edge + 2e-6) for edge in deciles if edge is not None]
+        for place, *deciles in edges.collect()
+    }
+    values = condensed(inputs, numbers, brackets, _RECENT).join(F.broadcast(edges), "feature")
+    rounded = with_columns(values, {"value": "round(value, 6)"})
+    passed = " + ".join(flag(f"value > {edge}") for edge in _DECILES)
+    bins = ["recent", "feature", f"IF(value IS NULL, NULL, {passed}) AS bin"]
+    return aggregate(rounded, bins, "sum(copies) AS n").selectExpr(
+        "recent", f"{array(numbers)}[feature] AS feature", "string(bin) AS bin", "n"
+    )
 
-    return with_columns(rounded, {name: bin_of(name) for name in numbers})
+
+def _text_counts(inputs: DataFrame, texts: Sequence[str]) -> DataFrame:
+    values = melt(inputs, texts, [_RECENT], into="bin", kind="string")
+    return aggregate(values, ["recent", "feature", "bin"], "count(*) AS n")
 
 
 def population_stability(
@@ -38,11 +63,8 @@ def population_stability(
     sides, which keeps the index finite. Labels are not used. The inputs are read several times.
     """
     recent_months = months_of(inputs.where("NOT is_clean"))
-    binned = _with_decile_bins(inputs, numbers)
-    bins = melt(binned, [*texts, *numbers], [MONTH, "is_clean"], into="bin", kind="string")
-    counts = aggregate(
-        bins, [f"IF(is_clean, NULL, {MONTH}) AS recent", "feature", "bin"], "count(*) AS n"
-    )
+    kinds = ((_text_counts, texts), (_decile_counts, numbers))
+    counts = union_all(count(inputs, features) for count, features in kinds if features)
     compared_in = f"explode(IF(recent IS NULL, {array(recent_months)}, array(recent))) AS {MONTH}"
     sides = aggregate(
         counts.selectExpr("*", compared_in),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdfast.functions.sql import literal, quoted
+from holdfast.functions.sql import array, quoted
 
 
 def with_columns(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -34,6 +34,19 @@ def spread_out(table: DataFrame, key: str, rows_per_task: int) -> DataFrame:
     return table.repartition(max(cores, table.count() // rows_per_task), key)
 
 
+def melt_numbered(
+    table: DataFrame,
+    features: Sequence[str],
+    keep: Sequence[str] = (),
+    into: str = "value",
+    kind: str = "double",
+) -> DataFrame:
+    """Like `melt`, with each `feature` as its place in the list, which is cheaper to group by."""
+    # `stack` would build a row object per value, in code too long for the JIT compiler.
+    values = ", ".join(f"CAST({quoted(name)} AS {kind})" for name in features)
+    return table.selectExpr(*keep, f"posexplode(array({values})) AS (feature, {into})")
+
+
 def melt(
     table: DataFrame,
     features: Sequence[str],
@@ -42,8 +55,8 @@ def melt(
     kind: str = "double",
 ) -> DataFrame:
     """One row per row and feature, so that a single aggregate covers all features."""
-    pairs = ", ".join(f"{literal(name)}, CAST({quoted(name)} AS {kind})" for name in features)
-    return table.selectExpr(*keep, f"stack({len(features)}, {pairs}) AS (feature, {into})")
+    numbered = melt_numbered(table, features, keep, into, kind)
+    return with_columns(numbered, {"feature": f"{array(features)}[feature]"})
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

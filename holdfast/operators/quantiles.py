@@ -6,14 +6,15 @@ merely counts those in the gaps, which is enough to pick the exact order statist
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Row
 
 from holdfast.functions.numeric import is_finite
 from holdfast.functions.sql import array, literal
-from holdfast.operators.frames import aggregate, melt, with_every
+from holdfast.operators.condensing import condensed
+from holdfast.operators.frames import aggregate, melt, melt_numbered, with_columns, with_every
 from holdfast.operators.joins import broadcast_if_small, join_null_safe
 from holdfast.operators.ranking import running_totals
 from holdfast.scratch import materialize
@@ -28,6 +29,9 @@ _SKETCH_SIZE = 2_000
 _MARGIN = 0.005
 _TINY_GROUP = 2_000
 
+# Below this many values in a group, starting Python workers costs more than they save.
+_WORTH_CONDENSING = 200_000
+
 
 def exact_quantiles(
     values: DataFrame,
@@ -35,12 +39,16 @@ def exact_quantiles(
     probabilities: Mapping[str, float],
     also: Sequence[str] = (),
     interpolate: bool = True,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Per group with values: their count `n` and the named, linearly interpolated quantiles.
 
     `values` has a `value` column, in which only finite numbers count. It is scanned twice, so it
     should be stored or materialized. `also` lists further aggregates for the first scan. Without
     `interpolate`, quantile p is the value at position ceil(p n), counting from 1.
+
+    `condense` can stand in for the second scan of large groups. Given each group's brackets, it
+    returns the values in the form of `condensed`.
     """
     present = values.where(is_finite("value")).selectExpr(*by, "double(value) AS value")
     ranks = [(p - _MARGIN, p + _MARGIN) for p in probabilities.values()]
@@ -59,10 +67,16 @@ def exact_quantiles(
     ]
     inside = " OR ".join(f"value BETWEEN {low} AND {high}" for low, high in brackets)
     gap = " + ".join(f"int(value > {high})" for _, high in brackets)
+    if condense and largest >= _WORTH_CONDENSING:
+        pairs = ", ".join(f"array({low}, {high})" for low, high in brackets)
+        spans = f"IF(n < {_TINY_GROUP}, array({array([-math.inf, math.inf])}), array({pairs}))"
+        counted = condense(groups.selectExpr(*by, f"{spans} AS brackets"))
+    else:
+        counted = present.selectExpr("*", "1L AS copies")
     cells = aggregate(
-        join_null_safe(present, broadcast_if_small(groups, group_count), by),
+        join_null_safe(counted, broadcast_if_small(groups, group_count), by),
         [*by, f"IF(n < {_TINY_GROUP} OR {inside}, value, NULL) AS kept", f"{gap} AS gap"],
-        "count(*) AS size",
+        "sum(copies) AS size",
         "min(value) AS lowest",
     )
     most_cells = _TINY_GROUP + int(largest * len(brackets) * 3 * _MARGIN)
@@ -91,11 +105,20 @@ def _interpolated(probability: float) -> str:
 
 
 def column_quantiles(
-    table: DataFrame, columns: Sequence[str], probabilities: Mapping[str, float]
+    table: DataFrame,
+    columns: Sequence[str],
+    probabilities: Mapping[str, float],
+    interpolate: bool = True,
 ) -> dict[str, Row]:
     """The exact quantiles of each column that has values, collected: one row per column."""
-    rows = exact_quantiles(melt(table, columns), ["feature"], probabilities).collect()
-    return {row.feature: row for row in rows}
+    values = melt_numbered(table, columns)
+
+    def condense(brackets: DataFrame) -> DataFrame:
+        return condensed(table, columns, dict(brackets.collect())).where(is_finite("value"))
+
+    found = exact_quantiles(values, ["feature"], probabilities, (), interpolate, condense)
+    named = with_columns(found, {"feature": f"{array(columns)}[feature]"})
+    return {row.feature: row for row in named.collect()}
 
 
 def approx_quartiles(table: DataFrame, columns: Sequence[str], accuracy: int = 4_000) -> DataFrame:
