@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from holdfast.columns import REDUNDANT_FEATURES
 from holdfast.functions.numeric import finite
 from holdfast.functions.sql import is_in, literal, quoted
-from holdfast.operators.frames import aggregate, small_table
+from holdfast.operators.frames import aggregate, melt_numbered, small_table
 from holdfast.operators.quantiles import MEDIAN, column_quantiles
 
 _TIE = 1e-9
@@ -39,13 +39,15 @@ def correlation_matrix(table: DataFrame, features: Sequence[str]) -> DataFrame:
 
     It is null where a feature is constant or empty. The table is scanned several times.
     """
-    ranges = table.selectExpr(
-        *(
-            f"struct(avg({x}) AS mean, max({x}) - min({x}) AS span, count({x}) < count(*) AS gaps)"
-            for x in (finite(f"double({quoted(name)})") for name in features)
-        )
+    # One aggregate per feature and measure would be too wide for Spark to compile as a whole.
+    ranges = aggregate(
+        melt_numbered(table, features).selectExpr("feature", f"{finite('value')} AS x"),
+        ["feature"],
+        "avg(x) AS mean",
+        "max(x) - min(x) AS span",
+        "count(x) < count(*) AS gaps",
     )
-    varying = {name: row for name, row in sorted(zip(features, *ranges.collect())) if row.span}
+    varying = dict(sorted((features[row.feature], row) for row in ranges.collect() if row.span))
     measured = {}
     if len(varying) > 1:
         with_gaps = [name for name, row in varying.items() if row.gaps]
