@@ -327,3 +327,16 @@ def test_logistic_regression_needs_no_feature_that_varies(spark, labels):
     model = BalancedLogistic(["constant"]).fit(as_table(spark, frame))
     assert coefficients(model) == {"constant": 0}
     assert scores(spark, model, frame) == pytest.approx(np.mean(labels))
+
+
+def test_a_large_holdout_gives_the_same_trees_from_a_single_fit(spark, monkeypatch):
+    frame = problem(600, seed=6)
+    booster = BoostedTrees(FEATURES, max_trees=12, learning_rate=0.5, max_depth=4, patience=2)
+    regrown = booster.fit(as_table(spark, frame))
+    fits, fit = [], GBTClassifier._fit
+    monkeypatch.setattr(GBTClassifier, "_fit", lambda *call: fits.append(call) or fit(*call))
+    monkeypatch.setattr(classifiers, "_STEADY_HOLDOUT", 10)
+    once = booster.fit(as_table(spark, frame))
+    assert len(fits) == 1
+    assert once.stages[1].getNumTrees == regrown.stages[1].getNumTrees < 12
+    assert scores(spark, once, frame).tolist() == scores(spark, regrown, frame).tolist()
